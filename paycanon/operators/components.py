@@ -1,9 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
 In each pass every node merges into whichever of itself and its neighbours has the least hash.
-That shrinks any graph by a constant factor on average, so the number of passes grows with the
-logarithm of a component's size and not with the length of its chains, and each pass is cheaper
-than the last. A pass is one aggregate and two joins, so no task gathers a node's neighbours.
+That halves a chain on average, however its ids are ordered, and collapses a star of any size in
+two passes. So the number of passes is logarithmic, and each is cheaper than the last. A pass is
+one aggregate and two joins: no task gathers a node's neighbours.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, folder: str, max_passes: int = MAX_PA
         number = len(merges) + 1
         if number > max_passes:
             raise IntegrityError(f"components were not fully merged after {max_passes} passes")
-        merges.append(materialize(_choose_targets(remaining, number), f"{folder}/merges-{number}"))
+        merges.append(materialize(_choose_targets(remaining), f"{folder}/merges-{number}"))
         remaining = materialize(_contract(remaining, merges[-1]), f"{folder}/edges-{number}")
 
     # Following the merges from the last to the first joins small tables before large ones.
@@ -48,11 +48,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS candidate"
-    )
-    return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS target"))
+def _choose_targets(edges: DataFrame) -> DataFrame:
+    candidates = edges.selectExpr("explode(array(a, b)) AS node", "if(xxhash64(a) < xxhash64(b), a, b) AS candidate")
+    return candidates.groupBy("node").agg(F.expr("min_by(candidate, xxhash64(candidate)) AS target"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

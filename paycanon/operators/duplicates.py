@@ -15,13 +15,15 @@ _TIE_BREAKERS = ("source_squad", "event_type", "status", "currency", "customer_i
 _EVENT_CONTENT = ("customer_id", "status", "amount_minor", "currency", "event_timestamp")
 
 
-def latest_per_event(events: DataFrame, count_as: str | None = None) -> DataFrame:
-    """One whole row per event id: the last loaded, then the latest, then the largest.
-
-    ``count_as`` adds a column with the number of rows that had the id.
-    """
+def latest_per_event(events: DataFrame) -> DataFrame:
+    """One whole row per event id: the last loaded, then the latest, then the largest."""
     newest_first = ("ingested_at", "event_timestamp", "amount_minor")
-    return best_per_key(events, ["event_id"], greatest=newest_first, least=_TIE_BREAKERS, count_as=count_as)
+    return best_per_key(events, ["event_id"], greatest=newest_first, least=_TIE_BREAKERS)
+
+
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """The event ids that are on several rows, with their number of ``copies``."""
+    return events.groupBy("event_id").agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def id_collisions(events: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def _draft_feed(rows: DataFrame, adapter: Adapter) -> DataFrame:
         for name in adapter.columns
     ]
     malformed = F.col(MALFORMED_LINE) if MALFORMED_LINE in rows.columns else F.lit(None).cast("string")
-    rows = rows.replace("", None).select(
+    texts = [f"if(string({name}) <> '', string({name}), NULL) AS {name}" for name in map(_quoted, rows.columns)]
+    rows = rows.selectExpr(*texts).select(
         F.lit(adapter.squad).alias("source_squad"),
         encode_object(F.expr(f"struct({', '.join(map(_quoted, exported))})")).alias("raw_payload"),
         F.concat(F.lit("line does not match the header\n"), malformed).alias("unreadable"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paycanon.adapters import SQUADS, Registry
 from paycanon.functions.json_text import decode_object
 from paycanon.operators.intake import judge_json
-from paycanon.schema import JSON_BAGS
+from paycanon.schema import JSON_BAGS, STORED_EVENT
 
 AUDITED_FIELDS = (
     "event_id",
@@ -59,3 +59,20 @@ def audit(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
         f"if(error_kind IS NULL, concat_ws(',', {differences}), NULL) AS differing_fields",
     )
     return compared.where("NOT differing_fields <=> ''")
+
+
+def repair(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
+    """All events, with those that :func:`audit` finds to differ replaced by what their payload says.
+
+    A repaired event keeps its load time. Events whose payload is of no use stay as they are.
+    """
+    rows = events.selectExpr("source_squad", "raw_payload", "struct(*) AS stored")
+    agrees = " AND ".join(f"{name} <=> stored.{name}" for name in AUDITED_FIELDS)
+    rebuilt = judge_json(rows, None, registry).withColumns(
+        {
+            "differs": F.expr(f"error_kind IS NULL AND NOT ({agrees})"),
+            "ingested_at": F.col("stored.ingested_at"),
+            "fx_timestamp": F.expr("if(fx_rate IS NULL, NULL, stored.ingested_at)"),
+        }
+    )
+    return rebuilt.selectExpr(*(f"if(differs, {name}, stored.{name}) AS {name}" for name in STORED_EVENT.names))

@@ -10,18 +10,13 @@ from pyspark.sql.types import TimestampType
 
 
 def best_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    greatest: Sequence[str] = (),
-    least: Sequence[str] = (),
-    count_as: str | None = None,
+    rows: DataFrame, keys: Sequence[str], *, greatest: Sequence[str] = (), least: Sequence[str] = ()
 ) -> DataFrame:
     """One whole row per key: first by the ``greatest`` columns, then by the ``least``, nulls last.
 
     ``greatest`` takes timestamps and integers. The other columns settle remaining ties, so a task
     that is run again picks the same row. This is an aggregate and not a window, so each task sends
-    one candidate per key however many copies it holds. ``count_as`` adds the number of rows.
+    one candidate per key however many copies it holds.
     """
     others = [name for name in rows.columns if name not in keys]
     order = []
@@ -31,11 +26,8 @@ def best_per_key(
     for name in least:
         order += [f"{name} IS NULL", name]
     ranked = [f"{term} AS _order_{position}" for position, term in enumerate(order)]
-    best = rows.groupBy(*keys).agg(
-        F.expr(f"min(struct({', '.join(ranked + others)})) AS best"), F.expr("count(*) AS _rows")
-    )
-    columns = [name if name in keys else f"best.{name}" for name in rows.columns]
-    return best.selectExpr(*columns, *([f"_rows AS {count_as}"] if count_as else []))
+    best = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(ranked + others)})) AS best"))
+    return best.selectExpr(*(name if name in keys else f"best.{name}" for name in rows.columns))
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ from paycanon.functions.numbers import percent
 from paycanon.operators.marts import PRODUCTS
 from paycanon.operators.monitoring import settled_usd
 from paycanon.operators.rejections import with_quarantine_rate
-from paycanon.operators.relational import best_per_key
+from paycanon.operators.relational import best_per_key, row_count
 
 _SAMPLE_COLUMNS = (
     "event_type",
@@ -29,7 +29,8 @@ def headline(events: DataFrame, quarantine: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         settled_usd().alias("settled_usd"),
         F.count_distinct("customer_id").alias("distinct_customers"),
-        F.count_distinct("source_squad").alias("squads"),
+        # A second distinct count in this aggregate would triple its input; the column alone is cheap to scan.
+        row_count(events.select("source_squad").distinct()).alias("squads"),
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
     )

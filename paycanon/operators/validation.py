@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
 from paycanon.functions.json_text import decode_object
-from paycanon.schema import JSON_BAGS, REQUIRED_FIELDS, STORED_EVENT
+from paycanon.schema import EVENT, JSON_BAGS, REQUIRED_FIELDS, STORED_EVENT
 
 CURRENCY_LENGTH = 3
 
@@ -46,8 +46,11 @@ def count_validity(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
 
     If a required column is missing or an unknown one is present, no row is a canonical event.
     """
-    has_shape = set(REQUIRED_FIELDS) <= set(events.columns) <= set(STORED_EVENT.names)
-    verdicts = events.select((is_valid(registry) if has_shape else F.lit(False)).alias("valid"))
+    if set(REQUIRED_FIELDS) <= set(events.columns) <= set(STORED_EVENT.names):
+        casts = (f"try_cast({name} AS {EVENT[name].dataType.simpleString()}) AS {name}" for name in REQUIRED_FIELDS)
+        verdicts = events.selectExpr(*casts).select(is_valid(registry).alias("valid"))
+    else:
+        verdicts = events.selectExpr("false AS valid")
     return verdicts.selectExpr("count_if(valid) AS valid_rows", "count_if(NOT valid) AS invalid_rows")
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from paycanon.adapters import SQUADS, Registry
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
+from paycanon.operators.relational import join_per_key
 from paycanon.session import cached
 from paycanon.sources.feeds import read_feeds
 from paycanon.sources.quarantine import write_quarantine
-from paycanon.sources.scratch import OwnFolders, materialize, work_folder
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.store import PARTITION_COLUMNS, EventStore
 from paycanon.sources.tables import Partition
 
@@ -119,18 +120,14 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     Of the store as a whole only the id column is read. Only the partitions that gain or lose a
     row are rewritten. Returns ``event_id`` and ``action``: ``updated`` or ``inserted``.
     """
-    store.recover()
-    with OwnFolders(store.spark) as own:
-        steps = own.create(work_folder(store.spark, "merge"))
-        incoming = materialize(latest_per_event(events), f"{steps}/incoming")
+    with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
+        incoming = rewrite.add(latest_per_event(events)).select("event_id", *PARTITION_COLUMNS)
         ids = incoming.select("event_id")
-        located = store.read().select("event_id", *PARTITION_COLUMNS).join(ids, "event_id", "left_semi")
-        replaced = materialize(located.distinct(), f"{steps}/replaced")
-
-        updated = replaced.selectExpr("event_id", "'updated' AS action").distinct()
-        actions = materialize(ids.join(updated, "event_id", "left").fillna("inserted", "action"))
-
-        touched = replaced.unionByName(incoming.select(*replaced.columns)).drop("event_id").distinct()
-        kept = store.read_partitions(store.partitions_of(touched)).join(ids, "event_id", "left_anti")
-        store.rewrite(kept.unionByName(incoming), touched)
-    return actions
+        located = store.read().select(*incoming.columns).join(ids, "event_id", "left_semi").distinct()
+        replaced = materialize(located, f"{steps}/replaced")
+        updated = replaced.select("event_id").distinct()
+
+        touched = rewrite.take(replaced.unionByName(incoming))
+        rewrite.add(join_per_key(touched, updated, ["event_id"], "left_anti"))
+        actions = ids.join(updated.withColumn("action", F.lit("updated")), "event_id", "left")
+        return materialize(actions.fillna("inserted", "action"))

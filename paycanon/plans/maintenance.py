@@ -1,4 +1,4 @@
-"""Checks and repairs of the store. Repairs write a new store and leave their source as it is."""
+"""Checks and repairs of the store. Jobs that change rows write a new store and leave their source as it is."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from paycanon.adapters import SQUADS, Registry
 from paycanon.errors import IntegrityError
 from paycanon.functions.times import utc_date
-from paycanon.operators import intake
-from paycanon.operators.duplicates import latest_per_event
+from paycanon.operators import intake, payloads
+from paycanon.operators.duplicates import latest_per_event, repeated_ids
 from paycanon.operators.rejections import rejudge
 from paycanon.operators.validation import count_validity
 from paycanon.sources.filesystem import require_apart
 from paycanon.sources.quarantine import write_quarantine
 from paycanon.sources.scratch import materialize
 from paycanon.sources.store import PARTITION_COLUMNS, EventStore
+from paycanon.sources.tables import Partition
 
 
 def revalidate(store: EventStore, registry: Registry = SQUADS) -> DataFrame:
@@ -26,11 +27,11 @@ def revalidate(store: EventStore, registry: Registry = SQUADS) -> DataFrame:
 
 
 def deduplicate(source: EventStore, target: EventStore) -> DataFrame:
-    """Write one row per event id to ``target``. Returns those rows, lazily, with their ``copies``."""
+    """Write one row per event id to ``target``. Returns the written rows with their number of ``copies``."""
     require_apart(source.spark, source.path, target.path)
-    kept = latest_per_event(source.read(), count_as="copies")
-    target.replace(kept)
-    return kept
+    events = source.read()
+    target.replace(latest_per_event(events))
+    return target.read().join(repeated_ids(events), "event_id", "left").fillna(1, "copies")
 
 
 def refile_by_utc_date(source: EventStore, target: EventStore) -> DataFrame:
@@ -61,6 +62,28 @@ def refile_by_utc_date(source: EventStore, target: EventStore) -> DataFrame:
     return summary.select(*PARTITION_COLUMNS, "events", "moved_in", "first_event_at", "last_event_at")
 
 
+def repair_from_payloads(source: EventStore, target: EventStore, registry: Registry = SQUADS) -> None:
+    """Write every event to ``target``, rebuilt from its raw payload where an earlier load misread it."""
+    require_apart(source.spark, source.path, target.path)
+    target.replace(payloads.repair(source.read(), registry))
+
+
+def compact(store: EventStore, min_files: int = 8, small_bytes: int = 8 * 2**20) -> set[Partition]:
+    """Rewrite in place, and return, the partitions in which a stream has left many small files.
+
+    The rows stay as they are. Stop the stream meanwhile: the store takes one writer at a time.
+    """
+    with store.rewriting() as rewrite:
+        fragmented = (
+            store.files()
+            .where(F.col("bytes") < small_bytes)
+            .groupBy(*PARTITION_COLUMNS)
+            .count()
+            .where(F.col("count") >= min_files)
+        )
+        return store.partitions_of(rewrite.add(rewrite.take(fragmented)))
+
+
 def replay_quarantine(
     records: DataFrame,
     recovered: EventStore,

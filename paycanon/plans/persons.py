@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from paycanon.operators import identity
 from paycanon.operators.components import MAX_PASSES
-from paycanon.sources.scratch import OwnFolders, materialize, work_folder
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.tables import write_table, write_tables
 
 
@@ -16,17 +16,13 @@ def publish_identities(profiles: DataFrame, folder: str, max_passes: int = MAX_P
     Raises:
         IntegrityError: The identities are not fully merged. An earlier mapping stays in place.
     """
-    spark = profiles.sparkSession
-    with OwnFolders(spark) as own:
-        steps = own.create(work_folder(spark, "identities"))
+    with temporary_folder(profiles.sparkSession, "identities") as steps:
         return write_table(identity.resolve(profiles, steps, max_passes), folder, "identities")
 
 
 def publish_person_view(events: DataFrame, identities: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write settled spending per person, and the customers whose spending has no profile to go to."""
-    spark = events.sparkSession
-    with OwnFolders(spark) as own:
-        steps = own.create(work_folder(spark, "person-view"))
+    with temporary_folder(events.sparkSession, "person-view") as steps:
         attributed = materialize(identity.attribute_spending(events, identities), f"{steps}/attributed")
         tables = {
             "person_360": identity.spending_per_person(attributed),

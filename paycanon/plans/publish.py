@@ -15,7 +15,7 @@ from paycanon.operators import drift, lifecycle, marts, monitoring, rejections,
 from paycanon.operators.selection import Selection, folders_since
 from paycanon.session import run_concurrently
 from paycanon.sources.filesystem import require_apart
-from paycanon.sources.scratch import OwnFolders, materialize, work_folder
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.tables import PartitionedTable, write_table, write_tables
 
 # Error classes are cut shorter in the report than on the dashboard, to fit a chart's axis.
@@ -56,11 +56,9 @@ def publish_snapshot(
     store: DataFrame, quarantine: DataFrame, folder: str, selection: Selection, now: datetime
 ) -> dict[str, DataFrame]:
     """Write all tables of the data-quality dashboard for a selection of days, squads and statuses."""
-    spark = store.sparkSession
     today = in_utc(now).date()
     events, records = selection.of_events(store), selection.of_quarantine(quarantine)
-    with OwnFolders(spark) as own:
-        steps = own.create(work_folder(spark, "snapshot"))
+    with temporary_folder(store.sparkSession, "snapshot") as steps:
         rolled_up = materialize(monitoring.roll_up(events), f"{steps}/roll-up")
         tables = {
             "key_figures": monitoring.key_figures(events, records, now),

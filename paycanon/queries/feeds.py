@@ -123,3 +123,15 @@ FEED_ROW_FAULTS_SQL = f"""
 WITH {JUDGED_FEEDS_SQL}
 SELECT source_squad AS squad, source_event_id, error_kind, bad_fields FROM judged WHERE error_kind IS NOT NULL
 """
+
+
+def feed_counts_by_squad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the ingest: how many of each squad's rows it would store, and how many quarantine."""
+    return intake.count_by_squad(_judged(spark, data_dir))
+
+
+FEED_COUNTS_BY_SQUAD_SQL = f"""
+WITH {JUDGED_FEEDS_SQL}
+SELECT source_squad AS squad, count(*) - count(error_kind) AS valid, count(error_kind) AS quarantined
+FROM judged GROUP BY source_squad
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -11,7 +14,7 @@ from paycanon import schema
 from paycanon.plans.ingest import Folders
 from paycanon.session import run_concurrently, tune
 from paycanon.sources.feeds import write_feed
-from paycanon.sources.scratch import work_folder
+from paycanon.sources.scratch import temporary_folder, work_folder
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 
@@ -71,9 +74,10 @@ def feeds(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
     return list(zip(FEED_TABLES, tables))
 
 
-def exported_feeds(spark: SparkSession, data_dir: str) -> Folders:
-    """New folders for a load, with the feed tables in them as the CSV files that squads deliver."""
-    folders = Folders.under(work_folder(spark, "load"))
-    exports = [partial(write_feed, rows, f"{folders.feeds}/{squad}") for squad, rows in feeds(spark, data_dir)]
-    run_concurrently(spark, exports)
-    return folders
+@contextmanager
+def delivered(spark: SparkSession, exports: Iterable[tuple[str, DataFrame]]) -> Iterator[Folders]:
+    """New folders for a load. For the time of the block they hold the squads' rows as CSV files."""
+    outputs = Folders.under(work_folder(spark, "load"))
+    with temporary_folder(spark, "feeds") as folder:
+        run_concurrently(spark, [partial(write_feed, rows, f"{folder}/{squad}") for squad, rows in exports])
+        yield replace(outputs, feeds=folder)

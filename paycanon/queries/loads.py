@@ -37,8 +37,8 @@ _MERGE_COLUMNS = (
 
 def ingest_squad_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three squads' CSV exports, quarantining bad rows, and return the written store."""
-    folders = inputs.exported_feeds(spark, data_dir)
-    ingest(spark, folders, inputs.RUN_TIME)
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        ingest(spark, folders, inputs.RUN_TIME)
     return EventStore(spark, folders.store).read()
 
 
@@ -51,8 +51,8 @@ SELECT {", ".join(name for name in STORED_EVENT.names if name not in JSON_BAGS)}
 
 def feeds_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: ingest, then the five marts of the new store. Returns the written customer mart."""
-    folders = inputs.exported_feeds(spark, data_dir)
-    return daily_run(spark, folders, work_folder(spark, "marts"), inputs.RUN_TIME)["customer_360"]
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        return daily_run(spark, folders, work_folder(spark, "marts"), inputs.RUN_TIME)["customer_360"]
 
 
 FEEDS_TO_MARTS_SQL = f"""
@@ -66,19 +66,19 @@ def ingest_rerun_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns per squad what the folders then hold: the second run's events, and each run's quarantine once.
     """
-    folders = inputs.exported_feeds(spark, data_dir)
-    store = EventStore(spark, folders.store)
-    first_run = ingest(spark, folders, inputs.RUN_TIME)
-
-    second_time = inputs.RUN_TIME + timedelta(hours=1)
-    with screened_feeds(spark, folders, second_time):
-        survivors = store.read().where(F.col("ingested_at") == inputs.RUN_TIME).count()
-    if survivors != sum(counts.valid for counts in first_run.values()):
-        raise IntegrityError("the stopped run changed the published store")
-    ingest(spark, folders, second_time)
-
-    stored = store.read().groupBy(F.col("source_squad").alias("squad"))
-    stored = stored.agg(
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        store = EventStore(spark, folders.store)
+        first_run = ingest(spark, folders, inputs.RUN_TIME)
+
+        second_time = inputs.RUN_TIME + timedelta(hours=1)
+        with screened_feeds(spark, folders, second_time):
+            survivors = store.read().where(F.col("ingested_at") == inputs.RUN_TIME).count()
+        if survivors != sum(counts.valid for counts in first_run.values()):
+            raise IntegrityError("the stopped run changed the published store")
+        ingest(spark, folders, second_time)
+
+    events = store.read().withColumnRenamed("source_squad", "squad")
+    stored = events.groupBy("squad").agg(
         F.count("*").alias("stored_events"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.min("ingested_at").alias("oldest_ingested_at"),
@@ -106,9 +106,9 @@ FROM kinds LEFT JOIN judged USING (source_squad) GROUP BY source_squad
 
 def cold_start_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start monitoring twice without a store. Only the first start ingests; returns the second's health."""
-    folders = inputs.exported_feeds(spark, data_dir)
-    start_monitoring(spark, folders, inputs.RUN_TIME)
-    health = start_monitoring(spark, folders, inputs.RUN_TIME + timedelta(minutes=5))
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        start_monitoring(spark, folders, inputs.RUN_TIME)
+        health = start_monitoring(spark, folders, inputs.RUN_TIME + timedelta(minutes=5))
     return health.select("events", "quarantined_rows", "quarantine_rate_pct", "overdue_bills", "health")
 
 
@@ -124,18 +124,17 @@ FROM judged
 """
 
 
-def _feeds_and_store(spark: SparkSession, data_dir: str) -> tuple[Folders, EventStore]:
-    """The exported feeds beside a partitioned working copy of the store."""
-    folders = inputs.exported_feeds(spark, data_dir)
+def _working_copy(spark: SparkSession, data_dir: str, folders: Folders) -> EventStore:
     store = EventStore(spark, folders.store)
     store.replace(inputs.events(spark, data_dir))
-    return folders, store
+    return store
 
 
 def merge_feeds_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feeds into a copy of the store. Returns its rows as ``updated``, ``inserted`` or ``kept``."""
-    folders, store = _feeds_and_store(spark, data_dir)
-    actions = merge(spark, folders, inputs.RUN_TIME)
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        store = _working_copy(spark, data_dir, folders)
+        actions = merge(spark, folders, inputs.RUN_TIME)
     return store.read().select(*_MERGE_COLUMNS).join(actions, "event_id", "left").fillna("kept", "action")
 
 
@@ -154,8 +153,9 @@ SELECT {", ".join(_MERGE_COLUMNS)}, 'kept' FROM payment_events ANTI JOIN incomin
 
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one week of a copy of the store from the feeds. Returns figures for every partition."""
-    folders, store = _feeds_and_store(spark, data_dir)
-    replaced = backfill(spark, folders, inputs.RUN_TIME, *BACKFILL_WEEK)
+    with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
+        store = _working_copy(spark, data_dir, folders)
+        replaced = backfill(spark, folders, inputs.RUN_TIME, *BACKFILL_WEEK)
     was_replaced = F.concat_ws("/", *PARTITION_COLUMNS).isin(["/".join(partition) for partition in replaced])
     return (
         store.read()

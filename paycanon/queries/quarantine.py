@@ -41,6 +41,17 @@ SELECT squad, {ERROR_CLASS_SQL} AS error_class, count(*) AS quarantined_rows FRO
 """
 
 
+def latest_run_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What broke in the newest run alone, without the rows that earlier runs and reruns piled up."""
+    return rejections.by_error_class(rejections.latest_run(inputs.quarantine(spark, data_dir)))
+
+
+LATEST_RUN_ERROR_CLASSES_SQL = f"""
+SELECT squad, {ERROR_CLASS_SQL} AS error_class, count(*) AS quarantined_rows
+FROM quarantine_log WHERE run_ts = (SELECT max(run_ts) FROM quarantine_log) GROUP BY ALL
+"""
+
+
 def quarantine_rate_by_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each squad's quarantine rate against the 2% target, and its share of all rejected rows."""
     return rejections.rate_by_squad(inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from math import ceil
 
@@ -13,7 +14,7 @@ from paycanon.queries.sql_fragments import JUDGED_FEEDS_SQL, STATUS_ORDER_SQL, c
 from paycanon.session import run_concurrently
 from paycanon.sources.feeds import write_feed
 from paycanon.sources.filesystem import data_files
-from paycanon.sources.scratch import work_folder
+from paycanon.sources.scratch import temporary_folder, work_folder
 from paycanon.streaming import change_views, event_views
 from paycanon.streaming.feed_ingest import FeedIngest
 from paycanon.streaming.runtime import stream_table
@@ -35,25 +36,26 @@ def _files_per_batch(spark: SparkSession, folder: str) -> int:
 def _replay(rows: DataFrame, view: LiveView) -> DataFrame:
     """Deliver all rows to a view as a stream of files, and return the view."""
     spark = rows.sparkSession
-    arrivals = work_folder(spark, "arrivals")
-    rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(arrivals)
-    view.start(stream_table(spark, arrivals, rows.schema, _files_per_batch(spark, arrivals))).awaitTermination()
+    with temporary_folder(spark, "replay") as folder:
+        arrivals = f"{folder}/arrivals"
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(arrivals)
+        view.start(stream_table(spark, arrivals, rows.schema, _files_per_batch(spark, arrivals))).awaitTermination()
     return view.read()
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feeds as streams of CSV files, storing each event once however often it is replayed."""
-    root = work_folder(spark, "feed-stream")
-    folders = Folders.under(root)
 
-    def deliver(squad: str) -> int:
+    def deliver(squad: str, feeds: str) -> int:
         rows = inputs.feed(spark, data_dir, squad)
-        write_feed(rows, f"{folders.feeds}/{squad}", _rows_per_file(rows))
-        return _files_per_batch(spark, f"{folders.feeds}/{squad}")
+        write_feed(rows, f"{feeds}/{squad}", _rows_per_file(rows))
+        return _files_per_batch(spark, f"{feeds}/{squad}")
 
-    files_per_batch = max(run_concurrently(spark, [partial(deliver, squad) for squad in inputs.FEED_TABLES]))
-    job = FeedIngest(spark, folders, f"{root}/state", inputs.RUN_TIME)
-    job.start(files_per_batch=files_per_batch).awaitTermination()
+    root = work_folder(spark, "feed-stream")
+    with temporary_folder(spark, "feeds") as feeds:
+        batch_sizes = run_concurrently(spark, [partial(deliver, squad, feeds) for squad in inputs.FEED_TABLES])
+        job = FeedIngest(spark, replace(Folders.under(root), feeds=feeds), f"{root}/state", inputs.RUN_TIME)
+        job.start(files_per_batch=max(batch_sizes)).awaitTermination()
     return job.store.read().selectExpr(
         "event_id",
         "source_squad",

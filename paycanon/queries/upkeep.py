@@ -74,11 +74,12 @@ def audit_stored_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.audit(inputs.events(spark, data_dir))
 
 
+_REBUILT_SQL = judged("SELECT source_squad, raw_payload, e AS stored FROM payment_events e")
 _DIFFERENCES_SQL = ", ".join(
     f"CASE WHEN {name} IS DISTINCT FROM stored.{name} THEN '{name}' END" for name in payloads.AUDITED_FIELDS
 )
 AUDIT_STORED_PAYLOADS_SQL = f"""
-WITH {judged("SELECT source_squad, raw_payload, e AS stored FROM payment_events e")}
+WITH {_REBUILT_SQL}
 SELECT stored.event_id, source_squad, stored.ingested_at,
     CASE WHEN error_kind IS NULL THEN 'differs' WHEN error_kind IN ('parse', 'rule') THEN 'rejected'
         ELSE error_kind END AS finding,
@@ -87,6 +88,23 @@ FROM judged WHERE differing_fields IS DISTINCT FROM ''
 """
 
 
+_REPAIRED_COLUMNS = (*payloads.AUDITED_FIELDS, "event_timestamp", "event_date")
+
+
+def repair_store_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a store in which misread events are rebuilt from their raw payload, and return its events."""
+    target = EventStore(spark, work_folder(spark, "repaired"))
+    maintenance.repair_from_payloads(inputs.store(spark, data_dir), target)
+    return target.read().selectExpr(*_REPAIRED_COLUMNS, "ingested_at")
+
+
+REPAIR_STORE_FROM_PAYLOADS_SQL = f"""
+WITH {_REBUILT_SQL}
+SELECT {", ".join(f"if(differs, {name}, stored.{name}) AS {name}" for name in _REPAIRED_COLUMNS)}, stored.ingested_at
+FROM (SELECT *, error_kind IS NULL AND concat_ws(',', {_DIFFERENCES_SQL}) <> '' AS differs FROM judged)
+"""
+
+
 def decode_card_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards squad's original columns, recovered from the raw payloads in the store."""
     return payloads.original_columns(inputs.events(spark, data_dir), "cards", CARD_EXPORT_COLUMNS)

@@ -37,6 +37,10 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # ICU's case tables take many seconds to load in every executor; Java's own are ready.
         "spark.sql.icu.caseMappings.enabled": "false",
+        # The JVM never compiles a longer method. Past this size, Spark generates several short ones.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # Split a hot join key even where the aggregate that follows then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List partition folders in one wave of tasks, not in one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }

@@ -32,6 +32,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether :func:`find` would find anything, without fetching the paths."""
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
+    return bool(system.globStatus(location))
+
+
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     """The sizes of the non-empty files at or below a path, without the hidden ones that Spark skips."""
     system, location = locate(spark, path)

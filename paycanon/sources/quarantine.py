@@ -26,7 +26,7 @@ def write_quarantine(records: DataFrame, folder: str, batch: int | None = None)
     A stream passes its ``batch`` number, which makes each batch a run of its own.
     """
     run = _run_name("run_ts", suffix="" if batch is None else f"-{batch:06d}")
-    filed = records.withColumn("run", run).drop("run_ts")
+    filed = records.select(*(name for name in _RECORD if name in records.columns), run.alias("run"), "squad")
     partitioned_writer(filed, ("run", "squad")).mode("overwrite").json(folder)
 
 
@@ -51,7 +51,7 @@ def read_quarantine_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
     Single-machine loaders write this layout. :func:`write_quarantine` converts the result.
     """
-    if not filesystem.find(spark, folder, "*/*.json"):
+    if not filesystem.has_match(spark, folder, "*/*.json"):
         return _as_records(empty_table(spark, _FILED))
     entries = spark.read.json(f"{filesystem.literal(folder)}/*/*.json", "raw STRING, error STRING", multiLine=True)
     filed = entries.select(

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +48,7 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 
 class OwnFolders:
-    """The folders that one run has created, which are the only ones it may remove.
-
-    As a context manager it removes, at the end, those that are left.
-    """
+    """The folders that one run has created, which are the only ones it may remove."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -69,9 +68,13 @@ class OwnFolders:
             system.delete(location, True)
             self._created.remove(path)
 
-    def __enter__(self) -> OwnFolders:
-        return self
 
-    def __exit__(self, *_: object) -> None:
-        for path in list(self._created):
-            self.release(path)
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new work folder that is removed when the block ends, so nothing read from it may leave the block."""
+    own = OwnFolders(spark)
+    path = own.create(work_folder(spark, label))
+    try:
+        yield path
+    finally:
+        own.release(path)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paycanon.schema import STORED_EVENT
 from paycanon.sources import filesystem
-from paycanon.sources.scratch import OwnFolders
+from paycanon.sources.scratch import OwnFolders, materialize
 from paycanon.sources.tables import Partition, PartitionedTable, read_table
 
 log = logging.getLogger(__name__)
@@ -49,16 +51,21 @@ class EventStore(PartitionedTable):
         self.recover()
         super().replace_partitions(rows, also)
 
-    def rewrite(self, rows: DataFrame, partitions: DataFrame) -> None:
-        """Replace the listed partitions by ``rows``, which may have been read from them.
+    @contextmanager
+    def rewriting(self) -> Iterator[Rewrite]:
+        """Collect the new content of some partitions, and publish it when the block ends.
 
-        Swapping a partition drops its old files, and the rows that were kept exist nowhere else.
-        So the new content goes to a journal first, from which :meth:`recover` can finish the work.
+        Swapping a partition drops its old files, and the rows that were kept from them exist nowhere
+        else. So the new content goes to a journal first, from which :meth:`recover` can finish the work.
         """
+        self.recover()
         own = OwnFolders(self.spark)
         entry = own.create(f"{self.path}/{_JOURNAL}/{uuid.uuid4().hex}")
-        rows.write.parquet(f"{entry}/rows")
-        partitions.select(*self.columns).write.parquet(f"{entry}/partitions")
+        try:
+            yield Rewrite(self, entry)
+        except BaseException:
+            own.release(entry)
+            raise
         self._mark(entry, _READY)
         self._apply(entry)
         own.release(entry)
@@ -72,7 +79,8 @@ class EventStore(PartitionedTable):
     def _apply(self, entry: str) -> None:
         listed = StructType([self.schema[name] for name in self.columns])
         partitions = self.partitions_of(read_table(self.spark, f"{entry}/partitions", listed))
-        super().replace_partitions(read_table(self.spark, f"{entry}/rows", self.schema), partitions)
+        parts = [filesystem.literal(part) for part in filesystem.find(self.spark, entry, "rows-*")]
+        super().replace_partitions(self.spark.read.schema(self.schema).parquet(*parts), partitions)
         self._mark(entry, _APPLIED)
 
     def _mark(self, entry: str, state: str) -> None:
@@ -82,3 +90,20 @@ class EventStore(PartitionedTable):
     def _marked(self, state: str) -> set[str]:
         markers = filesystem.find(self.spark, self.path, f"{_JOURNAL}/*/{state}")
         return {marker.rpartition("/")[0] for marker in markers}
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """A journal entry in the making. Take the partitions once, and add all rows that they should hold."""
+
+    store: EventStore
+    entry: str
+
+    def take(self, partitions: DataFrame) -> DataFrame:
+        """Declare the partitions to be replaced, and return the rows that they hold now."""
+        listed = materialize(partitions.select(*self.store.columns).distinct(), f"{self.entry}/partitions")
+        return self.store.read_partitions(self.store.partitions_of(listed))
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write rows of the new content to the journal, and return them as written."""
+        return materialize(rows, f"{self.entry}/rows-{uuid.uuid4().hex}")

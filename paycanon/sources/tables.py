@@ -70,8 +70,8 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         """All rows. The path may also be a flat copy of the table."""
         rows = read_table(self.spark, self.path, self.schema)
-        system, location = filesystem.locate(self.spark, self.path)
-        return rows if system.getFileStatus(location).isFile() else self._with_empty_values(rows)
+        is_partitioned = filesystem.has_match(self.spark, self.path, f"{self.columns[0]}=*")
+        return self._with_empty_values(rows) if is_partitioned else rows
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions; no other partition's files are listed or opened."""
@@ -81,6 +81,12 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return self._with_empty_values(rows.selectExpr(*self.schema.names))
 
+    def files(self) -> DataFrame:
+        """One row per file that holds rows: its partition, its ``path`` and its size in ``bytes``."""
+        rows = self.spark.read.schema(self.schema).parquet(filesystem.literal(self.path))
+        described = rows.selectExpr(*self.columns, "_metadata.file_path AS path", "_metadata.file_size AS bytes")
+        return self._with_empty_values(described.distinct())
+
     def has_rows(self) -> bool:
         return filesystem.exists(self.spark, self.path) and not self.read().isEmpty()
 

@@ -22,7 +22,7 @@ from paycanon.session import run_concurrently
 from paycanon.sources.feeds import stream_feeds
 from paycanon.sources.keyed_table import KeyedTable
 from paycanon.sources.quarantine import write_quarantine
-from paycanon.sources.scratch import OwnFolders, work_folder
+from paycanon.sources.scratch import temporary_folder
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 from paycanon.streaming import runtime
@@ -63,12 +63,11 @@ class FeedIngest:
         return runtime.start(rows_and_ids, self._write_batch, f"{self.state_folder}/checkpoint", every)
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        with OwnFolders(self.spark) as own:
+        with temporary_folder(self.spark, "feed-batch") as steps:
             # Landing the batch runs the stateful plan once for all three outputs, and brings the
             # rows to a session with adaptive execution, which a stateful stream switches off.
-            path = f"{own.create(work_folder(self.spark, 'feed-batch'))}/rows"
-            batch.write.parquet(path)
-            landed = read_table(self.spark, path, batch.schema)
+            batch.write.parquet(f"{steps}/rows")
+            landed = read_table(self.spark, f"{steps}/rows", batch.schema)
             judged = landed.where("unseen_id IS NULL")
             unseen = landed.where("unseen_id IS NOT NULL").selectExpr("unseen_id AS event_id")
             counts = intake.count_by_squad(judged).withColumn("batch", F.lit(number))
