@@ -1,0 +1,85 @@
+"""Every named query that SQL can state gives what its reference SQL gives."""
+
+from __future__ import annotations
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from paycanon.queries import feeds, loads, monitoring, streams
+from paycanon.queries.catalog import QUERIES
+from paycanon.schema import JSON_BAGS
+from tests.awkward_tables import write_awkward_tables
+from tests.builders import rows_of
+from tests.comparison import assert_same_rows, sql_rows
+
+# Statements that leave out some columns, whose wording or spacing is free.
+PARTLY_STATED = {
+    "ingest_squad_feeds": (loads.INGESTED_EVENTS_SQL, JSON_BAGS),
+    "quarantine_feed_rows": (feeds.FEED_ROW_FAULTS_SQL, ("error_text", "raw_json")),
+    "health_status": (monitoring.HEALTH_LEVELS_SQL, ("message",)),
+}
+
+STATED = PARTLY_STATED | {
+    name: (statement, ())
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
+DELIVERED_IN_ORDER = {
+    "daily_volume_by_payment_type",
+    "failure_breakdown_by_squad",
+    "customer_360_top",
+    "remittance_corridors_weekly",
+}
+
+
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, tmp_path_factory):
+    return {
+        "sample": sample_dir,
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"), rows=300),
+        "empty": write_awkward_tables(tmp_path_factory.mktemp("empty"), rows=0),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases, computed a few at a time: on tables this small, one leaves most cores idle."""
+
+    def compute(tables: str, name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, data_dirs[tables]).drop(*STATED[name][1]))
+
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, data_dirs, name, tables):
+    expected = sql_rows(data_dirs[tables], STATED[name][0])
+    assert_same_rows(results[tables, name].result(), expected, in_order=name in DELIVERED_IN_ORDER)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_streamed_ingest_stores_one_version_of_every_event(spark, data_dirs, tables):
+    stored = rows_of(streams.stream_ingest_feeds(spark, data_dirs[tables]))
+    versions = sql_rows(data_dirs[tables], streams.EVENT_VERSIONS_SQL)
+    assert sorted(row["event_id"] for row in stored) == sorted({row["event_id"] for row in versions})
+    assert all(row in versions for row in stored)
+
+
+def test_only_estimates_models_and_tokens_go_without_sql():
+    assert set(QUERIES) - set(STATED) == {
+        "approx_active_customers",
+        "approx_heavy_counterparties",
+        "approx_latency_percentiles",
+        "card_decline_model",
+        "customer_segments",
+        "stream_ingest_feeds",
+        "tokenized_event_export",
+    }
