@@ -31,19 +31,19 @@ from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 from paycanon.streaming import change_views, event_views
 from paycanon.streaming.feed_ingest import FeedIngest
-from paycanon.streaming.runtime import stream_table
+from paycanon.streaming.runtime import stream_changes, stream_events
 
 log = logging.getLogger("paycanon")
 
 _VIEWS = {
-    "daily-volume": (event_views.DailyVolume, schema.STORED_EVENT),
-    "failure-windows": (event_views.FailureWindows, schema.STORED_EVENT),
-    "capture-matches": (event_views.CaptureMatches, schema.STORED_EVENT),
-    "payment-status": (event_views.PaymentStatus, schema.STORED_EVENT),
-    "customer-360": (event_views.Customer360, schema.STORED_EVENT),
-    "mirror": (change_views.SquadMirror, schema.CHANGE_MESSAGE),
-    "change-events": (change_views.ChangeEvents, schema.CHANGE_MESSAGE),
-    "quarantine-alerts": (change_views.QuarantineAlerts, schema.CHANGE_MESSAGE),
+    "daily-volume": (event_views.DailyVolume, stream_events),
+    "failure-windows": (event_views.FailureWindows, stream_events),
+    "capture-matches": (event_views.CaptureMatches, stream_events),
+    "payment-status": (event_views.PaymentStatus, stream_events),
+    "customer-360": (event_views.Customer360, stream_events),
+    "mirror": (change_views.SquadMirror, stream_changes),
+    "change-events": (change_views.ChangeEvents, stream_changes),
+    "quarantine-alerts": (change_views.QuarantineAlerts, stream_changes),
 }
 
 _OPTIONS = {
@@ -285,8 +285,8 @@ def _stream_ingest(run: Run) -> None:
 @_command("stream-view", "view", "--source", "--output", "--every")
 def _stream_view(run: Run) -> None:
     """Keep a view current as files of events or change messages arrive in SOURCE."""
-    view, columns = _VIEWS[run.options.view]
-    arrivals = stream_table(run.spark, run.options.source, columns)
+    view, read_stream = _VIEWS[run.options.view]
+    arrivals = read_stream(run.spark, run.options.source)
     view(run.spark, run.options.output).start(arrivals, run.options.every).awaitTermination()
 
 

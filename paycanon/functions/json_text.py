@@ -1,4 +1,9 @@
-"""JSON objects that are stored as text."""
+"""JSON objects that are stored as text.
+
+Spark's JSON functions stop reading after the first value, and so accept trailing rubbish. Here a
+text is parsed as the head of an array with an end marker, and is complete only if the marker comes
+second. The marker is a hash of the text, which the text cannot imitate.
+"""
 
 from __future__ import annotations
 
@@ -19,15 +24,8 @@ def encode_object(fields: Column) -> Column:
 
 @cache
 def decode_object(column: str) -> Column:
-    """The top-level keys and values of a JSON column as a map of text.
-
-    Null unless the whole text is exactly one JSON object. Spark's JSON functions stop reading
-    after the first value, so the text is parsed as the head of an array with an end marker, and
-    is complete only if the marker comes second. The marker is a hash of the text, which the text
-    cannot imitate.
-    """
-    marker = F.xxhash64(column).cast("string")
-    wrapped = F.concat(F.lit("["), column, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    """The top-level keys and values of a column as a map of text; null unless it is one whole JSON object."""
+    wrapped, marker = _with_end_marker(column)
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
     def head_if_complete(values: Column) -> Column:
@@ -35,3 +33,17 @@ def decode_object(column: str) -> Column:
 
     # Going through ``transform`` lets the two uses share one parse, inside filters too.
     return F.get(F.transform(F.array(parsed), head_if_complete), 0)
+
+
+@cache
+def is_object(column: str) -> Column:
+    """Whether a column is one whole JSON object."""
+    wrapped, marker = _with_end_marker(column)
+    ends_well = F.try_variant_get(F.try_parse_json(wrapped), "$[1].end", "string") == marker
+    # The variant parser is twice as fast, but also refuses repeated keys and very large objects.
+    return F.when(F.col(column).startswith("{") & ends_well, True).otherwise(decode_object(column).isNotNull())
+
+
+def _with_end_marker(column: str) -> tuple[Column, Column]:
+    marker = F.xxhash64(column).cast("string")
+    return F.concat(F.lit("["), column, F.lit(',{"end":"'), marker, F.lit('"}]')), marker

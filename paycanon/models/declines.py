@@ -31,7 +31,7 @@ _HOME_CURRENCY = "AED"
 # From this UTC hour until UTC midnight it is 00:00 to 04:00 in Dubai.
 _NIGHT_STARTS_UTC = 20
 _AMOUNT_STEP = 0.25
-_HASHED_FEATURES = 2**12
+_HASHED_FEATURES = 2**15
 
 # The ridge penalty is that of a normal prior with this variance on every effect, in log-odds. It
 # steadies rare categories in a small store and fades in a large one.

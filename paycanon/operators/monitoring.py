@@ -185,5 +185,8 @@ def newest_events(events: DataFrame, rows: int = 50, with_raw_payload: bool = Fa
     """The latest events, for support staff to look through."""
     if rows not in EXPLORER_ROWS:
         raise ValueError(f"rows must be from {EXPLORER_ROWS[0]} to {EXPLORER_ROWS[-1]}, not {rows}")
-    shown = events.select(*_EXPLORER_COLUMNS, *(["raw_payload"] if with_raw_payload else []))
+    # A narrow pass finds the cut-off first, so that the scan for the wide columns can skip nearly all files.
+    latest_times = events.select("event_timestamp").orderBy(F.desc("event_timestamp")).limit(rows)
+    candidates = events.where(F.col("event_timestamp") >= latest_times.select(F.min("event_timestamp")).scalar())
+    shown = candidates.select(*_EXPLORER_COLUMNS, *(["raw_payload"] if with_raw_payload else []))
     return top_rows(shown, F.desc("event_timestamp"), rows)

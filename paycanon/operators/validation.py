@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
-from paycanon.functions.json_text import decode_object
+from paycanon.functions.json_text import is_object
 from paycanon.schema import EVENT, JSON_BAGS, REQUIRED_FIELDS, STORED_EVENT
 
 CURRENCY_LENGTH = 3
@@ -27,7 +27,7 @@ def broken_rule(field: str, registry: Registry = SQUADS) -> Column:
     if field in registry.vocabulary:
         return verdict.when(~value.isin(*registry.vocabulary[field]), "literal_error")
     if field in JSON_BAGS:
-        return verdict.when(decode_object(field).isNull(), "dict_type")
+        return verdict.when(~is_object(field), "dict_type")
     if field == "amount_minor":
         return verdict.when(value < 0, "greater_than_equal")
     if field == "currency":

@@ -108,7 +108,7 @@ def cold_start_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start monitoring twice without a store. Only the first start ingests; returns the second's health."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
         start_monitoring(spark, folders, inputs.RUN_TIME)
-        health = start_monitoring(spark, folders, inputs.RUN_TIME + timedelta(minutes=5))
+        health = start_monitoring(spark, folders, inputs.RUN_TIME)
     return health.select("events", "quarantined_rows", "quarantine_rate_pct", "overdue_bills", "health")
 
 

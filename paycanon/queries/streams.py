@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from math import ceil
@@ -17,7 +18,7 @@ from paycanon.sources.filesystem import data_files
 from paycanon.sources.scratch import temporary_folder, work_folder
 from paycanon.streaming import change_views, event_views
 from paycanon.streaming.feed_ingest import FeedIngest
-from paycanon.streaming.runtime import stream_table
+from paycanon.streaming.runtime import stream_changes, stream_events
 from paycanon.streaming.views import LiveView
 
 BATCHES = 3
@@ -33,13 +34,13 @@ def _files_per_batch(spark: SparkSession, folder: str) -> int:
     return max(ceil(len(data_files(spark, folder)) / BATCHES), 1)
 
 
-def _replay(rows: DataFrame, view: LiveView) -> DataFrame:
+def _replay(rows: DataFrame, read_stream: Callable[[SparkSession, str, int], DataFrame], view: LiveView) -> DataFrame:
     """Deliver all rows to a view as a stream of files, and return the view."""
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         arrivals = f"{folder}/arrivals"
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(arrivals)
-        view.start(stream_table(spark, arrivals, rows.schema, _files_per_batch(spark, arrivals))).awaitTermination()
+        view.start(read_stream(spark, arrivals, _files_per_batch(spark, arrivals))).awaitTermination()
     return view.read()
 
 
@@ -81,7 +82,7 @@ FROM accepted
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily settled volume per payment type, kept current as events arrive and ignoring replays."""
     view = event_views.DailyVolume(spark, work_folder(spark, "daily-volume"))
-    return _replay(inputs.events(spark, data_dir), view)
+    return _replay(inputs.events(spark, data_dir), stream_events, view)
 
 
 STREAM_DAILY_VOLUME_SQL = """
@@ -98,7 +99,7 @@ GROUP BY ALL
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each squad's seven-day failure rate in windows that slide by a day, kept current for on-call."""
     view = event_views.FailureWindows(spark, work_folder(spark, "failure-windows"))
-    return _replay(inputs.events(spark, data_dir), view)
+    return _replay(inputs.events(spark, data_dir), stream_events, view)
 
 
 STREAM_FAILURE_WINDOWS_SQL = """
@@ -113,7 +114,7 @@ GROUP BY first_day, source_squad
 def stream_auth_capture_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card authorizations matched with their captures as both arrive, in either order."""
     view = event_views.CaptureMatches(spark, work_folder(spark, "capture-matches"))
-    return _replay(inputs.events(spark, data_dir), view)
+    return _replay(inputs.events(spark, data_dir), stream_events, view)
 
 
 STREAM_AUTH_CAPTURE_MATCH_SQL = """
@@ -128,7 +129,7 @@ FROM payment_events WHERE payment_type = 'card' GROUP BY correlation_id HAVING a
 def stream_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table of every payment's current status, kept as its events arrive in any order."""
     view = event_views.PaymentStatus(spark, work_folder(spark, "payment-status"))
-    return _replay(inputs.events(spark, data_dir), view)
+    return _replay(inputs.events(spark, data_dir), stream_events, view)
 
 
 STREAM_PAYMENT_STATUS_SQL = f"""
@@ -142,7 +143,7 @@ ORDER BY list_position({STATUS_ORDER_SQL}, status) DESC, ingested_at DESC, event
 def stream_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-product view of all customers, kept current without recomputing history."""
     view = event_views.Customer360(spark, work_folder(spark, "customer-360"))
-    return _replay(inputs.events(spark, data_dir), view)
+    return _replay(inputs.events(spark, data_dir), stream_events, view)
 
 
 STREAM_CUSTOMER_360_SQL = customer_view("payment_events")
@@ -151,7 +152,7 @@ STREAM_CUSTOMER_360_SQL = customer_view("payment_events")
 def apply_squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mirror of the squads' databases, made by applying their change log as upserts and deletes."""
     view = change_views.SquadMirror(spark, work_folder(spark, "mirror"))
-    return _replay(inputs.changes(spark, data_dir), view)
+    return _replay(inputs.changes(spark, data_dir), stream_changes, view)
 
 
 APPLY_SQUAD_CHANGES_SQL = """
@@ -168,7 +169,7 @@ _JUDGED_CHANGES_SQL = judged(
 def stream_changes_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squads' change stream as canonical events, in which corrections replace earlier versions."""
     view = change_views.ChangeEvents(spark, work_folder(spark, "change-events"), inputs.RUN_TIME)
-    return _replay(inputs.changes(spark, data_dir), view).selectExpr(
+    return _replay(inputs.changes(spark, data_dir), stream_changes, view).selectExpr(
         "event_id",
         "source_squad",
         "source_event_id",
@@ -193,7 +194,7 @@ FROM accepted ORDER BY change_id DESC
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the hours in which a squad's change stream carried too many rows that the adapters reject."""
     view = change_views.QuarantineAlerts(spark, work_folder(spark, "quarantine-alerts"))
-    return _replay(inputs.changes(spark, data_dir), view)
+    return _replay(inputs.changes(spark, data_dir), stream_changes, view)
 
 
 STREAM_QUARANTINE_ALERTS_SQL = f"""

@@ -25,6 +25,8 @@ from paycanon.sources import filesystem
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # The default here is the NUL character, which the parser would then drop from cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

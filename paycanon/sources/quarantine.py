@@ -12,10 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paycanon.functions.times import MICROS_PER_SECOND, micros_into_day, utc_date
 from paycanon.session import tune
 from paycanon.sources import filesystem
-from paycanon.sources.tables import empty_table, partitioned_writer
+from paycanon.sources.tables import clustered, empty_table, write_partitions
 
 _RECORD = ("raw_json", "error_text", "source_event_id", "error_kind", "bad_fields")
-_FILED = StructType([StructField(name, StringType()) for name in (*_RECORD, "run", "squad")])
+_FOLDERS = ("run", "squad")
+_FILED = StructType([StructField(name, StringType()) for name in _RECORD + _FOLDERS])
 
 _RUN_TIME = "try_to_timestamp(left(run, 20), \"yyyy-MM-dd'T'HH-mm-ssX\")"
 
@@ -27,7 +28,7 @@ def write_quarantine(records: DataFrame, folder: str, batch: int | None = None)
     """
     run = _run_name("run_ts", suffix="" if batch is None else f"-{batch:06d}")
     filed = records.select(*(name for name in _RECORD if name in records.columns), run.alias("run"), "squad")
-    partitioned_writer(filed, ("run", "squad")).mode("overwrite").json(folder)
+    write_partitions(clustered(filed, _FOLDERS), folder, _FOLDERS, "json", replace=True)
 
 
 def _run_name(instant: str, suffix: str) -> Column:

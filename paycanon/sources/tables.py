@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from paycanon.session import run_concurrently, tune
@@ -45,13 +45,20 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(frames, run_concurrently(spark, writes)))
 
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives each partition few files, and that overwrites only partitions it has rows for.
+def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], kind: str, replace: bool) -> None:
+    """Add rows to their partitions, or replace those partitions, in the file format ``kind``."""
+    writer = rows.write.format(kind).partitionBy(*columns)
+    if replace and filesystem.has_match(rows.sparkSession, path, f"{columns[0]}=*"):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    else:
+        # Under a new attempt number, the commit cannot pick up task files that a crashed job left.
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).save(path)
 
-    The rebalance hint lets Spark split a large partition over many tasks and pack small ones together.
-    """
-    balanced = rows.hint("rebalance", *columns)
-    return balanced.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows shuffled so that each partition gets few files. Spark splits a large one over many tasks."""
+    return rows.hint("rebalance", *columns)
 
 
 class PartitionedTable:
@@ -59,13 +66,17 @@ class PartitionedTable:
 
     Spark stages new files and swaps a partition only when the whole write has succeeded, so a
     write that fails leaves the table as it was. Files outside partition folders are never touched.
+    A table with only a few partitions needs no ``shuffle`` before a write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, columns: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], shuffle: bool = True
+    ) -> None:
         self.spark = tune(spark)
         self.path = path
         self.schema = schema
         self.columns = tuple(columns)
+        self.shuffle = shuffle
 
     def read(self) -> DataFrame:
         """All rows. The path may also be a flat copy of the table."""
@@ -92,14 +103,11 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong in: as many values as the table has folders for them."""
-        values = rows.select(*self.columns).distinct().collect()
-        return {tuple("" if value is None else str(value) for value in row) for row in values}
+        as_text = (f"coalesce(string({name}), '')" for name in self.columns)
+        return set(map(tuple, rows.select(*self.columns).distinct().selectExpr(*as_text).collect()))
 
     def append(self, rows: DataFrame) -> None:
-        # Under a new attempt number, the commit cannot pick up task files that a crashed append left.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.path)
+        self._write(rows, replace=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -108,7 +116,7 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = ()) -> None:
         """Replace each partition that ``rows`` has rows for, and empty those of ``also`` that get none."""
         vacated = set(also) - self.partitions_of(rows) if also else set()
-        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._write(rows, replace=True)
         if vacated:
             self._empty(self.partitions_of(self.read_partitions(vacated)))
 
@@ -118,8 +126,10 @@ class PartitionedTable:
         writes = [partial(nothing.write.parquet, folders[key], mode="overwrite") for key in partitions]
         run_concurrently(self.spark, writes)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(rows.selectExpr(*self.schema.names), self.columns)
+    def _write(self, rows: DataFrame, replace: bool) -> None:
+        rows = rows.selectExpr(*self.schema.names)
+        rows = clustered(rows, self.columns) if self.shuffle else rows
+        write_partitions(rows, self.path, self.columns, "parquet", replace)
 
     def _folders(self) -> dict[Partition, str]:
         folders = {}

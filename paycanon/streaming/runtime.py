@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
 from paycanon.session import temporary_defaults, tune
 from paycanon.sources import filesystem
+from paycanon.sources.store import PARTITION_COLUMNS
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,8 +22,20 @@ _STATE_STORE = {
 }
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that are added to a folder, as a stream. Rewritten files count as new rows."""
+def stream_events(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The events that are added to a store, or to a flat folder. Rewritten files would count as new rows."""
+    # Spark puts partition columns last. Declaring them so lets a stream start on a store that is still empty.
+    names = [*(name for name in STORED_EVENT.names if name not in PARTITION_COLUMNS), *PARTITION_COLUMNS]
+    stream = _stream_files(spark, folder, StructType([STORED_EVENT[name] for name in names]), files_per_batch)
+    return stream.fillna("", "payment_type")
+
+
+def stream_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The change messages that are added to a folder as Parquet files."""
+    return _stream_files(spark, folder, CHANGE_MESSAGE, files_per_batch)
+
+
+def _stream_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     reader = tune(spark).readStream.schema(schema).options(**filesystem.arrival_options(files_per_batch))
     return reader.parquet(filesystem.literal(folder))
 

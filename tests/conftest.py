@@ -13,7 +13,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving and a half-hour offset, on which no result may depend.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -155,6 +155,7 @@ def test_json_text_is_an_object_only_if_all_of_it_is(spark):
 
     expected = {text: is_object(text) for text in texts}
     assert_gives(spark, lambda _: json_text.decode_object("value").isNotNull(), expected)
+    assert_gives(spark, lambda _: json_text.is_object("value"), expected)
 
 
 def test_json_values_are_decoded_and_nulls_keep_their_keys(spark):

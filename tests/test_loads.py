@@ -77,6 +77,14 @@ def test_a_second_ingest_leaves_nothing_of_the_first(spark, folders, exports, st
     assert values_of(store.read(), "source_event_id", "ingested_at") == [("new", LATER)]
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, folders, exports, store):
+    extremes = ("0001-01-01T00:00+04:00", "1582-10-10T00:00Z", "9999-12-31T23:59-05:00")
+    write_exports(exports, [card(txn_id=moment, captured_ts=moment) for moment in extremes])
+    ingest(spark, folders, NOW)
+    merge(spark, folders, LATER)
+    assert values_of(store.read(), "source_event_id", "ingested_at") == [(moment, LATER) for moment in extremes]
+
+
 def test_nothing_is_written_if_a_feed_or_a_required_column_is_missing(spark, tmp_path, folders, exports):
     write_csv(exports / "cards.csv", card(), card(status="VOID"))
     write_csv(exports / "transfers.csv", transfer())

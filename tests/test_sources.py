@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,8 +62,11 @@ def test_cells_survive_the_csv_of_another_tool(spark, tmp_path, line_end, encodi
 
 
 def test_cells_survive_our_own_csv(spark, tmp_path):
-    write_feed(feed(spark, *AWKWARD_ROWS), str(tmp_path / "transfers"))
-    assert_reads_back(spark, tmp_path, AWKWARD_ROWS)
+    # Random runs of the characters that CSV readers treat specially, made up for the test.
+    draw, special = random.Random(9), '",\\\n\r\t \0#a\ufeff\u2028\x1a\x85'
+    noise = [{name: "".join(draw.choices(special, k=draw.randint(1, 5))) for name in transfer()} for _ in range(500)]
+    write_feed(feed(spark, *AWKWARD_ROWS, *noise), str(tmp_path / "transfers"))
+    assert_reads_back(spark, tmp_path, AWKWARD_ROWS + noise)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):

@@ -14,10 +14,23 @@ from paycanon.plans.ingest import Folders
 from paycanon.queries import streams
 from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
 from paycanon.sources.quarantine import read_quarantine
+from paycanon.sources.store import EventStore
 from paycanon.streaming import change_views, event_views, runtime
 from paycanon.streaming.feed_ingest import FeedIngest
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import bill, card, change, frame, rows_of, values_of, write_csv, write_exports, write_parquet
+from tests.builders import (
+    bill,
+    card,
+    change,
+    event,
+    events,
+    frame,
+    rows_of,
+    values_of,
+    write_csv,
+    write_exports,
+    write_parquet,
+)
 from tests.comparison import assert_same_rows, sql_rows
 
 
@@ -42,27 +55,29 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), rows=200, seed=2)
 
 
+EVENTS = ("payment_events", STORED_EVENT, runtime.stream_events)
+CHANGES = ("squad_changes", CHANGE_MESSAGE, runtime.stream_changes)
 VIEWS = {
-    event_views.DailyVolume: ("payment_events", STORED_EVENT, streams.STREAM_DAILY_VOLUME_SQL),
-    event_views.FailureWindows: ("payment_events", STORED_EVENT, streams.STREAM_FAILURE_WINDOWS_SQL),
-    event_views.CaptureMatches: ("payment_events", STORED_EVENT, streams.STREAM_AUTH_CAPTURE_MATCH_SQL),
-    event_views.PaymentStatus: ("payment_events", STORED_EVENT, streams.STREAM_PAYMENT_STATUS_SQL),
-    event_views.Customer360: ("payment_events", STORED_EVENT, streams.STREAM_CUSTOMER_360_SQL),
-    change_views.SquadMirror: ("squad_changes", CHANGE_MESSAGE, streams.APPLY_SQUAD_CHANGES_SQL),
-    change_views.ChangeEvents: ("squad_changes", CHANGE_MESSAGE, streams.STREAM_CHANGES_TO_EVENTS_SQL),
-    change_views.QuarantineAlerts: ("squad_changes", CHANGE_MESSAGE, streams.STREAM_QUARANTINE_ALERTS_SQL),
+    event_views.DailyVolume: (*EVENTS, streams.STREAM_DAILY_VOLUME_SQL),
+    event_views.FailureWindows: (*EVENTS, streams.STREAM_FAILURE_WINDOWS_SQL),
+    event_views.CaptureMatches: (*EVENTS, streams.STREAM_AUTH_CAPTURE_MATCH_SQL),
+    event_views.PaymentStatus: (*EVENTS, streams.STREAM_PAYMENT_STATUS_SQL),
+    event_views.Customer360: (*EVENTS, streams.STREAM_CUSTOMER_360_SQL),
+    change_views.SquadMirror: (*CHANGES, streams.APPLY_SQUAD_CHANGES_SQL),
+    change_views.ChangeEvents: (*CHANGES, streams.STREAM_CHANGES_TO_EVENTS_SQL),
+    change_views.QuarantineAlerts: (*CHANGES, streams.STREAM_QUARANTINE_ALERTS_SQL),
 }
 
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_a_view_is_right_after_a_stop_and_a_crash(spark, tmp_path, awkward_dir, view):
-    table, schema, statement = VIEWS[view]
+    table, schema, read_stream, statement = VIEWS[view]
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     folder, arrivals = str(tmp_path / "view"), tmp_path / "arrivals"
 
     def deliver_and_start(part: int):
         write_parquet(arrivals / f"{part}.parquet", schema, rows[part::3])
-        return view(spark, folder).start(runtime.stream_table(spark, str(arrivals), schema))
+        return view(spark, folder).start(read_stream(spark, str(arrivals)))
 
     deliver_and_start(2).awaitTermination()
     crash_after_writing(lambda: deliver_and_start(1))
@@ -82,7 +97,7 @@ def test_an_old_message_does_not_undo_a_delete(spark, tmp_path):
 
 def follow_changes(spark, view, arrivals: Path, *messages: dict) -> None:
     write_parquet(arrivals / f"{len(list(arrivals.glob('*')))}.parquet", CHANGE_MESSAGE, messages)
-    view.start(runtime.stream_table(spark, str(arrivals), CHANGE_MESSAGE)).awaitTermination()
+    view.start(runtime.stream_changes(spark, str(arrivals))).awaitTermination()
 
 
 def test_a_bad_message_is_quarantined_once(spark, tmp_path):
@@ -130,9 +145,18 @@ def test_streamed_ingest_neither_loses_nor_repeats_rows(spark, tmp_path):
         (2, "cards", 1, 0),
     ]
 
-    statuses = event_views.PaymentStatus(spark, str(tmp_path / "view"))
-    statuses.start(runtime.stream_table(spark, folders.store, STORED_EVENT)).awaitTermination()
-    assert values_of(statuses.read(), "status") == ["settled"] * 3
+
+def test_a_running_view_follows_a_store_that_was_empty_when_it_started(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    store, view = EventStore(spark, str(tmp_path / "store")), event_views.DailyVolume(spark, str(tmp_path / "view"))
+    running = view.start(runtime.stream_events(spark, store.path), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        store.append(events(spark, event(), event(payment_type="")))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values_of(view.read(), "payment_type", "gross_volume_usd") == [("", 10.0), ("card", 10.0)]
 
 
 def test_a_file_with_another_header_stops_the_stream(spark, tmp_path):
