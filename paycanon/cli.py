@@ -181,7 +181,7 @@ def _compact(run: Run) -> None:
 
 @_command("replay-quarantine", "--quarantine", "--latest-run", "--output", "--run-time", "--adapter")
 def _replay_quarantine(run: Run) -> None:
-    """Judge quarantined rows again, into OUTPUT/store and OUTPUT/quarantine."""
+    """Vet quarantined rows again, into OUTPUT/store and OUTPUT/quarantine."""
     output = ingest.Folders.under(run.options.output)
     recovered = EventStore(run.spark, output.store)
     maintenance.replay_quarantine(run.quarantine(), recovered, output.quarantine, run.time, run.registry)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, folder: str, max_passes: int = MAX_PA
         if number > max_passes:
             raise IntegrityError(f"components were not fully merged after {max_passes} passes")
         merges.append(materialize(_choose_targets(remaining), f"{folder}/merges-{number}"))
-        remaining = materialize(_contract(remaining, merges[-1]), f"{folder}/edges-{number}")
+        remaining = materialize(_merge_ends(remaining, merges[-1]), f"{folder}/edges-{number}")
 
     # Following the merges from the last to the first joins small tables before large ones.
     labels = remaining.toDF("node", "component")
@@ -53,6 +53,6 @@ def _choose_targets(edges: DataFrame) -> DataFrame:
     return candidates.groupBy("node").agg(F.expr("min_by(candidate, xxhash64(candidate)) AS target"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
     moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
     return _simple(moved.selectExpr("new_a AS a", "new_b AS b"))

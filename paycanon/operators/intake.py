@@ -1,4 +1,4 @@
-"""From squad rows to judged events, in one pass and without a shuffle.
+"""From squad rows to vetted events, in one pass and without a shuffle.
 
 Every input row comes out once, with the columns of a stored event and three about its fate:
 
@@ -11,7 +11,7 @@ Every input row comes out once, with the columns of a stored event and three abo
     The same for people.
 
 The functions work on batch and streaming frames alike. Expressions are built once per adapter
-and registry, because a stream would otherwise rebuild hundreds of them for every batch.
+and registry, because there are hundreds of them and each takes several calls into the JVM.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from paycanon.functions.money import convert
 from paycanon.functions.text import lookup
 from paycanon.functions.times import in_utc, utc_date
 from paycanon.operators.validation import broken_rule
-from paycanon.schema import MALFORMED_LINE, PIPELINE_VERSION, SCHEMA_VERSION, STORED_EVENT
+from paycanon.schema import JSON_BAGS, MALFORMED_LINE, PIPELINE_VERSION, SCHEMA_VERSION, STORED_EVENT
 
 # USD per unit of the currencies that ingest converts. Any other currency gets no USD amount.
 USD_RATES = {"USD": Decimal("1.0"), "AED": Decimal("0.272"), "GBP": Decimal("1.27")}
@@ -56,10 +56,10 @@ _CHECKED_FIELDS = (
 _VERDICT = ("error_kind", "bad_fields", "error_text")
 
 
-def judge_feeds(
+def vet_feeds(
     feeds: Iterable[tuple[str, DataFrame]], run_time: datetime | None, registry: Registry = SQUADS
 ) -> DataFrame:
-    """Judge ``(squad, rows)`` pairs in which every cell is text. A squad may come several times.
+    """Vet ``(squad, rows)`` pairs in which every cell is text. A squad may come several times.
 
     ``run_time`` becomes ``ingested_at``. A stream passes None to get the time of each batch.
 
@@ -67,27 +67,27 @@ def judge_feeds(
         FeedError: A feed lacks a column that its adapter requires.
     """
     drafts = [_draft_feed(rows, registry[squad]) for squad, rows in feeds]
-    return _judge(reduce(DataFrame.unionByName, drafts), run_time, registry)
+    return _vet(reduce(DataFrame.unionByName, drafts), run_time, registry)
 
 
-def judge_json(rows: DataFrame, run_time: datetime | None, registry: Registry = SQUADS) -> DataFrame:
-    """Judge rows that name their ``source_squad`` and hold a feed row as JSON in ``raw_payload``.
+def vet_json(rows: DataFrame, run_time: datetime | None, registry: Registry = SQUADS) -> DataFrame:
+    """Vet rows that name their ``source_squad`` and hold a feed row as JSON in ``raw_payload``.
 
     Missing keys, nulls and empty text are empty cells. Other columns of ``rows`` are passed on.
     """
     passed_on = [name for name in rows.columns if name not in ("source_squad", "raw_payload")]
     drafts = rows.withColumn(CELLS, _json_cells()).withColumns(_json_draft(registry))
-    return _judge(drafts, run_time, registry, passed_on)
+    return _vet(drafts, run_time, registry, passed_on)
 
 
-def accepted(judged: DataFrame, *extra: str) -> DataFrame:
+def accepted(vetted: DataFrame, *extra: str) -> DataFrame:
     """The valid rows as stored events, followed by the ``extra`` columns."""
-    return judged.where("error_kind IS NULL").selectExpr(*STORED_EVENT.names, *extra)
+    return vetted.where("error_kind IS NULL").selectExpr(*STORED_EVENT.names, *extra)
 
 
-def rejected(judged: DataFrame, *extra: str) -> DataFrame:
+def rejected(vetted: DataFrame, *extra: str) -> DataFrame:
     """The invalid rows as quarantine records, followed by the ``extra`` columns."""
-    return judged.where("error_kind IS NOT NULL").selectExpr(
+    return vetted.where("error_kind IS NOT NULL").selectExpr(
         "ingested_at AS run_ts",
         "source_squad AS squad",
         "source_event_id",
@@ -97,9 +97,9 @@ def rejected(judged: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def count_by_squad(judged: DataFrame) -> DataFrame:
+def count_by_squad(vetted: DataFrame) -> DataFrame:
     """The numbers of ``valid`` and ``quarantined`` rows of each squad that has rows."""
-    return judged.groupBy(F.col("source_squad").alias("squad")).agg(
+    return vetted.groupBy(F.col("source_squad").alias("squad")).agg(
         F.count_if(F.isnull("error_kind")).alias("valid"), F.count("error_kind").alias("quarantined")
     )
 
@@ -124,7 +124,7 @@ def _draft_feed(rows: DataFrame, adapter: Adapter) -> DataFrame:
         F.concat(F.lit("line does not match the header\n"), malformed).alias("unreadable"),
         F.expr(f"struct({', '.join(cells)}) AS {CELLS}"),
     )
-    return rows.select("source_squad", "raw_payload", "unreadable", _draft(adapter).alias("draft"))
+    return rows.withColumns(_draft(adapter)).drop(CELLS)
 
 
 def _quoted(name: str) -> str:
@@ -139,29 +139,31 @@ def _json_cells() -> Column:
 @cache
 def _json_draft(registry: Registry) -> dict[str, Column]:
     squad = F.col("source_squad")
-    return {
-        "draft": F.coalesce(*(F.when(squad == adapter.squad, _draft(adapter)) for adapter in registry)),
-        "unreadable": F.when(F.isnull(CELLS), "row is not a complete JSON object"),
+    by_squad = {
+        name: F.coalesce(*(F.when(squad == adapter.squad, _draft(adapter)[name]) for adapter in registry))
+        for name in ("draft", "counterparty_metadata", "payment_method_details")
     }
+    return by_squad | {"unreadable": F.when(F.isnull(CELLS), "row is not a complete JSON object")}
 
 
 @cache
-def _draft(adapter: Adapter) -> Column:
-    """All that is specific to a squad, as a struct that has the same type for every squad."""
+def _draft(adapter: Adapter) -> dict[str, Column]:
+    """All that is specific to a squad, in columns that have the same types for every squad.
+
+    The JSON bags stand apart from the ``draft`` struct, so that a query which ignores them skips encoding them.
+    """
     draft = adapter.read()
     values = {field.name: getattr(draft, field.name) for field in fields(draft)}
-    values |= {
-        "payment_type": adapter.payment_type,
-        "counterparty_type": adapter.counterparty_type,
-        "counterparty_metadata": _bag(adapter.metadata),
-        "payment_method_details": _bag(adapter.details),
-    }
+    values |= {"payment_type": adapter.payment_type, "counterparty_type": adapter.counterparty_type}
     for field in PARSED_FIELDS:
         values[f"{field}_text"] = cell(adapter.parsed[field]) if field in adapter.parsed else None
     types = {field.name: field.dataType for field in STORED_EVENT}
-    return F.struct(
-        *(F.lit(value).cast(types.get(name, StringType())).alias(name) for name, value in values.items())
-    )
+    typed = [F.lit(value).cast(types.get(name, StringType())).alias(name) for name, value in values.items()]
+    return {
+        "draft": F.struct(*typed),
+        "counterparty_metadata": _bag(adapter.metadata),
+        "payment_method_details": _bag(adapter.details),
+    }
 
 
 def _bag(columns: Sequence[str]) -> Column:
@@ -170,7 +172,7 @@ def _bag(columns: Sequence[str]) -> Column:
     return encode_object(F.struct(*(cell(name).alias(name) for name in columns)))
 
 
-def _judge(
+def _vet(
     drafts: DataFrame, run_time: datetime | None, registry: Registry, passed_on: Sequence[str] = ()
 ) -> DataFrame:
     ingested_at = F.current_timestamp() if run_time is None else F.lit(in_utc(run_time))
@@ -178,14 +180,14 @@ def _judge(
     # filter on the verdict from being rewritten into many copies of the parsing expressions.
     rows = drafts.select(
         *passed_on,
+        *JSON_BAGS,
         "source_squad",
-        "raw_payload",
         "unreadable",
         ingested_at.alias("ingested_at"),
         F.inline(F.array("draft")),
     )
-    judged = reduce(DataFrame.withColumns, (*_verdict_steps(registry), *_envelope_steps()), rows)
-    return judged.selectExpr(*STORED_EVENT.names, *_VERDICT, *passed_on)
+    vetted = reduce(DataFrame.withColumns, (*_verdict_steps(registry), *_envelope_steps()), rows)
+    return vetted.selectExpr(*STORED_EVENT.names, *_VERDICT, *passed_on)
 
 
 @cache

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
 from paycanon.functions.json_text import decode_object
-from paycanon.operators.intake import judge_json
+from paycanon.operators.intake import vet_json
 from paycanon.schema import JSON_BAGS, STORED_EVENT
 
 AUDITED_FIELDS = (
@@ -51,7 +51,7 @@ def audit(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
         "source_squad", "raw_payload", F.struct("ingested_at", *AUDITED_FIELDS).alias("stored")
     )
     differences = ", ".join(f"if({name} <=> stored.{name}, NULL, '{name}')" for name in AUDITED_FIELDS)
-    compared = judge_json(rows, None, registry).selectExpr(
+    compared = vet_json(rows, None, registry).selectExpr(
         "stored.event_id",
         "source_squad",
         "stored.ingested_at",
@@ -68,7 +68,7 @@ def repair(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
     """
     rows = events.selectExpr("source_squad", "raw_payload", "struct(*) AS stored")
     agrees = " AND ".join(f"{name} <=> stored.{name}" for name in AUDITED_FIELDS)
-    rebuilt = judge_json(rows, None, registry).withColumns(
+    rebuilt = vet_json(rows, None, registry).withColumns(
         {
             "differs": F.expr(f"error_kind IS NULL AND NOT ({agrees})"),
             "ingested_at": F.col("stored.ingested_at"),

@@ -11,7 +11,7 @@ from paycanon.adapters import SQUADS, Registry
 from paycanon.functions.numbers import percent
 from paycanon.functions.text import as_column
 from paycanon.functions.times import utc_date
-from paycanon.operators.intake import judge_json
+from paycanon.operators.intake import vet_json
 from paycanon.operators.relational import row_count, top_rows
 
 # Quarantine rates, in percent, from which a squad misses its target and from which on-call must act.
@@ -114,12 +114,12 @@ def _outcome_counts() -> list[Column]:
     return [F.expr("count_if(stored) AS events"), F.expr("count_if(NOT stored) AS quarantined_rows")]
 
 
-def rejudge(records: DataFrame, run_time: datetime, registry: Registry = SQUADS) -> DataFrame:
-    """Judge each different quarantined row once with today's adapters.
+def vet_again(records: DataFrame, run_time: datetime, registry: Registry = SQUADS) -> DataFrame:
+    """Vet each different quarantined row once with today's adapters.
 
-    Returns judged rows with ``times_quarantined`` and ``last_run_ts``.
+    Returns vetted rows with ``times_quarantined`` and ``last_run_ts``.
     """
     rows = records.groupBy(F.col("squad").alias("source_squad"), F.col("raw_json").alias("raw_payload")).agg(
         F.count("*").alias("times_quarantined"), F.max("run_ts").alias("last_run_ts")
     )
-    return judge_json(rows, run_time, registry)
+    return vet_json(rows, run_time, registry)

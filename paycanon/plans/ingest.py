@@ -62,16 +62,16 @@ def screened_feeds(
     Raises:
         FeedError: A feed or a required column is missing. Nothing has been written.
     """
-    with cached(intake.judge_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)) as judged:
-        counts = report_counts(judged, registry)
-        write_quarantine(intake.rejected(judged), folders.quarantine)
-        yield Screened(intake.accepted(judged), counts)
+    with cached(intake.vet_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)) as vetted:
+        counts = report_counts(vetted, registry)
+        write_quarantine(intake.rejected(vetted), folders.quarantine)
+        yield Screened(intake.accepted(vetted), counts)
 
 
-def report_counts(judged: DataFrame, registry: Registry) -> dict[str, Counts]:
+def report_counts(vetted: DataFrame, registry: Registry) -> dict[str, Counts]:
     """Log and return the counts of every registered squad."""
     counts = dict.fromkeys(registry.squads, Counts())
-    counts |= {row.squad: Counts(row.valid, row.quarantined) for row in intake.count_by_squad(judged).collect()}
+    counts |= {row.squad: Counts(row.valid, row.quarantined) for row in intake.count_by_squad(vetted).collect()}
     for squad, (valid, quarantined) in counts.items():
         log.info("%s: %d rows accepted, %d quarantined", squad, valid, quarantined)
     return counts

@@ -12,7 +12,7 @@ from paycanon.errors import IntegrityError
 from paycanon.functions.times import utc_date
 from paycanon.operators import intake, payloads
 from paycanon.operators.duplicates import latest_per_event, repeated_ids
-from paycanon.operators.rejections import rejudge
+from paycanon.operators.rejections import vet_again
 from paycanon.operators.validation import count_validity
 from paycanon.sources.filesystem import require_apart
 from paycanon.sources.quarantine import write_quarantine
@@ -95,9 +95,9 @@ def replay_quarantine(
 
     Rows that are valid now replace the content of ``recovered``, from where ``upsert_events`` can
     merge them into the main store. The others become a new quarantine run, with today's error.
-    Returns all of them, judged.
+    Returns all of them, vetted.
     """
-    judged = materialize(rejudge(records, run_time, registry))
-    write_quarantine(intake.rejected(judged), quarantine_folder)
-    recovered.replace(intake.accepted(judged))
-    return judged
+    vetted = materialize(vet_again(records, run_time, registry))
+    write_quarantine(intake.rejected(vetted), quarantine_folder)
+    recovered.replace(intake.accepted(vetted))
+    return vetted

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import intake, payloads
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import JUDGED_FEEDS_SQL
+from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL
 from paycanon.sources.quarantine import read_quarantine, write_quarantine
 from paycanon.sources.scratch import work_folder
 
@@ -46,16 +46,16 @@ _ENVELOPE_COLUMNS = (
 )
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.judge_feeds(inputs.feeds(spark, data_dir), inputs.RUN_TIME)
+def _vetted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.vet_feeds(inputs.feeds(spark, data_dir), inputs.RUN_TIME)
 
 
 def _adapted(spark: SparkSession, data_dir: str, squad: str) -> DataFrame:
-    judged = intake.judge_feeds([(squad, inputs.feed(spark, data_dir, squad))], inputs.RUN_TIME)
-    return intake.accepted(judged).selectExpr(*_BUSINESS_COLUMNS)
+    vetted = intake.vet_feeds([(squad, inputs.feed(spark, data_dir, squad))], inputs.RUN_TIME)
+    return intake.accepted(vetted).selectExpr(*_BUSINESS_COLUMNS)
 
 
-_ADAPTED_SQL = f"WITH {JUDGED_FEEDS_SQL} SELECT {', '.join(_BUSINESS_COLUMNS)} FROM accepted"
+_ADAPTED_SQL = f"WITH {VETTED_FEEDS_SQL} SELECT {', '.join(_BUSINESS_COLUMNS)} FROM accepted"
 
 
 def adapt_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +84,19 @@ ADAPT_BILLS_SQL = f"{_ADAPTED_SQL} WHERE source_squad = 'bill_payments'"
 
 def canonical_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, USD amounts, versions and times that all squads' valid events get in the same way."""
-    return intake.accepted(_judged(spark, data_dir)).selectExpr(*_ENVELOPE_COLUMNS)
+    return intake.accepted(_vetted(spark, data_dir)).selectExpr(*_ENVELOPE_COLUMNS)
 
 
-CANONICAL_ENVELOPE_SQL = f"WITH {JUDGED_FEEDS_SQL} SELECT {', '.join(_ENVELOPE_COLUMNS)} FROM accepted"
+CANONICAL_ENVELOPE_SQL = f"WITH {VETTED_FEEDS_SQL} SELECT {', '.join(_ENVELOPE_COLUMNS)} FROM accepted"
 
 
 def canonical_json_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and value in the three JSON bags of the valid events: no cell is lost in adapting."""
-    return payloads.bag_entries(intake.accepted(_judged(spark, data_dir)))
+    return payloads.bag_entries(intake.accepted(_vetted(spark, data_dir)))
 
 
 CANONICAL_JSON_BAGS_SQL = f"""
-WITH {JUDGED_FEEDS_SQL},
+WITH {VETTED_FEEDS_SQL},
 fields AS (SELECT source_squad, source_event_id, event_type, body, unnest(json_keys(body)) AS field FROM accepted)
 SELECT source_squad, source_event_id, event_type,
     unnest(CASE
@@ -112,7 +112,7 @@ FROM fields
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every feed row that cannot become an event, and list the written records."""
     folder = work_folder(spark, "quarantine")
-    write_quarantine(intake.rejected(_judged(spark, data_dir)), folder)
+    write_quarantine(intake.rejected(_vetted(spark, data_dir)), folder)
     return read_quarantine(spark, folder).select(
         "squad", "source_event_id", "error_kind", "bad_fields", "error_text", "raw_json"
     )
@@ -120,18 +120,18 @@ def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Without the message and the JSON text, whose wording and spacing are free.
 FEED_ROW_FAULTS_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
-SELECT source_squad AS squad, source_event_id, error_kind, bad_fields FROM judged WHERE error_kind IS NOT NULL
+WITH {VETTED_FEEDS_SQL}
+SELECT source_squad AS squad, source_event_id, error_kind, bad_fields FROM vetted WHERE error_kind IS NOT NULL
 """
 
 
 def feed_counts_by_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest: how many of each squad's rows it would store, and how many quarantine."""
-    return intake.count_by_squad(_judged(spark, data_dir))
+    return intake.count_by_squad(_vetted(spark, data_dir))
 
 
 FEED_COUNTS_BY_SQUAD_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
+WITH {VETTED_FEEDS_SQL}
 SELECT source_squad AS squad, count(*) - count(error_kind) AS valid, count(error_kind) AS quarantined
-FROM judged GROUP BY source_squad
+FROM vetted GROUP BY source_squad
 """

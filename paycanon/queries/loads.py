@@ -13,7 +13,7 @@ from paycanon.functions.numbers import or_zero
 from paycanon.plans.daily import daily_run, start_monitoring
 from paycanon.plans.ingest import Folders, backfill, ingest, merge, screened_feeds
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import JUDGED_FEEDS_SQL, customer_view
+from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL, customer_view
 from paycanon.schema import JSON_BAGS, STORED_EVENT
 from paycanon.sources.quarantine import read_quarantine
 from paycanon.sources.scratch import work_folder
@@ -44,7 +44,7 @@ def ingest_squad_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Without the JSON bags, whose spacing is free.
 INGESTED_EVENTS_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
+WITH {VETTED_FEEDS_SQL}
 SELECT {", ".join(name for name in STORED_EVENT.names if name not in JSON_BAGS)} FROM accepted
 """
 
@@ -56,7 +56,7 @@ def feeds_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEEDS_TO_MARTS_SQL = f"""
-WITH {JUDGED_FEEDS_SQL} {customer_view("accepted")}
+WITH {VETTED_FEEDS_SQL} {customer_view("accepted")}
 ORDER BY sum(amount_usd_minor) DESC NULLS LAST, customer_id LIMIT 20
 """
 
@@ -93,14 +93,14 @@ def ingest_rerun_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_RERUN_AND_RESTART_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
+WITH {VETTED_FEEDS_SQL}
 SELECT source_squad AS squad,
     count(event_id) FILTER (error_kind IS NULL) AS stored_events,
     count(DISTINCT event_id) FILTER (error_kind IS NULL) AS distinct_events,
     min(ingested_at + INTERVAL 1 HOUR) FILTER (error_kind IS NULL) AS oldest_ingested_at,
     2 * least(count(error_kind), 1) AS quarantine_runs,
     2 * count(error_kind) AS quarantined_rows
-FROM kinds LEFT JOIN judged USING (source_squad) GROUP BY source_squad
+FROM kinds LEFT JOIN vetted USING (source_squad) GROUP BY source_squad
 """
 
 
@@ -113,14 +113,14 @@ def cold_start_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLD_START_MONITORING_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
+WITH {VETTED_FEEDS_SQL}
 SELECT count(*) - count(error_kind) AS events, count(error_kind) AS quarantined_rows,
     100 * count(error_kind) / greatest(count(*), 1) AS quarantine_rate_pct,
     count(*) FILTER (error_kind IS NULL AND event_type = 'bill_scheduled' AND initiated_at < DATE '2026-04-27')
         AS overdue_bills,
     CASE WHEN quarantine_rate_pct >= 5 THEN 'crit'
         WHEN quarantine_rate_pct >= 2 OR overdue_bills > 30 THEN 'warn' ELSE 'ok' END AS health
-FROM judged
+FROM vetted
 """
 
 
@@ -139,7 +139,7 @@ def merge_feeds_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_FEEDS_INTO_STORE_SQL = f"""
-WITH {JUDGED_FEEDS_SQL},
+WITH {VETTED_FEEDS_SQL},
 incoming AS (
     SELECT {", ".join(_MERGE_COLUMNS)} FROM accepted
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp DESC, amount_minor DESC,
@@ -170,7 +170,7 @@ def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_DATE_RANGE_SQL = f"""
-WITH {JUDGED_FEEDS_SQL},
+WITH {VETTED_FEEDS_SQL},
 incoming AS (SELECT * FROM accepted WHERE event_date BETWEEN DATE '2026-04-13' AND DATE '2026-04-19'),
 final AS (
     SELECT event_date, payment_type, event_id, amount_usd_minor, true AS replaced FROM incoming

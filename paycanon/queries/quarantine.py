@@ -8,7 +8,7 @@ from paycanon.operators import rejections
 from paycanon.plans import maintenance
 from paycanon.plans.publish import publish_quarantine_alerts
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import ERROR_CLASS_SQL, judged
+from paycanon.queries.sql_fragments import ERROR_CLASS_SQL, vetted
 from paycanon.sources.quarantine import read_quarantine, write_quarantine
 from paycanon.sources.scratch import work_folder
 from paycanon.sources.store import EventStore
@@ -117,9 +117,9 @@ _DIFFERENT_ROWS_SQL = """
 SELECT squad AS source_squad, raw_json AS raw_payload, count(*) AS times_quarantined, max(run_ts) AS last_run_ts
 FROM quarantine_log GROUP BY ALL"""
 REPLAY_QUARANTINE_SQL = f"""
-WITH {judged(_DIFFERENT_ROWS_SQL)}
+WITH {vetted(_DIFFERENT_ROWS_SQL)}
 SELECT source_squad AS squad, raw_payload AS raw_json, times_quarantined, last_run_ts,
     error_kind IS NULL AS recovered,
     {", ".join(f"if(error_kind IS NULL, {name}, NULL) AS {name}" for name in _RECOVERED_COLUMNS)}
-FROM judged
+FROM vetted
 """

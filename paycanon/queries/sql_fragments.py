@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements of several queries share."""
+"""Pieces of DuckDB SQL that the checks of several queries share."""
 
 from __future__ import annotations
 
@@ -60,8 +60,8 @@ def _dubai_time(text: str) -> str:
         timezone('Asia/Dubai', try_strptime({text}, '%Y-%m-%d %H:%M:%S')) END"""
 
 
-def judged(source: str) -> str:
-    """Table expressions that end in ``judged`` and ``accepted``, for rows with a squad and a JSON payload."""
+def vetted(source: str) -> str:
+    """Table expressions that end in ``vetted`` and ``accepted``, for rows with a squad and a JSON payload."""
     return rf"""
 source AS ({source}),
 bodies AS (SELECT *, {json_object("raw_payload")} AS body FROM source),
@@ -142,7 +142,7 @@ faults AS (
         '00' || unhex(left(sha256(idempotency_key), 32))::BIT::VARCHAR AS id_bits
     FROM parsed
 ),
-judged AS (
+vetted AS (
     SELECT *,
         CASE WHEN payment_type IS NULL THEN 'unknown_squad' WHEN body IS NULL THEN 'unreadable'
             WHEN unparsed IS NOT NULL THEN 'parse' WHEN broken IS NOT NULL THEN 'rule' END AS error_kind,
@@ -156,10 +156,10 @@ judged AS (
         {RUN_TIME_SQL} AS ingested_at, 'v2' AS schema_version, '0.2.0' AS pipeline_version
     FROM faults
 ),
-accepted AS (SELECT * FROM judged WHERE error_kind IS NULL)"""
+accepted AS (SELECT * FROM vetted WHERE error_kind IS NULL)"""
 
 
-JUDGED_FEEDS_SQL = judged(
+VETTED_FEEDS_SQL = vetted(
     """SELECT 'cards' AS source_squad, to_json(f)::VARCHAR AS raw_payload FROM card_feed f
     UNION ALL SELECT 'transfers', to_json(f)::VARCHAR FROM transfer_feed f
     UNION ALL SELECT 'bill_payments', to_json(f)::VARCHAR FROM bill_feed f"""

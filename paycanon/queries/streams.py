@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.plans.ingest import Folders
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import JUDGED_FEEDS_SQL, STATUS_ORDER_SQL, customer_view, judged
+from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL, STATUS_ORDER_SQL, customer_view, vetted
 from paycanon.session import run_concurrently
 from paycanon.sources.feeds import write_feed
 from paycanon.sources.filesystem import data_files
@@ -72,7 +72,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The stream stores one of these rows for each event id; which one depends on the order of arrival.
 EVENT_VERSIONS_SQL = f"""
-WITH {JUDGED_FEEDS_SQL}
+WITH {VETTED_FEEDS_SQL}
 SELECT DISTINCT event_id, source_squad, source_event_id, correlation_id, event_type, status, amount_minor,
     currency, event_timestamp
 FROM accepted
@@ -160,7 +160,7 @@ SELECT squad, source_key, change_id, changed_at, row_json
 FROM (SELECT DISTINCT ON (squad, source_key) * FROM squad_changes ORDER BY change_id DESC) WHERE op <> 'd'
 """
 
-_JUDGED_CHANGES_SQL = judged(
+_VETTED_CHANGES_SQL = vetted(
     """SELECT DISTINCT squad AS source_squad, row_json AS raw_payload, change_id, changed_at
     FROM squad_changes WHERE op <> 'd'"""
 )
@@ -184,7 +184,7 @@ def stream_changes_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CHANGES_TO_EVENTS_SQL = f"""
-WITH {_JUDGED_CHANGES_SQL}
+WITH {_VETTED_CHANGES_SQL}
 SELECT DISTINCT ON (event_id) event_id, source_squad, source_event_id, event_type, status, amount_minor, currency,
     amount_usd_minor, event_timestamp, change_id
 FROM accepted ORDER BY change_id DESC
@@ -198,9 +198,9 @@ def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_QUARANTINE_ALERTS_SQL = f"""
-WITH {_JUDGED_CHANGES_SQL}
+WITH {_VETTED_CHANGES_SQL}
 SELECT source_squad AS squad, date_trunc('hour', changed_at) AS hour_start, count(*) AS messages,
     count(error_kind) AS rejected, 100 * rejected / messages AS quarantine_rate_pct,
     if(quarantine_rate_pct >= 5, 'crit', 'warn') AS level
-FROM judged GROUP BY source_squad, hour_start HAVING quarantine_rate_pct >= 2
+FROM vetted GROUP BY source_squad, hour_start HAVING quarantine_rate_pct >= 2
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paycanon.operators import duplicates, payloads, validation
 from paycanon.plans import maintenance
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import STATUS_ORDER_SQL, json_object, judged
+from paycanon.queries.sql_fragments import STATUS_ORDER_SQL, json_object, vetted
 from paycanon.sources.scratch import work_folder
 from paycanon.sources.store import EventStore
 
@@ -74,7 +74,7 @@ def audit_stored_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.audit(inputs.events(spark, data_dir))
 
 
-_REBUILT_SQL = judged("SELECT source_squad, raw_payload, e AS stored FROM payment_events e")
+_REBUILT_SQL = vetted("SELECT source_squad, raw_payload, e AS stored FROM payment_events e")
 _DIFFERENCES_SQL = ", ".join(
     f"CASE WHEN {name} IS DISTINCT FROM stored.{name} THEN '{name}' END" for name in payloads.AUDITED_FIELDS
 )
@@ -84,7 +84,7 @@ SELECT stored.event_id, source_squad, stored.ingested_at,
     CASE WHEN error_kind IS NULL THEN 'differs' WHEN error_kind IN ('parse', 'rule') THEN 'rejected'
         ELSE error_kind END AS finding,
     CASE WHEN error_kind IS NULL THEN concat_ws(',', {_DIFFERENCES_SQL}) END AS differing_fields
-FROM judged WHERE differing_fields IS DISTINCT FROM ''
+FROM vetted WHERE differing_fields IS DISTINCT FROM ''
 """
 
 
@@ -101,7 +101,7 @@ def repair_store_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIR_STORE_FROM_PAYLOADS_SQL = f"""
 WITH {_REBUILT_SQL}
 SELECT {", ".join(f"if(differs, {name}, stored.{name}) AS {name}" for name in _REPAIRED_COLUMNS)}, stored.ingested_at
-FROM (SELECT *, error_kind IS NULL AND concat_ws(',', {_DIFFERENCES_SQL}) <> '' AS differs FROM judged)
+FROM (SELECT *, error_kind IS NULL AND concat_ws(',', {_DIFFERENCES_SQL}) <> '' AS differs FROM vetted)
 """
 
 

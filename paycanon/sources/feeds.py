@@ -8,12 +8,15 @@ as many files.
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paycanon.adapters import SQUADS, Adapter, Registry
@@ -32,7 +35,9 @@ _DIALECT = {
 }
 
 _MAX_HEADER_BYTES = 16_384
-_FIRST_RECORD = re.compile(r'((?:[^"\r\n]|"[^"]*")*)(\r\n|\n|\r)?')
+
+# Up to this many files, their headers are fetched one by one. Beyond it the cluster scans for them.
+_FEW_FILES = 2_000
 
 # The rows of larger files are spread over the cluster as soon as they are parsed.
 _LARGE_FILE_BYTES = 256 * 2**20
@@ -45,20 +50,42 @@ class _Layout:
     columns: tuple[str, ...]
     line_end: str = "\n"
 
+    @classmethod
+    def from_header(cls, line: str, path: str) -> _Layout:
+        """The layout of a file whose text up to the first line feed is ``line``."""
+        header = line.removeprefix("\ufeff").removesuffix("\r")
+        if not header or "\r" in header or len(line.encode()) >= _MAX_HEADER_BYTES:
+            raise FeedError(f"{path} does not start with a header")
+        columns = tuple(next(csv.reader([header])))
+        named = [name.lower() for name in columns if name]
+        if len(set(named)) < len(named):
+            raise FeedError(f"{path} names a column twice")
+        return cls(columns, "\r\n" if line.endswith("\r") else "\n")
+
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in (*self.columns, MALFORMED_LINE)])
+        names = [name or f"_c{position}" for position, name in enumerate(self.columns)]
+        return StructType([StructField(name, StringType()) for name in (*names, MALFORMED_LINE)])
 
     @property
     def options(self) -> dict[str, str]:
-        # Left to detect the line end, Spark would also rewrite line breaks inside cells.
         return _DIALECT | {
+            "recursiveFileLookup": "true",
             "multiLine": "true",
+            # Left to detect the line end, Spark would also rewrite line breaks inside cells.
             "lineSep": self.line_end,
             "columnNameOfCorruptRecord": MALFORMED_LINE,
+            # With "false" a file with another header fails the job. Spark can check named columns only.
+            "enforceSchema": "false" if all(self.columns) else "true",
         }
 
 
+class _Export(NamedTuple):
+    path: str
+    size: int
+    layout: _Layout
+
+
 def read_feeds(spark: SparkSession, folder: str, registry: Registry = SQUADS) -> list[tuple[str, DataFrame]]:
     """``(squad, rows)`` for every registered squad, once for each different header among its files.
 
@@ -68,23 +95,42 @@ def read_feeds(spark: SparkSession, folder: str, registry: Registry = SQUADS) ->
     Raises:
         FeedError: A squad has no export, or a header is unusable.
     """
-    tune(spark)
-    feeds = []
-    for squad in registry.squads:
-        sizes = filesystem.data_files(spark, f"{folder}/{squad}")
-        sizes |= filesystem.data_files(spark, f"{folder}/{squad}.csv")
-        if not sizes:
-            raise FeedError(f"no export of squad {squad} in {folder}")
-        files_by_layout = defaultdict(list)
-        layouts = run_concurrently(spark, [partial(_read_layout, spark, path) for path in sizes])
-        for path, layout in zip(sizes, layouts):
-            files_by_layout[layout].append(path)
-        for layout, paths in files_by_layout.items():
-            reader = spark.read.schema(layout.schema).options(**layout.options)
-            rows = reader.csv([filesystem.literal(path) for path in paths])
-            is_large = any(sizes[path] > _LARGE_FILE_BYTES for path in paths)
-            feeds.append((squad, rows.hint("rebalance") if is_large else rows))
-    return feeds
+    return [(squad, rows) for squad in registry.squads for rows in _read_feed(tune(spark), folder, squad)]
+
+
+def _read_feed(spark: SparkSession, folder: str, squad: str) -> Iterator[DataFrame]:
+    roots = [path for path in (f"{folder}/{squad}", f"{folder}/{squad}.csv") if filesystem.exists(spark, path)]
+    by_layout = defaultdict(list)
+    for root in roots:
+        for export in _exports(spark, root):
+            by_layout[export.layout].append(export)
+    if not by_layout:
+        raise FeedError(f"no export of squad {squad} in {folder}")
+    for layout, exports in by_layout.items():
+        paths = roots if len(by_layout) == 1 else [export.path for export in exports]
+        rows = spark.read.schema(layout.schema).options(**layout.options).csv(list(map(filesystem.literal, paths)))
+        yield rows.hint("rebalance") if any(export.size > _LARGE_FILE_BYTES for export in exports) else rows
+
+
+def _exports(spark: SparkSession, root: str) -> list[_Export]:
+    """The non-empty files at or below a path."""
+    if filesystem.count_files(spark, root) <= _FEW_FILES:
+        sizes = filesystem.data_files(spark, root)
+        layouts = run_concurrently(spark, [partial(_fetch_layout, spark, path) for path in sizes])
+        return list(map(_Export, sizes, sizes.values(), layouts))
+    lines = spark.read.text(filesystem.literal(root), lineSep="\n", recursiveFileLookup=True)
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path", "_metadata.file_size", "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("value", "position"))
+    )
+    return [_Export(unquote(path), size, _Layout.from_header(line, path)) for path, size, line in first_lines.collect()]
+
+
+def _fetch_layout(spark: SparkSession, path: str) -> _Layout:
+    start = filesystem.first_bytes(spark, path, _MAX_HEADER_BYTES)
+    return _Layout.from_header(start.partition(b"\n")[0].decode(errors="replace"), path)
 
 
 def stream_feeds(
@@ -104,24 +150,9 @@ def _stream_feed(spark: SparkSession, folder: str, adapter: Adapter, files_per_b
     if not filesystem.exists(spark, path):
         raise FeedError(f"no folder of squad {adapter.squad} in {folder}")
     files = filesystem.data_files(spark, path)
-    layout = _read_layout(spark, max(files)) if files else _Layout(adapter.columns)
-    return (
-        spark.readStream.schema(layout.schema)
-        .options(**layout.options, enforceSchema="false", recursiveFileLookup="true")
-        .options(**filesystem.arrival_options(files_per_batch))
-        .csv(filesystem.literal(path))
-    )
-
-
-def _read_layout(spark: SparkSession, path: str) -> _Layout:
-    start = filesystem.first_bytes(spark, path, _MAX_HEADER_BYTES)
-    header, line_end = _FIRST_RECORD.match(start.decode("utf-8-sig", errors="replace")).groups()
-    if not header or (line_end is None and len(start) == _MAX_HEADER_BYTES):
-        raise FeedError(f"{path} does not start with a header")
-    columns = tuple(name or f"_c{position}" for position, name in enumerate(next(csv.reader([header]))))
-    if len({name.lower() for name in columns}) < len(columns):
-        raise FeedError(f"{path} names a column twice")
-    return _Layout(columns, line_end or "\n")
+    layout = _fetch_layout(spark, max(files)) if files else _Layout(adapter.columns)
+    options = layout.options | filesystem.arrival_options(files_per_batch)
+    return spark.readStream.schema(layout.schema).options(**options).csv(filesystem.literal(path))
 
 
 def write_feed(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

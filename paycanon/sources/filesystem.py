@@ -38,6 +38,12 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or below a path, hidden ones included."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     """The sizes of the non-empty files at or below a path, without the hidden ones that Spark skips."""
     system, location = locate(spark, path)

@@ -27,12 +27,12 @@ from paycanon.streaming.views import LiveView, RunningTotals
 _CARRIES_A_ROW = "op <> 'd'"
 
 
-def judge_changes(changes: DataFrame, run_time: datetime | None, registry: Registry) -> DataFrame:
-    """The rows of all messages but deletes, judged, with their ``change_id`` and ``changed_at``."""
+def vet_changes(changes: DataFrame, run_time: datetime | None, registry: Registry) -> DataFrame:
+    """The rows of all messages but deletes, vetted, with their ``change_id`` and ``changed_at``."""
     rows = changes.where(_CARRIES_A_ROW).selectExpr(
         "squad AS source_squad", "row_json AS raw_payload", "change_id", "changed_at"
     )
-    return intake.judge_json(rows, run_time, registry)
+    return intake.vet_json(rows, run_time, registry)
 
 
 class SquadMirror(LiveView):
@@ -76,7 +76,7 @@ class ChangeEvents(LiveView):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", StructType.fromDDL(record), ["change_id"])
 
     def follow(self, source: DataFrame) -> DataFrame:
-        return judge_changes(source, self.run_time, self.registry)
+        return vet_changes(source, self.run_time, self.registry)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
@@ -102,7 +102,7 @@ class QuarantineAlerts(RunningTotals):
         self.registry = registry
 
     def follow(self, source: DataFrame) -> DataFrame:
-        verdicts = judge_changes(source, None, self.registry).select(
+        verdicts = vet_changes(source, None, self.registry).select(
             "change_id",
             F.col("source_squad").alias("squad"),
             utc_hour("changed_at").alias("hour_start"),

@@ -1,8 +1,8 @@
 """Continuous ingest of the squads' CSV files, storing each event id once.
 
 Which ids are new is answered by Spark's state store, which holds ids and not events, so a batch
-costs what it contains and not what the store contains. The state knows only what this stream has
-seen: give the stream a store of its own.
+costs what it contains and not what the store contains. The state begins with the ids that the
+store has at the first start. It does not learn of events that other jobs add later.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from paycanon.adapters import SQUADS, Registry
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
 from paycanon.plans.ingest import Folders
+from paycanon.schema import EVENT
 from paycanon.session import run_concurrently
+from paycanon.sources import filesystem
 from paycanon.sources.feeds import stream_feeds
 from paycanon.sources.keyed_table import KeyedTable
 from paycanon.sources.quarantine import write_quarantine
 from paycanon.sources.scratch import temporary_folder
 from paycanon.sources.store import EventStore
-from paycanon.sources.tables import read_table
+from paycanon.sources.tables import empty_table, read_table
 from paycanon.streaming import runtime
 
 _COUNTS = "batch BIGINT, squad STRING, valid BIGINT, quarantined BIGINT"
@@ -51,16 +53,25 @@ class FeedIngest:
         self.registry = registry
         self.store = EventStore(spark, folders.store)
         self.counts = KeyedTable(spark, f"{state_folder}/counts", StructType.fromDDL(_COUNTS), ["batch", "squad"])
+        self._checkpoint = f"{state_folder}/checkpoint"
         self._may_repeat_a_batch = True
 
     def start(self, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Start or resume; without an interval, stop once the files that are there now are loaded."""
         feeds = stream_feeds(self.spark, self.folders.feeds, self.registry, files_per_batch)
-        judged = intake.judge_feeds(feeds, self.run_time, self.registry)
-        unseen = runtime.first_arrivals(intake.accepted(judged), ["event_id"]).toDF("unseen_id")
+        vetted = intake.vet_feeds(feeds, self.run_time, self.registry)
+        unseen = runtime.first_arrivals(intake.accepted(vetted), ["event_id"], self._ids_at_first_start())
         self._may_repeat_a_batch = True
-        rows_and_ids = judged.unionByName(unseen, allowMissingColumns=True)
-        return runtime.start(rows_and_ids, self._write_batch, f"{self.state_folder}/checkpoint", every)
+        rows_and_ids = vetted.unionByName(unseen.toDF("unseen_id"), allowMissingColumns=True)
+        return runtime.start(rows_and_ids, self._write_batch, self._checkpoint, every)
+
+    def _ids_at_first_start(self) -> DataFrame:
+        """A stream whose first batch, and no other, holds the event ids that were already stored."""
+        path, schema = f"{self.state_folder}/initial-ids", StructType([EVENT["event_id"]])
+        if not filesystem.has_match(self.spark, self._checkpoint, "offsets/[0-9]*"):
+            ids = self.store.read().to(schema) if self.store.has_rows() else empty_table(self.spark, schema)
+            ids.write.mode("overwrite").parquet(path)
+        return self.spark.readStream.schema(schema).parquet(filesystem.literal(path))
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         with temporary_folder(self.spark, "feed-batch") as steps:
@@ -68,14 +79,14 @@ class FeedIngest:
             # rows to a session with adaptive execution, which a stateful stream switches off.
             batch.write.parquet(f"{steps}/rows")
             landed = read_table(self.spark, f"{steps}/rows", batch.schema)
-            judged = landed.where("unseen_id IS NULL")
+            vetted = landed.where("unseen_id IS NULL")
             unseen = landed.where("unseen_id IS NOT NULL").selectExpr("unseen_id AS event_id")
-            counts = intake.count_by_squad(judged).withColumn("batch", F.lit(number))
+            counts = intake.count_by_squad(vetted).withColumn("batch", F.lit(number))
             run_concurrently(
                 self.spark,
                 [
-                    lambda: self._append(intake.accepted(judged), unseen),
-                    lambda: write_quarantine(intake.rejected(judged), self.folders.quarantine, number),
+                    lambda: self._append(intake.accepted(vetted), unseen),
+                    lambda: write_quarantine(intake.rejected(vetted), self.folders.quarantine, number),
                     lambda: self.counts.upsert(counts, number),
                 ],
             )

@@ -40,19 +40,18 @@ def _stream_files(spark: SparkSession, folder: str, schema: StructType, files_pe
     return reader.parquet(filesystem.literal(folder))
 
 
-def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, columns: Sequence[str], known: DataFrame | None = None) -> DataFrame:
     """Each combination of the columns once, in the batch where it first arrives. For update mode.
 
     ``dropDuplicates`` would send all copies of a much-replayed row to one task. An aggregate
-    combines them before the shuffle: a combination is new if its first and last batch are the same.
+    combines them before the shuffle: a combination is new if it has come in no batch but this one.
+    Those in the stream ``known`` count as having come long ago.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    arrivals = stream.selectExpr(*columns, "unix_micros(current_timestamp()) AS _batch_time")
+    if known is not None:
+        arrivals = arrivals.unionByName(known.selectExpr(*columns, "0L AS _batch_time"))
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AND min(_batch_time) > 0 AS _is_new")
+    return arrivals.groupBy(*columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 def start(

@@ -1,4 +1,4 @@
-"""Comparing a query's result with reference SQL in DuckDB."""
+"""Comparing a query's result with independent SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -15,12 +15,12 @@ from paycanon.schema import REQUIRED_FIELDS, STORED_EVENT
 from tests.builders import NOW, bill, card, event, events, feed, frame, rows_of, transfer, utc, values_of
 
 
-def judged(spark, squad: str, *rows: dict):
-    return intake.judge_feeds([(squad, feed(spark, *rows))], NOW)
+def vetted(spark, squad: str, *rows: dict):
+    return intake.vet_feeds([(squad, feed(spark, *rows))], NOW)
 
 
-def judge(spark, squad: str, *rows: dict) -> list[dict]:
-    return rows_of(judged(spark, squad, *rows))
+def vet(spark, squad: str, *rows: dict) -> list[dict]:
+    return rows_of(vetted(spark, squad, *rows))
 
 
 def short_hash(text: str) -> str:
@@ -28,7 +28,7 @@ def short_hash(text: str) -> str:
 
 
 def test_a_card_row_becomes_a_whole_event(spark):
-    accepted = intake.accepted(judged(spark, "cards", card(merchant_name="Café  ÉTÉ")))
+    accepted = intake.accepted(vetted(spark, "cards", card(merchant_name="Café  ÉTÉ")))
     assert accepted.schema.simpleString() == STORED_EVENT.simpleString()
     (row,) = rows_of(accepted)
     assert len(row.pop("event_id")) == 26
@@ -64,7 +64,7 @@ def test_a_card_row_becomes_a_whole_event(spark):
 
 
 def test_the_steps_of_a_card_payment_share_a_correlation_id(spark):
-    rows = judge(
+    rows = vet(
         spark,
         "cards",
         card(captured_ts=""),
@@ -83,20 +83,20 @@ def test_the_steps_of_a_card_payment_share_a_correlation_id(spark):
 
 
 def test_a_transfer_is_filed_under_its_utc_day(spark):
-    (row,) = judge(spark, "transfers", transfer(state="pending", initiated_at="2026-04-20 03:00:00", settled_at=None))
+    (row,) = vet(spark, "transfers", transfer(state="pending", initiated_at="2026-04-20 03:00:00", settled_at=None))
     assert (row["amount_minor"], row["currency"], row["status"]) == (340_000, "AED", "pending")
     assert (row["event_timestamp"], str(row["event_date"])) == (utc("2026-04-19 23:00"), "2026-04-19")
     assert (row["idempotency_key"], row["counterparty_metadata"]) == (short_hash("TR-0001|PENDING"), "{}")
 
 
 def test_a_scheduled_bill_starts_at_midnight_utc(spark):
-    (row,) = judge(spark, "bill_payments", bill(status="Scheduled", scheduled_for="2026-5-9", executed_at=None))
+    (row,) = vet(spark, "bill_payments", bill(status="Scheduled", scheduled_for="2026-5-9", executed_at=None))
     assert (row["event_type"], row["status"], row["completed_at"]) == ("bill_scheduled", "pending", None)
     assert (row["event_timestamp"], row["idempotency_key"]) == (utc("2026-05-09"), short_hash("501|scheduled"))
 
 
 def test_a_currency_without_a_rate_is_valid_and_has_no_usd_amount(spark):
-    for row in judge(spark, "cards", card(currency_code="EUR"), card(currency_code="aed")):
+    for row in vet(spark, "cards", card(currency_code="EUR"), card(currency_code="aed")):
         assert [row[name] for name in ("error_kind", "amount_usd_minor", "fx_rate", "fx_timestamp")] == [None] * 4
 
 
@@ -120,13 +120,13 @@ def test_a_currency_without_a_rate_is_valid_and_has_no_usd_amount(spark):
     ],
 )
 def test_verdicts(spark, squad, row, kind, fields):
-    (verdict,) = judge(spark, squad, row)
+    (verdict,) = vet(spark, squad, row)
     assert (verdict["error_kind"], verdict["bad_fields"], bool(verdict["error_text"])) == (kind, fields, bool(kind))
 
 
 def test_error_messages_fall_into_the_classes_of_the_reports(spark):
     rows = (card(), card(status="VOID %s"), card(currency_code="D"), card(currency_code="D", customer_ref=None))
-    described = rejections.describe(intake.rejected(judged(spark, "cards", *rows)))
+    described = rejections.describe(intake.rejected(vetted(spark, "cards", *rows)))
     assert values_of(described, "error_class") == [
         "2 validation errors for Event",
         "ValidationError",
@@ -137,7 +137,7 @@ def test_error_messages_fall_into_the_classes_of_the_reports(spark):
 def test_a_missing_optional_column_differs_from_an_empty_cell(spark):
     exported = {name: value for name, value in transfer(transfer_type="").items() if name != "memo"}
     exported |= {"a.b `c`": "kept", "cells": "too"}
-    (row,) = judge(spark, "transfers", exported)
+    (row,) = vet(spark, "transfers", exported)
     details = {"transfer_type": None, "from_account": "AE11-***-0001", "memo": ""}
     assert json.loads(row["payment_method_details"]) == details
     assert json.loads(row["raw_payload"]) == exported | {"transfer_type": None}
@@ -145,17 +145,17 @@ def test_a_missing_optional_column_differs_from_an_empty_cell(spark):
 
 def test_a_missing_required_column_refuses_the_feed(spark):
     with pytest.raises(FeedError, match="auth_ts"):
-        intake.judge_feeds([("cards", feed(spark, card()).drop("auth_ts"))], NOW)
+        intake.vet_feeds([("cards", feed(spark, card()).drop("auth_ts"))], NOW)
 
 
-def test_json_rows_are_judged_like_csv_rows(spark):
-    from_csv = judge(spark, "bill_payments", bill(), bill(biller_name=""), bill(amount="?"))
+def test_json_rows_are_vetted_like_csv_rows(spark):
+    from_csv = vet(spark, "bill_payments", bill(), bill(biller_name=""), bill(amount="?"))
     rows = frame(spark, "source_squad STRING, raw_payload STRING", from_csv)
-    assert rows_of(intake.judge_json(rows, NOW)) == from_csv
+    assert rows_of(intake.vet_json(rows, NOW)) == from_csv
 
 
 def test_fresh_events_pass_the_audit_and_misread_ones_are_repaired(spark):
-    (fresh,) = rows_of(intake.accepted(judged(spark, "transfers", transfer())))
+    (fresh,) = rows_of(intake.accepted(vetted(spark, "transfers", transfer())))
     misread = fresh | {"amount_minor": 1, "initiated_at": NOW}
     unreadable = fresh | {"raw_payload": fresh["raw_payload"][:-1]}
     stored = events(spark, fresh, misread, unreadable)

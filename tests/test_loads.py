@@ -1,4 +1,4 @@
-"""Ingest, backfill, merge and the store's upkeep, judged by what lies in the folders afterwards."""
+"""Ingest, backfill, merge and the store's upkeep, checked by what lies in the folders afterwards."""
 
 from __future__ import annotations
 

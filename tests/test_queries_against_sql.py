@@ -1,4 +1,4 @@
-"""Every named query that SQL can state gives what its reference SQL gives."""
+"""Every named query that SQL can state gives what that SQL gives."""
 
 from __future__ import annotations
 

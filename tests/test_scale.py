@@ -58,10 +58,10 @@ def test_stored_times_have_statistics_that_let_scans_skip_files(store, tmp_path)
 
 
 def test_adapting_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
-    judged = intake.judge_feeds(inputs.feeds(spark, sample_dir), NOW)
-    plan = plan_of(intake.accepted(judged))
+    vetted = intake.vet_feeds(inputs.feeds(spark, sample_dir), NOW)
+    plan = plan_of(intake.accepted(vetted))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("regexp_extract") == plan_of(judged).count("regexp_extract")
+    assert plan.count("regexp_extract") == plan_of(vetted).count("regexp_extract")
 
 
 @pytest.mark.parametrize(

@@ -45,12 +45,12 @@ MEMOS = ["a,b", '"', '""', 'say "hi"', "c:\\", '\\"', "1\n2", "1\r\n2", "1\r2",
 AWKWARD_ROWS = [transfer(transfer_uuid=memo, memo=memo) for memo in MEMOS] + [dict.fromkeys(transfer())]
 
 
-def judged_exports(spark, folder: Path):
-    return intake.judge_feeds(read_feeds(spark, str(folder), ONLY_TRANSFERS), NOW, ONLY_TRANSFERS)
+def vetted_exports(spark, folder: Path):
+    return intake.vet_feeds(read_feeds(spark, str(folder), ONLY_TRANSFERS), NOW, ONLY_TRANSFERS)
 
 
 def assert_reads_back(spark, folder: Path, rows: list[dict]) -> None:
-    read = [json.loads(text) for text in values_of(judged_exports(spark, folder), "raw_payload")]
+    read = [json.loads(text) for text in values_of(vetted_exports(spark, folder), "raw_payload")]
     assert len(read) == len(rows)
     assert [row for row in rows if row not in read] == []
 
@@ -69,21 +69,33 @@ def test_cells_survive_our_own_csv(spark, tmp_path):
     assert_reads_back(spark, tmp_path, AWKWARD_ROWS + noise)
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    changed = dict(reversed(transfer(transfer_uuid="TR-2", channel="app").items()))
+@pytest.mark.parametrize("few_files", [100, 0])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, settings, few_files):
+    monkeypatch.setattr("paycanon.sources.feeds._FEW_FILES", few_files)
+    settings({"spark.sql.files.maxPartitionBytes": "64"})
+    changed = dict(reversed(transfer(transfer_uuid="TR-2", channel="app").items())) | {"": "nameless"}
     write_csv(tmp_path / "transfers" / "monday [1].csv", transfer())
-    write_csv(tmp_path / "transfers" / "late" / "tuesday.csv", changed)
+    write_csv(tmp_path / "transfers" / "late" / "tuesday 100%.csv", changed, line_end="\r\n")
+    changed["_c11"] = changed.pop("")
+    (tmp_path / "transfers" / "nothing.csv").touch()
     write_csv(tmp_path / "transfers" / "_incomplete.csv", transfer(transfer_uuid="TR-3"))
     compressed = gzip.compress((tmp_path / "transfers" / "_incomplete.csv").read_bytes())
     (tmp_path / "transfers" / "wednesday.csv.gz").write_bytes(compressed)
     assert_reads_back(spark, tmp_path, [transfer(), changed, transfer(transfer_uuid="TR-3")])
 
 
+def test_the_rows_of_a_large_file_are_spread_before_they_are_adapted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("paycanon.sources.feeds._LARGE_FILE_BYTES", 10)
+    write_csv(tmp_path / "transfers.csv", transfer())
+    assert "RoundRobin" in vetted_exports(spark, tmp_path)._jdf.queryExecution().executedPlan().toString()
+    assert_reads_back(spark, tmp_path, [transfer()])
+
+
 def test_lines_that_do_not_match_the_header_are_quarantined_whole(spark, tmp_path):
     cells = list(transfer(amount="AED 5").values())
     lines = [transfer(), cells, cells[:-1], [*cells, "spilled over"]]
     (tmp_path / "transfers.csv").write_text("".join(",".join(line) + "\n" for line in lines))
-    rows = rows_of(judged_exports(spark, tmp_path).select("error_kind", "error_text"))
+    rows = rows_of(vetted_exports(spark, tmp_path).select("error_kind", "error_text"))
     assert [row["error_kind"] for row in rows] == [None, "unreadable", "unreadable"]
     assert "spilled over" in rows[2]["error_text"]
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paycanon.plans.ingest import Folders
+from paycanon.plans.ingest import Folders, ingest
 from paycanon.queries import streams
 from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
 from paycanon.sources.quarantine import read_quarantine
@@ -19,6 +19,7 @@ from paycanon.streaming import change_views, event_views, runtime
 from paycanon.streaming.feed_ingest import FeedIngest
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import (
+    NOW,
     bill,
     card,
     change,
@@ -146,6 +147,19 @@ def test_streamed_ingest_neither_loses_nor_repeats_rows(spark, tmp_path):
     ]
 
 
+def test_streamed_ingest_takes_over_a_store_that_batches_filled(spark, tmp_path):
+    folders = Folders.under(str(tmp_path))
+    write_exports(tmp_path / "feeds", [card(txn_id="A"), card(txn_id="B")])
+    ingest(spark, folders, NOW)
+
+    job = FeedIngest(spark, folders, str(tmp_path / "state"))
+    for name, ids in (("export.csv", "AC"), ("later.csv", "BD")):
+        rows = [card(txn_id=txn_id, captured_ts="2026-04-25T08:00:00Z") for txn_id in ids]
+        write_csv(tmp_path / "feeds" / "cards" / name, *rows, encoding="utf-8-sig")
+        job.start().awaitTermination()
+    assert values_of(job.store.read(), "source_event_id") == ["A", "B", "C", "D"]
+
+
 def test_a_running_view_follows_a_store_that_was_empty_when_it_started(spark, tmp_path):
     (tmp_path / "store").mkdir()
     store, view = EventStore(spark, str(tmp_path / "store")), event_views.DailyVolume(spark, str(tmp_path / "view"))
