@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon import schema
@@ -308,7 +309,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     try:
         result = options.command(Run(spark or build_session(), options))
-    except JobError as failure:
+    except (JobError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
     if result is not None:

@@ -40,7 +40,7 @@ def is_object(column: str) -> Column:
     """Whether a column is one whole JSON object."""
     wrapped, marker = _with_end_marker(column)
     ends_well = F.try_variant_get(F.try_parse_json(wrapped), "$[1].end", "string") == marker
-    # The variant parser is twice as fast, but also refuses repeated keys and very large objects.
+    # The variant parser is faster, but also refuses repeated keys and very large objects.
     return F.when(F.col(column).startswith("{") & ends_well, True).otherwise(decode_object(column).isNotNull())
 
 

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They publish nothing.
+
+Nearly all are lazy. Grouped percentiles, FX revaluation and identity resolution first write
+intermediate tables to the cluster's shared folder.
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
@@ -80,13 +80,12 @@ def rate_by_squad(events: DataFrame, records: DataFrame) -> DataFrame:
     squads = _outcomes(events, records).groupBy("squad").agg(
         *_outcome_counts(), F.count_distinct("error_class").alias("error_classes")
     )
-    all_records = F.sum("quarantined_rows").over(Window.partitionBy())
     return squads.select(
         "squad",
         "events",
         "quarantined_rows",
         percent("quarantined_rows", _input_rows()).alias("quarantine_rate_pct"),
-        percent("quarantined_rows", all_records).alias("share_pct"),
+        percent("quarantined_rows", row_count(records)).alias("share_pct"),
         "error_classes",
         (quarantine_level("quarantined_rows", _input_rows()) == "ok").alias("meets_target"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,11 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(frames, run_concurrently(spark, writes)))
 
 
-def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], kind: str, replace: bool) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], kind: str, replace: bool, **options: str
+) -> None:
     """Add rows to their partitions, or replace those partitions, in the file format ``kind``."""
-    writer = rows.write.format(kind).partitionBy(*columns)
+    writer = rows.write.format(kind).options(**options).partitionBy(*columns)
     if replace and filesystem.has_match(rows.sparkSession, path, f"{columns[0]}=*"):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     else:
@@ -69,6 +72,9 @@ class PartitionedTable:
     A table with only a few partitions needs no ``shuffle`` before a write.
     """
 
+    # Columns whose values hardly repeat, so that building a Parquet dictionary for them is wasted time.
+    unique_columns: ClassVar[tuple[str, ...]] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], shuffle: bool = True
     ) -> None:
@@ -129,7 +135,8 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, replace: bool) -> None:
         rows = rows.selectExpr(*self.schema.names)
         rows = clustered(rows, self.columns) if self.shuffle else rows
-        write_partitions(rows, self.path, self.columns, "parquet", replace)
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in self.unique_columns}
+        write_partitions(rows, self.path, self.columns, "parquet", replace, **options)
 
     def _folders(self) -> dict[Partition, str]:
         folders = {}
