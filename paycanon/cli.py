@@ -25,8 +25,10 @@ from paycanon.operators import migration, monitoring, rejections
 from paycanon.operators.selection import Selection
 from paycanon.operators.tokenization import SECRET_VARIABLE
 from paycanon.plans import daily, ingest, maintenance, migrate, persons, publish
+from paycanon.queries import inputs
 from paycanon.queries.catalog import QUERIES
 from paycanon.session import build_session
+from paycanon.sources.feeds import write_feed
 from paycanon.sources.quarantine import read_quarantine, read_quarantine_arrays, write_quarantine
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
@@ -117,6 +119,13 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+@_command("export-feeds", "--source", "--feeds")
+def _export_feeds(run: Run) -> None:
+    """Write the feed tables of the folder SOURCE as the CSV files that squads deliver."""
+    for squad, rows in inputs.feeds(run.spark, run.options.source):
+        write_feed(rows, f"{run.options.feeds}/{squad}")
+
+
 @_command("ingest", *_LOAD)
 def _ingest(run: Run) -> None:
     """Replace the store by the squads' exports, quarantining bad rows."""

@@ -109,22 +109,29 @@ def _draft_feed(rows: DataFrame, adapter: Adapter) -> DataFrame:
     if missing := [name for name in adapter.required if name not in exported]:
         raise FeedError(f"the {adapter.squad} feed lacks required columns: {', '.join(missing)}")
 
-    # A column that is not exported is empty text in the JSON bags, unlike an empty cell, which is null.
-    in_bags = adapter.metadata + adapter.details
-    stand_ins = {name: "''" if name in in_bags else "CAST(NULL AS STRING)" for name in adapter.optional}
-    cells = [
-        _quoted(name) if name in exported else f"{stand_ins[name]} AS {_quoted(name)}"
-        for name in adapter.columns
-    ]
-    malformed = F.col(MALFORMED_LINE) if MALFORMED_LINE in rows.columns else F.lit(None).cast("string")
-    texts = [f"if(string({name}) <> '', string({name}), NULL) AS {name}" for name in map(_quoted, rows.columns)]
-    rows = rows.selectExpr(*texts).select(
+    texts = [f"if(string({name}) <> '', string({name}), NULL) AS {name}" for name in map(_quoted, exported)]
+    malformed = MALFORMED_LINE if MALFORMED_LINE in rows.columns else f"string(NULL) AS {MALFORMED_LINE}"
+    is_malformed = F.isnotnull(MALFORMED_LINE)
+    # Of a malformed line the text is kept and not the cells, so that no replay takes shifted cells for a row.
+    payload = F.when(is_malformed, encode_object(F.struct(MALFORMED_LINE))).otherwise(
+        encode_object(F.expr(f"struct({', '.join(map(_quoted, exported))})"))
+    )
+    prepared = rows.selectExpr(*texts, malformed).select(
         F.lit(adapter.squad).alias("source_squad"),
-        encode_object(F.expr(f"struct({', '.join(map(_quoted, exported))})")).alias("raw_payload"),
-        F.concat(F.lit("line does not match the header\n"), malformed).alias("unreadable"),
-        F.expr(f"struct({', '.join(cells)}) AS {CELLS}"),
+        payload.alias("raw_payload"),
+        F.when(is_malformed, "line does not match the header").alias("unreadable"),
+        _feed_cells(adapter, exported).alias(CELLS),
     )
-    return rows.withColumns(_draft(adapter)).drop(CELLS)
+    return prepared.withColumns(_draft(adapter)).drop(CELLS)
+
+
+def _feed_cells(adapter: Adapter, exported: Sequence[str]) -> Column:
+    """The adapter's columns as a struct. In the JSON bags, one that is not exported is empty text and not null."""
+    cells = []
+    for name in adapter.columns:
+        stand_in = "''" if name in adapter.metadata + adapter.details else "string(NULL)"
+        cells.append(_quoted(name) if name in exported else f"{stand_in} AS {_quoted(name)}")
+    return F.expr(f"struct({', '.join(cells)})")
 
 
 def _quoted(name: str) -> str:

@@ -109,7 +109,7 @@ def backfill(
 
 
 def merge(spark: SparkSession, folders: Folders, run_time: datetime, registry: Registry = SQUADS) -> DataFrame:
-    """Upsert the exports into an existing store; see :func:`upsert_events`."""
+    """Upsert the exports into the store; see :func:`upsert_events`."""
     with screened_feeds(spark, folders, run_time, registry) as screened:
         return upsert_events(EventStore(spark, folders.store), screened.events)
 
@@ -123,8 +123,8 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
         incoming = rewrite.add(latest_per_event(events)).select("event_id", *PARTITION_COLUMNS)
         ids = incoming.select("event_id")
-        located = store.read().select(*incoming.columns).join(ids, "event_id", "left_semi").distinct()
-        replaced = materialize(located, f"{steps}/replaced")
+        located = store.read(missing_ok=True).select(*incoming.columns).join(ids, "event_id", "left_semi")
+        replaced = materialize(located.distinct(), f"{steps}/replaced")
         updated = replaced.select("event_id").distinct()
 
         touched = rewrite.take(replaced.unionByName(incoming))

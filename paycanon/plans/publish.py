@@ -43,13 +43,19 @@ def _marts(events: DataFrame, as_of: date, filed_by_utc_date: bool = False) -> d
 
 
 def publish_report(events: DataFrame, quarantine: DataFrame, folder: str, as_of: date) -> dict[str, DataFrame]:
-    """Write the analyst report: headline, the five marts, example events and quarantine counts."""
+    """Write the analyst report: headline, the five marts with chart forms, example events and quarantine counts."""
     tables = _marts(events, as_of) | {
         "headline": report.headline(events, quarantine),
         "sample_events": report.sample_per_squad(events),
         "quarantine_by_error_class": rejections.by_error_class(quarantine, _REPORT_CLASS_LENGTH),
     }
-    return write_tables(tables, folder)
+    written = write_tables(tables, folder)
+    charts = {
+        "failure_shares": report.failure_shares(written["failure_breakdown"]),
+        "latency_by_metric": report.latency_by_metric(written["capture_latency"]),
+        "volume_by_product": report.volume_by_product(written["customer_360"]),
+    }
+    return written | write_tables(charts, folder)
 
 
 def publish_snapshot(

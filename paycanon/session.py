@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in performance settings that the session leaves unset. No result depends on them."""
     defaults = {
@@ -41,9 +46,13 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Split a hot join key even where the aggregate that follows then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # List partition folders in one wave of tasks, not in one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
+    if is_local(spark):
+        # List partition folders in one wave of tasks, not in one task per folder.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
+    elif _unset(spark, ["spark.sql.shuffle.partitions"]):
+        # Spark's 200 partitions are too few for a large store. It merges those that turn out small.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = 8192
     for key in _unset(spark, defaults):
         spark.conf.set(key, defaults[key])
     return spark

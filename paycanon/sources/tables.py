@@ -11,7 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from paycanon.session import run_concurrently, tune
+from paycanon.errors import JobError
+from paycanon.session import run_concurrently, temporary_defaults, tune
 from paycanon.sources import filesystem
 
 # The values of a table's partition columns, as text.
@@ -52,11 +53,14 @@ def write_partitions(
     """Add rows to their partitions, or replace those partitions, in the file format ``kind``."""
     writer = rows.write.format(kind).options(**options).partitionBy(*columns)
     if replace and filesystem.has_match(rows.sparkSession, path, f"{columns[0]}=*"):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         # Under a new attempt number, the commit cannot pick up task files that a crashed job left.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).save(path)
+        writer = writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    # A small write costs per file and not per byte, so it is worth spreading over all cores too.
+    with temporary_defaults(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        writer.save(path)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,8 +88,10 @@ class PartitionedTable:
         self.columns = tuple(columns)
         self.shuffle = shuffle
 
-    def read(self) -> DataFrame:
-        """All rows. The path may also be a flat copy of the table."""
+    def read(self, missing_ok: bool = False) -> DataFrame:
+        """All rows. For reading, the path may also be a flat copy of the table."""
+        if missing_ok and not filesystem.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
         rows = read_table(self.spark, self.path, self.schema)
         is_partitioned = filesystem.has_match(self.spark, self.path, f"{self.columns[0]}=*")
         return self._with_empty_values(rows) if is_partitioned else rows
@@ -105,7 +111,7 @@ class PartitionedTable:
         return self._with_empty_values(described.distinct())
 
     def has_rows(self) -> bool:
-        return filesystem.exists(self.spark, self.path) and not self.read().isEmpty()
+        return not self.read(missing_ok=True).isEmpty()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong in: as many values as the table has folders for them."""
@@ -133,6 +139,8 @@ class PartitionedTable:
         run_concurrently(self.spark, writes)
 
     def _write(self, rows: DataFrame, replace: bool) -> None:
+        if filesystem.has_match(self.spark, self.path, "*.parquet"):
+            raise JobError(f"{self.path} holds a flat table, whose rows partition folders would hide")
         rows = rows.selectExpr(*self.schema.names)
         rows = clustered(rows, self.columns) if self.shuffle else rows
         options = {f"parquet.enable.dictionary#{name}": "false" for name in self.unique_columns}

@@ -26,7 +26,7 @@ from paycanon.sources.keyed_table import KeyedTable
 from paycanon.sources.quarantine import write_quarantine
 from paycanon.sources.scratch import temporary_folder
 from paycanon.sources.store import EventStore
-from paycanon.sources.tables import empty_table, read_table
+from paycanon.sources.tables import read_table
 from paycanon.streaming import runtime
 
 _COUNTS = "batch BIGINT, squad STRING, valid BIGINT, quarantined BIGINT"
@@ -35,7 +35,8 @@ _COUNTS = "batch BIGINT, squad STRING, valid BIGINT, quarantined BIGINT"
 class FeedIngest:
     """Follows ``folders.feeds``, and keeps its checkpoint and the ``counts`` table in ``state_folder``.
 
-    Events are stamped with the time of their batch unless a fixed ``run_time`` is given.
+    Events are stamped with the time of their batch unless a fixed ``run_time`` is given. The
+    checkpoint fixes the list of squads: to add one, start with a new ``state_folder``.
     """
 
     def __init__(
@@ -69,8 +70,7 @@ class FeedIngest:
         """A stream whose first batch, and no other, holds the event ids that were already stored."""
         path, schema = f"{self.state_folder}/initial-ids", StructType([EVENT["event_id"]])
         if not filesystem.has_match(self.spark, self._checkpoint, "offsets/[0-9]*"):
-            ids = self.store.read().to(schema) if self.store.has_rows() else empty_table(self.spark, schema)
-            ids.write.mode("overwrite").parquet(path)
+            self.store.read(missing_ok=True).select("event_id").write.mode("overwrite").parquet(path)
         return self.spark.readStream.schema(schema).parquet(filesystem.literal(path))
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:

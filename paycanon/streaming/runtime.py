@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
-from paycanon.session import temporary_defaults, tune
+from paycanon.session import is_local, temporary_defaults, tune
 from paycanon.sources import filesystem
 from paycanon.sources.store import PARTITION_COLUMNS
 
@@ -20,6 +20,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STATE_PARTITIONS_ON_A_CLUSTER = 2000
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -65,6 +66,6 @@ def start(
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     # The number of shuffle partitions at the first start fixes that of the state for good.
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with temporary_defaults(spark, _STATE_STORE | partitions):
+    partitions = spark.sparkContext.defaultParallelism if is_local(spark) else _STATE_PARTITIONS_ON_A_CLUSTER
+    with temporary_defaults(spark, _STATE_STORE | {"spark.sql.shuffle.partitions": partitions}):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -63,6 +63,7 @@ def test_commands_that_print(run, capsys, command, printed):
     [
         (f"daily-run --store {{new}}/store {RUN} {OUTPUT}", "out/customer_360/*.parquet"),
         (f"backfill --store {{new}}/out {RUN} --days 2026-04-20 2026-04-21", "out/event_date=2026-04-20"),
+        ("export-feeds --source {tables} --feeds {new}", "bill_payments/*.csv"),
         (f"marts {STORE} {OUTPUT}", "out/capture_latency/*.parquet"),
         (f"dedupe {STORE} {OUTPUT}", "out/event_date=*"),
         (f"refile {STORE} {OUTPUT}", "out/event_date=*"),

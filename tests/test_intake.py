@@ -7,10 +7,12 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from paycanon.adapters import CARDS, SQUADS
 from paycanon.errors import FeedError
 from paycanon.operators import intake, payloads, rejections, validation
+from paycanon.queries import inputs
 from paycanon.schema import REQUIRED_FIELDS, STORED_EVENT
 from tests.builders import NOW, bill, card, event, events, feed, frame, rows_of, transfer, utc, values_of
 
@@ -166,6 +168,14 @@ def test_fresh_events_pass_the_audit_and_misread_ones_are_repaired(spark):
     assert rows_of(payloads.repair(stored)) == [fresh, fresh, unreadable]
 
 
+def test_ids_equal_those_that_earlier_loads_stored(spark, sample_dir):
+    ids = ("event_id", "correlation_id", "idempotency_key")
+    rows = inputs.events(spark, sample_dir).select("source_squad", "raw_payload", F.struct(*ids).alias("stored"))
+    rebuilt = intake.accepted(intake.vet_json(rows, NOW), "stored")
+    assert rebuilt.count() > 0.95 * rows.count()
+    assert rebuilt.where(F.struct(*ids) != F.col("stored")).count() == 0
+
+
 def test_every_required_field_is_required(spark):
     lacking = events(spark, event(), *(event(**{field: None}) for field in REQUIRED_FIELDS))
     assert validation.count_validity(lacking).first() == (1, len(REQUIRED_FIELDS))

@@ -159,6 +159,12 @@ def test_a_merge_moves_corrected_events_and_leaves_other_partitions_alone(spark,
     assert files_in(f"{store.path}/_journal") == {}
 
 
+def test_a_merge_can_start_a_store(spark, folders, exports, store):
+    write_exports(exports, [card(), card()])
+    assert values_of(merge(spark, folders, NOW), "action") == ["inserted"]
+    assert store.read().count() == 1
+
+
 def test_a_merge_that_stopped_while_swapping_partitions_loses_nothing(spark, store, monkeypatch):
     store.replace(events(spark, event(event_id="kept"), event(event_id="corrected")))
     correction = events(spark, event("2026-04-21 08:00", event_id="corrected", amount_minor=1))

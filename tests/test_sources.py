@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from paycanon.adapters import TRANSFERS, Registry
 from paycanon.errors import FeedError, JobError
 from paycanon.operators import intake
-from paycanon.schema import STORED_EVENT
+from paycanon.operators.rejections import vet_again
+from paycanon.plans.maintenance import revalidate
+from paycanon.schema import EVENT, STORED_EVENT
 from paycanon.sources import scratch
 from paycanon.sources.feeds import read_feeds, write_feed
 from paycanon.sources.filesystem import require_apart
@@ -32,6 +34,7 @@ from tests.builders import (
     record,
     records,
     rows_of,
+    text_schema,
     transfer,
     utc,
     values_of,
@@ -95,9 +98,11 @@ def test_lines_that_do_not_match_the_header_are_quarantined_whole(spark, tmp_pat
     cells = list(transfer(amount="AED 5").values())
     lines = [transfer(), cells, cells[:-1], [*cells, "spilled over"]]
     (tmp_path / "transfers.csv").write_text("".join(",".join(line) + "\n" for line in lines))
-    rows = rows_of(vetted_exports(spark, tmp_path).select("error_kind", "error_text"))
+    vetted = vetted_exports(spark, tmp_path)
+    rows = rows_of(vetted.select("error_kind", "raw_payload"))
     assert [row["error_kind"] for row in rows] == [None, "unreadable", "unreadable"]
-    assert "spilled over" in rows[2]["error_text"]
+    assert ",".join(lines[-1]) in rows[2]["raw_payload"]
+    assert intake.accepted(vet_again(intake.rejected(vetted), NOW)).count() == 0
 
 
 @pytest.mark.parametrize(("content", "complaint"), [("", "no export"), ("a,A\n", "twice"), ("x" * 20_000, "header")])
@@ -128,6 +133,21 @@ def test_replacing_the_store_spares_files_that_are_not_its_own(spark, tmp_path):
     assert (tmp_path / "_notes.txt").read_text() == "keep"
 
 
+def test_a_store_whose_files_repeat_the_partition_columns_can_be_read(spark, tmp_path):
+    columns = StructType([*EVENT, *text_schema(["event_date"])])
+    row = event(event_date="2026-04-20")
+    write_parquet(tmp_path / "event_date=2026-04-20" / "payment_type=card" / "0.parquet", columns, [row])
+    store = EventStore(spark, str(tmp_path))
+    assert rows_of(store.read()) == [event()]
+    assert revalidate(store).first() == (1, 0)
+
+
+def test_a_flat_copy_of_the_store_is_not_written_to(spark, tmp_path):
+    write_parquet(tmp_path / "all.parquet", STORED_EVENT, [event()])
+    with pytest.raises(JobError, match="flat"):
+        EventStore(spark, str(tmp_path)).append(events(spark, event()))
+
+
 def test_a_failed_write_leaves_the_store_as_it_was(spark, tmp_path):
     store = EventStore(spark, str(tmp_path / "store"))
     store.replace(events(spark, event()))
