@@ -68,7 +68,8 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
 
 def _best_centres(points: DataFrame, segments: int) -> Centres:
     with cached(points.select(array_to_vector(F.col("point")).alias("features"))) as vectors:
-        runs = [KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS) for seed in _SEEDS]
+        # The block solver, which Spark may otherwise choose, fails on fewer than k different points.
+        runs = [KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row") for seed in _SEEDS]
         models = run_concurrently(points.sparkSession, [partial(run.fit, vectors) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -73,6 +73,13 @@ def test_streamed_ingest_stores_one_version_of_every_event(spark, data_dirs, tab
     assert all(row in versions for row in stored)
 
 
+@pytest.mark.parametrize("rows", [0, 4])
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"stream_ingest_feeds"}))
+def test_estimates_models_and_tokens_cope_with_hardly_any_rows(spark, tmp_path, name, rows):
+    result = rows_of(QUERIES[name](spark, write_awkward_tables(tmp_path, rows, seed=11)))
+    assert bool(result) == bool(rows)
+
+
 def test_only_estimates_models_and_tokens_go_without_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_active_customers",
