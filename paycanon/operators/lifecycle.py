@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paycanon.functions.text import lookup
 from paycanon.functions.times import day_start, seconds_between, utc_date
-from paycanon.operators.relational import join_per_key, row_count, top_rows
+from paycanon.operators.relational import grand_total, row_count, top_rows, top_rows_per_key
 from paycanon.operators.selection import CARD_AUTHORIZATION, CARD_CAPTURE, SETTLED
 from paycanon.schema import CLOSED_STATUSES, OPEN_STATUSES, STATUSES
 
@@ -39,8 +39,13 @@ def open_authorizations(events: DataFrame, store: DataFrame | None = None, top:
     """
     captured = (events if store is None else store).where(CARD_CAPTURE).select("correlation_id").distinct()
     shown = ("initiated_at", "customer_id", "counterparty_name", "amount_minor", "currency", "correlation_id")
-    uncaptured = join_per_key(events.where(CARD_AUTHORIZATION), captured, ["correlation_id"], "left_anti")
-    return _listed(uncaptured.select(*shown), F.desc("initiated_at"), top, "open_total")
+    authorizations = events.where(CARD_AUTHORIZATION).select(*shown)
+    newest_first = F.desc("initiated_at")
+    # Neither join sees more than ``top`` rows of a payment, however often its authorization was replayed.
+    candidates = top_rows_per_key(authorizations, ["correlation_id"], newest_first, top)
+    counts = authorizations.groupBy("correlation_id").count()
+    listed = top_rows(candidates.join(captured, "correlation_id", "left_anti").select(*shown), newest_first, top)
+    return listed.withColumn("open_total", grand_total(counts.join(captured, "correlation_id", "left_anti"), "count"))
 
 
 def pending_transfers(events: DataFrame, top: int = 20) -> DataFrame:
@@ -48,7 +53,7 @@ def pending_transfers(events: DataFrame, top: int = 20) -> DataFrame:
     pending = events.where("payment_type = 'transfer' AND status = 'pending'").select(
         "initiated_at", "customer_id", "counterparty_id", "amount_minor", "currency"
     )
-    return _listed(pending, F.desc("initiated_at"), top, "pending_total")
+    return top_rows(pending, F.desc("initiated_at"), top).withColumn("pending_total", row_count(pending))
 
 
 def overdue_bills(events: DataFrame, as_of: date, top: int = 20) -> DataFrame:
@@ -57,11 +62,7 @@ def overdue_bills(events: DataFrame, as_of: date, top: int = 20) -> DataFrame:
     overdue = events.where(is_overdue_bill(as_of)).select(
         scheduled, "customer_id", "counterparty_name", "amount_minor", "currency"
     )
-    return _listed(overdue, F.asc("scheduled"), top, "overdue_total")
-
-
-def _listed(rows: DataFrame, first: Column, top: int, total: str) -> DataFrame:
-    return top_rows(rows, first, top).withColumn(total, row_count(rows))
+    return top_rows(overdue, F.asc("scheduled"), top).withColumn("overdue_total", row_count(overdue))
 
 
 def payments(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -49,6 +49,12 @@ def top_rows(rows: DataFrame, first: Column, limit: int) -> DataFrame:
     return rows.orderBy(first, *(F.asc_nulls_last(name) for name in rows.columns)).limit(limit)
 
 
+def top_rows_per_key(rows: DataFrame, keys: Sequence[str], first: Column, limit: int) -> DataFrame:
+    """:func:`top_rows` within each key. Up to a limit of 1000, every task cuts its rows before the shuffle."""
+    order = Window.partitionBy(*keys).orderBy(first, *(F.asc_nulls_last(name) for name in rows.columns))
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows of a frame, as a scalar subquery for use in another."""
     return rows.selectExpr("count(*)").scalar()

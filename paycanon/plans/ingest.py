@@ -123,8 +123,9 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
         incoming = rewrite.add(latest_per_event(events)).select("event_id", *PARTITION_COLUMNS)
         ids = incoming.select("event_id")
-        located = store.read(missing_ok=True).select(*incoming.columns).join(ids, "event_id", "left_semi")
-        replaced = materialize(located.distinct(), f"{steps}/replaced")
+        # Copies of an event are folded before the join, which Spark moves ahead of that if ``ids`` is small.
+        locations = store.read(missing_ok=True).select(*incoming.columns).distinct()
+        replaced = materialize(locations.join(ids, "event_id", "left_semi"), f"{steps}/replaced")
         updated = replaced.select("event_id").distinct()
 
         touched = rewrite.take(replaced.unionByName(incoming))

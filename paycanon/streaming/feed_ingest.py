@@ -98,5 +98,5 @@ class FeedIngest:
             # The first batch after a start may be partly stored. It picks the same rows as before,
             # so only its own partitions can hold them.
             stored = self.store.read_partitions(self.store.partitions_of(events))
-            fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
+            fresh = fresh.join(stored.select("event_id").distinct(), "event_id", "left_anti")
         self.store.append(fresh)

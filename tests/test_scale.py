@@ -84,6 +84,11 @@ def test_copies_of_an_event_are_combined_before_the_shuffle(store):
     assert re.search(r"Exchange.*partial_min", plan_of(latest_per_event(store.read())), re.DOTALL)
 
 
+def test_replayed_authorizations_are_cut_before_the_shuffle(store):
+    plan = plan_of(lifecycle.open_authorizations(store.read()))
+    assert re.search(r"Exchange hashpartitioning\(correlation_id.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_a_hot_join_key_is_split_among_tasks(spark, settings):
     settings(NO_BROADCAST | TINY_PARTITIONS)
     rows = spark.range(0, 150_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "id")
