@@ -191,10 +191,17 @@ def _compact(run: Run) -> None:
 
 @_command("replay-quarantine", "--quarantine", "--latest-run", "--output", "--run-time", "--adapter")
 def _replay_quarantine(run: Run) -> None:
-    """Vet quarantined rows again, into OUTPUT/store and OUTPUT/quarantine."""
-    output = ingest.Folders.under(run.options.output)
-    recovered = EventStore(run.spark, output.store)
-    maintenance.replay_quarantine(run.quarantine(), recovered, output.quarantine, run.time, run.registry)
+    """Vet quarantined rows again, into OUTPUT/recovered and OUTPUT/still_rejected."""
+    recovered = EventStore(run.spark, f"{run.options.output}/recovered")
+    still_rejected = f"{run.options.output}/still_rejected"
+    maintenance.replay_quarantine(run.quarantine(), recovered, still_rejected, run.time, run.registry)
+
+
+@_command("upsert", "--source", "--store")
+def _upsert(run: Run) -> DataFrame:
+    """Merge the events of the store at SOURCE, such as recovered ones, into the store by event id."""
+    incoming = EventStore(run.spark, run.options.source).read()
+    return ingest.upsert_events(run.store(), incoming).groupBy("action").count()
 
 
 @_command("import-quarantine", "--source", "--quarantine")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Base-32 digits as ``conv`` writes them, and in Crockford's alphabet, which ULIDs use.
@@ -31,12 +31,17 @@ def ulid(hex_digest: Column | str) -> Column:
     return F.translate(F.concat(*pieces), _CONV_DIGITS, _CROCKFORD_DIGITS)
 
 
-def hmac_sha256(key: bytes, text: Column) -> Column:
+def hmac_sha256(spark: SparkSession, key: bytes, text: Column) -> Column:
     """HMAC-SHA-256 (RFC 2104) of the text, in hex."""
     if len(key) > _SHA256_BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     block = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner_pad = F.lit(bytes(byte ^ 0x36 for byte in block))
-    outer_pad = F.lit(bytes(byte ^ 0x5C for byte in block))
+    inner_pad = _unprinted(spark, bytes(byte ^ 0x36 for byte in block))
+    outer_pad = _unprinted(spark, bytes(byte ^ 0x5C for byte in block))
     inner = F.unhex(F.sha2(F.concat(inner_pad, text.cast("binary")), 256))
     return F.sha2(F.concat(outer_pad, inner), 256)
+
+
+def _unprinted(spark: SparkSession, value: bytes) -> Column:
+    """A constant that, unlike a literal, is not printed in query plans and event logs."""
+    return spark.sql("VALUES (:value)", {"value": value}).scalar()

@@ -2,13 +2,14 @@
 
 A token is an HMAC of the value. It needs no lookup, so the export is one scan without a join,
 and it cannot be guessed by trying all ten thousand card endings without the secret. Each kind of
-identifier has its own key, derived from the secret. The secret itself never reaches Spark, but
-the derived keys are part of the query plan: protect this job's event logs like the vault.
+identifier has its own key, derived from the secret. The secret itself never reaches Spark, and
+the derived keys are kept out of printed plans.
 """
 
 from __future__ import annotations
 
 import hmac
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +28,22 @@ _COPIED = ("event_id", "payment_type", "status", "event_timestamp", "amount_mino
 
 def tokenize(events: DataFrame, secret: bytes) -> DataFrame:
     """The events without payloads or free text, and with tokens for all personal identifiers."""
+    token = partial(_token, events.sparkSession, secret)
     return events.select(
         *_COPIED,
         F.when(_is_public(), F.col("counterparty_id")).alias("public_counterparty"),
-        *(_token(secret, kind, value).alias(f"{kind}_token") for kind, value in _identifiers().items()),
+        *(token(kind, value).alias(f"{kind}_token") for kind, value in _identifiers().items()),
     )
 
 
 def vault_entries(events: DataFrame, secret: bytes) -> DataFrame:
     """``kind``, ``token`` and ``value`` of every identifier that :func:`tokenize` replaces, once each."""
+    token = partial(_token, events.sparkSession, secret)
     identifiers = _identifiers()
     values = events.select(*(value.alias(kind) for kind, value in identifiers.items()))
     by_kind = F.map_from_arrays(F.lit(list(identifiers)), F.array(*identifiers))
     different = values.select(F.explode(by_kind).alias("kind", "value")).where("value IS NOT NULL").distinct()
-    tokens = (F.when(F.col("kind") == kind, _token(secret, kind, F.col("value"))) for kind in identifiers)
+    tokens = (F.when(F.col("kind") == kind, token(kind, F.col("value"))) for kind in identifiers)
     return different.select("kind", F.coalesce(*tokens).alias("token"), "value")
 
 
@@ -56,7 +59,7 @@ def _identifiers() -> dict[str, Column]:
     }
 
 
-def _token(secret: bytes, kind: str, value: Column) -> Column:
+def _token(spark: SparkSession, secret: bytes, kind: str, value: Column) -> Column:
     if not secret:
         raise ValueError("tokens need a secret")
-    return hmac_sha256(hmac.digest(secret, kind.encode(), "sha256"), value)
+    return hmac_sha256(spark, hmac.digest(secret, kind.encode(), "sha256"), value)

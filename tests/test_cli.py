@@ -44,6 +44,7 @@ def run(spark, root, tmp_path, sample_dir):
         (f"validate {STORE}", "|3|0|"),
         (f"health {STORE} {RUN}", "|3|1|25.0|crit|"),
         (f"merge {STORE} {RUN}", "|updated|3|"),
+        ("upsert --source {root}/store --store {new}/store", "|inserted|3|"),
         (f"explore {STORE} --squads transfers --days 2026-04-20 2026-04-20 --raw-payload", "schoolfees"),
         (f"sql 'SELECT sum(amount_minor) FROM canonical' {STORE}", "|349575|"),
         (f"preflight --source {{root}}/v1 {STORE}", "|amount|true|0|"),
@@ -71,7 +72,7 @@ def test_commands_that_print(run, capsys, command, printed):
         (f"alerts {STORE} --quarantine {{root}}/quarantine {OUTPUT}", "out/quarantine_alerts/*.parquet"),
         (f"shadow {STORE} --source {{root}}/ledger.parquet {OUTPUT}", "out/business_day=2026-04-20"),
         (f"persons {STORE} --source {{root}}/profiles.parquet {OUTPUT}", "out/person_360/*.parquet"),
-        (f"replay-quarantine --quarantine {{root}}/quarantine {OUTPUT}", "out/quarantine/run=*/squad=cards"),
+        (f"replay-quarantine --quarantine {{root}}/quarantine {OUTPUT}", "out/still_rejected/run=*/squad=cards"),
         ("import-quarantine --source {root}/arrays --quarantine {new}", "run=2026-01-01T00-00-00Z/squad=cards"),
         (f"stream-view mirror --source {{root}}/changes {OUTPUT}", "out/table/*/*.parquet"),
         ("stream-ingest --feeds {root}/feeds --store {new}/s --quarantine {new}/q --state {new}/c", "s/event_date=*"),

@@ -137,7 +137,7 @@ def test_ulids_are_the_digest_in_crockford_base_32(spark):
 @pytest.mark.parametrize("key", [b"short", b"k" * 64, b"long" * 40], ids=len)
 def test_hmac(spark, key):
     expected = {text: hmac.new(key, text.encode(), "sha256").hexdigest() for text in ("", "0042", "متجر")}
-    assert_gives(spark, lambda text: ids.hmac_sha256(key, text), expected | {None: None})
+    assert_gives(spark, lambda text: ids.hmac_sha256(spark, key, text), expected | {None: None})
 
 
 def test_json_text_is_an_object_only_if_all_of_it_is(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from datetime import date, timedelta
 from fractions import Fraction
@@ -179,6 +180,11 @@ def test_the_vault_alone_leads_from_tokens_back_to_values(spark, tmp_path):
     assert not any(SECRET in content for content in files_in(tmp_path).values())
 
 
+def test_no_key_is_printed_in_the_plan(spark, capsys):
+    tokenization.tokenize(events(spark, event()), SECRET).explain(extended=True)
+    assert not re.search("[0-9A-Fa-f]{32}", capsys.readouterr().out)
+
+
 def test_tokens_follow_from_the_secret(spark, tmp_path):
     stored = events(spark, event())
     first, again, other = (rows_of(tokenization.tokenize(stored, key)) for key in (SECRET, SECRET, SECRET + b"!"))
