@@ -16,7 +16,6 @@ from paycanon.adapters import SQUADS, Registry
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
 from paycanon.operators.relational import join_per_key
-from paycanon.session import cached
 from paycanon.sources.feeds import read_feeds
 from paycanon.sources.quarantine import write_quarantine
 from paycanon.sources.scratch import materialize, temporary_folder
@@ -62,7 +61,10 @@ def screened_feeds(
     Raises:
         FeedError: A feed or a required column is missing. Nothing has been written.
     """
-    with cached(intake.vet_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)) as vetted:
+    rows = intake.vet_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)
+    with temporary_folder(spark, "intake") as steps:
+        # Unlike a cache, a written table takes no memory from the shuffle and outlives a lost executor.
+        vetted = materialize(rows, f"{steps}/vetted")
         counts = report_counts(vetted, registry)
         write_quarantine(intake.rejected(vetted), folders.quarantine)
         yield Screened(intake.accepted(vetted), counts)

@@ -19,8 +19,8 @@ from paycanon.operators import intake
 from paycanon.operators.rejections import quarantine_level
 from paycanon.operators.relational import best_per_key
 from paycanon.schema import CHANGE_MESSAGE, QUARANTINE_RECORD, STORED_EVENT, column_list
-from paycanon.session import cached
 from paycanon.sources.keyed_table import KeyedTable
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.streaming.runtime import first_arrivals
 from paycanon.streaming.views import LiveView, RunningTotals
 
@@ -79,9 +79,10 @@ class ChangeEvents(LiveView):
         return vet_changes(source, self.run_time, self.registry)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self.quarantine.upsert(best_per_key(intake.rejected(batch, "change_id"), ["change_id"]), number)
-            events = intake.accepted(batch, "change_id")
+        with temporary_folder(batch.sparkSession, "change-batch") as steps:
+            vetted = materialize(batch, f"{steps}/vetted")
+            self.quarantine.upsert(best_per_key(intake.rejected(vetted, "change_id"), ["change_id"]), number)
+            events = intake.accepted(vetted, "change_id")
             self.table.upsert(best_per_key(events, self.keys, greatest=["change_id"]), number)
 
 
