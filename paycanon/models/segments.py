@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -24,7 +23,7 @@ _MAX_ITERATIONS = 50
 _DIMENSIONS = 2 * len(PRODUCTS)
 _CENTRES_TABLE = "segment_centres"
 
-Centres = Sequence[Sequence[float]]
+Centres = list[list[float]]
 
 
 def customer_points(events: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def segment_customers(events: DataFrame, model_folder: str, segments: int = SEGM
     points = materialize(customer_points(events))
     centres = [[0.0] * _DIMENSIONS] if points.isEmpty() else _best_centres(points, segments)
     centres, means = _use_every_segment(points, centres, segments)
-    saved = events.sparkSession.range(1).select(F.posexplode(_literal(means)).alias("segment", "centre"))
+    saved = events.sparkSession.range(1).select(F.posexplode(F.lit(means)).alias("segment", "centre"))
     write_table(saved, model_folder, _CENTRES_TABLE)
-    distance = _distance(F.get(_literal(means), "segment"))
+    distance = F.get(_distances(means), "segment")
     return assign(points, centres).select("customer_id", "total_events", "segment", distance.alias("distance"))
 
 
@@ -58,7 +57,7 @@ def load_centres(spark: SparkSession, model_folder: str) -> Centres:
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``segment`` of the nearest centre, and the ``distance`` to it."""
-    measured = points.withColumn("distances", F.transform(_literal(centres), _distance))
+    measured = points.withColumn("distances", _distances(centres))
     return measured.selectExpr(
         *points.columns,
         "int(array_position(distances, array_min(distances))) - 1 AS segment",
@@ -96,10 +95,7 @@ def _summarise(points: DataFrame, centres: Centres) -> list[Row]:
     return sorted(summary.collect())
 
 
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("point", centre, lambda own, other: F.pow(own - other, 2))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
-def _literal(centres: Centres) -> Column:
-    return F.lit([list(centre) for centre in centres])
+def _distances(centres: Centres) -> Column:
+    """An array of the Euclidean distances from ``point`` to each centre."""
+    squares = (" + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)) for centre in centres)
+    return F.array(*(F.sqrt(F.expr(total)) for total in squares))

@@ -51,7 +51,7 @@ def _input_rows() -> Column:
 
 
 def latest_run(records: DataFrame) -> DataFrame:
-    """The records of the newest run. A full ingest replaces the store, while its quarantine adds up."""
+    """The records of the newest run that has any. An ingest replaces the store, while its quarantine adds up."""
     return records.where(F.col("run_ts") == records.select(F.max("run_ts")).scalar())
 
 

@@ -47,12 +47,13 @@ def tune(spark: SparkSession) -> SparkSession:
         # Split a hot join key even where the aggregate that follows then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
         # List partition folders in one wave of tasks, not in one task per folder.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
-    elif _unset(spark, ["spark.sql.shuffle.partitions"]):
-        # Spark's 200 partitions are too few for a large store. It merges those that turn out small.
-        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = 8192
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    elif cores > 50 and _unset(spark, ["spark.sql.shuffle.partitions"]):
+        # Spark's 200 partitions are too few for a large cluster. It merges those that turn out small.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = 4 * cores
     for key in _unset(spark, defaults):
         spark.conf.set(key, defaults[key])
     return spark

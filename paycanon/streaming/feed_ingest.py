@@ -69,7 +69,7 @@ class FeedIngest:
     def _ids_at_first_start(self) -> DataFrame:
         """A stream whose first batch, and no other, holds the event ids that were already stored."""
         path, schema = f"{self.state_folder}/initial-ids", StructType([EVENT["event_id"]])
-        if not filesystem.has_match(self.spark, self._checkpoint, "offsets/[0-9]*"):
+        if not runtime.has_started(self.spark, self._checkpoint):
             self.store.read(missing_ok=True).select("event_id").write.mode("overwrite").parquet(path)
         return self.spark.readStream.schema(schema).parquet(filesystem.literal(path))
 

@@ -20,7 +20,9 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STATE_PARTITIONS_ON_A_CLUSTER = 2000
+
+# A cluster may have hardly any executors yet when a stream starts.
+_MIN_STATE_PARTITIONS_ON_A_CLUSTER = 32
 
 
 def stream_events(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -55,6 +57,11 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str], known: DataFrame |
     return arrivals.groupBy(*columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has ever begun a batch with this checkpoint."""
+    return filesystem.has_match(spark, checkpoint, "offsets/[0-9]*")
+
+
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -66,6 +73,7 @@ def start(
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     # The number of shuffle partitions at the first start fixes that of the state for good.
-    partitions = spark.sparkContext.defaultParallelism if is_local(spark) else _STATE_PARTITIONS_ON_A_CLUSTER
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_STATE_PARTITIONS_ON_A_CLUSTER)
     with temporary_defaults(spark, _STATE_STORE | {"spark.sql.shuffle.partitions": partitions}):
         return writer.option("checkpointLocation", checkpoint).start()

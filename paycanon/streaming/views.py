@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from paycanon.errors import JobError
 from paycanon.sources.keyed_table import KeyedTable
 from paycanon.streaming import runtime
 
@@ -28,7 +29,10 @@ class LiveView(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following ``source``; without an interval, stop once it is used up."""
-        return runtime.start(self.follow(source), self.apply, f"{self.folder}/checkpoint", every)
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table.has_batch(0) and not runtime.has_started(source.sparkSession, checkpoint):
+            raise JobError(f"{self.folder} has a table but no checkpoint, so new batches would pass for old ones")
+        return runtime.start(self.follow(source), self.apply, checkpoint, every)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""

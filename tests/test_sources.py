@@ -18,6 +18,7 @@ from paycanon.operators import intake
 from paycanon.operators.rejections import vet_again
 from paycanon.plans.maintenance import revalidate
 from paycanon.schema import EVENT, STORED_EVENT
+from paycanon.session import temporary_defaults, tune
 from paycanon.sources import scratch
 from paycanon.sources.feeds import read_feeds, write_feed
 from paycanon.sources.filesystem import require_apart
@@ -236,6 +237,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.work_folder(session(None), "step")
 
 
+def test_tuning_leaves_a_users_own_settings_alone(spark, settings):
+    own, unset = "spark.sql.codegen.hugeMethodLimit", "spark.sql.files.maxRecordsPerFile"
+    settings({own: "9000"})
+    with temporary_defaults(tune(spark), {own: "1", unset: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("9000", "5")
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("9000", None)
+
+
 def test_an_output_must_lie_apart_from_its_source(spark, tmp_path):
     require_apart(spark, f"{tmp_path}/v1", f"{tmp_path}/v10")
     for target in (f"file:{tmp_path}/v1/", f"{tmp_path}/v1/v2", f"{tmp_path}/v2/../v1", str(tmp_path)):

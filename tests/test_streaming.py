@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paycanon.errors import JobError
 from paycanon.plans.ingest import Folders, ingest
 from paycanon.queries import streams
 from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
@@ -88,6 +89,17 @@ def test_a_view_is_right_after_a_stop_and_a_crash(spark, tmp_path, awkward_dir,
     assert_same_rows(rows_of(view(spark, folder).read().select(*expected[0])), expected)
 
 
+def test_running_totals_stay_right_when_batches_are_folded(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    for number in range(18):
+        replayed_and_new = [event(), event(event_id=f"N{number}")]
+        write_parquet(tmp_path / "arrivals" / f"{number}.parquet", STORED_EVENT, replayed_and_new)
+    view = event_views.DailyVolume(spark, str(tmp_path / "view"))
+    view.start(runtime.stream_events(spark, str(tmp_path / "arrivals"), files_per_batch=1)).awaitTermination()
+    assert values_of(view.read(), "event_count", "gross_volume_usd") == [(19, 190.0)]
+    assert len(view.table.superseded()) == 16
+
+
 def test_an_old_message_does_not_undo_a_delete(spark, tmp_path):
     mirror = change_views.SquadMirror(spark, str(tmp_path))
     batches = [(change(2, "b"), ["b"]), (change(3, None, op="d"), []), (change(1, "a"), []), (change(4, "c"), ["c"])]
@@ -101,6 +113,13 @@ def follow_changes(spark, view, arrivals: Path, *messages: dict) -> None:
     view.start(runtime.stream_changes(spark, str(arrivals))).awaitTermination()
 
 
+def test_a_view_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    mirror = change_views.SquadMirror(spark, str(tmp_path / "view"))
+    mirror.apply(frame(spark, CHANGE_MESSAGE, [change(1, "a")]), 0)
+    with pytest.raises(JobError, match="no checkpoint"):
+        follow_changes(spark, mirror, tmp_path / "arrivals", change(2, "b"))
+
+
 def test_a_bad_message_is_quarantined_once(spark, tmp_path):
     view = change_views.ChangeEvents(spark, str(tmp_path / "view"))
     bad = [change(1, "{"), change(2, json.dumps(card()), squad="loans"), change(3, "{}"), change(4, None, op="d")]
