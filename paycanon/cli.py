@@ -67,7 +67,7 @@ _OPTIONS = {
     "--every": {"help": "batch interval such as '30 seconds' (default: stop when the input is used up)"},
     "--adapter": {"type": pkgutil.resolve_name, "action": "append", "metavar": "MODULE:NAME", "help": "add a squad"},
     "view": {"choices": _VIEWS},
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the queries listed below"},
     "statement": {"help": "Spark SQL over the view 'canonical'"},
 }
 
@@ -315,6 +315,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
     return parser
 
 

@@ -84,6 +84,17 @@ def write_awkward_tables(folder: Path, rows: int, seed: int = 0) -> str:
     return str(folder)
 
 
+def write_garbled_feeds(folder: Path, rows: int) -> str:
+    """Write the three feeds, with a few characters of one cell in every row replaced, added or dropped."""
+    draw = _Draw(0)
+    for name, valid in (("card_feed", card()), ("transfer_feed", transfer()), ("bill_feed", bill())):
+        if "auth_ts" in valid:
+            valid["auth_ts"] = "2026-04-20T08:00:00.25+04:00"
+        garbled = [valid | {column: draw.garble(valid[column])} for column in draw.choices(list(valid), k=rows)]
+        write_parquet(folder / f"{name}.parquet", text_schema(valid), garbled)
+    return str(folder)
+
+
 _SPEND_CLASSES = [
     {"category_code": "0742", "code_kind": "mcc", "spend_class": "halal"},
     {"category_code": "5462", "code_kind": "biller_category", "spend_class": "review"},
@@ -97,6 +108,14 @@ class _Draw(random.Random):
     def key(self, keys: int = 40) -> str:
         return f"K{self.randrange(keys)}"
 
+    def garble(self, text: str | None) -> str:
+        text = text or ""
+        for _ in range(self.randint(1, 3)):
+            at = self.randint(0, len(text))
+            noise = self.choice([*"0123456789" * 2, *".,+-:TZe %\n\0\u00a0\u0085\u2003٣", "", "", "", "9" * 15])
+            text = text[:at] + noise + text[at + self.randint(0, 1) :]
+        return text
+
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         repeated = rows + self.sample(rows, len(rows) // 5)
         self.shuffle(repeated)

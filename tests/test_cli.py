@@ -9,6 +9,7 @@ import pytest
 
 from paycanon import cli, schema
 from paycanon.operators.tokenization import SECRET_VARIABLE
+from paycanon.queries.catalog import QUERIES
 from tests.builders import bill, card, change, legacy_event, profile, transfer, write_exports, write_parquet
 
 STORE = "--store {root}/store"
@@ -95,3 +96,10 @@ def test_tokenizing_needs_a_secret_in_the_environment(run, monkeypatch):
     # Made up for the test.
     monkeypatch.setenv(SECRET_VARIABLE, "not-a-real-secret")
     assert run(command) == 0
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    " in shown for name in QUERIES)

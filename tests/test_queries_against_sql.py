@@ -10,7 +10,7 @@ import pytest
 from paycanon.queries import feeds, loads, monitoring, streams
 from paycanon.queries.catalog import QUERIES
 from paycanon.schema import JSON_BAGS
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_garbled_feeds
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -65,6 +65,13 @@ def test_query_matches_its_sql(results, data_dirs, name, tables):
     assert_same_rows(results[tables, name].result(), expected, in_order=name in DELIVERED_IN_ORDER)
 
 
+@pytest.mark.parametrize("name", ["adapt_cards", "adapt_transfers", "adapt_bills", "quarantine_feed_rows"])
+def test_garbled_cells_are_read_as_the_sql_reads_them(spark, tmp_path, name):
+    statement, unstated = STATED[name]
+    data_dir = write_garbled_feeds(tmp_path, rows=15_000)
+    assert_same_rows(rows_of(QUERIES[name](spark, data_dir).drop(*unstated)), sql_rows(data_dir, statement))
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_streamed_ingest_stores_one_version_of_every_event(spark, data_dirs, tables):
     stored = rows_of(streams.stream_ingest_feeds(spark, data_dirs[tables]))
