@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paycanon.plans.ingest import Folders
 from paycanon.queries import inputs
 from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL, STATUS_ORDER_SQL, customer_view, vetted
+from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
 from paycanon.session import run_concurrently
 from paycanon.sources.feeds import write_feed
 from paycanon.sources.filesystem import data_files
 from paycanon.sources.scratch import temporary_folder, work_folder
+from paycanon.sources.tables import PARQUET_OPTIONS, read_table
 from paycanon.streaming import change_views, event_views
 from paycanon.streaming.feed_ingest import FeedIngest
 from paycanon.streaming.runtime import stream_changes, stream_events
@@ -34,13 +38,27 @@ def _files_per_batch(spark: SparkSession, folder: str) -> int:
     return max(ceil(len(data_files(spark, folder)) / BATCHES), 1)
 
 
-def _replay(rows: DataFrame, read_stream: Callable[[SparkSession, str, int], DataFrame], view: LiveView) -> DataFrame:
-    """Deliver all rows to a view as a stream of files, and return the view."""
-    spark = rows.sparkSession
+@contextmanager
+def _as_several_files(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
+    """A folder with a table's rows in a file per batch or more: the table itself if it has that many."""
+    if len(data_files(spark, path)) >= BATCHES:
+        yield path
+        return
+    rows = read_table(spark, path, schema)
     with temporary_folder(spark, "replay") as folder:
-        arrivals = f"{folder}/arrivals"
-        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(arrivals)
-        view.start(read_stream(spark, arrivals, _files_per_batch(spark, arrivals))).awaitTermination()
+        rows.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=_rows_per_file(rows)).parquet(f"{folder}/arrivals")
+        yield f"{folder}/arrivals"
+
+
+def _after_all_events(spark: SparkSession, data_dir: str, view: LiveView) -> DataFrame:
+    with _as_several_files(spark, inputs.table_path(data_dir, "payment_events"), STORED_EVENT) as folder:
+        view.start(stream_events(spark, folder, _files_per_batch(spark, folder))).awaitTermination()
+    return view.read()
+
+
+def _after_all_changes(spark: SparkSession, data_dir: str, view: LiveView) -> DataFrame:
+    with _as_several_files(spark, inputs.table_path(data_dir, "squad_changes"), CHANGE_MESSAGE) as folder:
+        view.start(stream_changes(spark, folder, _files_per_batch(spark, folder))).awaitTermination()
     return view.read()
 
 
@@ -82,7 +100,7 @@ FROM accepted
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily settled volume per payment type, kept current as events arrive and ignoring replays."""
     view = event_views.DailyVolume(spark, work_folder(spark, "daily-volume"))
-    return _replay(inputs.events(spark, data_dir), stream_events, view)
+    return _after_all_events(spark, data_dir, view)
 
 
 STREAM_DAILY_VOLUME_SQL = """
@@ -99,7 +117,7 @@ GROUP BY ALL
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each squad's seven-day failure rate in windows that slide by a day, kept current for on-call."""
     view = event_views.FailureWindows(spark, work_folder(spark, "failure-windows"))
-    return _replay(inputs.events(spark, data_dir), stream_events, view)
+    return _after_all_events(spark, data_dir, view)
 
 
 STREAM_FAILURE_WINDOWS_SQL = """
@@ -114,7 +132,7 @@ GROUP BY first_day, source_squad
 def stream_auth_capture_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card authorizations matched with their captures as both arrive, in either order."""
     view = event_views.CaptureMatches(spark, work_folder(spark, "capture-matches"))
-    return _replay(inputs.events(spark, data_dir), stream_events, view)
+    return _after_all_events(spark, data_dir, view)
 
 
 STREAM_AUTH_CAPTURE_MATCH_SQL = """
@@ -129,7 +147,7 @@ FROM payment_events WHERE payment_type = 'card' GROUP BY correlation_id HAVING a
 def stream_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table of every payment's current status, kept as its events arrive in any order."""
     view = event_views.PaymentStatus(spark, work_folder(spark, "payment-status"))
-    return _replay(inputs.events(spark, data_dir), stream_events, view)
+    return _after_all_events(spark, data_dir, view)
 
 
 STREAM_PAYMENT_STATUS_SQL = f"""
@@ -143,7 +161,7 @@ ORDER BY list_position({STATUS_ORDER_SQL}, status) DESC, ingested_at DESC, event
 def stream_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-product view of all customers, kept current without recomputing history."""
     view = event_views.Customer360(spark, work_folder(spark, "customer-360"))
-    return _replay(inputs.events(spark, data_dir), stream_events, view)
+    return _after_all_events(spark, data_dir, view)
 
 
 STREAM_CUSTOMER_360_SQL = customer_view("payment_events")
@@ -152,7 +170,7 @@ STREAM_CUSTOMER_360_SQL = customer_view("payment_events")
 def apply_squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mirror of the squads' databases, made by applying their change log as upserts and deletes."""
     view = change_views.SquadMirror(spark, work_folder(spark, "mirror"))
-    return _replay(inputs.changes(spark, data_dir), stream_changes, view)
+    return _after_all_changes(spark, data_dir, view)
 
 
 APPLY_SQUAD_CHANGES_SQL = """
@@ -169,7 +187,7 @@ _VETTED_CHANGES_SQL = vetted(
 def stream_changes_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squads' change stream as canonical events, in which corrections replace earlier versions."""
     view = change_views.ChangeEvents(spark, work_folder(spark, "change-events"), inputs.RUN_TIME)
-    return _replay(inputs.changes(spark, data_dir), stream_changes, view).selectExpr(
+    return _after_all_changes(spark, data_dir, view).selectExpr(
         "event_id",
         "source_squad",
         "source_event_id",
@@ -194,7 +212,7 @@ FROM accepted ORDER BY change_id DESC
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the hours in which a squad's change stream carried too many rows that the adapters reject."""
     view = change_views.QuarantineAlerts(spark, work_folder(spark, "quarantine-alerts"))
-    return _replay(inputs.changes(spark, data_dir), stream_changes, view)
+    return _after_all_changes(spark, data_dir, view)
 
 
 STREAM_QUARANTINE_ALERTS_SQL = f"""

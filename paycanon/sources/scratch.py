@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paycanon.errors import JobError
 from paycanon.session import is_local
 from paycanon.sources import filesystem
+from paycanon.sources.tables import PARQUET_OPTIONS, read_table
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,8 +45,8 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or work_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
+    return read_table(spark, path, frame.schema)
 
 
 class OwnFolders:

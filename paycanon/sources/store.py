@@ -29,8 +29,6 @@ _APPLIED = "APPLIED"
 class EventStore(PartitionedTable):
     """The partitioned table of events, which can also be rewritten from its own rows."""
 
-    unique_columns = ("event_id", "source_event_id", "correlation_id", "idempotency_key", "raw_payload")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, STORED_EVENT, PARTITION_COLUMNS)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
-from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,12 @@ Partition = tuple[str, ...]
 # The folder name under which Spark files empty text, and which it reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# These event fields hardly ever repeat, so trying a Parquet dictionary on them only slows a write down.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("event_id", "source_event_id", "correlation_id", "idempotency_key", "raw_payload")
+}
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(
@@ -76,9 +81,6 @@ class PartitionedTable:
     A table with only a few partitions needs no ``shuffle`` before a write.
     """
 
-    # Columns whose values hardly repeat, so that building a Parquet dictionary for them is wasted time.
-    unique_columns: ClassVar[tuple[str, ...]] = ()
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], shuffle: bool = True
     ) -> None:
@@ -143,8 +145,7 @@ class PartitionedTable:
             raise JobError(f"{self.path} holds a flat table, whose rows partition folders would hide")
         rows = rows.selectExpr(*self.schema.names)
         rows = clustered(rows, self.columns) if self.shuffle else rows
-        options = {f"parquet.enable.dictionary#{name}": "false" for name in self.unique_columns}
-        write_partitions(rows, self.path, self.columns, "parquet", replace, **options)
+        write_partitions(rows, self.path, self.columns, "parquet", replace, **PARQUET_OPTIONS)
 
     def _folders(self) -> dict[Partition, str]:
         folders = {}

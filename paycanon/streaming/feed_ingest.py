@@ -24,7 +24,7 @@ from paycanon.sources import filesystem
 from paycanon.sources.feeds import stream_feeds
 from paycanon.sources.keyed_table import KeyedTable
 from paycanon.sources.quarantine import write_quarantine
-from paycanon.sources.scratch import temporary_folder
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 from paycanon.streaming import runtime
@@ -77,7 +77,7 @@ class FeedIngest:
         with temporary_folder(self.spark, "feed-batch") as steps:
             # Landing the batch runs the stateful plan once for all three outputs, and brings the
             # rows to a session with adaptive execution, which a stateful stream switches off.
-            batch.write.parquet(f"{steps}/rows")
+            materialize(batch, f"{steps}/rows")
             landed = read_table(self.spark, f"{steps}/rows", batch.schema)
             vetted = landed.where("unseen_id IS NULL")
             unseen = landed.where("unseen_id IS NOT NULL").selectExpr("unseen_id AS event_id")

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from paycanon.queries import feeds, loads, monitoring, streams
+from paycanon.queries import feeds, inputs, loads, monitoring, streams
 from paycanon.queries.catalog import QUERIES
 from paycanon.schema import JSON_BAGS
 from tests.awkward_tables import write_awkward_tables, write_garbled_feeds
@@ -72,6 +72,12 @@ def test_garbled_cells_are_read_as_the_sql_reads_them(spark, tmp_path, name):
     assert_same_rows(rows_of(QUERIES[name](spark, data_dir).drop(*unstated)), sql_rows(data_dir, statement))
 
 
+@pytest.mark.parametrize("name", ["revalidate_store", "customer_360_top", "open_card_auths", "stream_daily_volume"])
+def test_a_partitioned_store_gives_what_one_file_gives(spark, data_dirs, tmp_path, name):
+    inputs.store(spark, str(tmp_path)).replace(inputs.events(spark, data_dirs["awkward"]))
+    assert_same_rows(rows_of(QUERIES[name](spark, str(tmp_path))), sql_rows(data_dirs["awkward"], STATED[name][0]))
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_streamed_ingest_stores_one_version_of_every_event(spark, data_dirs, tables):
     stored = rows_of(streams.stream_ingest_feeds(spark, data_dirs[tables]))
