@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,10 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+# For each session, how many open blocks rely on each temporary setting.
+_loans: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_loans_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -40,8 +47,6 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Spark's default, INT96, has no min/max statistics, so time filters could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # ICU's case tables take many seconds to load in every executor; Java's own are ready.
-        "spark.sql.icu.caseMappings.enabled": "false",
         # The JVM never compiles a longer method. Past this size, Spark generates several short ones.
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Split a hot join key even where the aggregate that follows then needs a shuffle of its own.
@@ -54,22 +59,36 @@ def tune(spark: SparkSession) -> SparkSession:
     elif cores > 50 and _unset(spark, ["spark.sql.shuffle.partitions"]):
         # Spark's 200 partitions are too few for a large cluster. It merges those that turn out small.
         defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = 4 * cores
+    set_defaults(spark, defaults)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> None:
+    """Give settings that the session leaves unset these values."""
     for key in _unset(spark, defaults):
         spark.conf.set(key, defaults[key])
-    return spark
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, give settings that the session leaves unset these values."""
-    keys = _unset(spark, defaults)
-    for key in keys:
-        spark.conf.set(key, defaults[key])
+    """Within the block, give settings that the session leaves unset these values.
+
+    Blocks of several threads may overlap: a setting stays until the last block that asked for it ends.
+    """
+    with _loans_lock:
+        loans = _loans.setdefault(spark, Counter())
+        unset = _unset(spark, defaults)
+        borrowed = [key for key in defaults if loans[key] or key in unset]
+        set_defaults(spark, defaults)
+        loans.update(borrowed)
     try:
         yield
     finally:
-        for key in keys:
-            spark.conf.unset(key)
+        with _loans_lock:
+            loans.subtract(borrowed)
+            for key in borrowed:
+                if not loans[key]:
+                    spark.conf.unset(key)
 
 
 def _unset(spark: SparkSession, keys: Iterable[str]) -> list[str]:

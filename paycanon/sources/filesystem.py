@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,6 +45,26 @@ def count_files(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The number of bytes at or below a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. One that exists already is an error."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     """The sizes of the non-empty files at or below a path, without the hidden ones that Spark skips."""
     system, location = locate(spark, path)
