@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.llm import inputs
+from paycanon.llm.columns import total, whole_text
+from paycanon.llm.decontamination import find_contamination
+from paycanon.llm.jaccard_join import group_near_duplicates
+from paycanon.llm.language_model import train_language_model
+from paycanon.llm.license_templates import CORE_NAMES, TEMPLATES
+from paycanon.llm.licenses import scan_licenses
 from paycanon.llm.line_dedup import drop_repeated_lines
+from paycanon.llm.packing import packing_manifest
 from paycanon.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from paycanon.llm.quality import judge_quality
+from paycanon.llm.substring_dedup import remove_repeated_passages
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
-_PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,90 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_passages(inputs.documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        total(F.transform("removed_spans", lambda span: span["end"] - span["start"])).alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names the MIT, Apache or GPL licence."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("license_matches")
+    core = F.filter(matches, lambda match: match["template"].isin(*map(TEMPLATES.index, CORE_NAMES)))
+    return scan_licenses(inputs.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(core).alias("n_base"),
+        F.array_min(core["start"]).alias("first_word"),
+        F.array_max(core["start"]).alias("last_word"),
+        labels(core).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, and a Jaccard similarity of 0.8 or more."""
+    return group_near_duplicates(inputs.documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_SPACED_WORD}) AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+    FROM docs WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 80 * (x.n + y.n - common)),
+reach(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in as few sequences of 2048 tokens as can be found."""
+    return packing_manifest(inputs.documents(spark, data_dir), inputs.tokenizer_file())
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    return find_contamination(inputs.documents(spark, data_dir), inputs.benchmark(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("hit_items").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on nine tenths of them, chosen by id.
+
+    A document without an id is held out.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = inputs.documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    model = train_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents hold them, and a digest of the rest."""
     return drop_repeated_lines(inputs.documents(spark, data_dir)).select(
