@@ -70,11 +70,15 @@ def with_fields(docs: DataFrame, results: Column) -> DataFrame:
 
 
 def join_results(docs: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """Add the other columns of the one row of ``results`` whose ``keys`` match; nulls if there is none."""
+    """Add the other columns of the one row of ``results`` whose ``keys`` match; nulls if there is none.
+
+    Results grow with the corpus, and compress so well that their written size says little about the
+    memory they take. They are therefore never broadcast.
+    """
     left, right = _private_names(keys), _private_names(results.columns)
     keyed = docs.withColumns({left[name]: key for name, key in keys.items()})
     same = [F.col(left[name]).eqNullSafe(F.col(right[name])) for name in keys]
-    joined = keyed.join(results.toDF(*right.values()), same, "left")
+    joined = keyed.join(results.toDF(*right.values()).hint("merge"), same, "left")
     added = {name: hidden for name, hidden in right.items() if name not in keys}
     return _revealed(joined, added).drop(*left.values(), *right.values())
 
