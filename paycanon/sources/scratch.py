@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +21,33 @@ from paycanon.sources.tables import PARQUET_OPTIONS, read_table
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each Spark context that is inside ``leaving_nothing``, the folder that takes its work folders.
+_job_folders: dict[int, str | None] = {}
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+
+def library_folder(spark: SparkSession) -> str:
+    """This library's part of the session's checkpoint folder.
+
+    Only a local session without one gets a temporary folder, which goes when the process ends.
+    """
     context = spark.sparkContext
-    if folder := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
-        return folder
-    if not is_local(spark):
-        raise JobError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paycanon-"))
-    return context.getCheckpointDir()
+    if not (folder := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()):
+        if not is_local(spark):
+            raise JobError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(_folder_of_this_process().name)
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/paycanon"
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="paycanon-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/paycanon/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It stays unless :func:`leaving_nothing` is open."""
+    parent = _job_folders.get(id(spark.sparkContext)) or library_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
@@ -80,3 +93,19 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield path
     finally:
         own.release(path)
+
+
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every table that the application's operators wrote for their own use in it.
+
+    Frames that operators return may read such tables, so write or show them inside the block.
+    """
+    context = id(spark.sparkContext)
+    outer = _job_folders.get(context)
+    with temporary_folder(spark, "job") as folder:
+        _job_folders[context] = folder
+        try:
+            yield
+        finally:
+            _job_folders[context] = outer
