@@ -65,8 +65,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once per row, whatever is later filtered on it."""
-    hidden = _private_names(docs.select(results).schema[0].dataType.names)
-    return _revealed(docs.select("*", F.inline(F.array(results)).alias(*hidden.values())), hidden)
+    hidden = private_names(docs.select(results).schema[0].dataType.names)
+    return revealed(docs.select("*", F.inline(F.array(results)).alias(*hidden.values())), hidden)
 
 
 def join_results(docs: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
@@ -75,18 +75,20 @@ def join_results(docs: DataFrame, results: DataFrame, keys: Mapping[str, Column]
     Results grow with the corpus, and compress so well that their written size says little about the
     memory they take. They are therefore never broadcast.
     """
-    left, right = _private_names(keys), _private_names(results.columns)
+    left, right = private_names(keys), private_names(results.columns)
     keyed = docs.withColumns({left[name]: key for name, key in keys.items()})
     same = [F.col(left[name]).eqNullSafe(F.col(right[name])) for name in keys]
     joined = keyed.join(results.toDF(*right.values()).hint("merge"), same, "left")
     added = {name: hidden for name, hidden in right.items() if name not in keys}
-    return _revealed(joined, added).drop(*left.values(), *right.values())
+    return revealed(joined, added).drop(*left.values(), *right.values())
 
 
-def _private_names(names: Iterable[str]) -> dict[str, str]:
+def private_names(names: Iterable[str]) -> dict[str, str]:
+    """For each name, one that no input column has."""
     suffix = uuid.uuid4().hex[:12]
     return {name: f"{name}_{suffix}" for name in names}
 
 
-def _revealed(frame: DataFrame, hidden: Mapping[str, str]) -> DataFrame:
+def revealed(frame: DataFrame, hidden: Mapping[str, str]) -> DataFrame:
+    """Give columns their own names back, in place of any input columns that have them."""
     return frame.withColumns({name: F.col(private) for name, private in hidden.items()}).drop(*hidden.values())

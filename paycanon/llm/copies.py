@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycanon.llm.columns import join_results, named, whole_text
+from paycanon.llm.columns import named, private_names, revealed, whole_text
 from paycanon.llm.workspace import Workspace
 
 _SALTS = 4096
@@ -18,15 +18,23 @@ def distinct_texts(docs: DataFrame, work: Workspace) -> DataFrame:
     return work.step(texts.withColumns(described))
 
 
-def spread_to_copies(docs: DataFrame, per_text: DataFrame, work: Workspace) -> DataFrame:
+def spread_to_copies(docs: DataFrame, per_text: DataFrame, work: Workspace, place: str | None = None) -> DataFrame:
     """Add to each document the columns of the row of ``per_text`` that has its text's ``digest``.
 
     That row is first repeated for each salt that its copies use, so a huge group of copies is joined
-    in thousands of parts and a text without copies costs nothing more.
+    in thousands of parts and a text without copies costs nothing more. A column named ``place``
+    numbers the rows of each part by id, from 1.
     """
     key = {"digest": _digest(), "salt": F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))}
-    salted = docs.select(*named(key)).distinct().join(per_text, "digest")
-    return join_results(docs, work.result(salted), key)
+    salted = work.result(docs.select(*named(key)).distinct().join(per_text, "digest"))
+    hidden = private_names(salted.columns)
+    part = [hidden.pop(name) for name in key]
+    salted = salted.withColumnsRenamed(hidden | dict(zip(key, part))).hint("merge")
+    joined = docs.withColumns(dict(zip(part, key.values()))).join(salted, part, "left")
+    if place:
+        by_id = Window.partitionBy(*part).orderBy(F.asc_nulls_last("doc_id"))
+        joined = joined.withColumn(place, F.row_number().over(by_id))
+    return revealed(joined, hidden).drop(*part)
 
 
 def _digest() -> Column:

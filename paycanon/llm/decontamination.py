@@ -14,7 +14,8 @@ from paycanon.llm import arrays
 from paycanon.llm.columns import with_fields
 from paycanon.llm.suffix_automaton import SuffixAutomaton
 from paycanon.llm.texts import SPLIT_AT_PUNCTUATION, Texts, Words
-from paycanon.llm.workspace import prepare_workers, workspace
+from paycanon.llm.workspace import workspace
+from paycanon.workers import prepare_workers
 
 _FINDINGS = (
     f"n_words bigint, n_hit bigint, longest_match bigint, hit_spans {arrays.SPANS}, "

@@ -22,9 +22,10 @@ from paycanon.llm.columns import let
 from paycanon.llm.copies import distinct_texts, spread_to_copies
 from paycanon.llm.shingles import describe_sets, neighbourhoods
 from paycanon.llm.voronoi import PAIRS_LEFT, PIVOTS, ROUNDING, Region
-from paycanon.llm.workspace import Workspace, prepare_workers, workspace
+from paycanon.llm.workspace import Workspace, workspace
 from paycanon.operators.components import connected_components
 from paycanon.operators.relational import join_per_key
+from paycanon.workers import prepare_workers
 
 _MEMBER = ("text_id", "n_shingles", "shingles")
 
@@ -41,8 +42,8 @@ def group_near_duplicates(
     Words lie between ASCII white space, with A to Z lower-cased. A document's set holds its distinct
     shingles, compared by 64-bit hashes; fewer words than a shingle make one shingle. Two documents
     link if the Jaccard similarity of their sets is at least ``min_similarity``. No link is missed, but
-    none is looked for between texts already known to be connected. ``is_representative`` marks the one
-    document of each component that has its id, and any rows that repeat that document.
+    none is looked for between texts already known to be connected. ``is_representative`` marks one row
+    of each component, with that id, even if the row is repeated.
 
     A null or wordless text has an empty set and links with nothing, not even its copies. A row without
     an id links like any other; its component is null only if no member has an id.
@@ -65,22 +66,21 @@ def group_near_duplicates(
         linked = work.step(roots.join(texts.select("text_id", order.alias("own")), "text_id"))
         firsts = join_per_key(linked, linked.groupBy("root").agg(F.min("own").alias("first")), ["root"])
         first = F.coalesce("first", order)
+        group = F.struct(first["first_id"].alias("id"), (first["digest"] == F.col("digest")).alias("is_first_text"))
         per_text = (
             texts.join(sets.where("n_shingles > 0"), "text_id")
             .join(firsts, "text_id", "left")
-            .select(
-                "digest",
-                "n_shingles",
-                first["first_id"].alias("component_id"),
-                (first["digest"] == F.col("digest")).alias("is_representative"),
-            )
+            .select("digest", "n_shingles", group.alias("component_id"))
         )
-        grouped = spread_to_copies(docs, per_text, work)
+        grouped = spread_to_copies(docs, per_text, work, place="is_representative")
+
+    group, place = F.col("component_id"), F.col("is_representative")
+    is_first_row = group["is_first_text"] & group["id"].eqNullSafe(F.col("doc_id")) & (place == 1)
     return grouped.withColumns(
         {
             "n_shingles": F.coalesce("n_shingles", F.lit(0)),
-            "component_id": F.coalesce("component_id", "doc_id"),
-            "is_representative": F.expr("n_shingles IS NULL OR (is_representative AND doc_id <=> component_id)"),
+            "component_id": F.coalesce(group["id"], "doc_id"),
+            "is_representative": group.isNull() | is_first_row,
         }
     )
 

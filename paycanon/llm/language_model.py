@@ -22,7 +22,8 @@ from paycanon.llm.columns import DOCUMENT_KEY, document_key, join_results, named
 from paycanon.llm.maxent import MaxEntModel, ModelShape
 from paycanon.llm.postings import count_keys
 from paycanon.llm.texts import SPLIT_AT_SPACE, Texts, blocks
-from paycanon.llm.workspace import prepare_workers, workspace
+from paycanon.llm.workspace import workspace
+from paycanon.workers import prepare_workers
 
 SMOOTHING = 0.1
 

@@ -20,7 +20,8 @@ from paycanon.llm import arrays
 from paycanon.llm.columns import DOCUMENT_KEY, document_key, join_results, named
 from paycanon.llm.license_templates import TEMPLATES, Template
 from paycanon.llm.texts import SPLIT_AT_PUNCTUATION, Texts, blocks, gram_hashes
-from paycanon.llm.workspace import prepare_workers, workspace
+from paycanon.llm.workspace import workspace
+from paycanon.workers import prepare_workers
 
 # The templates are broadcast. All licences of the SPDX list together have fewer words.
 MAX_TEMPLATE_WORDS = 2_000_000

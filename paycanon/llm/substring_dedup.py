@@ -27,7 +27,8 @@ from paycanon.llm.copies import distinct_texts, spread_to_copies
 from paycanon.llm.postings import bucket_of, heavy_keys, reduce_buckets
 from paycanon.llm.suffix_array import suffix_array
 from paycanon.llm.texts import Texts
-from paycanon.llm.workspace import prepare_workers, workspace
+from paycanon.llm.workspace import workspace
+from paycanon.workers import prepare_workers
 
 _SEED_BYTES = 7
 _WINDOWS_AT_ONCE = 1 << 16

@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 
 from paycanon.llm import arrays
 from paycanon.llm.texts import Texts
-from paycanon.llm.workspace import prepare_workers
 from paycanon.sources import filesystem
+from paycanon.workers import prepare_workers
 
 _REMEMBERED_PIECES = 1 << 20
 _REMEMBERED_LENGTH = 64

@@ -1,23 +1,16 @@
-"""What the corpus operators need from a session: their code on the executors, and room for tables."""
+"""Room in the shared folder for the tables that a corpus operator writes on its way."""
 
 from __future__ import annotations
 
-import io
 import uuid
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import paycanon
-from paycanon.session import set_defaults, temporary_defaults, tune
-from paycanon.sources import filesystem
-from paycanon.sources.scratch import materialize, temporary_folder, work_folder
-
-_ARCHIVE = "paycanon-library.zip"
+from paycanon.session import temporary_defaults, tune
+from paycanon.sources.scratch import materialize, temporary_folder
 
 _WHILE_WORKING = {
     # Each step ends in a written table, after which nothing needs its shuffle files.
@@ -26,22 +19,6 @@ _WHILE_WORKING = {
 }
 
 
-def prepare_workers(spark: SparkSession) -> SparkSession:
-    """Let Python workers import this library, and bound the size of the batches that they receive."""
-    set_defaults(tune(spark), {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20})
-    package = Path(paycanon.__file__).parent
-    # A package that is no folder came in an archive, which spark-submit has handed out already.
-    if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{work_folder(spark, 'library')}/{_ARCHIVE}"
-        filesystem.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    return spark
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A shared folder for the steps of one operator. A written step survives the loss of any executor."""
