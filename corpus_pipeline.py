@@ -7,7 +7,9 @@ Null ids, null texts, repeated rows and empty tables are treated as each stage's
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from paycanon.llm.line_dedup import drop_repeated_lines
 from paycanon.llm.packing import packing_manifest
 from paycanon.llm.quality import judge_quality
 from paycanon.llm.workspace import workspace
+from paycanon.session import build_session
+from paycanon.sources.scratch import leaving_nothing
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +37,13 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies: that with the smallest id."""
-    kept = _cleaned(docs, group_near_duplicates, keep=F.col("is_representative"), text="text")
-    return kept.dropDuplicates(["doc_id", "text"])
+    return _cleaned(docs, group_near_duplicates, keep=F.col("is_representative"), text="text")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut the benchmark's passages out of those with only a trace."""
-    benchmark = inputs.benchmark(spark, sf_dir)
-    return _cleaned(docs, lambda rows: find_contamination(rows, benchmark), keep=~F.col("contaminated"), text="kept_text")
+    search = partial(find_contamination, benchmark=inputs.benchmark(spark, sf_dir))
+    return _cleaned(docs, search, keep=~F.col("contaminated"), text="kept_text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +79,17 @@ def _cleaned(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep:
     if text != "text" and "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return judged.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    with leaving_nothing(spark):
+        run(spark, options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
