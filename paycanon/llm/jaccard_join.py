@@ -57,7 +57,7 @@ def group_near_duplicates(
         raise ValueError("min_similarity must be above 0 and at most 1")
     with workspace(prepare_workers(docs.sparkSession), "jaccard-join") as work:
         texts = distinct_texts(docs, work)
-        sets = work.step(describe_sets(texts, shingle_words, threshold, heavy_count))
+        sets = work.step(describe_sets(texts, shingle_words, threshold, heavy_count, work))
         regions = sets.join(neighbourhoods(sets, work), "text_id").selectExpr("neighbourhood AS region", *_MEMBER)
         roots = _join_regions(regions, threshold, task_shingles, work)
 

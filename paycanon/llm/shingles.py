@@ -43,7 +43,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], np.searchsorted(firsts, bounds)
 
 
-def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count: int) -> DataFrame:
+def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count: int, work: Workspace) -> DataFrame:
     """For each ``text_id``: ``n_shingles``, the ``hubs`` in its prefix and, if there are any, its ``shingles``.
 
     Shingles that occur in just the same texts are interchangeable, and one hub stands for them all.
@@ -70,7 +70,7 @@ def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count:
         _hubs_in_bucket,
         "text_id bigint, holders int, hub bigint, n int",
     )
-    shared = (
+    shared = work.step(
         hubs.groupBy("text_id", "holders", "hub")
         .agg(F.sum("n").alias("n"))
         .groupBy("text_id")
