@@ -30,12 +30,19 @@ Reducer = Callable[[pa.Table], pa.Table]
 
 
 def reduce_buckets(
-    rows: DataFrame, produce: Producer, fields: str, reduce: Reducer, schema: str, combine: Reducer | None = None
+    rows: DataFrame,
+    produce: Producer,
+    fields: str,
+    reduce: Reducer,
+    schema: str,
+    combine: Reducer | None = None,
+    land: Callable[[DataFrame], DataFrame] = lambda bundles: bundles,
 ) -> DataFrame:
     """Apply ``reduce`` to all records of each bucket.
 
     ``produce`` turns a batch of rows into tables of records: a ``bucket`` number and the ``fields``.
-    ``combine`` may shrink a task's records before they are sent.
+    ``combine`` may shrink a task's records before they are sent. ``land`` may write them to a table
+    first, so that a shuffle which fed ``rows`` is gone before this one needs the disk.
     """
     record = StructType.fromDDL(fields)
     bundled = StructType(
@@ -55,7 +62,7 @@ def reduce_buckets(
     def receive(bundles: pa.Table) -> pa.Table:
         return reduce(pa.table({name: from_lists(bundles[name])[0] for name in types.names})).cast(result_types)
 
-    return rows.mapInArrow(send, bundled).groupBy("bucket").applyInArrow(receive, schema)
+    return land(rows.mapInArrow(send, bundled)).groupBy("bucket").applyInArrow(receive, schema)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

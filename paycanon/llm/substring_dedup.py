@@ -74,6 +74,7 @@ def remove_repeated_passages(
             partial(_repeats_in_shard, width=min_bytes),
             "text_id bigint, start int, end int",
             combine=partial(_settle_equal_excerpts, shards=shards),
+            land=work.step,
         )
         spans = repeats.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         found = F.struct("first_id", "n_bytes", "spans").alias("removed_spans")
