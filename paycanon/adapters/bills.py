@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from paycanon.adapters.base import Adapter, Draft, cell
 from paycanon.functions.money import minor_units
-from paycanon.functions.text import lookup
+from paycanon.functions.text import lookup, lower
 from paycanon.functions.times import parse_day_start, parse_iso_time
 
 # The feed's status words, with their event type and their canonical status.
@@ -15,7 +13,7 @@ _STATUS = {"paid": "settled", "scheduled": "pending", "failed": "failed"}
 
 
 def _read() -> Draft:
-    word = F.lower(cell("status"))
+    word = lower(cell("status"))
     return Draft(
         source_event_id=cell("id"),
         step=word,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paycanon.adapters.base import Adapter, Draft, cell
 from paycanon.functions.money import minor_units
-from paycanon.functions.text import lookup, strip
+from paycanon.functions.text import lookup, lower, strip, upper
 from paycanon.functions.times import parse_iso_time
 
 # The feed's status words and their canonical status. An approval with a capture time is settled.
@@ -26,7 +26,7 @@ DECLINE_REASONS = {"51": "Insufficient funds", "05": "Do not honor", "14": "Inva
 
 
 def _read() -> Draft:
-    word = F.upper(cell("status"))
+    word = upper(cell("status"))
     captured_ts = cell("captured_ts")
     merchant = cell("merchant_name")
     status = F.when(captured_ts.isNull(), lookup(_STATUS, word)).otherwise(
@@ -43,7 +43,7 @@ def _read() -> Draft:
         amount_minor=minor_units(cell("auth_amount_usd")),
         currency=cell("currency_code"),
         customer_id=cell("customer_ref"),
-        counterparty_id=F.replace(F.lower(merchant), F.lit(" "), F.lit("_")),
+        counterparty_id=F.replace(lower(merchant), F.lit(" "), F.lit("_")),
         counterparty_name=merchant,
         initiated_at=parse_iso_time(cell("auth_ts")),
         completed_at=parse_iso_time(captured_ts),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paycanon.adapters.base import Adapter, Draft, cell
 from paycanon.functions.money import minor_units
-from paycanon.functions.text import SPACE, lookup
+from paycanon.functions.text import SPACE, lookup, upper
 from paycanon.functions.times import parse_local_time
 
 _ZONE = "Asia/Dubai"
@@ -25,7 +25,7 @@ _STATUS = {"COMPLETED": "settled", "PENDING": "pending", "FAILED": "failed", "RE
 
 
 def _read() -> Draft:
-    word = F.upper(cell("state"))
+    word = upper(cell("state"))
     amount = cell("amount")
     return Draft(
         source_event_id=cell("transfer_uuid"),

@@ -21,6 +21,16 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+def lower(text: Column) -> Column:
+    """Lower case by Unicode's general rules. Spark's plain ``lower`` follows the machine's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
+def upper(text: Column) -> Column:
+    """Upper case by Unicode's general rules."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def lookup(table: Mapping[str, object], word: Column) -> Column:
     """The value of ``word`` in a short constant table, null if it is not listed."""
     return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), word)

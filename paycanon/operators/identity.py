@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.functions.money import major_units
+from paycanon.functions.text import lower
 from paycanon.operators.components import MAX_PASSES, connected_components
 from paycanon.operators.marts import PRODUCTS, product_sum, settled_per_product
 from paycanon.operators.relational import best_per_key, join_per_key
@@ -19,7 +20,7 @@ def identifiers(profiles: DataFrame) -> DataFrame:
     """``profile_id``, ``kind`` and cleaned ``value`` of every identifier that is not empty."""
     cleaned = F.array(
         F.regexp_replace("phone", "[^0-9]", ""),
-        F.lower(F.trim("email")),
+        lower(F.trim("email")),
         F.upper(F.regexp_replace("national_id", "[^A-Za-z0-9]", "")),
     )
     return profiles.select("profile_id", F.posexplode(cleaned).alias("kind", "value")).where("value <> ''")

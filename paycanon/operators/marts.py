@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paycanon.functions.money import exact_sum, major_units
 from paycanon.functions.numbers import or_zero, rounded_percent
-from paycanon.functions.text import lookup
+from paycanon.functions.text import lookup, upper
 from paycanon.functions.times import as_seconds, micros_between, utc_date, utc_week
 from paycanon.operators.percentiles import exact_percentiles
 from paycanon.operators.selection import CARD_CAPTURE, FAILED, SETTLED, SETTLED_TRANSFER, since
@@ -117,7 +117,7 @@ def top_customers(events: DataFrame, top: int = 20) -> DataFrame:
 
 def destination_country() -> Column:
     """The country of a transfer: masked account numbers start with its code."""
-    return F.upper(F.substring("counterparty_id", 1, 2))
+    return upper(F.substring("counterparty_id", 1, 2))
 
 
 def corridor() -> Column:

@@ -197,3 +197,14 @@ def test_mistakes_in_an_adapter_show_when_it_is_declared():
         replace(CARDS, details=("pin",))
     with pytest.raises(ValueError, match="not among"):
         replace(CARDS, parsed={"currency": "currency_code"})
+
+
+def test_merchant_ids_are_lower_cased_by_unicode_in_any_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        vetted = intake.vet_feeds([("cards", feed(spark, card(merchant_name="CAFÉ INDIA \u2c2f")))], NOW)
+        assert vetted.first().counterparty_id == "café_india_\u2c5f"
+    finally:
+        locale.setDefault(usual)
