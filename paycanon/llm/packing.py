@@ -76,8 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, smal
     # Full pieces all have one length, so each length is ranked in shards that then follow each other.
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(64, max(counts.values(), default=0) >> 18)))
     rows = pieces.select(F.struct("*").alias("row"), "length", shard.alias("shard"))
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
-    shards = rows.groupBy("length", "shard").count().select("length", "shard", (so_far - F.col("count")).alias("before"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+    shards = rows.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row.doc_id", "row.piece"))
     ranked = rows.join(shards, ["length", "shard"]).withColumn("rank", F.col("before") + in_shard - 1)
 

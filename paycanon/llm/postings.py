@@ -45,9 +45,8 @@ def reduce_buckets(
     first, so that a shuffle which fed ``rows`` is gone before this one needs the disk.
     """
     record = StructType.fromDDL(fields)
-    bundled = StructType(
-        [StructField("bucket", IntegerType()), *(StructField(field.name, ArrayType(field.dataType)) for field in record)]
-    )
+    listed = (StructField(field.name, ArrayType(field.dataType)) for field in record)
+    bundled = StructType([StructField("bucket", IntegerType()), *listed])
     types, result_types = to_arrow_schema(record), to_arrow_schema(StructType.fromDDL(schema))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paycanon.functions.text import lower
 from paycanon.llm.columns import (
     DOCUMENT_KEY,
     WHITE_SPACE,
@@ -135,7 +136,7 @@ def _repeated_words(words: Column, width: int) -> Column:
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     def describe(words: Column) -> Column:
-        normalised = F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
+        normalised = F.regexp_replace(lower(F.array_join(words, " ")), "[0-9]+", "0")
         return F.struct(line_hash(normalised).alias("line_hash"), F.size(words).alias("words"))
 
     lines = docs.select(*DOCUMENT_KEY, "host", F.posexplode(lines_of(whole_text())).alias("position", "line"))

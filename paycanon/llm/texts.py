@@ -107,7 +107,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) >> 3
         owners, skipped = np.repeat(long, more), ranges(np.ones_like(more), more) << 3
-        hashes[long] += row_sums(chunk_hashes(self.starts[owners] + skipped, lengths[owners] - skipped), bounds_of(more))
+        later_chunks = chunk_hashes(self.starts[owners] + skipped, lengths[owners] - skipped)
+        hashes[long] += row_sums(later_chunks, bounds_of(more))
         return hashes
 
 

@@ -126,6 +126,6 @@ def unigram_scores(training: Sequence[str | None], texts: Sequence[str | None])
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     return [
-        (len(own), sum(token in counts for token in own), sum(math.log10((counts[token] + 0.1) / total) for token in own))
-        for own in map(tokens, texts)
+        (len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.1) / total) for count in seen))
+        for seen in ([counts[token] for token in tokens(text)] for text in texts)
     ]

@@ -43,7 +43,8 @@ def odd_documents(first_id: int = 9000) -> list[Document]:
         shared,
     ]
     documents = list(enumerate(texts, first_id))
-    return [*documents, documents[-1], (documents[-1][0], prose(3, 40)), (None, shared), (None, prose(4, 40)), (None, None)]
+    without_id = [(None, shared), (None, prose(4, 40)), (None, None)]
+    return [*documents, documents[-1], (documents[-1][0], prose(3, 40)), *without_id]
 
 
 def frame(spark: SparkSession, documents: Iterable[Document | tuple[int | None, str | None, str | None]]) -> DataFrame:

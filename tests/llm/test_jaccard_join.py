@@ -29,7 +29,8 @@ def test_a_region_finds_the_components_of_all_pairs(seed):
     chance, percent = random.Random(seed), (50, 80, 90)[seed % 3]
     starts = [chance.randrange(30 * (seed + 1)) for _ in range(150)]
     sets = [frozenset(chance.sample(range(start, start + 40), chance.randrange(33, 41))) for start in starts]
-    region = Region(np.concatenate([list(own) for own in sets]), bounds_of(list(map(len, sets))), Fraction(percent, 100))
+    elements, bounds = np.concatenate([list(own) for own in sets]), bounds_of(list(map(len, sets)))
+    region = Region(elements, bounds, Fraction(percent, 100))
     assert region.join().tolist() == brute_force.component_labels(sets, percent)
 
 

@@ -21,7 +21,7 @@ def test_exact_templates_are_found_at_every_place(spark):
 
     def places(text):
         words, phrases = brute_force.plain_words(text), [brute_force.plain_words(t.text) for t in templates]
-        return [[i, n] for i in range(len(words)) for n, phrase in enumerate(phrases) if words[i : i + len(phrase)] == phrase]
+        return [[i, n] for i in range(len(words)) for n, own in enumerate(phrases) if words[i : i + len(own)] == own]
 
     result = scan_licenses(frame(spark, documents), templates)
     expected = [(doc_id, len(brute_force.plain_words(text)), places(text)) for doc_id, text in documents]

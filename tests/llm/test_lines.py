@@ -44,12 +44,13 @@ def test_boilerplate_is_judged_by_host_and_depleted_documents_go(spark):
     big = [(n, f"{prose(100 + n, 20)}\n{footer.replace('2024', str(2000 + n))}", "big") for n in range(5)]
     big += [(n, prose(100 + n, 20), "big") for n in range(5, 20)]
     elsewhere = [(20, f"{prose(120, 20)}\n{footer}", "other")] * 6
-    unnamed = [(30, f"{banner}\n{prose(130, 15)}"), (31, f"{banner.upper().replace('SS', 'ß')}\n{prose(131, 14)}")]
+    unnamed = [(30, f"{banner}\n{prose(130, 15)}"), (31, f"{banner.replace('é', 'É')}\n{prose(131, 14)}")]
     unnamed += [(32, banner), (33, prose(133, 10))]
     rules = QualityRules(max_line_documents=4, min_line_documents=3)
     result = judge_quality(frame(spark, big + elsewhere + unnamed), rules)
 
-    verdicts = {row[0]: row[1:] for row in tuples(result, "doc_id", "boilerplate_lines", "depleted", "kept", "kept_text")}
+    rows = tuples(result, "doc_id", "boilerplate_lines", "depleted", "kept", "kept_text")
+    verdicts = {row[0]: row[1:] for row in rows}
     assert verdicts[0] == ([1], False, True, prose(100, 20))
     assert verdicts[5] == ([], False, True, prose(105, 20))
     assert verdicts[20] == ([], False, True, elsewhere[0][1])

@@ -34,7 +34,11 @@ def test_ids_are_those_of_the_tokenizers_library(spark, name):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.integers(1, 10**10)), st.integers(1, 20), st.integers(0, 30))
+@given(
+    counts=st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.integers(1, 10**10)),
+    groups=st.integers(1, 20),
+    small_length=st.integers(0, 30),
+)
 def test_a_plan_places_every_piece_once_and_overfills_nothing(counts, groups, small_length):
     placed = Counter()
     for copies, content in plan_sequences(counts, 60, groups, small_length):
@@ -68,7 +72,8 @@ def test_sequences_give_back_every_document(spark, plain_tokenizer):
         ids = [*plain_tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         ends = range(len(ids) % 64 or 64, len(ids) + 1, 64)
         expected.update((doc_id, n, max(end - 64, 0), tuple(ids[max(end - 64, 0) : end])) for n, end in enumerate(ends))
-    sequences = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in tuples(assemble_sequences(packed), "sequence_id", "ids")}
+    assembled = tuples(assemble_sequences(packed), "sequence_id", "ids")
+    sequences = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in assembled}
     places = tuples(packed, "doc_id", "piece", "start", "sequence_id", "offset", "offset + length")
     assert Counter((*piece, tuple(sequences[n][start:end])) for *piece, n, start, end in places) == expected
     assert len({(n, start) for *_, n, start, _ in places}) == len(places)

@@ -54,7 +54,8 @@ def test_license_labels(spark, sample_dir, documents):
     rows = {row[0]: row[1:] for row in tuples(queries.license_labels(spark, sample_dir), "*")}
     for doc_id, text in documents:
         words = brute_force.plain_words(text)
-        found = {n: names[gram] for size in (2, 3) for n, gram in enumerate(brute_force.grams(words, size)) if gram in names}
+        grams = [*enumerate(brute_force.grams(words, 2)), *enumerate(brute_force.grams(words, 3))]
+        found = {start: names[gram] for start, gram in grams if gram in names}
         *core, labels, score = rows[doc_id]
         places = [len(found), min(found, default=None), max(found, default=None)]
         assert core == [len(words), *places, ",".join(sorted(set(found.values())))]

@@ -34,7 +34,8 @@ def test_removal_matches_brute_force(spark, options):
         return source[start : start + chance.randrange(30, 120)]
 
     texts = [f"{prose(seed, 2)}{passage()}{passage()}" for seed in range(10, 90)]
-    texts += [with_changes(source, 6, seed) for seed in range(10)] + ["x" * 49, "x" * 50, "x" * 49, "ab" * 40, "ba" * 40]
+    texts += [with_changes(source, 6, seed) for seed in range(10)]
+    texts += ["x" * 49, "x" * 50, "x" * 49, "ab" * 40, "ba" * 40]
     chance.shuffle(texts)
     documents = [*enumerate(texts, -20), *odd_documents()]
     kept = brute_force.without_repeats(documents, options["min_bytes"])
