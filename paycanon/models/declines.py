@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycanon.functions.json_text import decode_object
-from paycanon.functions.times import MICROS_PER_SECOND, in_utc, micros_into_day
+from paycanon.functions.times import MICROS_PER_SECOND, day_start, in_utc, micros_into_day
 from paycanon.session import run_concurrently
-from paycanon.sources.scratch import materialize
+from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,8 @@ _HASHED_FEATURES = 2**15
 # steadies rare categories in a small store and fades in a large one.
 _PRIOR_VARIANCE = 1.0
 
+SCORES_TABLE = "card_decline_model"
+_SCORE_COLUMNS = ("correlation_id", "started_at", "declined", "decline_probability")
 _MODEL = "decline_model"
 _QUALITY_TABLE = "decline_model_quality"
 
@@ -50,17 +52,21 @@ class DeclineScores:
 
 
 def card_payments(events: DataFrame) -> DataFrame:
-    """One row per card payment: ``started_at``, whether it was ``declined``, and its ``FEATURES``."""
+    """One row per card payment: ``started_at``, whether it was ``declined``, and its ``FEATURES``.
+
+    Amount and currency are those of its first row. A capture may differ in them, and implies approval.
+    """
+    first = F.min(F.struct("initiated_at", "ingested_at", "amount_minor", "currency"))
     payments = (
         events.where("payment_type = 'card'")
         .withColumn("mcc", decode_object("counterparty_metadata")["mcc"])
         .groupBy("correlation_id")
         .agg(
-            F.min("initiated_at").alias("started_at"),
+            first["initiated_at"].alias("started_at"),
             F.bool_or(F.col("status") == "failed").alias("declined"),
             F.min("mcc").alias("mcc"),
-            F.bool_and(F.col("currency") != _HOME_CURRENCY).cast("double").alias("foreign"),
-            F.max("amount_minor").alias("amount_minor"),
+            (first["currency"] != _HOME_CURRENCY).cast("double").alias("foreign"),
+            first["amount_minor"].alias("amount_minor"),
         )
     )
     at_night = micros_into_day("started_at") >= _NIGHT_STARTS_UTC * 3600 * MICROS_PER_SECOND
@@ -70,28 +76,36 @@ def card_payments(events: DataFrame) -> DataFrame:
     ).drop("amount_minor")
 
 
+def score_recent(events: DataFrame, as_of: date, model_folder: str, days: int = 30) -> DataFrame:
+    """The scores of the payments started since ``days`` before ``as_of``, by a model of the older ones."""
+    return train_and_score(events, day_start(as_of, -days), model_folder).payments
+
+
 def train_and_score(events: DataFrame, cutoff: datetime, model_folder: str) -> DeclineScores:
-    """Learn from the payments started before ``cutoff``, save the model, and score the later ones."""
-    payments = materialize(card_payments(events).withColumn("recent", F.col("started_at") >= in_utc(cutoff)))
-    # Features take few values, so payments fold into a small table of cases with counts. Each
-    # iteration of the fit, and the evaluation, then costs the same however large the store is.
-    cases = materialize(payments.groupBy("recent", *FEATURES, "declined").agg(F.count("*").alias("payments")))
-    training, held_out = cases.where("NOT recent"), cases.where("recent")
-
-    model = _fit(training)
-    _, quality = run_concurrently(
-        events.sparkSession,
-        [
-            lambda: model.write().overwrite().save(f"{model_folder}/{_MODEL}"),
-            lambda: write_table(_quality(score(model, held_out), training), model_folder, _QUALITY_TABLE),
-        ],
-    )
+    """Learn from the payments started before ``cutoff``, and save the model and the scores of the later ones."""
+    spark = events.sparkSession
+    with temporary_folder(spark, "declines") as steps:
+        is_recent = F.col("started_at") >= in_utc(cutoff)
+        payments = materialize(card_payments(events).withColumn("recent", is_recent), f"{steps}/payments")
+        # Features take few values, so payments fold into a small table of cases with counts. Each
+        # iteration of the fit, and the evaluation, then costs the same however large the store is.
+        cases = payments.groupBy("recent", *FEATURES, "declined").agg(F.count("*").alias("payments"))
+        cases = materialize(cases, f"{steps}/cases")
+        training, held_out = cases.where("NOT recent"), cases.where("recent")
+
+        model = _fit(training)
+        scored = score(model, payments.where("recent")).select(*_SCORE_COLUMNS)
+        _, scored, quality = run_concurrently(
+            spark,
+            [
+                lambda: model.write().overwrite().save(f"{model_folder}/{_MODEL}"),
+                lambda: write_table(scored, model_folder, SCORES_TABLE),
+                lambda: write_table(_quality(score(model, held_out), training), model_folder, _QUALITY_TABLE),
+            ],
+        )
     for row in quality.collect():
         log.info("%s: ROC area %s, mean probability %s", row.scorer, row.roc_area, row.mean_probability)
-    scored = score(model, payments.where("recent"))
-    return DeclineScores(
-        scored.select("correlation_id", "started_at", "declined", "decline_probability"), quality
-    )
+    return DeclineScores(scored, quality)
 
 
 def load_model(model_folder: str) -> PipelineModel:

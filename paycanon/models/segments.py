@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from paycanon.functions.money import major_units
 from paycanon.operators.marts import PRODUCTS, product_sum, settled_per_product
 from paycanon.session import cached, run_concurrently
-from paycanon.sources.scratch import materialize
-from paycanon.sources.tables import write_table
+from paycanon.sources.scratch import materialize, temporary_folder
+from paycanon.sources.tables import write_tables
+
+log = logging.getLogger(__name__)
 
 SEGMENTS = 5
 
@@ -22,6 +25,7 @@ _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 50
 _DIMENSIONS = 2 * len(PRODUCTS)
 _CENTRES_TABLE = "segment_centres"
+_CUSTOMERS_TABLE = "customer_segments"
 
 Centres = list[list[float]]
 
@@ -40,14 +44,17 @@ def customer_points(events: DataFrame) -> DataFrame:
 
 
 def segment_customers(events: DataFrame, model_folder: str, segments: int = SEGMENTS) -> DataFrame:
-    """Learn the segments, save their centres, and return each customer's segment and distance to its mean."""
-    points = materialize(customer_points(events))
-    centres = [[0.0] * _DIMENSIONS] if points.isEmpty() else _best_centres(points, segments)
-    centres, means = _use_every_segment(points, centres, segments)
-    saved = events.sparkSession.range(1).select(F.posexplode(F.lit(means)).alias("segment", "centre"))
-    write_table(saved, model_folder, _CENTRES_TABLE)
-    distance = F.get(_distances(means), "segment")
-    return assign(points, centres).select("customer_id", "total_events", "segment", distance.alias("distance"))
+    """Learn the segments, and save their centres and, as returned, each customer's segment and distance."""
+    with temporary_folder(events.sparkSession, "segments") as steps:
+        points = materialize(customer_points(events), f"{steps}/points")
+        centres = [[0.0] * _DIMENSIONS] if points.isEmpty() else _best_centres(points, segments)
+        centres, means = _use_every_segment(points, centres, segments)
+        distance = F.get(_distances(means), "segment").alias("distance")
+        tables = {
+            _CENTRES_TABLE: events.sparkSession.range(1).select(F.posexplode(F.lit(means)).alias("segment", "centre")),
+            _CUSTOMERS_TABLE: assign(points, centres).select("customer_id", "total_events", "segment", distance),
+        }
+        return write_tables(tables, model_folder)[_CUSTOMERS_TABLE]
 
 
 def load_centres(spark: SparkSession, model_folder: str) -> Centres:
@@ -71,6 +78,8 @@ def _best_centres(points: DataFrame, segments: int) -> Centres:
         runs = [KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row") for seed in _SEEDS]
         models = run_concurrently(points.sparkSession, [partial(run.fit, vectors) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("k-means stopped after %d iterations, and its centres may still have been moving", _MAX_ITERATIONS)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

@@ -137,6 +137,14 @@ def test_scores_know_nothing_of_the_outcome(spark, sample_dir, scores, tmp_path)
     assert probabilities(again.payments) == pytest.approx(probabilities(scores.payments))
 
 
+@pytest.mark.parametrize("captured_minor", [1, 99_999])
+def test_a_later_capture_changes_no_feature(spark, captured_minor):
+    authorization = event(event_type="card_auth", status="authorized")
+    capture = event("2026-04-21 08:00", initiated_at=authorization["initiated_at"], amount_minor=captured_minor)
+    before, after = events(spark, authorization), events(spark, capture, authorization)
+    assert rows_of(declines.card_payments(before)) == rows_of(declines.card_payments(after))
+
+
 @pytest.mark.parametrize("older_payments", [0, 20])
 def test_the_decline_model_copes_without_any_decline(spark, tmp_path, older_payments):
     older = [event("2026-03-01", correlation_id=f"old {number}") for number in range(older_payments)]
