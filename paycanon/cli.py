@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -21,15 +20,16 @@ from paycanon import schema
 from paycanon.adapters import SQUADS, Registry
 from paycanon.errors import JobError
 from paycanon.functions.times import in_utc
-from paycanon.operators import migration, monitoring, rejections
+from paycanon.operators import migration, monitoring
 from paycanon.operators.selection import Selection
-from paycanon.operators.tokenization import SECRET_VARIABLE
-from paycanon.plans import daily, ingest, maintenance, migrate, persons, publish
+from paycanon.operators.tokenization import secret_from_environment
+from paycanon.plans import daily, editions, ingest, maintenance, migrate, persons, publish, replica
 from paycanon.queries import inputs
-from paycanon.queries.catalog import QUERIES
+from paycanon.queries.catalog import QUERIES, run_query
 from paycanon.session import build_session
 from paycanon.sources.feeds import write_feed
-from paycanon.sources.quarantine import read_quarantine, read_quarantine_arrays, write_quarantine
+from paycanon.sources.quarantine import add_runs, read_quarantine
+from paycanon.sources.scratch import leaving_nothing
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 from paycanon.streaming import change_views, event_views
@@ -66,6 +66,9 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 50, "help": "rows to show (default: %(default)s)"},
     "--every": {"help": "batch interval such as '30 seconds' (default: stop when the input is used up)"},
     "--adapter": {"type": pkgutil.resolve_name, "action": "append", "metavar": "MODULE:NAME", "help": "add a squad"},
+    "--reports": {"nargs": "+", "choices": editions.REPORTS, "default": editions.REPORTS, "help": "(default: all)"},
+    "--max-small-files": {"type": int, "default": 2, "help": "small files a partition may keep (default: %(default)s)"},
+    "--small-mib": {"type": int, "default": 64, "help": "a file under this size is small (default: %(default)s)"},
     "view": {"choices": _VIEWS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the queries listed below"},
     "statement": {"help": "Spark SQL over the view 'canonical'"},
@@ -98,8 +101,7 @@ class Run:
         return self.store().read()
 
     def quarantine(self) -> DataFrame:
-        records = read_quarantine(self.spark, self.options.quarantine)
-        return rejections.latest_run(records) if self.options.latest_run else records
+        return read_quarantine(self.spark, self.options.quarantine, self.options.latest_run)
 
     def selection(self) -> Selection:
         return Selection(*(self.options.days or (None, None)), self.options.squads, self.options.statuses)
@@ -183,10 +185,23 @@ def _repair(run: Run) -> None:
     maintenance.repair_from_payloads(run.store(), run.output_store(), run.registry)
 
 
-@_command("compact", "--store")
+@_command("compact", "--store", "--max-small-files", "--small-mib")
 def _compact(run: Run) -> None:
     """Rewrite the partitions that consist of many small files."""
-    log.info("compacted %d partitions", len(maintenance.compact(run.store())))
+    compacted = maintenance.compact(run.store(), run.options.max_small_files, run.options.small_mib * 2**20)
+    log.info("compacted %d partitions", len(compacted))
+
+
+@_command("recover", "--store")
+def _recover(run: Run) -> None:
+    """Finish a write of the store that stopped midway."""
+    run.store().recover()
+
+
+@_command("sync-replica", "--store", "--output")
+def _sync_replica(run: Run) -> DataFrame:
+    """Bring the copy of the store at OUTPUT up to date, and verify it."""
+    return replica.sync_replica(run.store(), run.output_store()).groupBy("action").count()
 
 
 @_command("replay-quarantine", "--quarantine", "--latest-run", "--output", "--run-time", "--adapter")
@@ -206,8 +221,8 @@ def _upsert(run: Run) -> DataFrame:
 
 @_command("import-quarantine", "--source", "--quarantine")
 def _import_quarantine(run: Run) -> None:
-    """Add quarantine runs that were kept as <run>/<squad>.json arrays."""
-    write_quarantine(read_quarantine_arrays(run.spark, run.options.source), run.options.quarantine)
+    """Add the runs of another quarantine folder, such as one of <run>/<squad>.json arrays."""
+    add_runs(read_quarantine(run.spark, run.options.source), run.options.quarantine)
 
 
 @_command("preflight", "--source", "--store", "--adapter")
@@ -230,6 +245,19 @@ def _marts(run: Run) -> None:
     publish.publish_marts(run.events(), run.options.output, run.time.date())
 
 
+@_command("edition", "--store", "--output", "--run-time", "--reports")
+def _edition(run: Run) -> None:
+    """Write the reports that depend on the date to OUTPUT/<day of the run>."""
+    editions.publish_edition(run.events(), run.options.output, run.time.date(), run.options.reports)
+
+
+@_command("quarantine-report", *_REPORT)
+def _quarantine_report(run: Run) -> DataFrame:
+    """Write the quarantine and health reports."""
+    tables = publish.publish_quarantine_report(run.events(), run.quarantine(), run.options.output, run.time.date())
+    return tables["health_status"]
+
+
 @_command("report", *_REPORT)
 def _report(run: Run) -> DataFrame:
     """Write the tables of the analyst report."""
@@ -267,9 +295,7 @@ def _persons(run: Run) -> None:
 @_command("tokenize", "--store", "--output", "--vault")
 def _tokenize(run: Run) -> None:
     """Write the analysts' copy of the store, and the token vault."""
-    if not (secret := os.environ.get(SECRET_VARIABLE)):
-        raise JobError(f"set the environment variable {SECRET_VARIABLE}")
-    publish.publish_tokenized(run.events(), run.options.output, run.options.vault, secret.encode())
+    publish.publish_tokenized(run.events(), run.options.output, run.options.vault, secret_from_environment())
 
 
 @_command("explore", "--store", *_SELECTION, "--rows", "--raw-payload")
@@ -286,10 +312,10 @@ def _sql(run: Run) -> DataFrame:
     return run.spark.sql(run.options.statement)
 
 
-@_command("query", "query", "--source", "--rows")
+@_command("query", "query", "--source", "--run-time", "--rows")
 def _query(run: Run) -> DataFrame:
     """Run a named query on the folder of tables at SOURCE."""
-    return QUERIES[run.options.query](run.spark, run.options.source)
+    return run_query(run.options.query, run.spark, run.options.source, run.time)
 
 
 @_command("stream-ingest", "--feeds", "--store", "--quarantine", "--state", "--every", "--adapter")
@@ -326,11 +352,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        result = options.command(Run(spark or build_session(), options))
+        with leaving_nothing(spark):
+            if (result := options.command(Run(spark, options))) is not None:
+                result.show(getattr(options, "rows", 1000), truncate=False)
     except (JobError, AnalysisException) as failure:
         log.error("%s", failure)
         return 1
-    if result is not None:
-        result.show(getattr(options, "rows", 1000), truncate=False)
     return 0

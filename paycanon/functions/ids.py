@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 # Base-32 digits as ``conv`` writes them, and in Crockford's alphabet, which ULIDs use.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -45,3 +46,9 @@ def hmac_sha256(spark: SparkSession, key: bytes, text: Column) -> Column:
 def _unprinted(spark: SparkSession, value: bytes) -> Column:
     """A constant that, unlike a literal, is not printed in query plans and event logs."""
     return spark.sql("VALUES (:value)", {"value": value}).scalar()
+
+
+def row_digest(schema: StructType) -> Column:
+    """The SHA-256 of these columns, in hex. Rows have the same only if they are equal, null counting as equal."""
+    values = (F.unix_micros(f.name).alias(f.name) if f.dataType == TimestampType() else f.name for f in schema)
+    return F.sha2(F.to_json(F.struct(*values)), 256)

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 EMPTY_OBJECT = "{}"
 
@@ -35,6 +36,18 @@ def decode_object(column: str) -> Column:
     return F.get(F.transform(F.array(parsed), head_if_complete), 0)
 
 
+def decode_array(text: Column, element: StructType) -> Column:
+    """The objects of a JSON array, whose first field must be text; null unless the text is one whole array."""
+    marker, field = F.xxhash64(text).cast("string"), element.names[0]
+    wrapped = F.concat(F.lit("["), text, F.lit(f',[{{"{field}":"'), marker, F.lit('"}]]'))
+
+    def head_if_complete(arrays: Column) -> Column:
+        return F.when(F.get(F.get(arrays, 1), 0)[field] == marker, F.get(arrays, 0))
+
+    parsed = F.from_json(wrapped, ArrayType(ArrayType(element)), _STRICT)
+    return F.get(F.transform(F.array(parsed), head_if_complete), 0)
+
+
 @cache
 def is_object(column: str) -> Column:
     """Whether a column is one whole JSON object."""

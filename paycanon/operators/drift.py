@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycanon.functions.json_text import decode_object
 from paycanon.functions.times import day_start, utc_date
-from paycanon.operators.monitoring import events_per_row
 from paycanon.operators.relational import grand_total
+from paycanon.operators.selection import FAILED, events_per_row
 
 VOCABULARY_COLUMNS = ("status", "currency", "event_type")
 
 # Keys of ``payment_method_details`` that hold words and not free text.
 VOCABULARY_DETAILS = ("transfer_type", "funding_source")
 
+_NONE = "(none)"
+
 
 def vocabulary_mix(events: DataFrame) -> DataFrame:
     """Events per squad and word of each vocabulary column. Takes a monitoring roll-up too."""
@@ -78,6 +80,28 @@ def payload_keys(events: DataFrame) -> DataFrame:
     )
 
 
+def status_mapping(events: DataFrame) -> DataFrame:
+    """Events per raw status word and decline code, and what they became. Failures without a reason are flagged."""
+
+    def or_none(text: Column) -> Column:
+        return F.when(text != "", text).otherwise(_NONE)
+
+    status_key = F.when(F.col("source_squad") == "transfers", "state").otherwise("status")
+    return (
+        events.withColumn("payload", decode_object("raw_payload"))
+        .groupBy(
+            "source_squad",
+            or_none(F.col("payload")[status_key]).alias("raw_status"),
+            or_none(F.col("payload")["decline_code"]).alias("decline_code"),
+            "event_type",
+            "status",
+            F.coalesce("status_reason", F.lit(_NONE)).alias("status_reason"),
+        )
+        .agg(F.count("*").alias("events"), F.max("ingested_at").alias("last_seen_at"))
+        .withColumn("unexplained", F.expr(FAILED) & (F.col("status_reason") == _NONE))
+    )
+
+
 def fx_gaps(events: DataFrame) -> DataFrame:
     """Events without a USD amount, which USD reports leave out. Takes a monitoring roll-up too."""
     gaps = (

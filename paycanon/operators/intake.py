@@ -3,8 +3,9 @@
 Every input row comes out once, with the columns of a stored event and three about its fate:
 
 ``error_kind``
-    Null for a valid event. Otherwise ``unknown_squad``, ``unreadable`` (not a whole CSV line or
-    JSON object), ``parse`` (a status, amount or time cannot be read) or ``rule``.
+    Null for a valid event. Otherwise ``unknown_squad``, ``header`` (its file's cannot be used),
+    ``unreadable`` (not a whole CSV record or JSON object), ``parse`` (a status, amount or time
+    cannot be read) or ``rule``.
 ``bad_fields``
     The first field that cannot be parsed, or else all fields that break a rule, joined by commas.
 ``error_text``
@@ -16,7 +17,7 @@ and registry, because there are hundreds of them and each takes several calls in
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
 from decimal import Decimal
@@ -35,7 +36,7 @@ from paycanon.functions.money import convert
 from paycanon.functions.text import lookup
 from paycanon.functions.times import in_utc, utc_date
 from paycanon.operators.validation import broken_rule
-from paycanon.schema import JSON_BAGS, MALFORMED_LINE, PIPELINE_VERSION, SCHEMA_VERSION, STORED_EVENT
+from paycanon.schema import BAD_HEADER, CSV_CELLS, CSV_FAULT, JSON_BAGS, PIPELINE_VERSION, SCHEMA_VERSION, STORED_EVENT
 
 # USD per unit of the currencies that ingest converts. Any other currency gets no USD amount.
 USD_RATES = {"USD": Decimal("1.0"), "AED": Decimal("0.272"), "GBP": Decimal("1.27")}
@@ -105,33 +106,47 @@ def count_by_squad(vetted: DataFrame) -> DataFrame:
 
 
 def _draft_feed(rows: DataFrame, adapter: Adapter) -> DataFrame:
-    exported = [name for name in rows.columns if name != MALFORMED_LINE]
-    if missing := [name for name in adapter.required if name not in exported]:
-        raise FeedError(f"the {adapter.squad} feed lacks required columns: {', '.join(missing)}")
+    prepared = _from_csv(rows, adapter) if CSV_CELLS in rows.columns else _from_table(rows, adapter)
+    return prepared.withColumn("source_squad", F.lit(adapter.squad)).withColumns(_draft(adapter)).drop(CELLS)
+
 
-    texts = [f"if(string({name}) <> '', string({name}), NULL) AS {name}" for name in map(_quoted, exported)]
-    malformed = MALFORMED_LINE if MALFORMED_LINE in rows.columns else f"string(NULL) AS {MALFORMED_LINE}"
-    is_malformed = F.isnotnull(MALFORMED_LINE)
-    # Of a malformed line the text is kept and not the cells, so that no replay takes shifted cells for a row.
-    payload = F.when(is_malformed, encode_object(F.struct(MALFORMED_LINE))).otherwise(
-        encode_object(F.expr(f"struct({', '.join(map(_quoted, exported))})"))
+def _from_table(rows: DataFrame, adapter: Adapter) -> DataFrame:
+    if missing := [name for name in adapter.required if name not in rows.columns]:
+        raise FeedError(f"the {adapter.squad} feed lacks required columns: {', '.join(missing)}")
+    texts = [f"if(string({name}) <> '', string({name}), NULL) AS {name}" for name in map(_quoted, rows.columns)]
+    cells = {name: _quoted(name) if name in rows.columns else _stand_in(adapter, name) for name in adapter.columns}
+    return rows.selectExpr(*texts).select(
+        encode_object(F.struct("*")).alias("raw_payload"), _unreadable(F.lit(False), ""), _as_cells(cells)
     )
-    prepared = rows.selectExpr(*texts, malformed).select(
-        F.lit(adapter.squad).alias("source_squad"),
-        payload.alias("raw_payload"),
-        F.when(is_malformed, "line does not match the header").alias("unreadable"),
-        _feed_cells(adapter, exported).alias(CELLS),
+
+
+def _from_csv(rows: DataFrame, adapter: Adapter) -> DataFrame:
+    def look_up(name: str) -> Column:
+        is_exported = F.map_contains_key(CSV_CELLS, name)
+        return F.when(is_exported, F.col(CSV_CELLS)[name]).otherwise(F.expr(_stand_in(adapter, name))).alias(name)
+
+    fault = F.col(CSV_FAULT)
+    # Of a damaged line the text is kept and not the cells, so that no replay takes shifted cells for a row.
+    evidence = F.struct(fault["line"].alias("_malformed_line"), fault["file"].alias("_file"))
+    return rows.select(
+        F.when(fault.isNull(), encode_object(F.col(CSV_CELLS))).otherwise(encode_object(evidence)).alias("raw_payload"),
+        fault.dropFields("line", "file").alias("unreadable"),
+        F.struct(*map(look_up, adapter.columns)).alias(CELLS),
     )
-    return prepared.withColumns(_draft(adapter)).drop(CELLS)
 
 
-def _feed_cells(adapter: Adapter, exported: Sequence[str]) -> Column:
-    """The adapter's columns as a struct. In the JSON bags, one that is not exported is empty text and not null."""
-    cells = []
-    for name in adapter.columns:
-        stand_in = "''" if name in adapter.metadata + adapter.details else "string(NULL)"
-        cells.append(_quoted(name) if name in exported else f"{stand_in} AS {_quoted(name)}")
-    return F.expr(f"struct({', '.join(cells)})")
+def _stand_in(adapter: Adapter, name: str) -> str:
+    """The value of a column that is not exported: empty text in the JSON bags, and otherwise null."""
+    return "''" if name in adapter.metadata + adapter.details else "string(NULL)"
+
+
+def _as_cells(cells: Mapping[str, str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{value} AS {_quoted(name)}' for name, value in cells.items())}) AS {CELLS}")
+
+
+def _unreadable(condition: Column, reason: str) -> Column:
+    fault = F.struct(F.lit("unreadable").alias("kind"), F.lit(reason).alias("reason"))
+    return F.when(condition, fault).alias("unreadable")
 
 
 def _quoted(name: str) -> str:
@@ -150,7 +165,7 @@ def _json_draft(registry: Registry) -> dict[str, Column]:
         name: F.coalesce(*(F.when(squad == adapter.squad, _draft(adapter)[name]) for adapter in registry))
         for name in ("draft", "counterparty_metadata", "payment_method_details")
     }
-    return by_squad | {"unreadable": F.when(F.isnull(CELLS), "row is not a complete JSON object")}
+    return by_squad | {"unreadable": _unreadable(F.isnull(CELLS), "row is not a complete JSON object")}
 
 
 @cache
@@ -207,13 +222,14 @@ def _verdict_steps(registry: Registry) -> tuple[dict[str, Column], ...]:
     }
     kind = F.expr(
         """CASE WHEN payment_type IS NULL THEN 'unknown_squad'
-                WHEN unreadable IS NOT NULL THEN 'unreadable'
+                WHEN unreadable IS NOT NULL THEN unreadable.kind
                 WHEN unparsed_field IS NOT NULL THEN 'parse'
                 WHEN broken_fields <> '' THEN 'rule' END"""
     )
     messages = {
         "unknown_squad": F.format_string("unknown squad: '%s'", "source_squad"),
-        "unreadable": F.col("unreadable"),
+        BAD_HEADER: F.col("unreadable.reason"),
+        "unreadable": F.col("unreadable.reason"),
         "parse": _parse_message(),
         "rule": _rule_message(),
     }

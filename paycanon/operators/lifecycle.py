@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from paycanon.functions.text import lookup
 from paycanon.functions.times import day_start, seconds_between, utc_date
-from paycanon.operators.relational import grand_total, row_count, top_rows, top_rows_per_key
-from paycanon.operators.selection import CARD_AUTHORIZATION, CARD_CAPTURE, SETTLED
+from paycanon.operators.relational import join_per_key, top_rows, top_rows_and_total
+from paycanon.operators.selection import CARD_AUTHORIZATION, CARD_CAPTURE, SETTLED, event_count
 from paycanon.schema import CLOSED_STATUSES, OPEN_STATUSES, STATUSES
 
 PAYMENT_KEY = ("source_squad", "correlation_id")
@@ -39,30 +39,34 @@ def open_authorizations(events: DataFrame, store: DataFrame | None = None, top:
     """
     captured = (events if store is None else store).where(CARD_CAPTURE).select("correlation_id").distinct()
     shown = ("initiated_at", "customer_id", "counterparty_name", "amount_minor", "currency", "correlation_id")
-    authorizations = events.where(CARD_AUTHORIZATION).select(*shown)
-    newest_first = F.desc("initiated_at")
-    # Neither join sees more than ``top`` rows of a payment, however often its authorization was replayed.
-    candidates = top_rows_per_key(authorizations, ["correlation_id"], newest_first, top)
-    counts = authorizations.groupBy("correlation_id").count()
-    listed = top_rows(candidates.join(captured, "correlation_id", "left_anti").select(*shown), newest_first, top)
-    return listed.withColumn("open_total", grand_total(counts.join(captured, "correlation_id", "left_anti"), "count"))
-
-
-def pending_transfers(events: DataFrame, top: int = 20) -> DataFrame:
-    """The newest pending transfer events, each with ``pending_total``, the count of all."""
-    pending = events.where("payment_type = 'transfer' AND status = 'pending'").select(
+    # Replays of an authorization are folded into one row with a count before anything is shuffled.
+    authorizations = events.where(CARD_AUTHORIZATION).groupBy(*shown).count()
+    still_open = join_per_key(authorizations, captured, ["correlation_id"], "left_anti").select(*shown, "count")
+    return top_rows_and_total(still_open, F.desc("initiated_at"), top, "open_total")
+
+
+def pending_transfers(events: DataFrame, top: int = 20, rolled_up: DataFrame | None = None) -> DataFrame:
+    """The newest pending transfer events, each with ``pending_total``, counted from the roll-up if given."""
+    is_pending = F.expr("payment_type = 'transfer' AND status = 'pending'")
+    pending = events.where(is_pending).select(
         "initiated_at", "customer_id", "counterparty_id", "amount_minor", "currency"
     )
-    return top_rows(pending, F.desc("initiated_at"), top).withColumn("pending_total", row_count(pending))
+    total = _count_of(events if rolled_up is None else rolled_up, is_pending)
+    return top_rows(pending, F.desc("initiated_at"), top).withColumn("pending_total", total)
 
 
-def overdue_bills(events: DataFrame, as_of: date, top: int = 20) -> DataFrame:
-    """The oldest scheduled-bill events whose day has passed, each with ``overdue_total``."""
+def overdue_bills(events: DataFrame, as_of: date, top: int = 20, rolled_up: DataFrame | None = None) -> DataFrame:
+    """The oldest scheduled-bill events whose day has passed, each with ``overdue_total``, counted likewise."""
     scheduled = utc_date("initiated_at").alias("scheduled")
     overdue = events.where(is_overdue_bill(as_of)).select(
         scheduled, "customer_id", "counterparty_name", "amount_minor", "currency"
     )
-    return top_rows(overdue, F.asc("scheduled"), top).withColumn("overdue_total", row_count(overdue))
+    total = _count_of(events if rolled_up is None else rolled_up, is_overdue_bill(as_of))
+    return top_rows(overdue, F.asc("scheduled"), top).withColumn("overdue_total", total)
+
+
+def _count_of(events: DataFrame, condition: Column) -> Column:
+    return events.where(condition).select(event_count(events)).scalar()
 
 
 def payments(events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from paycanon.operators.rejections import (
     with_quarantine_rate,
 )
 from paycanon.operators.relational import grand_total, top_rows
-from paycanon.operators.selection import SETTLED
+from paycanon.operators.selection import SETTLED, STANDS_FOR, event_count, events_per_row
 
 # More overdue bills than this are a warning.
 OVERDUE_BILLS_LIMIT = 30
@@ -39,8 +39,6 @@ _EXPLORER_COLUMNS = (
     "correlation_id",
 )
 
-_STANDS_FOR = "stands_for"
-
 
 def roll_up(events: DataFrame) -> DataFrame:
     """Condense events to a few rows per day, so that many dashboard tables share one scan.
@@ -58,21 +56,18 @@ def roll_up(events: DataFrame) -> DataFrame:
             utc_date("event_timestamp").alias("day"),
             (micros_into_day("event_timestamp") == 0).alias("at_midnight"),
             F.isnull("amount_usd_minor").alias("lacks_usd"),
+            F.when(F.col("status") == "pending", utc_date("initiated_at")).alias("pending_since"),
         )
         .agg(
-            F.count("*").alias(_STANDS_FOR),
+            F.count("*").alias(STANDS_FOR),
             exact_sum("amount_usd_minor").alias("amount_usd_minor"),
             F.max("event_timestamp").alias("event_timestamp"),
+            F.min("initiated_at").alias("initiated_at"),
         )
-        .drop("day", "at_midnight", "lacks_usd")
+        .drop("day", "at_midnight", "lacks_usd", "pending_since")
     )
 
 
-def events_per_row(events: DataFrame) -> Column:
-    """How many events a row stands for: one, unless the frame is a roll-up."""
-    return F.col(_STANDS_FOR) if _STANDS_FOR in events.columns else F.lit(1)
-
-
 def settled_usd() -> Column:
     """Aggregate: the USD volume of the settled rows, 0 if there are none."""
     return major_units(_settled_usd_minor(F.lit(True)))
@@ -99,9 +94,12 @@ def key_figures(events: DataFrame, quarantine: DataFrame, now: datetime) -> Data
 
 
 def health(events: DataFrame, quarantine: DataFrame, as_of: date) -> DataFrame:
-    """One row for on-call: ``ok``, ``warn`` or ``crit``, from the quarantine rate and the overdue bills."""
+    """One row for on-call: ``ok``, ``warn`` or ``crit``, from the quarantine rate and the overdue bills.
+
+    Takes a roll-up too.
+    """
     counts = events.agg(
-        F.count("*").alias("events"), F.count_if(is_overdue_bill(as_of)).alias("overdue_bills")
+        event_count(events).alias("events"), event_count(events, is_overdue_bill(as_of)).alias("overdue_bills")
     )
     levels = with_quarantine_rate(counts, quarantine).select(
         "events",
@@ -181,6 +179,15 @@ def settled_share(events: DataFrame) -> DataFrame:
     )
 
 
+def partition_figures(events: DataFrame) -> DataFrame:
+    """Control figures for each stored day and payment type: rows, different event ids and USD minor units."""
+    return events.groupBy("event_date", "payment_type").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        or_zero(F.sum("amount_usd_minor")).alias("amount_usd_minor"),
+    )
+
+
 def newest_events(events: DataFrame, rows: int = 50, with_raw_payload: bool = False) -> DataFrame:
     """The latest events, for support staff to look through."""
     if rows not in EXPLORER_ROWS:

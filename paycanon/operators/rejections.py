@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
+from paycanon.functions.json_text import decode_object
 from paycanon.functions.numbers import percent
-from paycanon.functions.text import as_column
+from paycanon.functions.text import as_column, lookup
 from paycanon.functions.times import utc_date
 from paycanon.operators.intake import vet_json
 from paycanon.operators.relational import row_count, top_rows
+from paycanon.operators.selection import events_per_row
 
 # Quarantine rates, in percent, from which a squad misses its target and from which on-call must act.
 TARGET_RATE_PCT = 2
@@ -21,6 +23,9 @@ CRITICAL_RATE_PCT = 5
 ERROR_CLASS_LENGTH = 90
 PREVIEW_LENGTH = 180
 
+# The column in which each squad exports the id of a payment.
+PAYMENT_ID_COLUMNS = {"cards": "txn_id", "transfers": "transfer_uuid", "bill_payments": "id"}
+
 
 def error_class(length: int = ERROR_CLASS_LENGTH) -> Column:
     """The label that records are grouped by: their message's first line. Single rule errors share one."""
@@ -51,7 +56,10 @@ def _input_rows() -> Column:
 
 
 def latest_run(records: DataFrame) -> DataFrame:
-    """The records of the newest run that has any. An ingest replaces the store, while its quarantine adds up."""
+    """The records of the newest run in a table of records, which cannot know of a later run that had none.
+
+    For quarantine folders, which do, use ``read_quarantine`` with ``latest_only``.
+    """
     return records.where(F.col("run_ts") == records.select(F.max("run_ts")).scalar())
 
 
@@ -76,7 +84,10 @@ def most_recent(records: DataFrame, top: int = 50) -> DataFrame:
 
 
 def rate_by_squad(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Per squad: its quarantine rate against the target, its share of all records and its error classes."""
+    """Per squad: its quarantine rate against the target, its share of all records and its error classes.
+
+    Takes a monitoring roll-up too.
+    """
     squads = _outcomes(events, records).groupBy("squad").agg(
         *_outcome_counts(), F.count_distinct("error_class").alias("error_classes")
     )
@@ -93,7 +104,7 @@ def rate_by_squad(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def daily_levels(events: DataFrame, records: DataFrame) -> DataFrame:
     """The quarantine rate and its level per squad and UTC day of loading."""
-    days = _outcomes(events, records).groupBy("squad", utc_date("loaded_at").alias("load_day"))
+    days = _outcomes(events, records).groupBy("squad", utc_date("ingested_at").alias("load_day"))
     return days.agg(*_outcome_counts()).withColumns(
         {
             "quarantine_rate_pct": percent("quarantined_rows", _input_rows()),
@@ -104,13 +115,33 @@ def daily_levels(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def _outcomes(events: DataFrame, records: DataFrame) -> DataFrame:
     """Every input row, stored or rejected. One aggregate over this does the work of an outer join."""
-    stored = events.selectExpr("source_squad AS squad", "ingested_at AS loaded_at", "true AS stored")
-    refused = describe(records).selectExpr("squad", "run_ts AS loaded_at", "false AS stored", "error_class")
-    return stored.unionByName(refused, allowMissingColumns=True)
+    stored = events.withColumns({"squad": F.col("source_squad"), "stored": events_per_row(events)})
+    refused = describe(records).withColumns({"ingested_at": F.col("run_ts"), "stored": F.lit(0)})
+    return stored.unionByName(refused.select("squad", "ingested_at", "stored", "error_class"), allowMissingColumns=True)
 
 
 def _outcome_counts() -> list[Column]:
-    return [F.expr("count_if(stored) AS events"), F.expr("count_if(NOT stored) AS quarantined_rows")]
+    return [F.expr("sum(stored) AS events"), F.expr("count_if(stored = 0) AS quarantined_rows")]
+
+
+def by_run(records: DataFrame) -> DataFrame:
+    """Per run and squad: records, error classes, payments, and payments that no earlier run rejected."""
+    payment = decode_object("raw_json")[lookup(PAYMENT_ID_COLUMNS, F.col("squad"))]
+    # Folding repeats first leaves a payment one row per run and class, however often it was rejected.
+    folded = records.groupBy("run_ts", "squad", error_class().alias("error_class"), payment.alias("payment")).count()
+    has_payment = F.col("payment") != ""
+    # Records without a payment are spread by their class, and not gathered in one window.
+    own = Window.partitionBy("squad", "payment", F.when(has_payment, None).otherwise(F.col("error_class")))
+    return (
+        folded.withColumn("is_new", F.col("run_ts") == F.min("run_ts").over(own))
+        .groupBy("run_ts", "squad")
+        .agg(
+            F.sum("count").alias("quarantined_rows"),
+            F.count_distinct("error_class").alias("error_classes"),
+            F.count_distinct(F.when(has_payment, F.col("payment"))).alias("payments"),
+            F.count_distinct(F.when(has_payment & F.col("is_new"), F.col("payment"))).alias("new_payments"),
+        )
+    )
 
 
 def vet_again(records: DataFrame, run_time: datetime, registry: Registry = SQUADS) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+_PARTS = 4096
+
 
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], *, greatest: Sequence[str] = (), least: Sequence[str] = ()
@@ -49,10 +51,18 @@ def top_rows(rows: DataFrame, first: Column, limit: int) -> DataFrame:
     return rows.orderBy(first, *(F.asc_nulls_last(name) for name in rows.columns)).limit(limit)
 
 
-def top_rows_per_key(rows: DataFrame, keys: Sequence[str], first: Column, limit: int) -> DataFrame:
-    """:func:`top_rows` within each key. Up to a limit of 1000, every task cuts its rows before the shuffle."""
-    order = Window.partitionBy(*keys).orderBy(first, *(F.asc_nulls_last(name) for name in rows.columns))
-    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
+def top_rows_and_total(counted: DataFrame, first: Column, limit: int, total: str) -> DataFrame:
+    """:func:`top_rows` of rows that each stand for ``count`` equal ones, with the number of all as ``total``.
+
+    The input is computed once: it is dealt into parts, and each passes on its leading rows and its sum.
+    """
+    shown = counted.drop("count").columns
+    part = Window.partitionBy(F.pmod(F.xxhash64(*shown), F.lit(_PARTS)))
+    place = F.row_number().over(part.orderBy(first, *map(F.asc_nulls_last, shown)))
+    leading = counted.withColumns({"_place": place, "_sum": F.sum("count").over(part)}).where(F.col("_place") <= limit)
+    summed = leading.withColumn(total, F.expr("sum(if(_place = 1, _sum, 0)) OVER ()"))
+    unfolded = summed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(limit)))))
+    return top_rows(unfolded.select(*shown, total), first, limit)
 
 
 def row_count(rows: DataFrame) -> Column:

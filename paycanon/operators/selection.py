@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.functions.times import day_start
@@ -17,6 +17,20 @@ CARD_AUTHORIZATION = "payment_type = 'card' AND event_type = 'card_auth' AND sta
 CARD_CAPTURE = "payment_type = 'card' AND event_type = 'card_capture'"
 SETTLED_TRANSFER = "payment_type = 'transfer' AND status = 'settled'"
 
+# The column in which a roll-up says how many events a row stands for.
+STANDS_FOR = "stands_for"
+
+
+def events_per_row(events: DataFrame) -> Column:
+    """How many events a row stands for: one, unless the frame is a roll-up."""
+    return F.col(STANDS_FOR) if STANDS_FOR in events.columns else F.lit(1)
+
+
+def event_count(events: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the number of events in a frame or its roll-up, or of those that meet a condition."""
+    weight = events_per_row(events)
+    return F.coalesce(F.sum(weight if condition is None else F.when(condition, weight)), F.lit(0))
+
 
 def since(events: DataFrame, as_of: date, days: int) -> DataFrame:
     """Events from 00:00 UTC, ``days`` before ``as_of``, onward; later and future ones included."""

@@ -9,11 +9,13 @@ the derived keys are kept out of printed plans.
 from __future__ import annotations
 
 import hmac
+import os
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycanon.errors import JobError
 from paycanon.functions.ids import hmac_sha256
 from paycanon.functions.json_text import decode_object
 
@@ -26,6 +28,13 @@ PUBLIC_COUNTERPARTY_TYPES = ("merchant", "biller")
 _COPIED = ("event_id", "payment_type", "status", "event_timestamp", "amount_minor", "currency")
 
 
+def secret_from_environment() -> bytes:
+    """The secret that ``SECRET_VARIABLE`` holds. There is no default: tokens must match from run to run."""
+    if not (secret := os.environ.get(SECRET_VARIABLE)):
+        raise JobError(f"set the environment variable {SECRET_VARIABLE}")
+    return secret.encode()
+
+
 def tokenize(events: DataFrame, secret: bytes) -> DataFrame:
     """The events without payloads or free text, and with tokens for all personal identifiers."""
     token = partial(_token, events.sparkSession, secret)

@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from paycanon.adapters import SQUADS, Registry
 from paycanon.functions.json_text import is_object
@@ -44,16 +45,32 @@ def is_valid(registry: Registry = SQUADS) -> Column:
 def count_validity(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
     """One row: ``valid_rows`` and ``invalid_rows``.
 
-    If a required column is missing or an unknown one is present, no row is a canonical event.
+    If a required column is missing or an unknown one is present, no row is a canonical event. A value
+    of another type passes only if it converts to its field's type without loss.
     """
-    if set(REQUIRED_FIELDS) <= set(events.columns) <= set(STORED_EVENT.names):
-        casts = (f"try_cast({name} AS {EVENT[name].dataType.simpleString()}) AS {name}" for name in REQUIRED_FIELDS)
-        verdicts = events.selectExpr(*casts).select(is_valid(registry).alias("valid"))
-    else:
-        verdicts = events.selectExpr("false AS valid")
+    verdicts = _verdicts(events, registry)
     return verdicts.selectExpr("count_if(valid) AS valid_rows", "count_if(NOT valid) AS invalid_rows")
 
 
+def _verdicts(events: DataFrame, registry: Registry) -> DataFrame:
+    if not set(REQUIRED_FIELDS) <= set(events.columns) <= set(STORED_EVENT.names):
+        return events.selectExpr("false AS valid")
+    converted, lossless = {}, F.lit(True)
+    for field in events.schema:
+        if field.name in EVENT.names and field.dataType != (wanted := EVENT[field.name].dataType):
+            converted[field.name] = _converted(F.col(field.name), field.dataType, wanted)
+            lossless &= F.isnull(field.name) | converted[field.name].isNotNull()
+    typed = events.withColumns(converted | {"lossless": lossless})
+    return typed.select((F.col("lossless") & is_valid(registry)).alias("valid"))
+
+
+def _converted(value: Column, found: DataType, wanted: DataType) -> Column:
+    if isinstance(found, NumericType) and isinstance(wanted, NumericType):
+        return F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
+    is_time = isinstance(found, TimestampNTZType | DateType) and wanted == TimestampType()
+    return (value if is_time or found == StringType() else F.lit(None)).try_cast(wanted)
+
+
 def rule_violations(events: DataFrame, registry: Registry = SQUADS) -> DataFrame:
     """One row per event and field at fault, with the rule's code and the event's number of faults."""
     faults = events.select("event_id", "source_squad", _faults(registry).alias("faults"))

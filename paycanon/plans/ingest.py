@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS, Registry
+from paycanon.errors import FeedError
+from paycanon.functions.ids import row_digest
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
 from paycanon.operators.relational import join_per_key
+from paycanon.schema import BAD_HEADER, STORED_EVENT
 from paycanon.sources.feeds import read_feeds
-from paycanon.sources.quarantine import write_quarantine
+from paycanon.sources.quarantine import write_run
 from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.store import PARTITION_COLUMNS, EventStore
 from paycanon.sources.tables import Partition
@@ -59,14 +63,16 @@ def screened_feeds(
     """The first half of every load: read the exports once and quarantine their bad rows.
 
     Raises:
-        FeedError: A feed or a required column is missing. Nothing has been written.
+        FeedError: A feed or a required column is missing, or a header is unusable. Nothing has been written.
     """
     rows = intake.vet_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)
     with temporary_folder(spark, "intake") as steps:
         # Unlike a cache, a written table takes no memory from the shuffle and outlives a lost executor.
         vetted = materialize(rows, f"{steps}/vetted")
+        if unusable := vetted.where(F.col("error_kind") == BAD_HEADER).select("error_text", "raw_payload").first():
+            raise FeedError(f"{json.loads(unusable.raw_payload)['_file']}: {unusable.error_text}")
         counts = report_counts(vetted, registry)
-        write_quarantine(intake.rejected(vetted), folders.quarantine)
+        write_run(intake.rejected(vetted), folders.quarantine, run_time, counts)
         yield Screened(intake.accepted(vetted), counts)
 
 
@@ -119,18 +125,36 @@ def merge(spark: SparkSession, folders: Folders, run_time: datetime, registry: R
 def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     """Let each event replace all stored rows with its id, in whichever partition they lie.
 
-    Of the store as a whole only the id column is read. Only the partitions that gain or lose a
-    row are rewritten. Returns ``event_id`` and ``action``: ``updated`` or ``inserted``.
+    Of the store as a whole only ids and load times are read. An event that equals its one stored row
+    changes nothing, and only the partitions that gain or lose a row are rewritten. Returns
+    ``event_id`` and ``action``: ``updated`` if the id was stored, and otherwise ``inserted``.
     """
     with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
-        incoming = rewrite.add(latest_per_event(events)).select("event_id", *PARTITION_COLUMNS)
-        ids = incoming.select("event_id")
-        # Copies of an event are folded before the join, which Spark moves ahead of that if ``ids`` is small.
-        locations = store.read(missing_ok=True).select(*incoming.columns).distinct()
-        replaced = materialize(locations.join(ids, "event_id", "left_semi"), f"{steps}/replaced")
-        updated = replaced.select("event_id").distinct()
-
-        touched = rewrite.take(replaced.unionByName(incoming))
-        rewrite.add(join_per_key(touched, updated, ["event_id"], "left_anti"))
-        actions = ids.join(updated.withColumn("action", F.lit("updated")), "event_id", "left")
-        return materialize(actions.fillna("inserted", "action"))
+        incoming = materialize(latest_per_event(events), f"{steps}/incoming")
+        # One shuffle serves both the aggregate, which folds an event's copies, and the join. If the ids
+        # are few enough to broadcast, Spark joins first and shuffles only the matches.
+        stored = store.read(missing_ok=True).groupBy("event_id").agg(
+            F.count("*").alias("copies"),
+            F.max("ingested_at").alias("ingested_at"),
+            F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("places"),
+        )
+        matched = materialize(stored.join(incoming, "event_id", "left_semi"), f"{steps}/matched")
+
+        arriving, leaving = incoming, matched
+        if (same := _already_stored(store, incoming, matched, f"{steps}/same")) is not None:
+            arriving, leaving = (rows.join(same, "event_id", "left_anti") for rows in (incoming, matched))
+        touched = rewrite.take(leaving.select(F.inline("places")).union(arriving.select(*PARTITION_COLUMNS)))
+        rewrite.add(join_per_key(touched, leaving.select("event_id"), ["event_id"], "left_anti").unionByName(arriving))
+
+        updated = matched.select("event_id", F.lit("updated").alias("action"))
+        return materialize(incoming.select("event_id").join(updated, "event_id", "left").fillna("inserted", "action"))
+
+
+def _already_stored(store: EventStore, incoming: DataFrame, matched: DataFrame, path: str) -> DataFrame | None:
+    """The ids of the events that equal their one stored row in every column; None if no load time agrees."""
+    candidates = matched.where("copies = 1").join(incoming, ["event_id", "ingested_at"], "left_semi")
+    if not (partitions := store.partitions_of(candidates.select(F.inline("places")))):
+        return None
+    digests = ["event_id", row_digest(STORED_EVENT).alias("digest")]
+    stored = store.read_partitions(partitions).select(*digests).join(candidates, "event_id", "left_semi")
+    return materialize(incoming.select(*digests).join(stored, ["event_id", "digest"], "left_semi").drop("digest"), path)

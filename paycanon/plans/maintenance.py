@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,31 @@ from paycanon.operators import intake, payloads
 from paycanon.operators.duplicates import latest_per_event, repeated_ids
 from paycanon.operators.rejections import vet_again
 from paycanon.operators.validation import count_validity
+from paycanon.plans.ingest import report_counts
 from paycanon.sources.filesystem import require_apart
-from paycanon.sources.quarantine import write_quarantine
+from paycanon.sources.quarantine import write_run
 from paycanon.sources.scratch import materialize
 from paycanon.sources.store import PARTITION_COLUMNS, EventStore
 from paycanon.sources.tables import Partition
 
 
 def revalidate(store: EventStore, registry: Registry = SQUADS) -> DataFrame:
-    """One row that counts the stored events which do and do not meet the current schema."""
-    return count_validity(store.read_as_found(), registry)
+    """One row that counts the stored events which do and do not meet the current schema, file by file."""
+    counts = reduce(DataFrame.union, (count_validity(events, registry) for events in store.read_as_found()))
+    return counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
 
 
 def deduplicate(source: EventStore, target: EventStore) -> DataFrame:
-    """Write one row per event id to ``target``. Returns the written rows with their number of ``copies``."""
+    """Write one row per event id to ``target``. Returns the written rows with their number of ``copies``.
+
+    Repeated ids are found from the id column alone. Only their rows are ranked; all others pass through.
+    """
     require_apart(source.spark, source.path, target.path)
     events = source.read()
-    target.replace(latest_per_event(events))
-    return target.read().join(repeated_ids(events), "event_id", "left").fillna(1, "copies")
+    repeated = materialize(repeated_ids(events))
+    chosen = latest_per_event(events.join(repeated, "event_id", "left_semi"))
+    target.replace(events.join(repeated, "event_id", "left_anti").unionByName(chosen))
+    return target.read().join(repeated, "event_id", "left").fillna(1, "copies")
 
 
 def refile_by_utc_date(source: EventStore, target: EventStore) -> DataFrame:
@@ -68,20 +76,26 @@ def repair_from_payloads(source: EventStore, target: EventStore, registry: Regis
     target.replace(payloads.repair(source.read(), registry))
 
 
-def compact(store: EventStore, min_files: int = 8, small_bytes: int = 8 * 2**20) -> set[Partition]:
-    """Rewrite in place, and return, the partitions in which a stream has left many small files.
+def compact(store: EventStore, max_small_files: int = 2, small_bytes: int = 64 * 2**20) -> set[Partition]:
+    """Rewrite in place, and return, the partitions with more than ``max_small_files`` files under ``small_bytes``.
 
-    The rows stay as they are. Stop the stream meanwhile: the store takes one writer at a time.
+    The rows stay as they are. Stop a stream meanwhile: the store takes one writer at a time.
     """
-    with store.rewriting() as rewrite:
-        fragmented = (
-            store.files()
-            .where(F.col("bytes") < small_bytes)
-            .groupBy(*PARTITION_COLUMNS)
-            .count()
-            .where(F.col("count") >= min_files)
-        )
-        return store.partitions_of(rewrite.add(rewrite.take(fragmented)))
+    # Files of twice the limit are aimed at, and always fewer than before. Where joined files shrink so
+    # much that they are small again, another pass follows.
+    target = F.greatest(F.least(F.expr(f"sum(bytes) div {2 * small_bytes}"), F.count("*") - 1), F.lit(1))
+    rewritten: set[Partition] = set()
+    while True:
+        with store.rewriting() as rewrite:
+            fragmented = (
+                store.files()
+                .groupBy(*PARTITION_COLUMNS)
+                .agg(F.count_if(F.col("bytes") < small_bytes).alias("small"), target.cast("int").alias("files"))
+                .where(F.col("small") > max(max_small_files, 1))
+            )
+            if not (chosen := store.partitions_of(rewrite.add(rewrite.take(fragmented)))):
+                return rewritten
+        rewritten |= chosen
 
 
 def replay_quarantine(
@@ -98,6 +112,6 @@ def replay_quarantine(
     Returns all of them, vetted.
     """
     vetted = materialize(vet_again(records, run_time, registry))
-    write_quarantine(intake.rejected(vetted), quarantine_folder)
+    write_run(intake.rejected(vetted), quarantine_folder, run_time, report_counts(vetted, registry))
     recovered.replace(intake.accepted(vetted))
     return vetted

@@ -68,11 +68,11 @@ def publish_snapshot(
         rolled_up = materialize(monitoring.roll_up(events), f"{steps}/roll-up")
         tables = {
             "key_figures": monitoring.key_figures(events, records, now),
-            "health": monitoring.health(events, records, today),
+            "health": monitoring.health(rolled_up, records, today),
             "open_authorizations": lifecycle.open_authorizations(events, store),
-            "pending_transfers": lifecycle.pending_transfers(events),
-            "overdue_bills": lifecycle.overdue_bills(events, today),
-            "quarantine_by_squad": rejections.rate_by_squad(events, records),
+            "pending_transfers": lifecycle.pending_transfers(events, rolled_up=rolled_up),
+            "overdue_bills": lifecycle.overdue_bills(events, today, rolled_up=rolled_up),
+            "quarantine_by_squad": rejections.rate_by_squad(rolled_up, records),
             "quarantine_by_error_class": rejections.by_error_class(records),
             "recent_quarantined": rejections.most_recent(records),
             "week_over_week": monitoring.week_over_week(rolled_up, selection.last_day or today),
@@ -85,6 +85,23 @@ def publish_snapshot(
         return write_tables(tables, folder)
 
 
+def publish_quarantine_report(
+    events: DataFrame, quarantine: DataFrame, folder: str, as_of: date
+) -> dict[str, DataFrame]:
+    """Write what was rejected, in which runs, and what that means for health. Each input is read once."""
+    with temporary_folder(events.sparkSession, "quarantine-report") as steps:
+        inputs = {"records": quarantine, "roll-up": monitoring.roll_up(events)}
+        records, rolled_up = write_tables(inputs, steps).values()
+        tables = {
+            "quarantine_by_run": rejections.by_run(records),
+            "quarantine_by_error_class": rejections.by_error_class(records),
+            "recent_quarantined_rows": rejections.most_recent(records),
+            "quarantine_rate_by_squad": rejections.rate_by_squad(rolled_up, records),
+            "health_status": monitoring.health(rolled_up, records, as_of),
+        }
+        return write_tables(tables, folder)
+
+
 def publish_quarantine_alerts(events: DataFrame, quarantine: DataFrame, folder: str) -> DataFrame:
     """Write every squad's daily quarantine level, which is returned, and the days that need an alert."""
     levels = write_table(rejections.daily_levels(events, quarantine), folder, "quarantine_levels")

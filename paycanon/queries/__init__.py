@@ -1,7 +1,8 @@
 """Named queries: every report and job as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` holds one Parquet table per input; see :mod:`paycanon.queries.inputs`. It is only read.
-A query that runs a job gives it new folders under ``spark.checkpoint.dir``.
+A query that runs a job gives it new folders under ``spark.checkpoint.dir``. One that depends on
+the date or time also takes a ``run_time`` in UTC.
 
 A ``*_SQL`` constant beside a query states the same result independently, for a DuckDB session in
 UTC that has the tables as views. The tests compare the two.

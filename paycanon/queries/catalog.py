@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paycanon.functions.times import in_utc
 from paycanon.queries import (
     customers,
+    editions,
     feeds,
     finance,
     lifecycle,
@@ -36,6 +39,7 @@ _TOPICS = (
     finance,
     customers,
     predictions,
+    editions,
     streams,
 )
 
@@ -46,3 +50,10 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(topic).items()
     if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
 }
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+    """Run a query at a given time. One that does not depend on the time takes none."""
+    query = QUERIES[name]
+    timing = {"run_time": in_utc(run_time)} if "run_time" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **timing)

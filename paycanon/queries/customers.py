@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-import os
-import secrets
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import customers, identity
-from paycanon.operators.tokenization import SECRET_VARIABLE
+from paycanon.operators.tokenization import secret_from_environment
 from paycanon.plans.persons import publish_identities, publish_person_view
 from paycanon.plans.publish import publish_tokenized
 from paycanon.queries import inputs
 from paycanon.queries.sql_fragments import json_object
 from paycanon.sources.scratch import work_folder
 
-log = logging.getLogger(__name__)
-
 
 def halal_spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly card and bill spending by spend class, from merchant and biller categories."""
@@ -75,19 +68,13 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
 def tokenized_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the analysts' copy of the store, in which personal identifiers are tokens.
 
-    The secret comes from the environment variable that ``SECRET_VARIABLE`` names.
+    The secret comes from the environment variable ``PAYCANON_TOKEN_SECRET``; without it the query fails.
     """
-    secret = os.environ.get(SECRET_VARIABLE, "").encode() or _secret_of_this_process()
+    secret = secret_from_environment()
     export, vault = work_folder(spark, "export"), work_folder(spark, "vault")
     return publish_tokenized(inputs.events(spark, data_dir), export, vault, secret)
 
 
-@cache
-def _secret_of_this_process() -> bytes:
-    log.warning("%s is not set, so these tokens will match those of no other process", SECRET_VARIABLE)
-    return secrets.token_bytes()
-
-
 def _identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_identities(inputs.profiles(spark, data_dir), work_folder(spark, "persons"))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import intake, payloads
 from paycanon.queries import inputs
 from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL
-from paycanon.sources.quarantine import read_quarantine, write_quarantine
+from paycanon.sources.quarantine import add_runs, read_quarantine
 from paycanon.sources.scratch import work_folder
 
 _BUSINESS_COLUMNS = (
@@ -46,8 +48,8 @@ _ENVELOPE_COLUMNS = (
 )
 
 
-def _vetted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.vet_feeds(inputs.feeds(spark, data_dir), inputs.RUN_TIME)
+def _vetted(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
+    return intake.vet_feeds(inputs.feeds(spark, data_dir), run_time)
 
 
 def _adapted(spark: SparkSession, data_dir: str, squad: str) -> DataFrame:
@@ -82,9 +84,9 @@ def adapt_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 ADAPT_BILLS_SQL = f"{_ADAPTED_SQL} WHERE source_squad = 'bill_payments'"
 
 
-def canonical_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_envelope(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The ids, USD amounts, versions and times that all squads' valid events get in the same way."""
-    return intake.accepted(_vetted(spark, data_dir)).selectExpr(*_ENVELOPE_COLUMNS)
+    return intake.accepted(_vetted(spark, data_dir, run_time)).selectExpr(*_ENVELOPE_COLUMNS)
 
 
 CANONICAL_ENVELOPE_SQL = f"WITH {VETTED_FEEDS_SQL} SELECT {', '.join(_ENVELOPE_COLUMNS)} FROM accepted"
@@ -112,7 +114,7 @@ FROM fields
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every feed row that cannot become an event, and list the written records."""
     folder = work_folder(spark, "quarantine")
-    write_quarantine(intake.rejected(_vetted(spark, data_dir)), folder)
+    add_runs(intake.rejected(_vetted(spark, data_dir)), folder)
     return read_quarantine(spark, folder).select(
         "squad", "source_event_id", "error_kind", "bad_fields", "error_text", "raw_json"
     )

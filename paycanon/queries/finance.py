@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paycanon.operators import fx, shadow
+from paycanon.operators import fx, settlement, shadow
 from paycanon.plans.publish import publish_shadow_report
 from paycanon.queries import inputs
 from paycanon.sources.scratch import work_folder
@@ -108,3 +108,23 @@ FROM (
 )
 WINDOW days AS (PARTITION BY currency ORDER BY business_day)
 """
+
+
+def net_settlement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end figures: settled volume less reversals and refunds per squad and currency, each payment once."""
+    return settlement.net_by_month(inputs.events(spark, data_dir))
+
+
+NET_SETTLEMENT_MONTHLY_SQL = """
+WITH movements AS (
+    SELECT *, status = 'settled' AS settles FROM payment_events WHERE status IN ('settled', 'reversed', 'refunded')
+    QUALIFY bool_or(settles) OVER (PARTITION BY source_squad, correlation_id, customer_id, currency)
+        AND row_number() OVER (PARTITION BY source_squad, correlation_id, customer_id, currency, settles
+            ORDER BY ingested_at DESC, amount_minor DESC, event_timestamp DESC) = 1
+)
+SELECT date_trunc('month', event_timestamp)::DATE AS month, source_squad, currency,
+    count(*) FILTER (settles) AS settled_payments, sum(if(settles, amount_minor, 0))::BIGINT AS gross_minor,
+    count(*) FILTER (NOT settles) AS returned_payments, sum(if(settles, 0, amount_minor))::BIGINT AS returned_minor,
+    gross_minor - returned_minor AS net_minor
+FROM movements GROUP BY 1, 2, 3
+"""

@@ -1,4 +1,4 @@
-"""The tables of a data folder, and the day that the named queries report on."""
+"""The tables of a data folder, and the time at which the named queries run unless given another."""
 
 from __future__ import annotations
 
@@ -19,7 +19,6 @@ from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
 
 RUN_TIME = datetime(2026, 4, 27, 12, tzinfo=timezone.utc)
-AS_OF = RUN_TIME.date()
 
 FEED_TABLES = {"cards": "card_feed", "transfers": "transfer_feed", "bill_payments": "bill_feed"}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import latency, lifecycle
@@ -35,9 +37,9 @@ FROM payment_events WHERE (payment_type, status) = ('transfer', 'pending') ORDER
 """
 
 
-def overdue_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_bills(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The number of scheduled bills whose date has passed, and the oldest 20."""
-    return lifecycle.overdue_bills(inputs.events(spark, data_dir), inputs.AS_OF)
+    return lifecycle.overdue_bills(inputs.events(spark, data_dir), run_time.date())
 
 
 OVERDUE_BILLS_SQL = """
@@ -83,9 +85,9 @@ FROM sides a JOIN sides c USING (correlation_id) WHERE a.event_type = 'card_auth
 """
 
 
-def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_backlog_daily(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """How many payments of each squad were unfinished at the end of each of the last 31 days."""
-    return lifecycle.open_backlog(inputs.events(spark, data_dir), inputs.AS_OF)
+    return lifecycle.open_backlog(inputs.events(spark, data_dir), run_time.date())
 
 
 OPEN_BACKLOG_DAILY_SQL = """

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.adapters import SQUADS
 from paycanon.errors import IntegrityError
-from paycanon.functions.numbers import or_zero
+from paycanon.operators.monitoring import partition_figures
 from paycanon.plans.daily import daily_run, start_monitoring
 from paycanon.plans.ingest import Folders, backfill, ingest, merge, screened_feeds
 from paycanon.queries import inputs
@@ -17,7 +17,7 @@ from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL, customer_view
 from paycanon.schema import JSON_BAGS, STORED_EVENT
 from paycanon.sources.quarantine import read_quarantine
 from paycanon.sources.scratch import work_folder
-from paycanon.sources.store import PARTITION_COLUMNS, EventStore
+from paycanon.sources.store import EventStore
 
 BACKFILL_WEEK = (date(2026, 4, 13), date(2026, 4, 19))
 
@@ -35,10 +35,10 @@ _MERGE_COLUMNS = (
 )
 
 
-def ingest_squad_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_squad_feeds(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Load the three squads' CSV exports, quarantining bad rows, and return the written store."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
-        ingest(spark, folders, inputs.RUN_TIME)
+        ingest(spark, folders, run_time)
     return EventStore(spark, folders.store).read()
 
 
@@ -49,10 +49,10 @@ SELECT {", ".join(name for name in STORED_EVENT.names if name not in JSON_BAGS)}
 """
 
 
-def feeds_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeds_to_marts(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The daily run: ingest, then the five marts of the new store. Returns the written customer mart."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
-        return daily_run(spark, folders, work_folder(spark, "marts"), inputs.RUN_TIME)["customer_360"]
+        return daily_run(spark, folders, work_folder(spark, "marts"), run_time)["customer_360"]
 
 
 FEEDS_TO_MARTS_SQL = f"""
@@ -61,18 +61,18 @@ ORDER BY sum(amount_usd_minor) DESC NULLS LAST, customer_id LIMIT 20
 """
 
 
-def ingest_rerun_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rerun_and_restart(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """A recovery drill: one full run, and an hour later one that stops before publishing and is restarted.
 
     Returns per squad what the folders then hold: the second run's events, and each run's quarantine once.
     """
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
         store = EventStore(spark, folders.store)
-        first_run = ingest(spark, folders, inputs.RUN_TIME)
+        first_run = ingest(spark, folders, run_time)
 
-        second_time = inputs.RUN_TIME + timedelta(hours=1)
+        second_time = run_time + timedelta(hours=1)
         with screened_feeds(spark, folders, second_time):
-            survivors = store.read().where(F.col("ingested_at") == inputs.RUN_TIME).count()
+            survivors = store.read().where(F.col("ingested_at") == run_time).count()
         if survivors != sum(counts.valid for counts in first_run.values()):
             raise IntegrityError("the stopped run changed the published store")
         ingest(spark, folders, second_time)
@@ -104,11 +104,11 @@ FROM kinds LEFT JOIN vetted USING (source_squad) GROUP BY source_squad
 """
 
 
-def cold_start_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_monitoring(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Start monitoring twice without a store. Only the first start ingests; returns the second's health."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
-        start_monitoring(spark, folders, inputs.RUN_TIME)
-        health = start_monitoring(spark, folders, inputs.RUN_TIME)
+        start_monitoring(spark, folders, run_time)
+        health = start_monitoring(spark, folders, run_time)
     return health.select("events", "quarantined_rows", "quarantine_rate_pct", "overdue_bills", "health")
 
 
@@ -130,11 +130,11 @@ def _working_copy(spark: SparkSession, data_dir: str, folders: Folders) -> Event
     return store
 
 
-def merge_feeds_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feeds_into_store(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Upsert the feeds into a copy of the store. Returns its rows as ``updated``, ``inserted`` or ``kept``."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
         store = _working_copy(spark, data_dir, folders)
-        actions = merge(spark, folders, inputs.RUN_TIME)
+        actions = merge(spark, folders, run_time)
     return store.read().select(*_MERGE_COLUMNS).join(actions, "event_id", "left").fillna("kept", "action")
 
 
@@ -151,22 +151,12 @@ SELECT {", ".join(_MERGE_COLUMNS)}, 'kept' FROM payment_events ANTI JOIN incomin
 """
 
 
-def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_date_range(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Reload one week of a copy of the store from the feeds. Returns figures for every partition."""
     with inputs.delivered(spark, inputs.feeds(spark, data_dir)) as folders:
         store = _working_copy(spark, data_dir, folders)
-        replaced = backfill(spark, folders, inputs.RUN_TIME, *BACKFILL_WEEK)
-    was_replaced = F.concat_ws("/", *PARTITION_COLUMNS).isin(["/".join(partition) for partition in replaced])
-    return (
-        store.read()
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("event_id").alias("distinct_events"),
-            or_zero(F.sum("amount_usd_minor")).alias("amount_usd_minor"),
-        )
-        .withColumn("replaced", was_replaced)
-    )
+        replaced = backfill(spark, folders, run_time, *BACKFILL_WEEK)
+    return partition_figures(store.read()).withColumn("replaced", store.is_among(replaced))
 
 
 BACKFILL_DATE_RANGE_SQL = f"""

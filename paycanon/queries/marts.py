@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import marts, report
@@ -11,9 +13,9 @@ from paycanon.queries.sql_fragments import CORRIDOR_SQL, customer_view
 from paycanon.sources.scratch import work_folder
 
 
-def daily_volume_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_by_payment_type(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Settled events, USD volume and distinct customers per day and payment type, over the last 30 days."""
-    return marts.daily_volume(inputs.events(spark, data_dir), inputs.AS_OF)
+    return marts.daily_volume(inputs.events(spark, data_dir), run_time.date())
 
 
 DAILY_VOLUME_BY_PAYMENT_TYPE_SQL = """
@@ -28,9 +30,9 @@ GROUP BY ALL ORDER BY day DESC, payment_type
 """
 
 
-def failure_breakdown_by_squad(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_breakdown_by_squad(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The 50 most frequent failure reasons per squad in the last seven days, for on-call."""
-    return marts.failure_breakdown(inputs.events(spark, data_dir), inputs.AS_OF)
+    return marts.failure_breakdown(inputs.events(spark, data_dir), run_time.date())
 
 
 FAILURE_BREAKDOWN_BY_SQUAD_SQL = """
@@ -136,10 +138,10 @@ FROM payment_events ORDER BY event_timestamp, event_id, 2, 3, 4, 5 NULLS LAST, 6
 """
 
 
-def publish_analyst_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_analyst_report(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Write all tables of the analyst report, and return its headline figures."""
     events, quarantine = inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir)
-    return publish_report(events, quarantine, work_folder(spark, "report"), inputs.AS_OF)["headline"]
+    return publish_report(events, quarantine, work_folder(spark, "report"), run_time.date())["headline"]
 
 
 PUBLISH_ANALYST_REPORT_SQL = """

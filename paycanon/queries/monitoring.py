@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +28,11 @@ EXPLORER_SELECTION = Selection(
 )
 
 
-def publish_quality_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_quality_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Write the dashboard's tables for ``SNAPSHOT_SELECTION``, and return its key figures."""
     events, quarantine = inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir)
     folder = work_folder(spark, "dashboard")
-    return publish_snapshot(events, quarantine, folder, SNAPSHOT_SELECTION, inputs.RUN_TIME)["key_figures"]
+    return publish_snapshot(events, quarantine, folder, SNAPSHOT_SELECTION, run_time)["key_figures"]
 
 
 PUBLISH_QUALITY_SNAPSHOT_SQL = f"""
@@ -51,9 +51,9 @@ FROM (
 """
 
 
-def health_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_status(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """One verdict for on-call, from the quarantine rate and the number of overdue bills."""
-    return monitoring.health(inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir), inputs.AS_OF)
+    return monitoring.health(inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir), run_time.date())
 
 
 # Without the message, whose wording is free.
@@ -74,9 +74,9 @@ FROM (
 """
 
 
-def week_over_week_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week_delta(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The change in events and settled volume between the last seven days and the seven before."""
-    return monitoring.week_over_week(inputs.events(spark, data_dir), inputs.AS_OF)
+    return monitoring.week_over_week(inputs.events(spark, data_dir), run_time.date())
 
 
 WEEK_OVER_WEEK_DELTA_SQL = """
@@ -153,9 +153,9 @@ FROM (UNPIVOT payment_events ON status, currency, event_type INTO NAME field VAL
 """
 
 
-def new_vocabulary_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vocabulary_values(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Words that a squad began to send in the last seven days."""
-    return drift.new_vocabulary(inputs.events(spark, data_dir), inputs.AS_OF)
+    return drift.new_vocabulary(inputs.events(spark, data_dir), run_time.date())
 
 
 NEW_VOCABULARY_VALUES_SQL = f"""
@@ -212,3 +212,20 @@ SELECT source_squad, ingested_at::DATE AS load_day, count(*) AS events, count(*)
 FROM (SELECT *, (epoch_us(ingested_at) - epoch_us(event_timestamp)) / 1e6 AS lag FROM payment_events)
 WHERE lag >= 0 GROUP BY source_squad, load_day
 """
+
+
+def failure_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each squad's status words and decline codes were mapped, and which failures lack a reason."""
+    return drift.status_mapping(inputs.events(spark, data_dir))
+
+
+FAILURE_CODE_MAPPING_SQL = f"""
+SELECT *, status = 'failed' AND status_reason = '(none)' AS unexplained
+FROM (
+    SELECT source_squad,
+        coalesce(nullif(body ->> if(source_squad = 'transfers', 'state', 'status'), ''), '(none)') AS raw_status,
+        coalesce(nullif(body ->> 'decline_code', ''), '(none)') AS decline_code, event_type, status,
+        coalesce(status_reason, '(none)') AS status_reason, count(*) AS events, max(ingested_at) AS last_seen_at
+    FROM (SELECT *, {json_object("raw_payload")} AS body FROM payment_events) GROUP BY ALL
+)
+"""

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paycanon.functions.times import day_start
-from paycanon.models.declines import train_and_score
+from paycanon.models.declines import score_recent
 from paycanon.models.forecast import forecast_corridors
 from paycanon.models.segments import segment_customers
 from paycanon.queries import inputs
 from paycanon.queries.sql_fragments import CORRIDOR_SQL
 from paycanon.sources.scratch import work_folder
 
-SCORED_DAYS = 30
-
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments by use of cards, transfers and bills, for VIP care and cross-selling."""
     return segment_customers(inputs.events(spark, data_dir), work_folder(spark, "segments"))
 
 
-def corridor_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def corridor_volume_forecast(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Next week's daily transfer volume per remittance corridor, for liquidity planning."""
-    return forecast_corridors(inputs.events(spark, data_dir), inputs.AS_OF)
+    return forecast_corridors(inputs.events(spark, data_dir), run_time.date())
 
 
 CORRIDOR_VOLUME_FORECAST_SQL = f"""
@@ -48,7 +47,13 @@ FROM series JOIN lines USING (destination, weekday) QUALIFY t >= 77
 """
 
 
-def card_decline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_decline_model(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Learn from older card payments which ones tend to be declined, and score those of the last 30 days."""
-    cutoff = day_start(inputs.AS_OF, -SCORED_DAYS)
-    return train_and_score(inputs.events(spark, data_dir), cutoff, work_folder(spark, "declines")).payments
+    return score_recent(inputs.events(spark, data_dir), run_time.date(), work_folder(spark, "declines"))
+
+
+# Without the probability, which is the model's own.
+SCORED_PAYMENTS_SQL = """
+SELECT correlation_id, min(initiated_at) AS started_at, bool_or(status = 'failed') AS declined
+FROM payment_events WHERE payment_type = 'card' GROUP BY correlation_id HAVING started_at >= DATE '2026-03-28'
+"""

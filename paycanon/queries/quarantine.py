@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.operators import rejections
-from paycanon.plans import maintenance
-from paycanon.plans.publish import publish_quarantine_alerts
+from paycanon.plans import maintenance, publish
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import ERROR_CLASS_SQL, vetted
-from paycanon.sources.quarantine import read_quarantine, write_quarantine
+from paycanon.queries.sql_fragments import ERROR_CLASS_SQL, json_object, vetted
+from paycanon.sources.quarantine import add_runs, add_runs_as_arrays, read_quarantine
 from paycanon.sources.scratch import work_folder
 from paycanon.sources.store import EventStore
 
@@ -19,7 +20,7 @@ _RECOVERED_COLUMNS = ("event_id", "event_type", "amount_minor", "event_timestamp
 def load_quarantine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the records as JSON per run and squad, and read all runs back with error class and preview."""
     folder = work_folder(spark, "quarantine")
-    write_quarantine(inputs.quarantine(spark, data_dir), folder)
+    add_runs(inputs.quarantine(spark, data_dir), folder)
     records = rejections.describe(read_quarantine(spark, folder))
     return records.select("run_name", "squad", "error_class", "error_text", "raw_preview")
 
@@ -42,7 +43,7 @@ SELECT squad, {ERROR_CLASS_SQL} AS error_class, count(*) AS quarantined_rows FRO
 
 
 def latest_run_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What broke in the newest run alone, without the rows that earlier runs and reruns piled up."""
+    """What broke in the log's newest run alone, without the rows that earlier runs and reruns piled up."""
     return rejections.by_error_class(rejections.latest_run(inputs.quarantine(spark, data_dir)))
 
 
@@ -80,10 +81,31 @@ FROM quarantine_log ORDER BY run_ts DESC, squad, error_class, raw_preview LIMIT
 """
 
 
+def publish_quarantine_report(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
+    """Write the quarantine and health reports from folders of JSON arrays. Returns figures per run and squad."""
+    folder, output = work_folder(spark, "quarantine"), work_folder(spark, "quarantine-report")
+    add_runs_as_arrays(inputs.quarantine(spark, data_dir), folder)
+    events, records = inputs.events(spark, data_dir), read_quarantine(spark, folder)
+    return publish.publish_quarantine_report(events, records, output, run_time.date())["quarantine_by_run"]
+
+
+PUBLISH_QUARANTINE_REPORT_SQL = f"""
+WITH records AS (
+    SELECT date_trunc('second', run_ts) AS run, squad, {ERROR_CLASS_SQL} AS error_class,
+        nullif({json_object("raw_json")} ->> CASE squad WHEN 'cards' THEN 'txn_id'
+            WHEN 'transfers' THEN 'transfer_uuid' WHEN 'bill_payments' THEN 'id' END, '') AS payment
+    FROM quarantine_log
+)
+SELECT run AS run_ts, squad, count(*) AS quarantined_rows, count(DISTINCT error_class) AS error_classes,
+    count(DISTINCT payment) AS payments, count(DISTINCT payment) FILTER (run = first_run) AS new_payments
+FROM (SELECT *, min(run) OVER (PARTITION BY squad, payment) AS first_run FROM records) GROUP BY run, squad
+"""
+
+
 def quarantine_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each squad's daily quarantine share against the 2% and 5% thresholds, and write the alerts."""
     events, quarantine = inputs.events(spark, data_dir), inputs.quarantine(spark, data_dir)
-    return publish_quarantine_alerts(events, quarantine, work_folder(spark, "alerts"))
+    return publish.publish_quarantine_alerts(events, quarantine, work_folder(spark, "alerts"))
 
 
 QUARANTINE_DAILY_ALERTS_SQL = """
@@ -98,12 +120,12 @@ USING (squad, load_day)
 """
 
 
-def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Run each different quarantined row through today's adapters, and tell which ones are recovered."""
     folder = work_folder(spark, "replay")
     recovered = EventStore(spark, f"{folder}/recovered")
     records = inputs.quarantine(spark, data_dir)
-    return maintenance.replay_quarantine(records, recovered, f"{folder}/quarantine", inputs.RUN_TIME).selectExpr(
+    return maintenance.replay_quarantine(records, recovered, f"{folder}/quarantine", run_time).selectExpr(
         "source_squad AS squad",
         "raw_payload AS raw_json",
         "times_quarantined",

@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paycanon.adapters import SQUADS
 from paycanon.plans.ingest import Folders
 from paycanon.queries import inputs
-from paycanon.queries.sql_fragments import VETTED_FEEDS_SQL, STATUS_ORDER_SQL, customer_view, vetted
+from paycanon.queries.sql_fragments import STATUS_ORDER_SQL, VETTED_FEEDS_SQL, customer_view, vetted
 from paycanon.schema import CHANGE_MESSAGE, STORED_EVENT
 from paycanon.session import run_concurrently
 from paycanon.sources.feeds import write_feed
-from paycanon.sources.filesystem import data_files
+from paycanon.sources.filesystem import listing
 from paycanon.sources.scratch import temporary_folder, work_folder
 from paycanon.sources.tables import PARQUET_OPTIONS, read_table
 from paycanon.streaming import change_views, event_views
@@ -27,6 +29,10 @@ from paycanon.streaming.views import LiveView
 
 BATCHES = 3
 _MAX_ROWS_PER_FILE = 100_000
+_ALL_FILES = 2**31 - 1
+
+# The delivery that a feed row comes in, by the text of the cell that says when its payment started.
+_DELIVERY = "CASE WHEN {0} >= '2026-04-18' THEN 2 WHEN {0} >= '2026-04-08' THEN 1 ELSE 0 END"
 
 
 def _rows_per_file(rows: DataFrame) -> int:
@@ -35,13 +41,13 @@ def _rows_per_file(rows: DataFrame) -> int:
 
 
 def _files_per_batch(spark: SparkSession, folder: str) -> int:
-    return max(ceil(len(data_files(spark, folder)) / BATCHES), 1)
+    return max(ceil(listing(spark, folder).count() / BATCHES), 1)
 
 
 @contextmanager
 def _as_several_files(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
     """A folder with a table's rows in a file per batch or more: the table itself if it has that many."""
-    if len(data_files(spark, path)) >= BATCHES:
+    if listing(spark, path).count() >= BATCHES:
         yield path
         return
     rows = read_table(spark, path, schema)
@@ -62,7 +68,7 @@ def _after_all_changes(spark: SparkSession, data_dir: str, view: LiveView) -> Da
     return view.read()
 
 
-def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_feeds(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Ingest the feeds as streams of CSV files, storing each event once however often it is replayed."""
 
     def deliver(squad: str, feeds: str) -> int:
@@ -73,7 +79,7 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "feed-stream")
     with temporary_folder(spark, "feeds") as feeds:
         batch_sizes = run_concurrently(spark, [partial(deliver, squad, feeds) for squad in inputs.FEED_TABLES])
-        job = FeedIngest(spark, replace(Folders.under(root), feeds=feeds), f"{root}/state", inputs.RUN_TIME)
+        job = FeedIngest(spark, replace(Folders.under(root), feeds=feeds), f"{root}/state", run_time)
         job.start(files_per_batch=max(batch_sizes)).awaitTermination()
     return job.store.read().selectExpr(
         "event_id",
@@ -97,6 +103,34 @@ FROM accepted
 """
 
 
+def stream_ingest_batch_counts(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
+    """Stream the feeds in three deliveries, and return the written valid and quarantined counts of each."""
+    feeds = inputs.feeds(spark, data_dir)
+    root = work_folder(spark, "feed-stream")
+    with temporary_folder(spark, "feeds") as folder:
+
+        def deliver(squad: str, rows: DataFrame, number: int) -> bool:
+            rows = rows.where(f"{_DELIVERY.format(SQUADS[squad].parsed['initiated_at'])} = {number}")
+            write_feed(rows, f"{folder}/{squad}/delivery-{number}")
+            return not rows.isEmpty()
+
+        job = FeedIngest(spark, replace(Folders.under(root), feeds=folder), f"{root}/state", run_time)
+        for number in range(BATCHES):
+            if any(run_concurrently(spark, [partial(deliver, *feed, number) for feed in feeds])):
+                job.start(files_per_batch=_ALL_FILES).awaitTermination()
+    return job.counts.read().toDF("batch_no", "squad", "valid_rows", "quarantined_rows")
+
+
+_START_CELL_SQL = """(raw_payload::JSON ->> CASE source_squad
+    WHEN 'cards' THEN 'auth_ts' WHEN 'transfers' THEN 'initiated_at' ELSE 'scheduled_for' END)"""
+STREAM_INGEST_BATCH_COUNTS_SQL = f"""
+WITH {VETTED_FEEDS_SQL}
+SELECT dense_rank() OVER (ORDER BY delivery) - 1 AS batch_no, source_squad AS squad,
+    count(*) - count(error_kind) AS valid_rows, count(error_kind) AS quarantined_rows
+FROM (SELECT *, {_DELIVERY.format(_START_CELL_SQL)} AS delivery FROM vetted) GROUP BY delivery, source_squad
+"""
+
+
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily settled volume per payment type, kept current as events arrive and ignoring replays."""
     view = event_views.DailyVolume(spark, work_folder(spark, "daily-volume"))
@@ -184,9 +218,9 @@ _VETTED_CHANGES_SQL = vetted(
 )
 
 
-def stream_changes_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_changes_to_events(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """The squads' change stream as canonical events, in which corrections replace earlier versions."""
-    view = change_views.ChangeEvents(spark, work_folder(spark, "change-events"), inputs.RUN_TIME)
+    view = change_views.ChangeEvents(spark, work_folder(spark, "change-events"), run_time)
     return _after_all_changes(spark, data_dir, view).selectExpr(
         "event_id",
         "source_squad",

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paycanon.operators import duplicates, payloads, validation
+from paycanon.functions.times import utc_date
+from paycanon.operators import duplicates, monitoring, payloads, validation
 from paycanon.plans import maintenance
 from paycanon.queries import inputs
 from paycanon.queries.sql_fragments import STATUS_ORDER_SQL, json_object, vetted
-from paycanon.sources.scratch import work_folder
-from paycanon.sources.store import EventStore
+from paycanon.sources.scratch import materialize, work_folder
+from paycanon.sources.store import PARTITION_COLUMNS, EventStore
+from paycanon.sources.tables import PartitionedTable
 
 # The header of the cards squad's export.
 CARD_EXPORT_COLUMNS = (
@@ -157,6 +160,39 @@ FROM payment_events e GROUP BY event_timestamp::DATE, payment_type
 """
 
 
+def compact_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the store that has a file per partition and day of loading. Returns figures per partition."""
+    store = EventStore(spark, work_folder(spark, "compacted"))
+    _write_by_load_day(inputs.events(spark, data_dir), store)
+
+    def file_counts(name: str) -> DataFrame:
+        return store.files().groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(name))
+
+    before = materialize(file_counts("files_before"))
+    rewritten = maintenance.compact(store)
+    keys = list(PARTITION_COLUMNS)
+    flagged = before.select(*keys, store.is_among(rewritten).alias("rewritten"), "files_before")
+    return flagged.join(file_counts("files_after"), keys).join(monitoring.partition_figures(store.read()), keys)
+
+
+def _write_by_load_day(events: DataFrame, store: EventStore) -> None:
+    """Each day of loading goes to a task of its own, which writes one file into each partition it has rows for."""
+    load_day = F.unix_date(utc_date("ingested_at"))
+    days = events.agg(F.collect_set(load_day)).first()[0] or [0]
+    dealt = events.repartitionById(len(days), F.array_position(F.lit(days), load_day).cast("int"))
+    PartitionedTable(store.spark, store.path, store.schema, store.columns, shuffle=False).append(dealt)
+
+
+# For a store in which every partition is smaller than a small file.
+COMPACT_STORE_FILES_SQL = """
+SELECT event_date, payment_type, count(DISTINCT ingested_at::DATE) > 2 AS rewritten,
+    count(DISTINCT ingested_at::DATE) AS files_before, if(rewritten, 1, files_before) AS files_after,
+    count(*) AS events, count(DISTINCT event_id) AS distinct_events,
+    coalesce(sum(amount_usd_minor), 0)::BIGINT AS amount_usd_minor
+FROM payment_events GROUP BY event_date, payment_type
+"""
+
+
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that stand for more than one thing; worth a look before deduplicating or stitching by them."""
     return duplicates.id_collisions(inputs.events(spark, data_dir))

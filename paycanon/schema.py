@@ -25,8 +25,12 @@ OPTIONAL_FIELDS = (
     "completed_at",
 )
 
-# The extra column in which a feed carries the text of a CSV line with too few or too many cells.
-MALFORMED_LINE = "_malformed_line"
+# The columns of a feed that comes from CSV files: a row's cells by name, or else why it has none.
+CSV_CELLS = "_csv_cells"
+CSV_FAULT = "_csv_fault"
+
+# The kind of error of all rows in a CSV file whose header cannot be used.
+BAD_HEADER = "header"
 
 _TEXT = T.StringType()
 _INTEGER = T.LongType()

@@ -1,160 +1,94 @@
 """The squads' CSV exports: ``<folder>/<squad>.csv``, or any number of files in ``<folder>/<squad>/``.
 
 Files follow RFC 4180, in UTF-8, and may be compressed. Every cell is read as text, untrimmed.
-Because a quoted cell may hold line breaks, Spark cannot split a file: large exports should come
-as many files.
+Batches and streams share one reader, which takes each file once and by its own header, so a squad
+may add, drop or reorder columns from one file to the next. Because a quoted cell may hold line
+breaks, a file streams through one task: large exports should come as many files.
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+import uuid
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from paycanon.adapters import SQUADS, Adapter, Registry
 from paycanon.errors import FeedError
-from paycanon.schema import MALFORMED_LINE
-from paycanon.session import run_concurrently, tune
 from paycanon.sources import filesystem
+from paycanon.sources.csv_records import RECORD_SCHEMA, parse_files
+from paycanon.workers import prepare_workers
 
-_DIALECT = {
+_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# Spark never makes a split smaller than the cost of opening a file, and gives a task as many files as fit.
+_WHOLE_FILES = {"spark.sql.files.openCostInBytes": 2**38, "spark.sql.files.maxPartitionBytes": 4 * 2**38}
+
+_WRITTEN_DIALECT = {
     "header": "true",
+    "quoteAll": "true",
     "escape": '"',
-    # The default here is the NUL character, which the parser would then drop from cells.
+    # The default here is the NUL character, which the writer would then treat specially.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MAX_HEADER_BYTES = 16_384
-
-# Up to this many files, their headers are fetched one by one. Beyond it the cluster scans for them.
-_FEW_FILES = 2_000
-
-# The rows of larger files are spread over the cluster as soon as they are parsed.
-_LARGE_FILE_BYTES = 256 * 2**20
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What the first line of a CSV file says about the rest."""
-
-    columns: tuple[str, ...]
-    line_end: str = "\n"
-
-    @classmethod
-    def from_header(cls, line: str, path: str) -> _Layout:
-        """The layout of a file whose text up to the first line feed is ``line``."""
-        header = line.removeprefix("\ufeff").removesuffix("\r")
-        if not header or "\r" in header or len(line.encode()) >= _MAX_HEADER_BYTES:
-            raise FeedError(f"{path} does not start with a header")
-        columns = tuple(next(csv.reader([header])))
-        named = [name.lower() for name in columns if name]
-        if len(set(named)) < len(named):
-            raise FeedError(f"{path} names a column twice")
-        return cls(columns, "\r\n" if line.endswith("\r") else "\n")
-
-    @property
-    def schema(self) -> StructType:
-        names = [name or f"_c{position}" for position, name in enumerate(self.columns)]
-        return StructType([StructField(name, StringType()) for name in (*names, MALFORMED_LINE)])
-
-    @property
-    def options(self) -> dict[str, str]:
-        return _DIALECT | {
-            "recursiveFileLookup": "true",
-            "multiLine": "true",
-            # Left to detect the line end, Spark would also rewrite line breaks inside cells.
-            "lineSep": self.line_end,
-            "columnNameOfCorruptRecord": MALFORMED_LINE,
-            # With "false" a file with another header fails the job. Spark can check named columns only.
-            "enforceSchema": "false" if all(self.columns) else "true",
-        }
-
-
-class _Export(NamedTuple):
-    path: str
-    size: int
-    layout: _Layout
-
 
 def read_feeds(spark: SparkSession, folder: str, registry: Registry = SQUADS) -> list[tuple[str, DataFrame]]:
-    """``(squad, rows)`` for every registered squad, once for each different header among its files.
-
-    Spark would apply one file's header to all the others by position. Grouping the files by their
-    own headers lets a squad add, drop or reorder columns from one file to the next.
+    """``(squad, records)`` for every registered squad.
 
     Raises:
-        FeedError: A squad has no export, or a header is unusable.
+        FeedError: A squad has no export, or only empty files.
     """
-    return [(squad, rows) for squad in registry.squads for rows in _read_feed(tune(spark), folder, squad)]
-
-
-def _read_feed(spark: SparkSession, folder: str, squad: str) -> Iterator[DataFrame]:
-    roots = [path for path in (f"{folder}/{squad}", f"{folder}/{squad}.csv") if filesystem.exists(spark, path)]
-    by_layout = defaultdict(list)
-    for root in roots:
-        for export in _exports(spark, root):
-            by_layout[export.layout].append(export)
-    if not by_layout:
-        raise FeedError(f"no export of squad {squad} in {folder}")
-    for layout, exports in by_layout.items():
-        paths = roots if len(by_layout) == 1 else [export.path for export in exports]
-        rows = spark.read.schema(layout.schema).options(**layout.options).csv(list(map(filesystem.literal, paths)))
-        yield rows.hint("rebalance") if any(export.size > _LARGE_FILE_BYTES for export in exports) else rows
-
-
-def _exports(spark: SparkSession, root: str) -> list[_Export]:
-    """The non-empty files at or below a path."""
-    if filesystem.count_files(spark, root) <= _FEW_FILES:
-        sizes = filesystem.data_files(spark, root)
-        layouts = run_concurrently(spark, [partial(_fetch_layout, spark, path) for path in sizes])
-        return list(map(_Export, sizes, sizes.values(), layouts))
-    lines = spark.read.text(filesystem.literal(root), lineSep="\n", recursiveFileLookup=True)
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path", "_metadata.file_size", "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "position"))
-    )
-    return [_Export(unquote(path), size, _Layout.from_header(line, path)) for path, size, line in first_lines.collect()]
-
-
-def _fetch_layout(spark: SparkSession, path: str) -> _Layout:
-    start = filesystem.first_bytes(spark, path, _MAX_HEADER_BYTES)
-    return _Layout.from_header(start.partition(b"\n")[0].decode(errors="replace"), path)
+    reader = _whole_file_session(spark).read.options(**_LINES)
+
+    def read(adapter: Adapter) -> tuple[str, DataFrame]:
+        roots = (f"{folder}/{adapter.squad}", f"{folder}/{adapter.squad}.csv")
+        paths = [filesystem.literal(path) for path in roots if filesystem.exists(spark, path)]
+        if not paths or (lines := reader.text(paths)).isEmpty():
+            raise FeedError(f"no export of squad {adapter.squad} in {folder}")
+        return adapter.squad, _records(spark, lines, adapter)
+
+    return list(map(read, registry))
 
 
 def stream_feeds(
     spark: SparkSession, folder: str, registry: Registry = SQUADS, files_per_batch: int = 1000
 ) -> list[tuple[str, DataFrame]]:
-    """``(squad, stream of rows)`` for the files that arrive in each registered squad's folder.
-
-    A stream has one schema: the header of the squad's last file by name, or the adapter's columns
-    while there is none. A file with another header stops the stream and is never misread.
-    """
-    tune(spark)
-    return [(adapter.squad, _stream_feed(spark, folder, adapter, files_per_batch)) for adapter in registry]
+    """``(squad, stream of records)`` for the files that arrive in each registered squad's folder."""
+    reader = _whole_file_session(spark).readStream.options(**_LINES, **filesystem.arrival_options(files_per_batch))
 
+    def follow(adapter: Adapter) -> tuple[str, DataFrame]:
+        if not filesystem.exists(spark, path := f"{folder}/{adapter.squad}"):
+            raise FeedError(f"no folder of squad {adapter.squad} in {folder}")
+        return adapter.squad, _records(spark, reader.text(filesystem.literal(path)), adapter)
 
-def _stream_feed(spark: SparkSession, folder: str, adapter: Adapter, files_per_batch: int) -> DataFrame:
-    path = f"{folder}/{adapter.squad}"
-    if not filesystem.exists(spark, path):
-        raise FeedError(f"no folder of squad {adapter.squad} in {folder}")
-    files = filesystem.data_files(spark, path)
-    layout = _fetch_layout(spark, max(files)) if files else _Layout(adapter.columns)
-    options = layout.options | filesystem.arrival_options(files_per_batch)
-    return spark.readStream.schema(layout.schema).options(**options).csv(filesystem.literal(path))
+    return list(map(follow, registry))
 
 
 def write_feed(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write rows of text to a new folder of CSV files, in the dialect that this module reads."""
-    rows.write.options(**_DIALECT, quoteAll="true", maxRecordsPerFile=rows_per_file).csv(path)
+    rows.write.options(**_WRITTEN_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def _whole_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans split no file. A scan keeps the settings of the session that made it."""
+    copy = prepare_workers(spark).newSession()
+    for key, value in (dict(spark.conf.getAll.items() - copy.conf.getAll.items()) | _WHOLE_FILES).items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def _records(spark: SparkSession, lines: DataFrame, adapter: Adapter) -> DataFrame:
+    """Parse a scan of the copied session, as a frame of the caller's."""
+    is_whole = F.col("_metadata.file_block_start") == 0
+    file = F.when(is_whole, F.col("_metadata.file_path")).otherwise(F.raise_error("a CSV file was split among tasks"))
+    view = f"lines_{uuid.uuid4().hex}"
+    lines.select(file.alias("file"), F.col("value").cast("binary").alias("line")).createGlobalTempView(view)
+    try:
+        shared = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return shared.mapInArrow(partial(parse_files, required=adapter.required), RECORD_SCHEMA)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

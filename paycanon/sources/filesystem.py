@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paycanon.errors import JobError
 
@@ -39,12 +40,6 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below a path, hidden ones included."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
-
-
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes at or below a path."""
     system, location = locate(spark, path)
@@ -65,33 +60,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The sizes of the non-empty files at or below a path, without the hidden ones that Spark skips."""
-    system, location = locate(spark, path)
-    sizes: dict[str, int] = {}
-    for status in system.listStatus(location) if system.exists(location) else ():
-        child = status.getPath().toString()
-        if child.rpartition("/")[2].startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            sizes |= data_files(spark, child)
-        elif size := status.getLen():
-            sizes[child] = size
-    return sizes
-
-
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The start of a file, decompressed if its name says that it is compressed."""
-    system, location = locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(count))
-    finally:
-        stream.close()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. The new name must be free, so nothing is ever replaced."""
+    system, location = locate(spark, target)
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise JobError(f"cannot move {source} to {target}")
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The sorted paths of the files that a frame reads, from the listing that Spark has already made."""
+    return sorted(map(unquote, frame.inputFiles()))
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``length`` of the non-empty files at or below a path, without hidden ones. None is opened."""
+    return spark.read.load(literal(path), "binaryFile", recursiveFileLookup=True).select("path", "length")
 
 
 def arrival_options(files_per_batch: int) -> dict[str, str | int]:

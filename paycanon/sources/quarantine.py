@@ -1,68 +1,169 @@
-"""Rejected rows, kept as JSON lines under ``run=2026-04-26T23-04-13Z/squad=cards/``.
+"""Rejected rows, in one folder per run that is named like ``2026-04-26T23-04-13Z``.
 
-Runs accumulate. Writing a run again replaces its records, so a restarted job repeats nothing.
+This library writes JSON lines under ``<run>/squad=cards/``. It also reads ``<run>/cards.json``, as
+single-machine loaders write it: an array, or lines, of objects with ``raw`` and ``error``. Runs
+accumulate, and every run has a folder, even one that rejected nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paycanon.functions.times import MICROS_PER_SECOND, micros_into_day, utc_date
+from paycanon.functions.json_text import decode_array, is_object
+from paycanon.functions.times import MICROS_PER_SECOND, in_utc, micros_into_day, utc_date
 from paycanon.session import tune
 from paycanon.sources import filesystem
-from paycanon.sources.tables import clustered, empty_table, write_partitions
+from paycanon.sources.scratch import OwnFolders
+from paycanon.sources.tables import EMPTY_VALUE, clustered, empty_table
 
 _RECORD = ("raw_json", "error_text", "source_event_id", "error_kind", "bad_fields")
-_FOLDERS = ("run", "squad")
-_FILED = StructType([StructField(name, StringType()) for name in _RECORD + _FOLDERS])
+_FILED = StructType([StructField(name, StringType()) for name in (*_RECORD, "raw", "error")])
+_COUNTS = "_counts.json"
+
+# Run folders that were named by a partitioned write carry this prefix.
+_RUN_PREFIX = "run="
+_ANY_RUN = f"{{,{_RUN_PREFIX}}}[0-9]*"
+_RUN_TIME = "try_to_timestamp(left(run_name, 20), \"yyyy-MM-dd'T'HH-mm-ssX\")"
+
+
+def write_run(
+    records: DataFrame,
+    folder: str,
+    run_time: datetime,
+    counts: Mapping[str, tuple[int, int]],
+    batch: int | None = None,
+) -> None:
+    """Record a run: its rejected rows by ``squad``, and each squad's valid and quarantined ``counts``.
+
+    Writing a run again replaces all of it, so a restart repeats nothing and a mended feed leaves
+    nothing behind. A stream passes its ``batch`` number, which makes each batch a run of its own.
+    """
+    run = f"{folder}/{in_utc(run_time):%Y-%m-%dT%H-%M-%SZ}" + ("" if batch is None else f"-{batch:06d}")
+    writer = clustered(_filed(records), ["squad"]).write.partitionBy("squad")
+    writer.option("partitionOverwriteMode", "static").json(run, mode="overwrite")
+    by_squad = {squad: {"valid": valid, "quarantined": rejected} for squad, (valid, rejected) in counts.items()}
+    filesystem.write_bytes(records.sparkSession, f"{run}/{_COUNTS}", json.dumps(by_squad).encode())
+
+
+def add_runs(records: DataFrame, folder: str) -> None:
+    """File records of many runs by their ``run_ts`` and ``squad``. A run that is already there stays as it is."""
+    filed = _filed(records, _run_name().alias("run"))
+    with _new_runs(records.sparkSession, folder) as staging:
+        clustered(filed, ["run", "squad"]).write.partitionBy("run", "squad").json(staging)
+
+
+def add_runs_as_arrays(records: DataFrame, folder: str) -> None:
+    """Like :func:`add_runs`, as one JSON array per run and squad, for tools that read only that layout."""
+    spark = records.sparkSession
+
+    def quoted(name: str) -> Column:
+        listed = F.to_json(F.array(name))
+        return F.substr(listed, F.lit(2), F.length(listed) - 2)
+
+    raw = F.when(is_object("raw_json"), F.col("raw_json")).otherwise(quoted("raw_json"))
+    entry = F.format_string('  {\n    "raw": %s,\n    "error": %s\n  }', raw, quoted("error_text"))
+    in_file = Window.partitionBy("run", "squad").orderBy("entry")
+    opening = F.when(F.row_number().over(in_file) == 1, "[\n")
+    closing = F.when(F.lead("entry").over(in_file).isNull(), "\n]").otherwise(",")
+    entries = records.select(_run_name().alias("run"), "squad", entry.alias("entry"))
+    with _new_runs(spark, folder) as staging:
+        entries.select("run", "squad", F.concat_ws("", opening, "entry", closing)).write.partitionBy(
+            "run", "squad"
+        ).option("maxRecordsPerFile", 0).text(staging)
+        for part in filesystem.find(spark, staging, "run=*/squad=*/part-*"):
+            run, squad, _ = part.rsplit("/", 2)
+            filesystem.move(spark, part, f"{run}/{_visible(squad.removeprefix('squad='))}.json")
+
+
+def read_quarantine(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
+    """The records of all runs, or of the newest, with ``run_name``, ``run_ts`` and ``squad`` from their paths.
+
+    A missing or empty folder has no records. A file that cannot be parsed fails whatever reads the result.
+    """
+    runs = _ANY_RUN
+    if latest_only and (names := run_names(spark, folder)):
+        runs = f"{{,{_RUN_PREFIX}}}{filesystem.literal(names[-1])}"
+    reader = tune(spark).read.option("recursiveFileLookup", "true")
+    steps = F.reverse(F.split("_metadata.file_path", "/"))
+
+    filed = empty_table(spark, _FILED).withColumns({"run": F.lit(""), "squad": F.lit("")})
+    if filesystem.has_match(spark, folder, pattern := f"{runs}/squad=*"):
+        lines = reader.json(f"{filesystem.literal(folder)}/{pattern}", _FILED, mode="FAILFAST")
+        filed = filed.union(lines.select("*", steps[2], F.regexp_replace(steps[1], "^squad=", "")))
+    if filesystem.has_match(spark, folder, pattern := f"{runs}/[^_.]*.json"):
+        files = spark.read.text(f"{filesystem.literal(folder)}/{pattern}", wholetext=True)
+        files = files.where(~steps[1].startswith("squad="))
+        filed = filed.union(files.select(F.inline(_entries()), steps[1], F.regexp_replace(steps[0], r"\.json\z", "")))
+
+    # A path is a URL, and within it a squad's name is escaped once more to make a file name.
+    squad = F.coalesce(F.nullif(_unescaped(_unescaped(F.col("squad"))), F.lit(EMPTY_VALUE)), F.lit(""))
+    named = filed.withColumns(
+        {
+            "run_name": F.regexp_replace("run", f"^{_RUN_PREFIX}", ""),
+            "squad": squad,
+            "raw_json": F.coalesce("raw_json", "raw"),
+            "error_text": F.coalesce("error_text", "error"),
+        }
+    )
+    return named.selectExpr("run_name", f"{_RUN_TIME} AS run_ts", "squad", *_RECORD)
 
-_RUN_TIME = "try_to_timestamp(left(run, 20), \"yyyy-MM-dd'T'HH-mm-ssX\")"
 
+def run_names(spark: SparkSession, folder: str) -> list[str]:
+    """All runs, from the oldest to the newest."""
+    paths = filesystem.find(spark, folder, _ANY_RUN)
+    return sorted(path.rpartition("/")[2].removeprefix(_RUN_PREFIX) for path in paths)
 
-def write_quarantine(records: DataFrame, folder: str, batch: int | None = None) -> None:
-    """File records by their ``run_ts`` and ``squad``. A squad without records gets no folder.
 
-    A stream passes its ``batch`` number, which makes each batch a run of its own.
-    """
-    run = _run_name("run_ts", suffix="" if batch is None else f"-{batch:06d}")
-    filed = records.select(*(name for name in _RECORD if name in records.columns), run.alias("run"), "squad")
-    write_partitions(clustered(filed, _FOLDERS), folder, _FOLDERS, "json", replace=True)
+def run_counts(spark: SparkSession, folder: str, run_name: str) -> dict[str, dict[str, int]] | None:
+    """Each squad's ``valid`` and ``quarantined`` rows in a run; None if the run was not written with them."""
+    path = f"{folder}/{run_name}/{_COUNTS}"
+    return json.loads(filesystem.read_bytes(spark, path)) if filesystem.exists(spark, path) else None
 
 
-def _run_name(instant: str, suffix: str) -> Column:
-    second = F.floor(micros_into_day(instant) / MICROS_PER_SECOND)
+def _filed(records: DataFrame, *more: Column) -> DataFrame:
+    return records.select(*(name for name in _RECORD if name in records.columns), *more, "squad")
+
+
+def _run_name() -> Column:
+    second = F.floor(micros_into_day("run_ts") / MICROS_PER_SECOND)
     clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
-    return F.format_string(f"%sT%02d-%02d-%02dZ{suffix}", utc_date(instant).cast("string"), *clock)
+    return F.format_string("%sT%02d-%02d-%02dZ", utc_date("run_ts").cast("string"), *clock)
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all runs, with ``run_name``, ``run_ts`` and ``squad`` taken from their paths.
+@contextmanager
+def _new_runs(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path for a write that is partitioned by ``run``. Each new run then moves into place whole."""
+    own = OwnFolders(spark)
+    staging = own.create(f"{folder}/_incoming-{uuid.uuid4().hex}")
+    try:
+        yield f"{staging}/runs"
+        for name in set(run_names(spark, f"{staging}/runs")) - set(run_names(spark, folder)):
+            filesystem.move(spark, f"{staging}/runs/{_RUN_PREFIX}{name}", f"{folder}/{name}")
+    finally:
+        own.release(staging)
 
-    A missing or empty folder has no records.
-    """
-    if not filesystem.exists(spark, folder):
-        return _as_records(empty_table(spark, _FILED))
-    return _as_records(tune(spark).read.schema(_FILED).json(filesystem.literal(folder)))
 
+def _entries() -> Column:
+    """The objects in a whole file, which holds them as one array or one to a line."""
+    lines = F.filter(F.split("value", "\n"), lambda line: line.rlike(r"\S"))
+    array = F.when(F.col("value").rlike(r"^\s*\["), F.col("value"))
+    array = array.otherwise(F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]")))
+    complaint = F.concat(F.lit("unreadable quarantine file "), "_metadata.file_path")
+    return F.coalesce(decode_array(array, _FILED), F.raise_error(complaint))
 
-def read_quarantine_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_quarantine`, for ``<run>/<squad>.json`` arrays of ``{"raw", "error"}`` objects.
 
-    Single-machine loaders write this layout. :func:`write_quarantine` converts the result.
-    """
-    if not filesystem.has_match(spark, folder, "*/*.json"):
-        return _as_records(empty_table(spark, _FILED))
-    entries = spark.read.json(f"{filesystem.literal(folder)}/*/*.json", "raw STRING, error STRING", multiLine=True)
-    filed = entries.select(
-        F.col("raw").alias("raw_json"),
-        F.col("error").alias("error_text"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("run"),
-        F.regexp_replace("_metadata.file_name", r"\.json\z", "").alias("squad"),
-    )
-    return _as_records(filed.to(_FILED))
+def _visible(name: str) -> str:
+    """A file name whose first character is escaped if it would hide the file from Spark."""
+    return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith(("_", ".")) else name
 
 
-def _as_records(filed: DataFrame) -> DataFrame:
-    return filed.selectExpr("run AS run_name", f"{_RUN_TIME} AS run_ts", "coalesce(squad, '') AS squad", *_RECORD)
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paycanon.schema import STORED_EVENT
+from paycanon.session import run_concurrently
 from paycanon.sources import filesystem
 from paycanon.sources.scratch import OwnFolders, materialize
-from paycanon.sources.tables import Partition, PartitionedTable, read_table
+from paycanon.sources.tables import Partition, PartitionedTable, empty_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -25,27 +30,72 @@ _JOURNAL = "_journal"
 _READY = "READY"
 _APPLIED = "APPLIED"
 
+_TAKEN = StructType([*(STORED_EVENT[name] for name in PARTITION_COLUMNS), StructField("files", IntegerType())])
+
 
 class EventStore(PartitionedTable):
-    """The partitioned table of events, which can also be rewritten from its own rows."""
+    """The partitioned table of events, with a journal that makes replacing or rewriting it recoverable."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, STORED_EVENT, PARTITION_COLUMNS)
 
-    def read_as_found(self) -> DataFrame:
-        """The rows with the columns that the files really have, for checking them against the schema."""
-        declared = self.read()
-        if declared.isEmpty():
-            return declared
-        return self.spark.read.option("mergeSchema", "true").parquet(filesystem.literal(self.path))
+    def read_as_found(self) -> list[DataFrame]:
+        """All rows, in one frame for each set of columns and types that the files really have.
+
+        The cluster merges the files' schemas. A set of files that conflict or have an unknown column
+        is halved until the odd ones stand alone, so a sound store costs one look at each footer.
+        """
+        if (declared := self.read()).isEmpty():
+            return [declared]
+        by_schema: dict[StructType, list[str]] = defaultdict(list)
+        pending = [[self.path]]
+        while pending:
+            sets, pending = pending, []
+            schemas = run_concurrently(self.spark, [partial(self._common_schema, paths) for paths in sets])
+            for paths, found in zip(sets, schemas):
+                is_sound = found is not None and set(found.names) <= set(self.schema.names)
+                if not is_sound and paths == [self.path] and len(files := filesystem.input_files(declared)) > 1:
+                    paths = files
+                if is_sound or len(paths) == 1:
+                    by_schema[found] += paths
+                else:
+                    pending += [paths[: len(paths) // 2], paths[len(paths) // 2 :]]
+        return [self._scan(self.spark.read.schema(found), paths) for found, paths in by_schema.items()]
+
+    def _common_schema(self, paths: Sequence[str]) -> StructType | None:
+        try:
+            return self._scan(self.spark.read.option("mergeSchema", "true"), paths).schema
+        except (AnalysisException, Py4JJavaError) as failure:
+            if "CANNOT_MERGE" in str(failure):
+                return None
+            raise
+
+    def _scan(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        if paths != [self.path]:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(filesystem.literal, paths))
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         super().append(rows)
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole store. After a stop, :meth:`recover` gives all the old rows or all the new."""
         self.recover()
-        super().replace(rows)
+        if self.partitions():
+            with self.rewriting() as rewrite:
+                rewrite.add(rows)
+            return
+        # With no old rows to protect, the rows go straight in, behind an entry that would empty the store again.
+        own, entry = self._new_entry()
+        self._mark_ready(entry)
+        try:
+            super().append(rows)
+        except Exception:
+            self._apply(entry)
+            raise
+        self._mark_applied(entry)
+        own.release(entry)
 
     def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = ()) -> None:
         self.recover()
@@ -53,39 +103,55 @@ class EventStore(PartitionedTable):
 
     @contextmanager
     def rewriting(self) -> Iterator[Rewrite]:
-        """Collect the new content of some partitions, and publish it when the block ends.
+        """Collect the new content of some partitions, or of all, and publish it when the block ends.
 
         Swapping a partition drops its old files, and the rows that were kept from them exist nowhere
         else. So the new content goes to a journal first, from which :meth:`recover` can finish the work.
         """
         self.recover()
-        own = OwnFolders(self.spark)
-        entry = own.create(f"{self.path}/{_JOURNAL}/{uuid.uuid4().hex}")
+        own, entry = self._new_entry()
         try:
             yield Rewrite(self, entry)
         except BaseException:
             own.release(entry)
             raise
-        self._mark(entry, _READY)
+        self._mark_ready(entry)
         self._apply(entry)
         own.release(entry)
 
+    def unfinished(self) -> set[str]:
+        """The journal entries of writes that stopped midway or are still going on."""
+        return self._marked(_READY) - self._marked(_APPLIED)
+
     def recover(self) -> None:
         """Finish a rewrite that stopped midway. Every write does this first."""
-        for entry in self._marked(_READY) - self._marked(_APPLIED):
+        for entry in self.unfinished():
             log.warning("finishing the interrupted rewrite %s", entry)
             self._apply(entry)
 
+    def _new_entry(self) -> tuple[OwnFolders, str]:
+        self.require_partitioned()
+        own = OwnFolders(self.spark)
+        return own, own.create(f"{self.path}/{_JOURNAL}/{uuid.uuid4().hex}")
+
     def _apply(self, entry: str) -> None:
-        listed = StructType([self.schema[name] for name in self.columns])
-        partitions = self.partitions_of(read_table(self.spark, f"{entry}/partitions", listed))
         parts = [filesystem.literal(part) for part in filesystem.find(self.spark, entry, "rows-*")]
-        super().replace_partitions(self.spark.read.schema(self.schema).parquet(*parts), partitions)
-        self._mark(entry, _APPLIED)
-
-    def _mark(self, entry: str, state: str) -> None:
-        system, location = filesystem.locate(self.spark, f"{entry}/{state}")
-        system.create(location).close()
+        rows = self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_table(self.spark, self.schema)
+        if not filesystem.exists(self.spark, f"{entry}/partitions"):
+            super().replace_partitions(rows, self.partitions())
+        elif partitions := self.partitions_of(taken := read_table(self.spark, f"{entry}/partitions", _TAKEN)):
+            if taken.where("files IS NOT NULL").isEmpty():
+                super().replace_partitions(rows, partitions)
+            else:
+                self.replace_files(rows, taken)
+        self._mark_applied(entry)
+
+    def _mark_ready(self, entry: str) -> None:
+        filesystem.write_bytes(self.spark, f"{entry}/{_READY}", b"")
+
+    def _mark_applied(self, entry: str) -> None:
+        """One marker changes its name, so that a half-removed entry can never look ready again."""
+        filesystem.move(self.spark, f"{entry}/{_READY}", f"{entry}/{_APPLIED}")
 
     def _marked(self, state: str) -> set[str]:
         markers = filesystem.find(self.spark, self.path, f"{_JOURNAL}/*/{state}")
@@ -94,16 +160,19 @@ class EventStore(PartitionedTable):
 
 @dataclass(frozen=True)
 class Rewrite:
-    """A journal entry in the making. Take the partitions once, and add all rows that they should hold."""
+    """A journal entry in the making. It replaces the partitions that it takes, or all if ``take`` is not called."""
 
     store: EventStore
     entry: str
 
     def take(self, partitions: DataFrame) -> DataFrame:
-        """Declare the partitions to be replaced, and return the rows that they hold now."""
-        listed = materialize(partitions.select(*self.store.columns).distinct(), f"{self.entry}/partitions")
+        """Declare, once, the partitions to be replaced, and return the rows that they hold now.
+
+        With a column ``files``, each must get rows again, and is written as at most that many files.
+        """
+        listed = materialize(partitions.to(_TAKEN).distinct(), f"{self.entry}/partitions")
         return self.store.read_partitions(self.store.partitions_of(listed))
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write rows of the new content to the journal, and return them as written."""
-        return materialize(rows, f"{self.entry}/rows-{uuid.uuid4().hex}")
+        return materialize(rows.selectExpr(*STORED_EVENT.names), f"{self.entry}/rows-{uuid.uuid4().hex}")

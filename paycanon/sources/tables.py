@@ -7,7 +7,8 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from paycanon.errors import JobError
@@ -18,7 +19,7 @@ from paycanon.sources import filesystem
 Partition = tuple[str, ...]
 
 # The folder name under which Spark files empty text, and which it reads back as null.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # These event fields hardly ever repeat, so trying a Parquet dictionary on them only slows a write down.
 PARQUET_OPTIONS = {
@@ -120,38 +121,56 @@ class PartitionedTable:
         as_text = (f"coalesce(string({name}), '')" for name in self.columns)
         return set(map(tuple, rows.select(*self.columns).distinct().selectExpr(*as_text).collect()))
 
+    def is_among(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of these partitions."""
+        return F.concat_ws("/", *self.columns).isin(["/".join(partition) for partition in partitions])
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that have a folder, whether or not it still holds rows."""
+        return set(self._folders())
+
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, replace=False)
+        self._write(self._arranged(rows), replace=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, self._folders())
+        self.replace_partitions(rows, self.partitions())
 
     def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = ()) -> None:
         """Replace each partition that ``rows`` has rows for, and empty those of ``also`` that get none."""
         vacated = set(also) - self.partitions_of(rows) if also else set()
-        self._write(rows, replace=True)
+        self._write(self._arranged(rows), replace=True)
         if vacated:
-            self._empty(self.partitions_of(self.read_partitions(vacated)))
+            self._vacate(vacated)
 
-    def _empty(self, partitions: Collection[Partition]) -> None:
-        folders = self._folders()
-        nothing = empty_table(self.spark, self.schema).drop(*self.columns)
-        writes = [partial(nothing.write.parquet, folders[key], mode="overwrite") for key in partitions]
-        run_concurrently(self.spark, writes)
+    def replace_files(self, rows: DataFrame, targets: DataFrame) -> None:
+        """Replace partitions, each by at most as many ``files`` as its row of ``targets`` says."""
+        sized = rows.join(targets, list(self.columns))
+        self._write(sized.repartition(*self.columns, F.pmod(F.xxhash64(*self.schema.names), "files")), replace=True)
 
-    def _write(self, rows: DataFrame, replace: bool) -> None:
+    def require_partitioned(self) -> None:
         if filesystem.has_match(self.spark, self.path, "*.parquet"):
             raise JobError(f"{self.path} holds a flat table, whose rows partition folders would hide")
+
+    def _vacate(self, partitions: Collection[Partition]) -> None:
+        """Overwrite, in one job, those that still hold rows with a note under a name that readers skip."""
+        holding = self.read_partitions(partitions).select(*self.columns).distinct()
+        notes = holding.withColumn("note", F.lit("A later write left this partition without rows."))
+        write_partitions(notes, self.path, self.columns, "text", True, **{"mapreduce.output.basename": "_vacated"})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows.selectExpr(*self.schema.names), self.columns) if self.shuffle else rows
+
+    def _write(self, rows: DataFrame, replace: bool) -> None:
+        self.require_partitioned()
         rows = rows.selectExpr(*self.schema.names)
-        rows = clustered(rows, self.columns) if self.shuffle else rows
         write_partitions(rows, self.path, self.columns, "parquet", replace, **PARQUET_OPTIONS)
 
     def _folders(self) -> dict[Partition, str]:
         folders = {}
         for path in filesystem.find(self.spark, self.path, "/".join(f"{name}=*" for name in self.columns)):
             values = (name.partition("=")[2] for name in path.split("/")[-len(self.columns) :])
-            folders[tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)] = path
+            folders[tuple("" if value == EMPTY_VALUE else unquote(value) for value in values)] = path
         return folders
 
     def _with_empty_values(self, rows: DataFrame) -> DataFrame:

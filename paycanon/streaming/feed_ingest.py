@@ -7,7 +7,8 @@ store has at the first start. It does not learn of events that other jobs add la
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from pyspark.sql.types import StructType
 from paycanon.adapters import SQUADS, Registry
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
-from paycanon.plans.ingest import Folders
+from paycanon.plans.ingest import Folders, report_counts
 from paycanon.schema import EVENT
 from paycanon.session import run_concurrently
 from paycanon.sources import filesystem
 from paycanon.sources.feeds import stream_feeds
 from paycanon.sources.keyed_table import KeyedTable
-from paycanon.sources.quarantine import write_quarantine
+from paycanon.sources.quarantine import write_run
 from paycanon.sources.scratch import materialize, temporary_folder
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import read_table
@@ -36,7 +37,8 @@ class FeedIngest:
     """Follows ``folders.feeds``, and keeps its checkpoint and the ``counts`` table in ``state_folder``.
 
     Events are stamped with the time of their batch unless a fixed ``run_time`` is given. The
-    checkpoint fixes the list of squads: to add one, start with a new ``state_folder``.
+    checkpoint fixes the list of squads: to add one, start with a new ``state_folder``. A file whose
+    header is unusable does not stop the stream: all its rows go to quarantine.
     """
 
     def __init__(
@@ -81,17 +83,18 @@ class FeedIngest:
             landed = read_table(self.spark, f"{steps}/rows", batch.schema)
             vetted = landed.where("unseen_id IS NULL")
             unseen = landed.where("unseen_id IS NOT NULL").selectExpr("unseen_id AS event_id")
-            counts = intake.count_by_squad(vetted).withColumn("batch", F.lit(number))
-            run_concurrently(
-                self.spark,
-                [
-                    lambda: self._append(intake.accepted(vetted), unseen),
-                    lambda: write_quarantine(intake.rejected(vetted), self.folders.quarantine, number),
-                    lambda: self.counts.upsert(counts, number),
-                ],
-            )
+            writes = [partial(self._append, intake.accepted(vetted), unseen), partial(self._record, vetted, number)]
+            run_concurrently(self.spark, writes)
         self._may_repeat_a_batch = False
 
+    def _record(self, vetted: DataFrame, number: int) -> None:
+        """Write the batch's quarantine run and its counts. A repeated batch has the same time as before."""
+        if stamp := vetted.selectExpr("unix_seconds(ingested_at)").first():
+            batch_time = datetime.fromtimestamp(stamp[0], timezone.utc)
+            counts = report_counts(vetted, self.registry)
+            write_run(intake.rejected(vetted), self.folders.quarantine, batch_time, counts, number)
+        self.counts.upsert(intake.count_by_squad(vetted).withColumn("batch", F.lit(number)), number)
+
     def _append(self, events: DataFrame, unseen: DataFrame) -> None:
         fresh = latest_per_event(events).join(unseen, "event_id", "left_semi")
         if self._may_repeat_a_batch:

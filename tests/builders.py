@@ -175,7 +175,7 @@ def values_of(result, *columns: str) -> list:
     """Some columns of a frame as sorted tuples, or one column as sorted values. Nulls come last."""
     rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
     rows.sort(key=lambda row: [(value is None, value) for value in row])
-    return rows if len(columns) > 1 else [value for (value,) in rows]
+    return rows if len(columns) > 1 or columns == ("*",) else [value for (value,) in rows]
 
 
 def files_in(folder: Path | str) -> dict[Path, bytes]:

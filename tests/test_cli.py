@@ -53,6 +53,9 @@ def run(spark, root, tmp_path, sample_dir):
         (f"report {STORE} --quarantine {{root}}/quarantine --latest-run {OUTPUT}", "|1|25.0|"),
         (f"snapshot {STORE} --quarantine {{root}}/quarantine --squads transfers {OUTPUT}", "|1|0|0.0|ok|"),
         ("query sample_event_per_squad --source {tables}", "|bill_payments|"),
+        ("query open_backlog_daily --source {tables} --run-time 2031-01-01T02:00+04:00 --rows 99", "|2030-12-01|"),
+        (f"sync-replica {STORE} {OUTPUT}", "|added|3|"),
+        (f"quarantine-report {STORE} --quarantine {{root}}/arrays {OUTPUT}", "|3|1|25.0|crit|"),
     ],
 )
 def test_commands_that_print(run, capsys, command, printed):
@@ -67,14 +70,15 @@ def test_commands_that_print(run, capsys, command, printed):
         (f"backfill --store {{new}}/out {RUN} --days 2026-04-20 2026-04-21", "out/event_date=2026-04-20"),
         ("export-feeds --source {tables} --feeds {new}", "bill_payments/*.csv"),
         (f"marts {STORE} {OUTPUT}", "out/capture_latency/*.parquet"),
+        (f"edition {STORE} {OUTPUT} --run-time 2026-05-02 --reports overdue_bills", "out/2026-05-02/overdue_bills"),
         (f"dedupe {STORE} {OUTPUT}", "out/event_date=*"),
         (f"refile {STORE} {OUTPUT}", "out/event_date=*"),
         (f"repair {STORE} {OUTPUT}", "out/event_date=*"),
         (f"alerts {STORE} --quarantine {{root}}/quarantine {OUTPUT}", "out/quarantine_alerts/*.parquet"),
         (f"shadow {STORE} --source {{root}}/ledger.parquet {OUTPUT}", "out/business_day=2026-04-20"),
         (f"persons {STORE} --source {{root}}/profiles.parquet {OUTPUT}", "out/person_360/*.parquet"),
-        (f"replay-quarantine --quarantine {{root}}/quarantine {OUTPUT}", "out/still_rejected/run=*/squad=cards"),
-        ("import-quarantine --source {root}/arrays --quarantine {new}", "run=2026-01-01T00-00-00Z/squad=cards"),
+        (f"replay-quarantine --quarantine {{root}}/quarantine {OUTPUT}", "out/still_rejected/2*/squad=cards"),
+        ("import-quarantine --source {root}/arrays --quarantine {new}", "2026-01-01T00-00-00Z/squad=cards"),
         (f"stream-view mirror --source {{root}}/changes {OUTPUT}", "out/table/*/*.parquet"),
         ("stream-ingest --feeds {root}/feeds --store {new}/s --quarantine {new}/q --state {new}/c", "s/event_date=*"),
     ],
@@ -92,7 +96,7 @@ def test_a_missing_feed_is_a_failure(run, caplog):
 def test_tokenizing_needs_a_secret_in_the_environment(run, monkeypatch):
     command = f"tokenize {STORE} {OUTPUT} --vault {{new}}/vault"
     monkeypatch.delenv(SECRET_VARIABLE, raising=False)
-    assert run(command) == 1
+    assert run(command) == run("query tokenized_event_export --source {tables}") == 1
     # Made up for the test.
     monkeypatch.setenv(SECRET_VARIABLE, "not-a-real-secret")
     assert run(command) == 0

@@ -15,7 +15,8 @@ from paycanon.errors import FeedError, IntegrityError
 from paycanon.plans import maintenance
 from paycanon.plans.daily import daily_run, start_monitoring
 from paycanon.plans.ingest import Folders, backfill, ingest, merge, upsert_events
-from paycanon.sources.quarantine import read_quarantine, write_quarantine
+from paycanon.plans.replica import sync_replica
+from paycanon.sources.quarantine import add_runs, read_quarantine, run_counts, run_names
 from paycanon.sources.store import EventStore
 from paycanon.sources.tables import PartitionedTable
 from tests.builders import (
@@ -57,6 +58,10 @@ def captured(txn_id: str, day: int, **changes) -> dict:
     return card(txn_id=txn_id, captured_ts=f"2026-04-{day}T09:00:00Z", **changes)
 
 
+def power_cut(*_, **__):
+    raise KeyboardInterrupt
+
+
 def test_every_row_is_stored_or_quarantined(spark, folders, exports, store):
     write_exports(exports, [card(), card(), card(status="VOID")], [transfer()])
     assert ingest(spark, folders, NOW) == {"cards": (2, 1), "transfers": (1, 0), "bill_payments": (0, 0)}
@@ -75,6 +80,37 @@ def test_a_second_ingest_leaves_nothing_of_the_first(spark, folders, exports, st
     write_exports(exports, [captured("new", 22)])
     ingest(spark, folders, LATER)
     assert values_of(store.read(), "source_event_id", "ingested_at") == [("new", LATER)]
+    assert len(list(Path(store.path).rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(("step", "survivor"), [("_mark_ready", "old"), ("_write", "new"), ("_vacate", "new")])
+def test_a_stopped_replacement_recovers_to_one_whole_store(spark, store, monkeypatch, step, survivor):
+    store.replace(events(spark, event(event_id="old"), event("2026-04-19 08:00", event_id="old")))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(EventStore, step, power_cut)
+        store.replace(events(spark, event(event_id="new"), event("2026-04-21 08:00", event_id="new")))
+    store.recover()
+    assert values_of(store.read(), "event_id") == [survivor] * 2
+
+
+def test_a_stopped_first_load_recovers_to_an_empty_store(spark, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(EventStore, "_mark_applied", power_cut)
+        store.replace(events(spark, event()))
+    store.recover()
+    assert not store.has_rows()
+
+
+def test_a_clean_run_is_recorded_and_a_mended_rerun_leaves_no_records(spark, folders, exports):
+    write_exports(exports, [card(), card(status="VOID")])
+    for run_time in (NOW, LATER):
+        ingest(spark, folders, run_time)
+    write_exports(exports, [card(), card()])
+    ingest(spark, folders, LATER)
+    assert values_of(read_quarantine(spark, folders.quarantine), "run_ts") == [NOW]
+    assert read_quarantine(spark, folders.quarantine, latest_only=True).isEmpty()
+    counts = [run_counts(spark, folders.quarantine, name)["cards"] for name in run_names(spark, folders.quarantine)]
+    assert counts == [{"valid": 1, "quarantined": 1}, {"valid": 2, "quarantined": 0}]
 
 
 def test_times_at_the_ends_of_the_calendar_stop_no_job(spark, folders, exports, store):
@@ -154,11 +190,23 @@ def test_a_merge_moves_corrected_events_and_leaves_other_partitions_alone(spark,
     ]
     assert files_in(f"{store.path}/event_date=2026-04-25") == untouched
 
+    all_files = files_in(store.path)
     assert values_of(merge(spark, folders, LATER), "action") == ["updated", "updated"]
+    assert files_in(store.path) == all_files
     assert values_of(store.read(), "source_event_id", "event_date", "amount_minor", "ingested_at") == merged
     assert files_in(f"{store.path}/_journal") == {}
 
 
+def test_a_merge_skips_only_events_that_equal_their_single_stored_row(spark, store):
+    same, twice, changed = (event(f"2026-04-{day} 08:00", event_id=str(day)) for day in (20, 21, 22))
+    store.replace(events(spark, same, twice, twice, changed))
+    untouched = files_in(f"{store.path}/event_date=2026-04-20")
+    changed["completed_at"] += timedelta(microseconds=1)
+    upsert_events(store, events(spark, same, twice, changed))
+    assert rows_of(store.read().orderBy("event_id")) == [same, twice, changed]
+    assert files_in(f"{store.path}/event_date=2026-04-20") == untouched
+
+
 def test_a_merge_can_start_a_store(spark, folders, exports, store):
     write_exports(exports, [card(), card()])
     assert values_of(merge(spark, folders, NOW), "action") == ["inserted"]
@@ -208,15 +256,48 @@ def test_compaction_joins_small_files_and_keeps_the_rows(spark, store):
     store.append(events(spark, event("2026-04-21 08:00")))
     for _ in range(3):
         store.append(events(spark, event()))
-    assert maintenance.compact(store, min_files=3) == {("2026-04-20", "card")}
+    assert maintenance.compact(store) == {("2026-04-20", "card")}
     assert (store.files().count(), store.read().count()) == (2, 4)
-    assert maintenance.compact(store, min_files=3) == set()
+    assert maintenance.compact(store) == set()
+
+
+def test_compaction_makes_one_file_of_a_small_partition_however_shuffles_are_split(spark, store, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    for batch in range(3):
+        store.append(events(spark, *(event(event_id=f"{batch} {n}") for n in range(300))))
+    assert maintenance.compact(store, small_bytes=10) == set()
+    maintenance.compact(store)
+    assert (len(list(Path(store.path).rglob("*.parquet"))), store.read().distinct().count()) == (1, 900)
+
+
+def test_a_sync_rewrites_only_the_partitions_that_differ(spark, tmp_path, store, monkeypatch):
+    days = {day: event(f"2026-04-{day} 08:00") for day in range(20, 25)}
+    replica = EventStore(spark, str(tmp_path / "replica"))
+    store.replace(events(spark, days[20], days[21], days[22], days[22], days[23]))
+    replica.replace(events(spark, days[20], days[22], days[23] | {"status_reason": ""}, days[24]))
+    untouched = files_in(store.path) | files_in(f"{replica.path}/event_date=2026-04-20")
+    with monkeypatch.context() as patch, pytest.raises(IntegrityError):
+        patch.setattr(replica, "replace_partitions", lambda *_: None)
+        sync_replica(store, replica)
+
+    assert [row[1:] for row in values_of(sync_replica(store, replica), "event_date", "action", "rows_before")] == [
+        ("unchanged", 1),
+        ("added", 0),
+        ("replaced", 1),
+        ("replaced", 1),
+        ("removed", 1),
+    ]
+    assert values_of(replica.read(), "*") == values_of(store.read(), "*")
+    synced = files_in(tmp_path)
+    assert untouched.items() <= synced.items()
+    assert values_of(sync_replica(store, replica), "action") == ["unchanged"] * 4
+    assert files_in(tmp_path) == synced
 
 
 def test_a_replay_recovers_rows_once_and_leaves_earlier_runs_alone(spark, folders, store):
     valid_now = record(run_ts=utc("2026-04-01"), raw_json=json.dumps(card()))
     still_bad = record(run_ts=utc("2026-04-02"), raw_json=json.dumps(card(auth_ts="soon")))
-    write_quarantine(records(spark, valid_now, valid_now, still_bad), folders.quarantine)
+    add_runs(records(spark, valid_now, valid_now, still_bad), folders.quarantine)
     earlier_runs = files_in(folders.quarantine)
 
     maintenance.replay_quarantine(read_quarantine(spark, folders.quarantine), store, folders.quarantine, NOW)

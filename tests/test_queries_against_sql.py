@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from paycanon.operators.tokenization import SECRET_VARIABLE
 from paycanon.queries import feeds, inputs, loads, monitoring, streams
 from paycanon.queries.catalog import QUERIES
 from paycanon.schema import JSON_BAGS
@@ -88,7 +89,9 @@ def test_streamed_ingest_stores_one_version_of_every_event(spark, data_dirs, tab
 
 @pytest.mark.parametrize("rows", [0, 4])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"stream_ingest_feeds"}))
-def test_estimates_models_and_tokens_cope_with_hardly_any_rows(spark, tmp_path, name, rows):
+def test_estimates_models_and_tokens_cope_with_hardly_any_rows(spark, tmp_path, monkeypatch, name, rows):
+    # Made up for the test.
+    monkeypatch.setenv(SECRET_VARIABLE, "not-a-real-secret")
     result = rows_of(QUERIES[name](spark, write_awkward_tables(tmp_path, rows, seed=11)))
     assert bool(result) == bool(rows)
 

@@ -16,6 +16,7 @@ from paycanon.operators import drift, fx, marts, monitoring, shadow, tokenizatio
 from paycanon.operators.percentiles import exact_percentiles
 from paycanon.operators.selection import Selection
 from paycanon.plans import publish
+from paycanon.plans.editions import publish_edition
 from paycanon.queries import inputs
 from paycanon.schema import LEDGER_ENTRY
 from tests.awkward_tables import write_awkward_tables
@@ -193,3 +194,13 @@ def test_tokens_follow_from_the_secret(spark, tmp_path):
         tokenization.tokenize(stored, b"")
     with pytest.raises(JobError):
         publish.publish_tokenized(stored, str(tmp_path), str(tmp_path / "vault"), SECRET)
+
+
+def test_an_edition_replaces_its_own_date_and_keeps_the_others(spark, tmp_path):
+    stored, report = events(spark, event()), "week_over_week_delta"
+    publish_edition(stored, str(tmp_path), reports=[report])
+    todays = files_in(tmp_path)
+    for copies in (stored, stored.union(stored)):
+        written = publish_edition(copies, str(tmp_path), TODAY, [report])
+    assert values_of(written[report], "events_last") == [2]
+    assert todays.items() < files_in(tmp_path).items()

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from paycanon.operators import fx, intake, lifecycle, marts
 from paycanon.operators.duplicates import latest_per_event
 from paycanon.operators.relational import join_per_key
-from paycanon.operators.selection import folders_since
+from paycanon.operators.selection import Selection, folders_since
+from paycanon.plans import maintenance, publish
 from paycanon.queries import inputs
 from paycanon.queries.catalog import QUERIES
 from paycanon.sources.store import EventStore
-from tests.builders import NOW, TODAY, event, events, rows_of
+from tests.builders import NOW, TODAY, event, events, record, records, rows_of
 from tests.comparison import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -72,6 +73,7 @@ def test_adapting_needs_no_shuffle_and_parses_each_cell_once(spark, sample_dir):
         ("audit_stored_payloads", 1),
         ("decode_card_payloads", 1),
         ("payload_key_drift", 1),
+        ("failure_code_mapping", 1),
         ("new_vocabulary_values", 1),
         ("halal_spend_by_customer", 1),
     ],
@@ -84,9 +86,25 @@ def test_copies_of_an_event_are_combined_before_the_shuffle(store):
     assert re.search(r"Exchange.*partial_min", plan_of(latest_per_event(store.read())), re.DOTALL)
 
 
-def test_replayed_authorizations_are_cut_before_the_shuffle(store):
+def test_open_authorizations_take_two_scans_and_fold_replays_before_the_shuffle(store):
     plan = plan_of(lifecycle.open_authorizations(store.read()))
-    assert re.search(r"Exchange hashpartitioning\(correlation_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(initiated_at.*\n.*partial_count", plan)
+    assert plan.count("FileScan") == 2
+
+
+def test_the_snapshot_scans_the_store_at_most_six_times(spark, store, monkeypatch):
+    plans = []
+    monkeypatch.setattr(publish, "write_tables", lambda tables, _: plans.extend(map(plan_of, tables.values())))
+    publish.publish_snapshot(store.read(), records(spark, record()), "unused", Selection(), NOW)
+    for_the_roll_up = 1
+    assert sum(plan.count(store.path) for plan in plans) + for_the_roll_up == 6
+
+
+def test_deduplicating_ranks_only_rows_with_a_repeated_id(spark, store, tmp_path_factory, monkeypatch):
+    plans, target = [], EventStore(spark, str(tmp_path_factory.mktemp("target")))
+    monkeypatch.setattr(target, "replace", lambda rows: plans.append(plan_of(rows)))
+    maintenance.deduplicate(store, target)
+    assert re.search(r"Union.*LeftAnti.*partial_min.*LeftSemi", plans[0], re.DOTALL)
 
 
 def test_a_hot_join_key_is_split_among_tasks(spark, settings):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import random
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from paycanon.adapters import TRANSFERS, Registry
 from paycanon.errors import FeedError, JobError
 from paycanon.operators import intake
 from paycanon.operators.rejections import vet_again
+from paycanon.plans.ingest import Folders, ingest
 from paycanon.plans.maintenance import revalidate
 from paycanon.schema import EVENT, STORED_EVENT
 from paycanon.session import temporary_defaults, tune
@@ -23,7 +25,7 @@ from paycanon.sources import scratch
 from paycanon.sources.feeds import read_feeds, write_feed
 from paycanon.sources.filesystem import require_apart
 from paycanon.sources.keyed_table import KeyedTable
-from paycanon.sources.quarantine import read_quarantine, read_quarantine_arrays, write_quarantine
+from paycanon.sources.quarantine import add_runs, add_runs_as_arrays, read_quarantine, write_run
 from paycanon.sources.store import EventStore
 from tests.builders import (
     NOW,
@@ -73,26 +75,44 @@ def test_cells_survive_our_own_csv(spark, tmp_path):
     assert_reads_back(spark, tmp_path, AWKWARD_ROWS + noise)
 
 
-@pytest.mark.parametrize("few_files", [100, 0])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch, settings, few_files):
-    monkeypatch.setattr("paycanon.sources.feeds._FEW_FILES", few_files)
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "64"})
     changed = dict(reversed(transfer(transfer_uuid="TR-2", channel="app").items())) | {"": "nameless"}
     write_csv(tmp_path / "transfers" / "monday [1].csv", transfer())
     write_csv(tmp_path / "transfers" / "late" / "tuesday 100%.csv", changed, line_end="\r\n")
     changed["_c11"] = changed.pop("")
     (tmp_path / "transfers" / "nothing.csv").touch()
+    (tmp_path / "transfers" / "nothing.csv.gz").write_bytes(gzip.compress(b""))
     write_csv(tmp_path / "transfers" / "_incomplete.csv", transfer(transfer_uuid="TR-3"))
     compressed = gzip.compress((tmp_path / "transfers" / "_incomplete.csv").read_bytes())
     (tmp_path / "transfers" / "wednesday.csv.gz").write_bytes(compressed)
     assert_reads_back(spark, tmp_path, [transfer(), changed, transfer(transfer_uuid="TR-3")])
 
 
-def test_the_rows_of_a_large_file_are_spread_before_they_are_adapted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("paycanon.sources.feeds._LARGE_FILE_BYTES", 10)
-    write_csv(tmp_path / "transfers.csv", transfer())
-    assert "RoundRobin" in vetted_exports(spark, tmp_path)._jdf.queryExecution().executedPlan().toString()
-    assert_reads_back(spark, tmp_path, [transfer()])
+def test_a_header_and_a_cell_may_have_any_length(spark, tmp_path):
+    wide = transfer(memo="a long story\n\n" * 200_000) | {f"a rather long column name {n}": "x" for n in range(700)}
+    write_csv(tmp_path / "transfers.csv", wide, wide | {"memo": "short"})
+    assert_reads_back(spark, tmp_path, [wide, wide | {"memo": "short"}])
+
+
+def test_exports_are_scanned_once_and_not_shuffled(spark, tmp_path):
+    write_csv(tmp_path / "transfers" / "1.csv", transfer())
+    write_csv(tmp_path / "transfers" / "2.csv", transfer(channel="app"))
+    plan = vetted_exports(spark, tmp_path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("later_memo", ["plain", '"properly, quoted"'])
+def test_an_unclosed_quote_costs_one_row_and_names_its_file(spark, tmp_path, later_memo):
+    # The fourth memo is damaged on purpose.
+    memos = ["plain"] * 3 + ['"rent'] + [later_memo] * 96
+    rows = [transfer(transfer_uuid=str(n), amount="AED 5", memo=memo).values() for n, memo in enumerate(memos)]
+    (tmp_path / "transfers.csv").write_text("".join(",".join(line) + "\n" for line in [transfer(), *rows]))
+    vetted = vetted_exports(spark, tmp_path)
+    assert sorted(map(int, values_of(intake.accepted(vetted), "source_event_id"))) == [0, 1, 2, *range(4, 100)]
+    ((error, evidence),) = values_of(intake.rejected(vetted), "error_text", "raw_json")
+    assert "quote" in error
+    assert json.loads(evidence) == {"_malformed_line": ",".join(rows[3]), "_file": f"file:{tmp_path}/transfers.csv"}
 
 
 def test_lines_that_do_not_match_the_header_are_quarantined_whole(spark, tmp_path):
@@ -106,11 +126,14 @@ def test_lines_that_do_not_match_the_header_are_quarantined_whole(spark, tmp_pat
     assert intake.accepted(vet_again(intake.rejected(vetted), NOW)).count() == 0
 
 
-@pytest.mark.parametrize(("content", "complaint"), [("", "no export"), ("a,A\n", "twice"), ("x" * 20_000, "header")])
+@pytest.mark.parametrize(
+    ("content", "complaint"), [("", "no export"), ("a,A\n", "twice"), ("x" * 20_000, "header"), ('"a\nb\n', "header")]
+)
 def test_unusable_exports_are_refused(spark, tmp_path, content, complaint):
     (tmp_path / "transfers.csv").write_text(content)
     with pytest.raises(FeedError, match=complaint):
-        read_feeds(spark, str(tmp_path), ONLY_TRANSFERS)
+        ingest(spark, Folders(str(tmp_path), f"{tmp_path}/store", f"{tmp_path}/quarantine"), NOW, ONLY_TRANSFERS)
+    assert list(tmp_path.iterdir()) == [tmp_path / "transfers.csv"]
 
 
 def test_any_payment_type_survives_as_a_folder_name(spark, tmp_path):
@@ -143,6 +166,20 @@ def test_a_store_whose_files_repeat_the_partition_columns_can_be_read(spark, tmp
     assert revalidate(store).first() == (1, 0)
 
 
+def test_each_file_of_the_store_is_validated_by_its_own_columns(spark, tmp_path):
+    def retyped(name: str, kind: str) -> StructType:
+        return StructType([*(field for field in EVENT if field.name != name), *StructType.fromDDL(f"{name} {kind}")])
+
+    store, folder = EventStore(spark, str(tmp_path)), tmp_path / "event_date=2026-04-20" / "payment_type=card"
+    store.replace(events(spark, *(event(f"2026-04-{day} 08:00") for day in range(11, 21))))
+    write_parquet(folder / "extra 100%.parquet", retyped("channel", "string"), [event()])
+    assert revalidate(store).first() == (10, 1)
+    amounts = [event(amount_minor=5.0), event(amount_minor=5.5)]
+    write_parquet(folder / "doubles.parquet", retyped("amount_minor", "double"), amounts)
+    write_parquet(folder / "lists.parquet", retyped("fx_rate", "array<int>"), [event(fx_rate=[1])])
+    assert revalidate(store).first() == (11, 3)
+
+
 def test_a_flat_copy_of_the_store_is_not_written_to(spark, tmp_path):
     write_parquet(tmp_path / "all.parquet", STORED_EVENT, [event()])
     with pytest.raises(JobError, match="flat"):
@@ -171,24 +208,52 @@ def test_quarantine_runs_accumulate_and_a_repeated_run_replaces_itself(spark, tm
     folder = str(tmp_path / "quarantine")
     assert read_quarantine(spark, folder).count() == 0
     earlier = record(run_ts=utc("2026-04-26 23:04:13"), error_text="two\nlines ☂")
-    for run in ([earlier, earlier], [record(squad="transfers")], [record(squad="transfers")], []):
-        write_quarantine(records(spark, *run), folder)
-    assert sorted(str(path.relative_to(folder)) for path in Path(folder).glob("run=*/squad=*")) == [
-        "run=2026-04-26T23-04-13Z/squad=cards",
-        "run=2026-04-27T12-00-00Z/squad=transfers",
+    for run in ([earlier, earlier], [earlier], []):
+        add_runs(records(spark, *run), folder)
+    for run in ([record(), record(squad="transfers")], [record(squad="transfers")]):
+        write_run(records(spark, *run), folder, NOW, {})
+    assert sorted(str(path.relative_to(folder)) for path in Path(folder).glob("*/squad=*")) == [
+        "2026-04-26T23-04-13Z/squad=cards",
+        "2026-04-27T12-00-00Z/squad=transfers",
     ]
     read = values_of(read_quarantine(spark, folder), *record())
     assert read == [tuple(row.values()) for row in (earlier, earlier, record(squad="transfers"))]
 
 
-def test_quarantine_kept_as_json_arrays_can_be_read(spark, tmp_path):
-    assert read_quarantine_arrays(spark, str(tmp_path)).count() == 0
-    (tmp_path / "2026-04-27T12-00-00Z").mkdir()
-    entries = [{"raw": transfer(memo=None), "error": "first\nsecond"}]
-    (tmp_path / "2026-04-27T12-00-00Z" / "transfers.json").write_text(json.dumps(entries, indent=2))
-    (row,) = rows_of(read_quarantine_arrays(spark, str(tmp_path)))
-    assert (row["run_ts"], row["squad"], row["error_text"]) == (NOW, "transfers", "first\nsecond")
-    assert json.loads(row["raw_json"]) == transfer(memo=None)
+def test_all_layouts_of_quarantine_are_read_together(spark, tmp_path):
+    entry = {"raw": transfer(memo=None), "error": "first\nsecond"}
+    line = json.dumps({"raw_json": json.dumps(entry["raw"]), "error_text": entry["error"]})
+    files = {
+        "2026-04-24T12-00-00Z/transfers.json": json.dumps([entry, entry], indent=2),
+        "2026-04-25T12-00-00Z/transfers.json": f"{line}\n{json.dumps(entry)}\n",
+        "2026-04-26T12-00-00Z/squad=transfers/part.json": f"{line}\n{line}",
+        "run=2026-04-27T12-00-00Z/squad=transfers/part.json": f"{line}\n{line}",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(content)
+    read = values_of(read_quarantine(spark, str(tmp_path)), "run_name", "squad", "error_text", "raw_json")
+    assert [(*row[:3], json.loads(row[3])) for row in read] == [
+        (f"2026-04-{day}T12-00-00Z", "transfers", entry["error"], entry["raw"]) for day in sorted([24, 25, 26, 27] * 2)
+    ]
+    assert values_of(read_quarantine(spark, str(tmp_path), latest_only=True), "run_ts") == [NOW, NOW]
+
+
+@pytest.mark.parametrize("write", [add_runs, add_runs_as_arrays])
+def test_any_squad_survives_as_a_quarantine_path(spark, tmp_path, write):
+    filed = [record(squad=squad, raw_json='{"cut') for squad in sorted(["", "_x", ".x", "a/b +%20", "é.json"])]
+    write(records(spark, *filed), str(tmp_path))
+    assert values_of(read_quarantine(spark, str(tmp_path)), *record()) == [tuple(row.values()) for row in filed]
+
+
+@pytest.mark.parametrize(
+    ("name", "content"), [("cards.json", '[{"error": "x"}, {"err'), ("cards.json", "[] x"), ("squad=cards/a.json", "{")]
+)
+def test_an_unreadable_quarantine_file_is_an_error(spark, tmp_path, name, content):
+    (tmp_path / "2026-04-27T12-00-00Z" / name).parent.mkdir(parents=True)
+    (tmp_path / "2026-04-27T12-00-00Z" / name).write_text(content)
+    with pytest.raises(Exception, match="2026-04-27T12-00-00Z"):
+        read_quarantine(spark, str(tmp_path)).collect()
 
 
 def keyed_table(spark, path: Path) -> KeyedTable:
@@ -227,6 +292,15 @@ def test_only_folders_that_a_run_created_are_removed(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_job_can_release_all_its_work_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "library_folder", lambda _: str(tmp_path))
+    earlier = scratch.materialize(spark.range(2))
+    kept = files_in(tmp_path)
+    with scratch.leaving_nothing(spark):
+        assert scratch.materialize(earlier).count() == 2
+    assert files_in(tmp_path) == kept
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -245,6 +319,15 @@ def test_tuning_leaves_a_users_own_settings_alone(spark, settings):
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("9000", None)
 
 
+def test_a_temporary_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with temporary_defaults(spark, {key: "5"}):
+            second.enter_context(temporary_defaults(spark, {key: "5"}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None
+
+
 def test_an_output_must_lie_apart_from_its_source(spark, tmp_path):
     require_apart(spark, f"{tmp_path}/v1", f"{tmp_path}/v10")
     for target in (f"file:{tmp_path}/v1/", f"{tmp_path}/v1/v2", f"{tmp_path}/v2/../v1", str(tmp_path)):

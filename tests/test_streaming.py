@@ -192,10 +192,27 @@ def test_a_running_view_follows_a_store_that_was_empty_when_it_started(spark, tm
     assert values_of(view.read(), "payment_type", "gross_volume_usd") == [("", 10.0), ("card", 10.0)]
 
 
-def test_a_file_with_another_header_stops_the_stream(spark, tmp_path):
-    job = FeedIngest(spark, Folders.under(str(tmp_path)), str(tmp_path / "state"))
-    write_exports(tmp_path / "feeds", [card()], name="2.csv")
-    write_csv(tmp_path / "feeds" / "cards" / "1.csv", dict(reversed(card().items())))
-    with pytest.raises(StreamingQueryException):
-        job.start().awaitTermination()
-    assert not job.store.has_rows()
+def test_a_stream_started_on_empty_folders_reads_each_file_as_a_batch_load_does(spark, tmp_path):
+    exports, folders = tmp_path / "feeds", Folders.under(str(tmp_path))
+    for squad in ("cards", "transfers", "bill_payments"):
+        (exports / squad).mkdir(parents=True)
+
+    def follow() -> None:
+        FeedIngest(spark, folders, str(tmp_path / "state"), NOW).start().awaitTermination()
+
+    follow()
+    write_exports(exports, [card(txn_id="normal")])
+    write_csv(exports / "cards" / "unnamed.csv", {"": "7"} | card(txn_id="unnamed"))
+    follow()
+    write_csv(exports / "cards" / "reordered.csv", dict(reversed(({"": "8"} | card(txn_id="reordered")).items())))
+    write_csv(exports / "cards" / "extended.csv", card(txn_id="extended", channel="pos"))
+    follow()
+
+    in_one_batch = Folders(folders.feeds, str(tmp_path / "batch store"), str(tmp_path / "batch quarantine"))
+    assert ingest(spark, in_one_batch, NOW)["cards"] == (4, 0)
+    expected = values_of(EventStore(spark, in_one_batch.store).read(), "*")
+
+    write_csv(exports / "cards" / "foreign.csv", bill(), bill())
+    follow()
+    assert values_of(EventStore(spark, folders.store).read(), "*") == expected
+    assert values_of(read_quarantine(spark, folders.quarantine), "error_kind") == ["header", "header"]
