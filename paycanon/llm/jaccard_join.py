@@ -27,7 +27,7 @@ from paycanon.operators.components import connected_components
 from paycanon.operators.relational import join_per_key
 from paycanon.workers import prepare_workers
 
-_MEMBER = ("text_id", "n_shingles", "shingles")
+_MEMBER = ("text_id", "n_shingles", "n_private", "shingles")
 
 
 def group_near_duplicates(
@@ -128,9 +128,12 @@ def _join_regions(regions: DataFrame, threshold: Fraction, capacity: int, work:
 def _measure_from_pivots(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Choose each region's pivots, and give each member its ``cells`` and its ``linked_pivots``."""
     lot = F.xxhash64("region", "text_id")
+    slot = F.pmod(lot, F.lit(PIVOTS))
+    # Half the pivots are drawn by lot, to spread out. The others are the most typical, which link with the most.
+    preference = F.struct(F.when(slot % 2 == 0, F.col("n_private") / F.col("n_shingles")), lot)
     pivots = (
-        members.groupBy("region", F.pmod(lot, F.lit(PIVOTS)))
-        .agg(F.min_by(F.struct(*_MEMBER), lot).alias("pivot"))
+        members.groupBy("region", slot)
+        .agg(F.min_by(F.struct(*_MEMBER), preference).alias("pivot"))
         .groupBy("region")
         .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
     )

@@ -47,7 +47,7 @@ def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count:
     """For each ``text_id``: ``n_shingles``, the ``hubs`` in its prefix and, if there are any, its ``shingles``.
 
     Shingles that occur in just the same texts are interchangeable, and one hub stands for them all.
-    Those that only one text holds come first and need no hub, so most texts have none.
+    The ``n_private`` that no other text holds come first and need no hub, so most texts have none.
     """
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -81,7 +81,7 @@ def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count:
         .join(shared, "text_id", "left")
         .mapInArrow(
             partial(_prefixes, size=size, threshold=threshold, heavy=heavy),
-            "text_id bigint, n_shingles bigint, hubs array<bigint>, shingles array<bigint>",
+            "text_id bigint, n_shingles bigint, n_private bigint, hubs array<bigint>, shingles array<bigint>",
         )
     )
 
@@ -133,6 +133,7 @@ def _prefixes(
             {
                 "text_id": block["text_id"],
                 "n_shingles": sizes,
+                "n_private": sizes - heavy_counts - np.diff(passed[hub_bounds]),
                 "hubs": arrays.to_lists(hubs[arrays.stable_order(rows)], arrays.bounds_of(hub_counts)),
                 "shingles": arrays.to_lists(kept, arrays.bounds_of(kept_sizes)),
             }

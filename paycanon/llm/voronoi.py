@@ -26,64 +26,78 @@ class Region:
     """Non-empty sets, as flat ``elements`` and their ``bounds``, and what is known of their components."""
 
     def __init__(self, elements: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> None:
-        distinct, self._elements = np.unique(elements, return_inverse=True)
-        self._in_pivot = np.zeros(len(distinct), bool)
-        self._bounds, self._sizes = bounds, np.diff(bounds)
+        self._elements, self._bounds, self._sizes = elements, bounds, np.diff(bounds)
         self._threshold = threshold
         self._radius = float(1 - threshold) + ROUNDING
         self.labels = np.arange(len(self._sizes))
 
     def merge(self, members: np.ndarray) -> None:
         """Record that these sets are in one component."""
-        labels = np.unique(self.labels[members])
-        if len(labels) > 1:
-            self.labels[np.isin(self.labels, labels)] = labels[0]
+        labels = self.labels[members]
+        if len(labels) and np.ptp(labels):
+            is_merged = np.zeros(len(self.labels), bool)
+            is_merged[labels] = True
+            self.labels[is_merged[self.labels]] = labels.min()
 
     def join(self) -> np.ndarray:
         """For each set, the first set that links connect it with."""
         random = np.random.default_rng(0)
         cells = [np.arange(len(self.labels))]
         while cells:
-            members = cells.pop()
-            if np.ptp(self.labels[members]) == 0:
-                continue
-            pivots = random.choice(members, PIVOTS if len(members) > _SMALL_CELL else 1, replace=False)
-            distances = np.stack([self._measure(pivot, members) for pivot in pivots], axis=1)
-            in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * self._radius
-            belongs = in_window & (np.arange(len(pivots)) <= distances.argmin(axis=1)[:, None])
-            if np.square(belongs.sum(axis=0)).sum() <= PAIRS_LEFT * len(members) ** 2:
-                cells += [members[column] for column in belongs.T if column.any()]
-            else:
-                self._finish(members, distances)
+            if np.ptp(self.labels[members := cells.pop()]):
+                cells += self._split_or_finish(members, random)
         return self.labels
 
-    def _finish(self, members: np.ndarray, distances: np.ndarray) -> None:
-        """Test the pairs that are not yet connected and that no pivot distance rules out.
+    def _split_or_finish(self, members: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+        """The smaller cells that are left to join; none if this one could not be split and was joined whole."""
+        sizes = self._sizes[members]
+        differences = _Differences(self._elements[arrays.ranges(self._bounds[members], sizes)], sizes)
+
+        def distances_from(place: int) -> np.ndarray:
+            """Jaccard distances to all members. Those that link with this one, by an exact test, are merged."""
+            common = (sizes[place] + sizes - differences.from_set(place)) // 2
+            union = sizes[place] + sizes - common
+            self.merge(members[self._threshold.denominator * common >= self._threshold.numerator * union])
+            return 1 - common / union
+
+        if len(members) > _SMALL_CELL:
+            distances = np.stack(list(map(distances_from, random.choice(len(members), PIVOTS, replace=False))), axis=1)
+            in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * self._radius
+            belongs = in_window & (np.arange(PIVOTS) <= distances.argmin(axis=1)[:, None])
+            if np.square(belongs.sum(axis=0)).sum() <= PAIRS_LEFT * len(members) ** 2:
+                return [members[column] for column in belongs.T if column.any()]
 
-        Each such pair has an end outside the largest component, so a dense group costs only its stragglers.
-        """
-        untested = np.ones(len(members), bool)
+        # Every undecided pair has an end outside the largest component, so a dense group costs only its stragglers.
         labels = self.labels[members]
         for place in np.flatnonzero(labels != np.bincount(labels).argmax()):
-            untested[place] = False
-            others = np.flatnonzero(untested & (self.labels[members] != self.labels[members[place]]))
-            others = others[(np.abs(distances[others] - distances[place]) <= self._radius).all(axis=1)]
-            # Growing batches: an early link makes the rest of its component needless to test.
-            others, batch = members[others], _SMALL_CELL
-            while len(others):
-                self._measure(members[place], others[:batch])
-                others, batch = others[batch:], 4 * batch
-                others = others[self.labels[others] != self.labels[members[place]]]
-
-    def _measure(self, pivot: int, members: np.ndarray) -> np.ndarray:
-        """Jaccard distances from a pivot. Members that link with it, by an exact test, are merged with it."""
-        own = self._elements[self._bounds[pivot] : self._bounds[pivot + 1]]
-        sizes = self._sizes[members]
-        self._in_pivot[own] = True
-        is_common = self._in_pivot[self._elements[arrays.ranges(self._bounds[members], sizes)]]
-        self._in_pivot[own] = False
-        common = arrays.row_sums(is_common, arrays.bounds_of(sizes))
-        union = len(own) + sizes - common
-        linked = self._threshold.denominator * common >= self._threshold.numerator * union
-        self.merge(np.append(members[linked], pivot))
-        return 1 - common / union
+            distances_from(place)
+        return []
+
+
+class _Differences:
+    """Sizes of the symmetric differences among some sets.
+
+    Each set is stored as its deviations from the consensus, the elements that most of them hold. That
+    changes no difference, and leaves near copies only a few elements each to look up in an index.
+    """
+
+    def __init__(self, elements: np.ndarray, sizes: np.ndarray) -> None:
+        _, elements, holders = np.unique(elements, return_inverse=True, return_counts=True)
+        owners, is_usual = np.repeat(np.arange(len(sizes)), sizes), 2 * holders > len(sizes)
+        consensus, usual = np.flatnonzero(is_usual), is_usual[elements]
+        lacks = np.ones((len(sizes), len(consensus)), bool)
+        lacks[owners[usual], (np.cumsum(is_usual) - 1)[elements[usual]]] = False
+        lacking, lacked = np.nonzero(lacks)
+        owners = np.concatenate([owners[~usual], lacking])
+        deviations = np.concatenate([elements[~usual], consensus[lacked]])
+
+        self._counts = np.bincount(owners, minlength=len(sizes))
+        self._by_set, self._set_bounds = deviations[arrays.stable_order(owners)], arrays.bounds_of(self._counts)
+        self._deviants = np.bincount(deviations, minlength=len(holders))
+        self._by_element = owners[arrays.stable_order(deviations)]
+        self._element_bounds = arrays.bounds_of(self._deviants)
+
+    def from_set(self, place: int) -> np.ndarray:
+        own = self._by_set[self._set_bounds[place] : self._set_bounds[place + 1]]
+        deviating_alike = self._by_element[arrays.ranges(self._element_bounds[own], self._deviants[own])]
+        return len(own) + self._counts - 2 * np.bincount(deviating_alike, minlength=len(self._counts))

@@ -9,6 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from paycanon.llm import jaccard_join
 from paycanon.llm.arrays import bounds_of
 from paycanon.llm.jaccard_join import group_near_duplicates
 from paycanon.llm.voronoi import Region
@@ -50,11 +51,24 @@ def test_groups_match_brute_force(spark, options):
     assert Counter(doc_id for doc_id, _, is_first in rows if is_first) == Counter({group for _, group, _ in rows})
 
 
-def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_links(spark):
+def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_links(spark, monkeypatch):
     chance, chain = random.Random(1), prose(0, 300).split()
     starts = [centre + chance.randrange(14) for centre in (0, 25, 50, 75, 100, 125) for _ in range(12)]
     texts = [with_changes(" ".join(chain[start : start + 120]), 1, seed) for seed, start in enumerate(starts)]
     texts += [with_changes(prose(1, 100), chance.randrange(4, 12), seed) for seed in range(60)]
     documents = list(enumerate([*texts, prose(2, 30), prose(2, 29)]))
+    rows_from = Counter()
+
+    def counting(step):
+        def counted(*arguments):
+            rows = step(*arguments)
+            rows_from[step.__name__] += rows.count()
+            return rows
+
+        return counted
+
+    for name in ("_worth_splitting", "_tile_pairs"):
+        monkeypatch.setattr(jaccard_join, name, counting(getattr(jaccard_join, name)))
     result = group_near_duplicates(frame(spark, documents), shingle_words=1, task_shingles=4000)
+    assert rows_from["_worth_splitting"] > 0 and rows_from["_tile_pairs"] > 0
     assert tuples(result, "doc_id", "n_shingles", "component_id") == expected_groups(documents, size=1)
