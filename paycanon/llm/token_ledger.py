@@ -69,22 +69,30 @@ class TokenLedger:
             deleted: The ``doc_id`` of documents to take out under all versions, before ``counts`` apply.
                 Unknown ids change nothing.
         """
-        commits = self._commits()
-        if any(commit.batch_id == batch_id for commit in commits):
+        if batch_id in self.batch_ids():
             return False
-        nothing = self._read([], "deltas", _DELTAS)
-        attempt = f"{len(commits):012d}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/batches/{attempt}"
-
+        history = self._read(self._commits(), "deltas", _DELTAS)
         with workspace(self.spark, "token-ledger") as work:
-            given = nothing if counts is None else counts.withColumn("n_documents", F.lit(1)).to(nothing.schema)
-            given = work.step(_net(given, "doc_id", *GROUP))
-            history = self._read(commits, "deltas", _DELTAS)
+            given = history.limit(0) if counts is None else counts.withColumn("n_documents", F.lit(1))
+            given = work.step(_net(given.to(history.schema), "doc_id", *GROUP))
             undone = _matching(history, given, ["doc_id", "tokenizer_version"])
             if deleted is not None:
                 undone = _matching(undone, deleted, ["doc_id"], "anti").union(_matching(history, deleted, ["doc_id"]))
             undone = undone.withColumns({name: -F.col(name) for name in _MEASURES})
-            deltas = materialize(_net(given.unionByName(undone), "doc_id", *GROUP), f"{folder}/deltas")
+            return self.commit_deltas(batch_id, given.unionByName(undone))
+
+    def commit_deltas(self, batch_id: str, deltas: DataFrame) -> bool:
+        """Like :meth:`commit`, for rows that already hold signed ``n_documents`` and ``n_tokens``.
+
+        A caller that knows the old counts, such as a change feed, spares the ledger looking them up:
+        nothing is read but the batch and the last totals.
+        """
+        commits = self._commits()
+        if any(commit.batch_id == batch_id for commit in commits):
+            return False
+        attempt = f"{len(commits):012d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/batches/{attempt}"
+        deltas = materialize(_net(deltas.to(StructType.fromDDL(_DELTAS)), "doc_id", *GROUP), f"{folder}/deltas")
         before = self._read(commits[-1:], "totals", _TOTALS)
         materialize(_net(before.unionByName(deltas.drop("doc_id")), *GROUP), f"{folder}/totals")
         filesystem.write_bytes(self.spark, f"{self.path}/commits/{attempt}={quote(batch_id, safe='')}", b"")

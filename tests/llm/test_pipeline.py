@@ -21,6 +21,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     documents = [(n, f"{text}\nShare this page", f"site{n}") for n, text in clean.items()]
     documents += [(20, "too short"), (21, with_changes(clean[0], 1, 0)), (22, clean[1]), (23, f"{prose(7, 20)} {ITEM}")]
     documents += [(24, f"{prose(8, 900)} {ITEM}"), documents[2], *odd_documents()]
+    documents += [(30 + n, prose(9, 50), f"site{n}") for n in range(10)]
     folder = data_folder(spark, tmp_path, documents)
 
     extras = {name: F.lit("given") for name in ("kept", "kept_text", "given", "contaminated", "is_representative")}
@@ -32,7 +33,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
         assert set(tuples(docs, "n_chars = length(text)", *extras)) == {(True, *["given"] * len(extras))}
         after[name] = sorted(tuples(docs.where("doc_id < 9000"), "doc_id", "text"))
 
-    assert [doc_id for doc_id, _ in after["quality_rules"]] == sorted([*range(12), 2, 21, 22, 23, 24])
+    assert [doc_id for doc_id, _ in after["quality_rules"]] == sorted([*range(12), 2, *range(21, 25), *range(30, 40)])
+    assert [doc_id for doc_id, _ in after["line_dedup"][13:]] == [21, 22, 23, 24]
     assert after["line_dedup"][:13] == sorted([*clean.items(), (2, clean[2])])
     assert [doc_id for doc_id, _ in after["jaccard_join"]] == [*range(12), 23, 24]
     assert after["decontamination"] == [*clean.items(), (24, f"{prose(8, 900)} ")]

@@ -66,3 +66,14 @@ def test_a_batch_counts_once_despite_crashes_and_replays(spark, tmp_path, monkey
     assert ledger.commit("nothing")
     assert totals_of(ledger) == [("a", "en", "v1", 2, 25)]
     assert tuples(ledger.deltas("second"), "doc_id", "n_documents", "n_tokens") == [(2, 0, -5)]
+
+
+def test_signed_deltas_mix_with_counts(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.commit("insert", spark.createDataFrame([(1, "a", "en", "v1", 10), (2, "a", "en", "v1", 20)], COUNTS))
+    before_and_after = [(1, "a", "en", "v1", -10, -1), (1, "a", "de", "v1", 7, 1)]
+    moved = spark.createDataFrame(before_and_after, f"{COUNTS}, n_documents int")
+    assert [ledger.commit_deltas("move", moved) for _ in range(2)] == [True, False]
+    assert totals_of(ledger) == [("a", "de", "v1", 1, 7), ("a", "en", "v1", 1, 20)]
+    ledger.commit("delete", deleted=moved)
+    assert totals_of(ledger) == [("a", "en", "v1", 1, 20)]
