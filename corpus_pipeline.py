@@ -31,8 +31,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents hold. Every document stays, even one that is left empty."""
-    return _cleaned(docs, drop_repeated_lines, keep=F.lit(True), text="kept_text")
+    """Drop lines that ten or more documents hold, and the documents that this leaves without a word."""
+    has_content = (F.size("dropped_lines") == 0) | F.col("kept_text").rlike(r"\S")
+    return _cleaned(docs, drop_repeated_lines, keep=has_content, text="kept_text")
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
