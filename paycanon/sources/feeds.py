@@ -77,7 +77,8 @@ def _whole_file_session(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans split no file. A scan keeps the settings of the session that made it."""
     copy = prepare_workers(spark).newSession()
     for key, value in (dict(spark.conf.getAll.items() - copy.conf.getAll.items()) | _WHOLE_FILES).items():
-        copy.conf.set(key, value)
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            copy.conf.set(key, value)
     return copy
 
 
