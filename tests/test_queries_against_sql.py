@@ -52,7 +52,7 @@ def results(request, spark, data_dirs):
     def compute(tables: str, name: str) -> list[dict]:
         return rows_of(QUERIES[name](spark, data_dirs[tables]).drop(*STATED[name][1]))
 
-    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(compute, *case) for case in cases}
