@@ -29,25 +29,16 @@ Producer = Callable[[pa.RecordBatch], Iterable[pa.Table]]
 Reducer = Callable[[pa.Table], pa.Table]
 
 
-def reduce_buckets(
-    rows: DataFrame,
-    produce: Producer,
-    fields: str,
-    reduce: Reducer,
-    schema: str,
-    combine: Reducer | None = None,
-    land: Callable[[DataFrame], DataFrame] = lambda bundles: bundles,
-) -> DataFrame:
-    """Apply ``reduce`` to all records of each bucket.
+def bundle(rows: DataFrame, produce: Producer, fields: str, combine: Reducer | None = None) -> DataFrame:
+    """Rows with a ``bucket`` number and an array for each of the ``fields``.
 
     ``produce`` turns a batch of rows into tables of records: a ``bucket`` number and the ``fields``.
-    ``combine`` may shrink a task's records before they are sent. ``land`` may write them to a table
-    first, so that a shuffle which fed ``rows`` is gone before this one needs the disk.
+    ``combine`` may shrink a task's records before they are sent.
     """
     record = StructType.fromDDL(fields)
     listed = (StructField(field.name, ArrayType(field.dataType)) for field in record)
     bundled = StructType([StructField("bucket", IntegerType()), *listed])
-    types, result_types = to_arrow_schema(record), to_arrow_schema(StructType.fromDDL(schema))
+    types = to_arrow_schema(record)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered((table for batch in batches for table in produce(batch)), combine):
@@ -58,10 +49,17 @@ def reduce_buckets(
             lists = [to_lists(column.combine_chunks(), bounds) for column in columns]
             yield pa.record_batch([buckets[order[bounds[:-1]]].astype(np.int32), *lists], names=bundled.names)
 
-    def receive(bundles: pa.Table) -> pa.Table:
-        return reduce(pa.table({name: from_lists(bundles[name])[0] for name in types.names})).cast(result_types)
+    return rows.mapInArrow(send, bundled)
 
-    return land(rows.mapInArrow(send, bundled)).groupBy("bucket").applyInArrow(receive, schema)
+
+def reduce_buckets(bundles: DataFrame, reduce: Reducer, schema: str) -> DataFrame:
+    """Apply ``reduce`` to all records of each bucket."""
+    fields, types = bundles.drop("bucket").columns, to_arrow_schema(StructType.fromDDL(schema))
+
+    def receive(rows: pa.Table) -> pa.Table:
+        return reduce(pa.table({name: from_lists(rows[name])[0] for name in fields})).cast(types)
+
+    return bundles.groupBy("bucket").applyInArrow(receive, schema)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

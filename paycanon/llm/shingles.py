@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.llm import arrays
-from paycanon.llm.postings import bucket_of, heavy_keys, reduce_buckets
+from paycanon.llm.postings import bucket_of, bundle, heavy_keys, reduce_buckets
 from paycanon.llm.texts import SPLIT_AT_SPACE, Texts, blocks, gram_hashes
 from paycanon.llm.workspace import Workspace
 from paycanon.operators.components import connected_components
@@ -63,13 +63,8 @@ def describe_sets(texts: DataFrame, size: int, threshold: Fraction, heavy_count:
             hashes, text_ids = hashes[light], np.repeat(batch["text_id"][rows].to_numpy(), np.diff(bounds))[light]
             yield pa.table({"bucket": bucket_of(hashes, buckets), "tag": hashes.astype(np.int32), "text_id": text_ids})
 
-    hubs = reduce_buckets(
-        texts.select("text_id", "text"),
-        postings,
-        "tag int, text_id bigint",
-        _hubs_in_bucket,
-        "text_id bigint, holders int, hub bigint, n int",
-    )
+    bundles = bundle(texts.select("text_id", "text"), postings, "tag int, text_id bigint")
+    hubs = reduce_buckets(bundles, _hubs_in_bucket, "text_id bigint, holders int, hub bigint, n int")
     shared = work.step(
         hubs.groupBy("text_id", "holders", "hub")
         .agg(F.sum("n").alias("n"))

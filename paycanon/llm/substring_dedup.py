@@ -8,7 +8,8 @@ anchor, so they travel together as one short excerpt. And an anchor that only on
 that its suffixes match no other text, so they need not travel at all.
 
 Each shard then sorts its suffixes by the difference-cover algorithm and compares adjacent prefixes
-byte for byte. Hashes only route; they never decide what is removed.
+byte for byte: in one task if it fits (``suffix_array``), and across the cluster if it does not
+(``cluster_suffixes``). Hashes only route; they never decide what is removed.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.llm import arrays
-from paycanon.llm.columns import with_fields
+from paycanon.llm.cluster_suffixes import repeated_windows
+from paycanon.llm.columns import total, with_fields
 from paycanon.llm.copies import distinct_texts, spread_to_copies
-from paycanon.llm.postings import bucket_of, heavy_keys, reduce_buckets
+from paycanon.llm.postings import bucket_of, bundle, heavy_keys, reduce_buckets
 from paycanon.llm.suffix_array import suffix_array
 from paycanon.llm.texts import Texts
-from paycanon.llm.workspace import workspace
+from paycanon.llm.workspace import Workspace, workspace
 from paycanon.workers import prepare_workers
 
 _SEED_BYTES = 7
@@ -39,7 +41,11 @@ _SPAN_COLUMNS = ("text_id", "start", "end")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 19, heavy_count: int = 1 << 14
+    docs: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = 1 << 19,
+    heavy_count: int = 1 << 14,
+    task_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Remove each byte inside ``min_bytes`` consecutive bytes that a document with a smaller doc_id also holds.
 
@@ -54,6 +60,7 @@ def remove_repeated_passages(
     Args:
         shard_bytes: About how much text is suffix-sorted in one piece.
         heavy_count: An anchor that occurs this often is split: its suffixes go by their whole prefix.
+        task_bytes: No task sorts more text than this. Larger shards are sorted by Spark, at a far higher cost.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -67,15 +74,14 @@ def remove_repeated_passages(
             )
         )
         shards = (shared.agg(F.sum("excerpt_bytes")).first()[0] or 0) // shard_bytes + 1
-        repeats = reduce_buckets(
+        bundles = bundle(
             texts.join(shared, "text_id").select("text_id", "first_id", "text", "stretches"),
             partial(_excerpts, width=min_bytes, shards=shards),
             "text_id bigint, first_id bigint, start int, end int, excerpt binary",
-            partial(_repeats_in_shard, width=min_bytes),
-            "text_id bigint, start int, end int",
             combine=partial(_settle_equal_excerpts, shards=shards),
-            land=work.step,
         )
+        # Once the excerpts are written, the texts' shuffle is gone, and theirs can have the disk.
+        repeats = _repeats(work.step(bundles), min_bytes, task_bytes, work)
         spans = repeats.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         found = F.struct("first_id", "n_bytes", "spans").alias("removed_spans")
         marked = spread_to_copies(docs, texts.join(spans, "text_id", "left").select("digest", found), work)
@@ -176,7 +182,7 @@ def _stretches_with_shared_anchor(texts: DataFrame, width: int, heavy_count: int
         return records.filter(keep)
 
     fields = "text_id bigint, start int, windows smallint, tag int, heavy boolean"
-    return reduce_buckets(texts.select("text_id", "text"), produce, fields, keep_shared, fields)
+    return reduce_buckets(bundle(texts.select("text_id", "text"), produce, fields), keep_shared, fields)
 
 
 def _excerpts(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[pa.Table]:
@@ -227,6 +233,31 @@ def _settle_equal_excerpts(records: pa.Table, shards: int) -> pa.Table:
     return pa.concat_tables([records.filter(~settled), spans])
 
 
+def _repeats(bundles: DataFrame, width: int, task_bytes: int, work: Workspace) -> DataFrame:
+    """``text_id``, ``start`` and ``end`` of the repeated spans in all shards. They may overlap."""
+
+    def in_tasks(shards: DataFrame) -> DataFrame:
+        return reduce_buckets(shards, partial(_repeats_in_shard, width=width), "text_id bigint, start int, end int")
+
+    size = total(F.transform(F.array_compact("excerpt"), F.length))
+    large = bundles.groupBy("bucket").agg(F.sum(size).alias("size")).where(F.col("size") > task_bytes)
+    if large.isEmpty():
+        return in_tasks(bundles)
+    large = work.step(large)
+    records = bundles.join(large, "bucket", "left_semi").select(F.inline(F.arrays_zip(*bundles.drop("bucket").columns)))
+    small = bundles.join(large, "bucket", "left_anti")
+    return in_tasks(small).union(_repeats_across_cluster(records, width, task_bytes, work))
+
+
+def _repeats_across_cluster(records: DataFrame, width: int, task_bytes: int, work: Workspace) -> DataFrame:
+    distinct = records.where("excerpt IS NOT NULL").groupBy("excerpt").agg(F.min("first_id").alias("document"))
+    distinct = work.step(distinct.withColumn("excerpt_id", F.monotonically_increasing_id()))
+    repeated = distinct.join(repeated_windows(distinct, width, task_bytes, work), "excerpt_id")
+    windows = records.join(repeated, "excerpt").withColumn("offset", F.explode("offsets"))
+    settled = records.where("excerpt IS NULL").select(*_SPAN_COLUMNS)
+    return settled.union(windows.selectExpr("text_id", "start + offset", f"start + offset + {width}"))
+
+
 def _repeats_in_shard(records: pa.Table, width: int) -> pa.Table:
     distinct, earliest, which, settled = _distinct_excerpts(records)
     excerpts = Texts.of(distinct)

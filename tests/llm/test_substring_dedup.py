@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from paycanon.llm import substring_dedup
+from paycanon.llm.cluster_suffixes import rank_suffixes, repeated_windows
 from paycanon.llm.substring_dedup import remove_repeated_passages
 from paycanon.llm.suffix_array import suffix_array
+from paycanon.llm.workspace import workspace
+from paycanon.workers import prepare_workers
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, odd_documents, prose, tuples, with_changes
 
@@ -54,3 +59,25 @@ def test_a_match_needs_its_full_length_inside_one_earlier_document(spark):
         (3, [{"start": 49, "end": 100}]),
         (4, [{"start": 1, "end": 51}]),
     ]
+
+
+def test_the_cluster_sorts_suffixes_over_several_ranges_and_levels(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    # The levels have 101, 67 and 45 symbols, which leave each remainder by 3.
+    symbols = [*random.Random(0).choices([1, 2], k=41), *[1] * 60]
+    text = spark.createDataFrame(list(enumerate(symbols)), "position int, symbol int")
+    with workspace(prepare_workers(spark), "test") as work:
+        ranks = sorted(tuples(rank_suffixes(text, 44, work), "rank", "position"))
+    assert ranks == list(enumerate(sorted(range(len(symbols)), key=lambda start: symbols[start:]), 1))
+
+
+def test_shards_too_large_for_a_task_are_sorted_across_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "repeated_windows", across_cluster := Mock(wraps=repeated_windows))
+    common = f"\x00{prose(0, 10)}\U0001f600"
+    texts = [f"{prose(seed % 25, 3)}{common}{prose(seed, 3)}" for seed in range(10, 70)]
+    texts += [with_changes(prose(1, 200), 6, seed) for seed in range(3)]
+    documents = list(enumerate(texts))
+    result = remove_repeated_passages(frame(spark, documents), shard_bytes=2000, task_bytes=3000)
+    expected = in_order((doc_id, *left) for doc_id, left in enumerate(brute_force.without_repeats(documents, 50)))
+    assert tuples(result, "doc_id", "size(removed_spans)", "kept_bytes") == expected
+    across_cluster.assert_called_once()
