@@ -6,8 +6,9 @@ one, so its time and memory depend on the capacity and not on the size of the co
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -28,29 +29,25 @@ class Layout(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int, groups: int, small_length: int) -> list[Layout]:
     """Layouts with a place for just ``counts[length]`` pieces of each length."""
     left = Counter(counts)
-    large = {length: left.pop(length) for length in sorted(counts, reverse=True) if small_length < length < capacity}
-    pools = _linear_groups(large, groups)
-    layouts = []
-    for sizes, copies in _configurations({size: pool.total() for size, pool in pools.items()}, capacity):
-        layouts += _substitute([pools[size] for size in sizes], copies)
-    for pool in pools.values():
-        left += pool
-    return _best_fit(layouts, left, capacity)
-
-
-def _linear_groups(descending: Mapping[int, int], groups: int) -> dict[int, Counter[int]]:
-    """Cut the pieces into groups of equal number, each under the length of its longest piece."""
-    group_size = -(-sum(descending.values()) // groups)
-    pools: dict[int, Counter[int]] = {}
+    large = Counter({length: left.pop(length) for length in counts if small_length < length < capacity})
+    configurations = _configurations(_linear_groups(large, groups), capacity)
+    layouts = list(_substitute(configurations, large, capacity))
+    return _best_fit(layouts, left + large, capacity)
+
+
+def _linear_groups(counts: Counter[int], groups: int) -> Counter[int]:
+    """Cut the pieces into groups of equal number, and count each group under the length of its longest."""
+    group_size = -(-counts.total() // groups)
+    rounded: Counter[int] = Counter()
     room = 0
-    for length, count in descending.items():
+    for length, count in sorted(counts.items(), reverse=True):
         while count:
             if not room:
-                pool, room = pools.setdefault(length, Counter()), group_size
+                size, room = length, group_size
             taken = min(count, room)
-            pool[length] += taken
+            rounded[size] += taken
             count, room = count - taken, room - taken
-    return pools
+    return rounded
 
 
 def _configurations(demand: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
@@ -107,20 +104,35 @@ def _most_valuable_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int
     return fillings
 
 
-def _substitute(pools: list[Counter[int]], copies: int) -> Iterator[Layout]:
-    """Fill each place of a configuration with actual lengths, taken out of its group's pool."""
-    while copies and all(pools):
-        lengths = [next(iter(pool)) for pool in pools]
-        alike = min(copies, *(pool[length] // lengths.count(length) for pool, length in zip(pools, lengths))) or 1
-        content: Counter[int] = Counter()
-        for pool in filter(None, pools):
-            length = next(iter(pool))
-            content[length] += 1
-            pool[length] -= alike
-            if not pool[length]:
-                del pool[length]
-        yield Layout(alike, tuple(content.items()))
-        copies -= alike
+def _substitute(configurations: Iterable[tuple[list[int], int]], left: Counter[int], capacity: int) -> Iterator[Layout]:
+    """Fill the places of each configuration with actual pieces, which are taken out of ``left``.
+
+    A place gets the longest piece that fits it together with the room that is spare so far. That wins
+    back most of the rounding, and costs nothing: the piece that it displaces fits the other's place.
+    """
+    lengths = sorted(left)
+
+    def take(length: int, number: int) -> None:
+        left[length] -= number
+        if number and not left[length]:
+            del lengths[bisect_left(lengths, length)]
+
+    for sizes, copies in configurations:
+        while copies:
+            content: Counter[int] = Counter()
+            room = capacity - sum(sizes)
+            for size in sizes:
+                room += size
+                if fitting := bisect_right(lengths, room):
+                    length = lengths[fitting - 1]
+                    take(length, 1)
+                    content[length] += 1
+                    room -= length
+            more = min([copies - 1, *(left[length] // number for length, number in content.items())])
+            for length, number in content.items():
+                take(length, more * number)
+            yield Layout(1 + more, tuple(content.items()))
+            copies -= 1 + more
 
 
 def _best_fit(layouts: list[Layout], counts: Mapping[int, int], capacity: int) -> list[Layout]:

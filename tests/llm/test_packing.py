@@ -85,3 +85,9 @@ def test_sequences_give_back_every_document(spark, plain_tokenizer):
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.createDataFrame([(1, 0, 65), (2, 0, None)], "doc_id int, piece int, length int"), capacity=64)
+
+
+def test_substituting_wins_back_the_room_that_rounding_took():
+    lengths = np.random.default_rng(0).lognormal(6.3, 0.9, 200_000).astype(int).clip(1, 2048)
+    sequences = sum(layout.copies for layout in plan_sequences(Counter(lengths.tolist()), 2048, 256, 512))
+    assert sequences <= 1.001 * lengths.sum() / 2048
