@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +22,8 @@ from paycanon.llm.arrays import from_lists, run_bounds, stable_order, to_lists
 MAX_HEAVY_KEYS = 1 << 20
 
 _BUNDLE_BYTES = 16 << 20
-_NOTABLE_IN_BUNDLE = 8
+# About how many reports a thinly spread key gets by the time it is heavy.
+_REPORTS_OF_HEAVY_KEY = 16
 
 KeySource = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 Producer = Callable[[pa.RecordBatch], Iterable[pa.Table]]
@@ -67,14 +68,20 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def count_keys(rows: DataFrame, keys_of: KeySource, min_in_task: int = 1) -> DataFrame:
-    """``key`` and ``n`` for 64-bit hashes. A task leaves out those it meets under ``min_in_task`` times."""
+def count_keys(rows: DataFrame, keys_of: KeySource, unit: int = 1) -> DataFrame:
+    """``key`` and ``n`` for 64-bit hashes: exact by default, and with a larger ``unit`` an unbiased estimate.
+
+    A task reports a count below the unit either as one unit or not at all, with the odds that keep its
+    mean (Duffield, Lund and Thorup, 2005). Few of the rare keys are then shuffled.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
         tables = (pa.table({"key": keys.view(np.int64)}) for batch in batches for keys in keys_of(batch))
         for table in _gathered(tables):
             keys, counts = np.unique(table["key"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"key": keys, "n": counts}).filter(counts >= min_in_task)
+            reported = counts > random.integers(unit, size=len(keys), dtype=np.int32)
+            yield pa.record_batch({"key": keys[reported], "n": np.maximum(counts[reported], unit)})
 
     return rows.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -82,10 +89,10 @@ def count_keys(rows: DataFrame, keys_of: KeySource, min_in_task: int = 1) -> Dat
 def heavy_keys(rows: DataFrame, keys_of: KeySource, min_count: int) -> Broadcast[np.ndarray]:
     """The sorted hashes that occur so often that they would swell their bucket.
 
-    They are the ``MAX_HEAVY_KEYS`` most frequent at most, and only what is frequent within a task is
-    counted. The list decides how work is spread and never what comes out.
+    They are the ``MAX_HEAVY_KEYS`` most frequent at most, by an estimate that also finds a key which is
+    rare in each of very many tasks. The list decides how work is spread and never what comes out.
     """
-    counts = count_keys(rows, keys_of, min(_NOTABLE_IN_BUNDLE, min_count)).where(F.col("n") >= min_count)
+    counts = count_keys(rows, keys_of, max(min_count // _REPORTS_OF_HEAVY_KEY, 1)).where(F.col("n") >= min_count)
     top = counts.orderBy(F.desc("n"), "key").limit(MAX_HEAVY_KEYS).toArrow()
     return rows.sparkSession.sparkContext.broadcast(np.sort(top["key"].to_numpy().view(np.uint64)))
 
