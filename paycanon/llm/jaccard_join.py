@@ -3,7 +3,7 @@
 Distinct texts are first separated into neighbourhoods (``shingles``), which are the first regions.
 A region too large for a task is split by Spark around pivots, with the same Voronoi cells and windows
 that a task then uses on a region that fits (``voronoi``). Where pivots cannot split a region, it is
-cut into tiles, so no task ever holds more than a bounded number of shingles.
+cut into tiles, so no task ever holds more than a bounded number of texts and shingles.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from paycanon.operators.relational import join_per_key
 from paycanon.workers import prepare_workers
 
 _MEMBER = ("text_id", "n_shingles", "n_private", "shingles")
+# Comparisons can grow with the square of a region's members, so even the shortest text counts as this many shingles.
+_LEAST_LOAD = 128
 
 
 def group_near_duplicates(
@@ -100,7 +102,7 @@ def _join_regions(regions: DataFrame, threshold: Fraction, capacity: int, work:
 
     def links(members: DataFrame) -> Iterator[DataFrame]:
         members = work.step(members)
-        loads = members.groupBy("region").agg(F.sum("n_shingles").alias("load"), F.count("*").alias("n"))
+        loads = members.groupBy("region").agg(_load(), F.count("*").alias("n"))
         large = loads.where((F.col("load") > capacity) & (F.col("n") > 2))
         if large.isEmpty():
             yield joined(members)
@@ -125,6 +127,10 @@ def _join_regions(regions: DataFrame, threshold: Fraction, capacity: int, work:
     return whole.union(connected_components(reduce(DataFrame.union, parts).toDF("a", "b"), work.path()))
 
 
+def _load() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))).alias("load")
+
+
 def _measure_from_pivots(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Choose each region's pivots, and give each member its ``cells`` and its ``linked_pivots``."""
     lot = F.xxhash64("region", "text_id")
@@ -171,7 +177,7 @@ def _tile_pairs(members: DataFrame, links: DataFrame, tile_shingles: int, work:
     members = work.step(members.join(groups, "text_id", "left").select("region", group, *_MEMBER))
     layout = (
         members.groupBy("region", "group")
-        .agg(F.sum("n_shingles").alias("load"))
+        .agg(_load())
         .groupBy("region")
         .agg(
             F.max(F.struct("load", "group"))["group"].alias("core"),

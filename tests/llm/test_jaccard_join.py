@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -72,3 +73,11 @@ def test_regions_too_large_for_a_task_are_split_or_tiled_without_losing_links(sp
     result = group_near_duplicates(frame(spark, documents), shingle_words=1, task_shingles=4000)
     assert rows_from["_worth_splitting"] > 0 and rows_from["_tile_pairs"] > 0
     assert tuples(result, "doc_id", "n_shingles", "component_id") == expected_groups(documents, size=1)
+
+
+def test_a_region_of_many_short_texts_is_not_left_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_measure_from_pivots", measure := Mock(wraps=jaccard_join._measure_from_pivots))
+    documents = [(number, f"{prose(0, 14)} {number}") for number in range(40)]
+    result = group_near_duplicates(frame(spark, documents), task_shingles=4000)
+    assert tuples(result, "doc_id", "n_shingles", "component_id") == expected_groups(documents)
+    measure.assert_called_once()
