@@ -53,11 +53,17 @@ class TokenLedger:
 
     A batch writes its deltas and the new totals to a new folder, and then commits by creating one empty
     marker file. A batch that stops before that has changed nothing and can simply be sent again.
+
+    A revision must find the counts that it replaces. Once ``fold_after`` batches have piled up, they are
+    folded into a snapshot of the current counts, so that search does not grow with the ledger's age.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 16) -> None:
+        if fold_after < 1:
+            raise ValueError("fold_after must be at least 1")
         self.spark = tune(spark)
         self.path = path
+        self._fold_after = fold_after
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply a batch once. Returns False, and does nothing, if a batch with this id is already in.
@@ -69,9 +75,12 @@ class TokenLedger:
             deleted: The ``doc_id`` of documents to take out under all versions, before ``counts`` apply.
                 Unknown ids change nothing.
         """
-        if batch_id in self.batch_ids():
+        commits = self._commits()
+        if any(commit.batch_id == batch_id for commit in commits):
             return False
-        history = self._read(self._commits(), "deltas", _DELTAS)
+        if len(tables := self._history(commits)) > self._fold_after:
+            tables = [self._fold(tables, len(commits))]
+        history = self._read(tables, _DELTAS)
         with workspace(self.spark, "token-ledger") as work:
             given = history.limit(0) if counts is None else counts.withColumn("n_documents", F.lit(1))
             given = work.step(_net(given.to(history.schema), "doc_id", *GROUP))
@@ -90,21 +99,22 @@ class TokenLedger:
         commits = self._commits()
         if any(commit.batch_id == batch_id for commit in commits):
             return False
-        attempt = f"{len(commits):012d}-{uuid.uuid4().hex}"
+        attempt = _new_attempt(len(commits))
         folder = f"{self.path}/batches/{attempt}"
         deltas = materialize(_net(deltas.to(StructType.fromDDL(_DELTAS)), "doc_id", *GROUP), f"{folder}/deltas")
-        before = self._read(commits[-1:], "totals", _TOTALS)
+        before = self._read(_tables(commits[-1:], "totals"), _TOTALS)
         materialize(_net(before.unionByName(deltas.drop("doc_id")), *GROUP), f"{folder}/totals")
         filesystem.write_bytes(self.spark, f"{self.path}/commits/{attempt}={quote(batch_id, safe='')}", b"")
         return True
 
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` of each group that has documents, as of the last commit."""
-        return self._read(self._commits()[-1:], "totals", _TOTALS)
+        return self._read(_tables(self._commits()[-1:], "totals"), _TOTALS)
 
     def deltas(self, batch_id: str) -> DataFrame:
         """What a batch changed, by document and group. A revision that changed nothing has no row."""
-        return self._read([commit for commit in self._commits() if commit.batch_id == batch_id], "deltas", _DELTAS)
+        commits = [commit for commit in self._commits() if commit.batch_id == batch_id]
+        return self._read(_tables(commits, "deltas"), _DELTAS)
 
     def batch_ids(self) -> list[str]:
         return [commit.batch_id for commit in self._commits()]
@@ -114,10 +124,31 @@ class TokenLedger:
         parts = (name.split("=") for name in names)
         return [_Commit(f"{self.path}/batches/{attempt}", unquote(batch_id)) for attempt, batch_id in parts]
 
-    def _read(self, commits: list[_Commit], table: str, schema: str) -> DataFrame:
-        if not commits:
+    def _history(self, commits: list[_Commit]) -> list[str]:
+        """The tables that add up to each document's counts: the last snapshot, and the deltas since."""
+        if not (markers := filesystem.find(self.spark, self.path, "snapshots/*.complete")):
+            return _tables(commits, "deltas")
+        snapshot = markers[-1].rpartition("/")[2].removesuffix(".complete")
+        return [f"{self.path}/snapshots/{snapshot}", *_tables(commits[int(snapshot.partition("-")[0]) :], "deltas")]
+
+    def _fold(self, tables: list[str], batches: int) -> str:
+        snapshot = f"{self.path}/snapshots/{_new_attempt(batches)}"
+        materialize(_net(self._read(tables, _DELTAS), "doc_id", *GROUP), snapshot)
+        filesystem.write_bytes(self.spark, f"{snapshot}.complete", b"")
+        return snapshot
+
+    def _read(self, tables: list[str], schema: str) -> DataFrame:
+        if not tables:
             return empty_table(self.spark, StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).parquet(*(filesystem.literal(f"{c.folder}/{table}") for c in commits))
+        return self.spark.read.schema(schema).parquet(*map(filesystem.literal, tables))
+
+
+def _new_attempt(batches: int) -> str:
+    return f"{batches:012d}-{uuid.uuid4().hex}"
+
+
+def _tables(commits: list[_Commit], name: str) -> list[str]:
+    return [f"{commit.folder}/{name}" for commit in commits]
 
 
 def _matching(entries: DataFrame, changes: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -77,3 +78,23 @@ def test_signed_deltas_mix_with_counts(spark, tmp_path):
     assert totals_of(ledger) == [("a", "de", "v1", 1, 7), ("a", "en", "v1", 1, 20)]
     ledger.commit("delete", deleted=moved)
     assert totals_of(ledger) == [("a", "en", "v1", 1, 20)]
+
+
+def test_old_batches_are_folded_and_an_unfinished_snapshot_is_ignored(spark, tmp_path, monkeypatch):
+    def counts(doc_id, n_tokens):
+        return spark.createDataFrame([(doc_id, "a", "en", "v1", n_tokens)], COUNTS).coalesce(1)
+
+    ledger = TokenLedger(spark, str(tmp_path), fold_after=2)
+    for doc_id in range(3):
+        ledger.commit(f"insert {doc_id}", counts(doc_id, 10))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "write_bytes", Mock(side_effect=OSError))
+        ledger.commit("revise", counts(0, 7))
+    # Made-up damage to the unfinished snapshot, and then to the folded batches: neither may be read again.
+    for file in tmp_path.glob("snapshots/*/*.parquet"):
+        file.write_text("damaged")
+    ledger.commit("revise", counts(0, 7))
+    for file in tmp_path.glob("batches/00000000000[012]-*/deltas/*.parquet"):
+        file.write_text("damaged")
+    ledger.commit("revise again and delete", counts(0, 5), deleted=counts(1, 0))
+    assert totals_of(ledger) == [("a", "en", "v1", 2, 15)]
