@@ -6,15 +6,17 @@ hashes, and one end token after each text. A null or empty text is just that tok
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.llm import arrays
@@ -23,6 +25,7 @@ from paycanon.llm.maxent import MaxEntModel, ModelShape
 from paycanon.llm.postings import count_keys
 from paycanon.llm.texts import SPLIT_AT_SPACE, Texts, blocks
 from paycanon.llm.workspace import workspace
+from paycanon.sources import filesystem
 from paycanon.workers import prepare_workers
 
 SMOOTHING = 0.1
@@ -58,6 +61,31 @@ class LanguageModel:
     frequent: Broadcast[_FrequentTokens]
     maxent: Broadcast[MaxEntModel]
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, from which any later session can :meth:`load` it."""
+        self.counts.write.parquet(f"{path}/counts")
+        np.savez_compressed(
+            content := io.BytesIO(),
+            shape=json.dumps(astuple(self.maxent.value.shape)),
+            totals=[self.train_tokens, self.distinct_tokens],
+            hashes=self.frequent.value.hashes,
+            counts=self.frequent.value.counts,
+            weights=self.maxent.value.weights,
+        )
+        filesystem.write_bytes(self.counts.sparkSession, f"{path}/weights.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = np.load(io.BytesIO(filesystem.read_bytes(spark, f"{path}/weights.npz")))
+        contexts, *sizes = json.loads(saved["shape"].item())
+        shape = ModelShape(tuple(map(tuple, contexts)), *sizes)
+        tokens, distinct = saved["totals"].tolist()
+        frequent = _FrequentTokens(saved["hashes"], saved["counts"])
+        model = replace(_unigram_model(shape, frequent, tokens, distinct), weights=saved["weights"])
+        counts = spark.read.parquet(filesystem.literal(f"{path}/counts"))
+        broadcast = prepare_workers(spark).sparkContext.broadcast
+        return cls(counts, tokens, distinct, broadcast(frequent), broadcast(model))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` and ``score``.
 
@@ -142,7 +170,7 @@ def train_language_model(
         most_frequent = _FrequentTokens(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy())
         frequent = broadcast(most_frequent)
 
-        model = MaxEntModel.unigram(shape, (most_frequent.counts + SMOOTHING) / _smoothed_total(tokens, distinct))
+        model = _unigram_model(shape, most_frequent, tokens, distinct)
         for step in range(epochs * steps):
             part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step % steps).select("text")
             start = broadcast(model)
@@ -153,6 +181,10 @@ def train_language_model(
     return LanguageModel(counts, tokens, distinct, frequent, broadcast(model))
 
 
+def _unigram_model(shape: ModelShape, frequent: _FrequentTokens, tokens: int, distinct: int) -> MaxEntModel:
+    return MaxEntModel.unigram(shape, (frequent.counts + SMOOTHING) / _smoothed_total(tokens, distinct))
+
+
 def _smoothed_total(tokens: int, distinct: int) -> float:
     return tokens + SMOOTHING * (distinct + 1)
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from paycanon.llm.language_model import train_language_model
+from paycanon.llm.language_model import LanguageModel, train_language_model
 from paycanon.llm.maxent import MaxEntModel, ModelShape
 from tests.llm import brute_force
 from tests.llm.corpora import frame, in_order, odd_documents, prose, tuples
@@ -56,3 +56,14 @@ def test_held_out_text_is_predicted_from_a_word_that_stands_two_back(spark):
 def test_a_model_of_no_documents_scores_zero(spark):
     scored = train_language_model(frame(spark, []), SMALL, steps=1).score(frame(spark, [(1, "a b")]))
     assert tuples(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
+
+
+def test_a_saved_model_scores_as_the_trained_one(spark, tmp_path):
+    docs = frame(spark, [(seed, prose(seed, 40, vocabulary=30)) for seed in range(20)])
+    shape = ModelShape(contexts=((1,), (1, 3)), fan_out=4, table_bits=8)
+    model = train_language_model(docs, shape, steps=1, broadcast_tokens=10)
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    columns = ("doc_id", "n_known", "round(base_score, 9)", "round(score, 9)")
+    assert loaded.maxent.value.shape == shape
+    assert tuples(loaded.score(docs), *columns) == tuples(model.score(docs), *columns)
