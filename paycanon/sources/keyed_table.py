@@ -54,11 +54,11 @@ class KeyedTable:
         return self._current(_outermost(self._complete())).drop(_BATCH)
 
     def has_batch(self, number: int) -> bool:
-        return any(first <= number <= last for first, last in self._complete())
+        return _covers(self._complete(), number)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Add a batch with at most one row per key. A batch that is already there is left as it is."""
-        if self.has_batch(number):
+        if _covers(complete := self._complete(), number):
             return
         batch = rows.to(self.schema).withColumn(_BATCH, F.lit(number).cast("bigint"))
         self._write(batch, (number, number))
@@ -66,18 +66,20 @@ class KeyedTable:
         while (number + 1) % (width * self._fan_in) == 0:
             width *= self._fan_in
         if width > 1:
-            self._fold((number + 1 - width, number))
+            self._fold((number + 1 - width, number), [*complete, (number, number)])
 
     def superseded(self) -> list[str]:
         """Folders that readers no longer use. Those of earlier runs are left for an operator to remove."""
-        complete = self._complete()
+        return self._superseded(self._complete())
+
+    def _superseded(self, complete: Sequence[_Span]) -> list[str]:
         return [self._folder(span) for span in sorted(set(complete) - set(_outermost(complete)))]
 
-    def _fold(self, span: _Span) -> None:
+    def _fold(self, span: _Span, complete: Sequence[_Span]) -> None:
         # What the previous fold superseded goes only now, so that readers had time to finish.
-        for folder in self.superseded():
+        for folder in self._superseded(complete):
             self._own.release(folder)
-        parts = [part for part in _outermost(self._complete()) if part[0] >= span[0]]
+        parts = [part for part in _outermost(complete) if part[0] >= span[0]]
         self._write(self._current(parts), span)
 
     def _current(self, spans: Sequence[_Span]) -> DataFrame:
@@ -102,6 +104,10 @@ class KeyedTable:
         return [(int(first), int(last)) for _, first, last in names]
 
 
+def _covers(spans: Sequence[_Span], number: int) -> bool:
+    return any(first <= number <= last for first, last in spans)
+
+
 def _outermost(spans: Sequence[_Span]) -> list[_Span]:
     """The spans that lie inside no other."""
     kept: list[_Span] = []
