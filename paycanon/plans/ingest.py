@@ -126,8 +126,8 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     """Let each event replace all stored rows with its id, in whichever partition they lie.
 
     Of the store as a whole only ids and load times are read. An event that equals its one stored row
-    changes nothing, and only the partitions that gain or lose a row are rewritten. Returns
-    ``event_id`` and ``action``: ``updated`` if the id was stored, and otherwise ``inserted``.
+    changes nothing. Only partitions that lose a row are rewritten; those that just gain rows keep their
+    files. Returns ``event_id`` and ``action``: ``updated`` if the id was stored, and otherwise ``inserted``.
     """
     with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
         incoming = materialize(latest_per_event(events), f"{steps}/incoming")
@@ -143,7 +143,7 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
         arriving, leaving = incoming, matched
         if (same := _already_stored(store, incoming, matched, f"{steps}/same")) is not None:
             arriving, leaving = (rows.join(same, "event_id", "left_anti") for rows in (incoming, matched))
-        touched = rewrite.take(leaving.select(F.inline("places")).union(arriving.select(*PARTITION_COLUMNS)))
+        touched = rewrite.take(leaving.select(F.inline("places")))
         rewrite.add(join_per_key(touched, leaving.select("event_id"), ["event_id"], "left_anti").unionByName(arriving))
 
         updated = matched.select("event_id", F.lit("updated").alias("action"))

@@ -127,25 +127,36 @@ class EventStore(PartitionedTable):
         """Finish a rewrite that stopped midway. Every write does this first."""
         for entry in self.unfinished():
             log.warning("finishing the interrupted rewrite %s", entry)
-            self._apply(entry)
+            self._apply(entry, resumed=True)
 
     def _new_entry(self) -> tuple[OwnFolders, str]:
         self.require_partitioned()
         own = OwnFolders(self.spark)
         return own, own.create(f"{self.path}/{_JOURNAL}/{uuid.uuid4().hex}")
 
-    def _apply(self, entry: str) -> None:
+    def _apply(self, entry: str, resumed: bool = False) -> None:
         parts = [filesystem.literal(part) for part in filesystem.find(self.spark, entry, "rows-*")]
         rows = self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_table(self.spark, self.schema)
-        if not filesystem.exists(self.spark, f"{entry}/partitions"):
+        if filesystem.exists(self.spark, f"{entry}/partitions"):
+            self._publish(rows, read_table(self.spark, f"{entry}/partitions", _TAKEN), resumed)
+        else:
             super().replace_partitions(rows, self.partitions())
-        elif partitions := self.partitions_of(taken := read_table(self.spark, f"{entry}/partitions", _TAKEN)):
-            if taken.where("files IS NOT NULL").isEmpty():
-                super().replace_partitions(rows, partitions)
-            else:
-                self.replace_files(rows, taken)
         self._mark_applied(entry)
 
+    def _publish(self, rows: DataFrame, taken: DataFrame, resumed: bool) -> None:
+        """Replace the ``taken`` partitions by their rows, and add the other rows to theirs."""
+        replaced, filled = self.partitions_of(taken), self.partitions_of(rows)
+        replacing, added = rows.where(self.is_among(replaced)), rows.where(~self.is_among(replaced))
+        if not taken.where("files IS NOT NULL").isEmpty():
+            self.replace_files(replacing, taken)
+        elif replaced:
+            super().replace_partitions(replacing, replaced - filled)
+        if growing := filled - replaced:
+            if resumed:
+                # These ids were new, so any that is stored now was put there by the attempt that stopped.
+                added = added.join(self.read_partitions(growing).select("event_id").distinct(), "event_id", "left_anti")
+            super().append(added)
+
     def _mark_ready(self, entry: str) -> None:
         filesystem.write_bytes(self.spark, f"{entry}/{_READY}", b"")
 
@@ -160,7 +171,10 @@ class EventStore(PartitionedTable):
 
 @dataclass(frozen=True)
 class Rewrite:
-    """A journal entry in the making. It replaces the partitions that it takes, or all if ``take`` is not called."""
+    """A journal entry in the making. It replaces the partitions that it takes, or all if ``take`` is not called.
+
+    Rows for other partitions go beside the files that these have, and need event ids that none of them holds.
+    """
 
     store: EventStore
     entry: str

@@ -118,12 +118,11 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows belong in: as many values as the table has folders for them."""
-        as_text = (f"coalesce(string({name}), '')" for name in self.columns)
-        return set(map(tuple, rows.select(*self.columns).distinct().selectExpr(*as_text).collect()))
+        return set(map(tuple, rows.select(*self.columns).distinct().select(*self._as_text()).collect()))
 
     def is_among(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of these partitions."""
-        return F.concat_ws("/", *self.columns).isin(["/".join(partition) for partition in partitions])
+        return F.concat_ws("/", *self._as_text()).isin(["/".join(partition) for partition in partitions])
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder, whether or not it still holds rows."""
@@ -158,6 +157,9 @@ class PartitionedTable:
         notes = holding.withColumn("note", F.lit("A later write left this partition without rows."))
         write_partitions(notes, self.path, self.columns, "text", True, **{"mapreduce.output.basename": "_vacated"})
 
+    def _as_text(self) -> list[Column]:
+        return [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.columns]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return clustered(rows.selectExpr(*self.schema.names), self.columns) if self.shuffle else rows
 

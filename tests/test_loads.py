@@ -207,6 +207,32 @@ def test_a_merge_skips_only_events_that_equal_their_single_stored_row(spark, sto
     assert files_in(f"{store.path}/event_date=2026-04-20") == untouched
 
 
+def test_a_merge_keeps_the_files_of_partitions_that_only_gain_events(spark, store):
+    kept, moved = event(event_id="kept"), event("2026-04-21 08:00", event_id="moved")
+    store.replace(events(spark, kept, moved))
+    untouched = files_in(f"{store.path}/event_date=2026-04-20")
+    arriving = [event(event_id="moved"), event(event_id="new")]
+    upsert_events(store, events(spark, *arriving))
+    assert rows_of(store.read().orderBy("event_id")) == [kept, *arriving]
+    assert untouched.items() < files_in(store.path).items()
+
+
+@pytest.mark.parametrize("published", [0, 1, 2])
+def test_a_merge_that_stopped_while_adding_files_stores_each_event_once(spark, store, monkeypatch, published):
+    store.replace(events(spark, event(event_id="kept"), event(event_id="kept")))
+    append = PartitionedTable.append
+
+    def stop_after_some(table, rows):
+        append(table, rows.limit(published))
+        power_cut()
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "append", stop_after_some)
+        upsert_events(store, events(spark, event(event_id="a"), event("2026-04-21 08:00", event_id="b")))
+    store.recover()
+    assert values_of(store.read(), "event_id") == ["a", "b", "kept", "kept"]
+
+
 def test_a_merge_can_start_a_store(spark, folders, exports, store):
     write_exports(exports, [card(), card()])
     assert values_of(merge(spark, folders, NOW), "action") == ["inserted"]
