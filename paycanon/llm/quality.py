@@ -27,6 +27,9 @@ from paycanon.llm.columns import (
 from paycanon.llm.lines import count_documents, line_hash, positions_or_none, text_without_lines
 from paycanon.llm.workspace import Workspace, workspace
 
+# A run of ASCII white space that is anything but a single space.
+_IRREGULAR_GAP = r"\s(?:\s+|(?<! ))"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -125,22 +128,26 @@ def _repeated_words(words: Column, width: int) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.lit(width), start - F.get(starts, i - 1))))
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        # Most texts repeat nothing, which a hash set shows without sorting.
-        return F.when(_surplus(windows) > 0, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+        # Most texts repeat nothing, which distinct hashes prove. In the others, the words themselves decide.
+        may_repeat = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) < F.size(windows)
+        numbered = F.transform(
+            windows, lambda window, i: F.struct(F.xxhash64(window), window.alias("window"), i.alias("start"))
+        )
+        return F.when(may_repeat, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (width - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    windows = F.arrays_zip(*(F.slice(words, 1 + shift, F.size(words) - (width - 1)) for shift in range(width)))
     return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    def describe(words: Column) -> Column:
-        normalised = F.regexp_replace(lower(F.array_join(words, " ")), "[0-9]+", "0")
-        return F.struct(line_hash(normalised).alias("line_hash"), F.size(words).alias("words"))
-
-    lines = docs.select(*DOCUMENT_KEY, "host", F.posexplode(lines_of(whole_text())).alias("position", "line"))
-    return with_fields(lines, let(words_of(F.col("line")), describe)).drop("line")
+    line = F.col("line")
+    normalised = F.regexp_replace(lower(line), "[0-9]+", "0")
+    words = F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
+    return (
+        docs.select(*DOCUMENT_KEY, "host", F.posexplode(lines_of(whole_text())).alias("position", "line"))
+        .withColumn("line", F.trim(F.regexp_replace(line, _IRREGULAR_GAP, " ")))
+        .select(*DOCUMENT_KEY, "host", "position", line_hash(normalised).alias("line_hash"), words.alias("words"))
+    )
 
 
 def _boilerplate_per_document(lines: DataFrame, rules: QualityRules, work: Workspace) -> DataFrame:
