@@ -39,6 +39,13 @@ def test_text_measures_match_brute_force(spark):
     assert tuples(judge_quality(frame(spark, documents)), *columns) == in_order(expected)
 
 
+def test_boilerplate_is_found_through_any_ascii_white_space(spark):
+    lines = ["see you soon", "\tsee \x0byou\x0csoon\r", "  see   you\tsoon ", "see\xa0you soon", " \t", "", "\r"]
+    documents = [(n, f"{prose(n, 12)}\n{line}") for n, line in enumerate(lines)]
+    result = judge_quality(frame(spark, documents), QualityRules(max_line_documents=2))
+    assert tuples(result, "doc_id", "n_boilerplate_words") == list(enumerate([3, 3, 3, 0, 0, 0, 0]))
+
+
 def test_boilerplate_is_judged_by_host_and_depleted_documents_go(spark):
     footer, banner = "Copyright 2024  Some Shop", prose(0, 60)
     big = [(n, f"{prose(100 + n, 20)}\n{footer.replace('2024', str(2000 + n))}", "big") for n in range(5)]
