@@ -32,15 +32,17 @@ SMOOTHING = 0.1
 
 _END_TOKEN = np.uint64(0)
 _ROWS_PER_BLOCK = 2048
+_LEAVES_PER_BLOCK = 4096
 _CHANGE = "block int, uses binary, change binary"
 
 
 @dataclass(frozen=True)
 class _FrequentTokens:
-    """The hashes and counts of the most frequent tokens, in descending order."""
+    """The hashes and counts of the most frequent tokens, in descending order, and the number of all types."""
 
     hashes: np.ndarray
     counts: np.ndarray
+    distinct: int
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -50,10 +52,17 @@ class _FrequentTokens:
         """Each token's rank, or -1."""
         return self._index.get_indexer(hashes)
 
+    def leaves(self, hashes: np.ndarray) -> np.ndarray:
+        """Each known token's rank. Those without one are hashed over as many further leaves as they are."""
+        leaves = self.ranks(hashes)
+        others = np.flatnonzero(leaves < 0)
+        leaves[others] = len(self.hashes) + hashes[others].view(np.int64) % max(self.distinct - len(self.hashes), 1)
+        return leaves
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. What it broadcasts has a fixed size; the counts of all tokens stay in a table."""
+    """A trained model. It broadcasts weights and a prior for each leaf; the counts of all tokens stay in a table."""
 
     counts: DataFrame
     train_tokens: int
@@ -70,6 +79,8 @@ class LanguageModel:
             totals=[self.train_tokens, self.distinct_tokens],
             hashes=self.frequent.value.hashes,
             counts=self.frequent.value.counts,
+            priors=np.concatenate(self.maxent.value.priors),
+            level_ends=np.cumsum([len(level) for level in self.maxent.value.priors]),
             weights=self.maxent.value.weights,
         )
         filesystem.write_bytes(self.counts.sparkSession, f"{path}/weights.npz", content.getvalue())
@@ -80,9 +91,9 @@ class LanguageModel:
         contexts, *sizes = json.loads(saved["shape"].item())
         shape = ModelShape(tuple(map(tuple, contexts)), *sizes)
         tokens, distinct = saved["totals"].tolist()
-        frequent = _FrequentTokens(saved["hashes"], saved["counts"])
-        model = replace(_unigram_model(shape, frequent, tokens, distinct), weights=saved["weights"])
+        frequent = _FrequentTokens(saved["hashes"], saved["counts"], distinct)
         counts = spark.read.parquet(filesystem.literal(f"{path}/counts"))
+        model = MaxEntModel(shape, np.split(saved["priors"], saved["level_ends"][:-1]), saved["weights"])
         broadcast = prepare_workers(spark).sparkContext.broadcast
         return cls(counts, tokens, distinct, broadcast(frequent), broadcast(model))
 
@@ -101,26 +112,38 @@ class LanguageModel:
                 hashes, bounds = _tokens(block["text"])
                 ranks = frequent.value.ranks(hashes)
                 others = np.flatnonzero(ranks < 0)
+                other_bounds = np.searchsorted(others, bounds)
+                # A token without a rank counts as unseen. If the join finds it, its lift moves it to its own leaf.
+                leaves = np.where(ranks < 0, frequent.value.distinct, ranks)
+                features = maxent.value.features(hashes, bounds)
+                lifts = maxent.value.token_gains(frequent.value.leaves(hashes[others]), features[:, others])
+                lifts -= maxent.value.token_gains(leaves[others], features[:, others])
                 results = {
                     "n_tokens": np.diff(bounds),
                     "above_unseen": arrays.row_sums(known[ranks], bounds),
-                    "gain": maxent.value.gains(_leaves(ranks, maxent.value.shape), bounds),
-                    "others": arrays.to_lists(hashes[others].view(np.int64), np.searchsorted(others, bounds)),
+                    "gain": maxent.value.gains(leaves, bounds, features),
+                    "others": arrays.to_lists(hashes[others].view(np.int64), other_bounds),
+                    "lifts": arrays.to_lists(lifts, other_bounds),
                 }
                 yield pa.record_batch({name: block[name] for name in DOCUMENT_KEY} | results)
 
         key = document_key() | {"doc_id": F.col("doc_id").cast("bigint")}
         scored = docs.select(*named(key), "text").mapInArrow(
             score_blocks,
-            "doc_id bigint, text_hash bigint, n_tokens bigint, above_unseen double, gain double, others array<bigint>",
+            "doc_id bigint, text_hash bigint, n_tokens bigint, above_unseen double, gain double, "
+            "others array<bigint>, lifts array<double>",
         )
         with workspace(docs.sparkSession, "scoring") as work:
             scored = work.step(scored.withColumn("serial", F.monotonically_increasing_id()))
             rare = (
-                scored.select("serial", F.explode("others").alias("key"))
+                scored.select("serial", F.inline(F.arrays_zip("others", "lifts")).alias("key", "lift"))
                 .join(self.counts, "key")
                 .groupBy("serial")
-                .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_above"))
+                .agg(
+                    F.count("*").alias("n_rare"),
+                    F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_above"),
+                    F.sum("lift").alias("rare_gain"),
+                )
             )
             base = F.col("n_tokens") * np.log10(SMOOTHING / total) + F.expr("above_unseen + coalesce(rare_above, 0)")
             per_document = (
@@ -131,7 +154,7 @@ class LanguageModel:
                     F.max("n_tokens").alias("n_tokens"),
                     F.expr("max(n_tokens - n_others + coalesce(n_rare, 0)) AS n_known"),
                     F.max(base).alias("base_score"),
-                    F.max(base + F.col("gain")).alias("score"),
+                    F.max(base + F.expr("gain + coalesce(rare_gain, 0)")).alias("score"),
                 )
             )
             return join_results(docs, work.result(per_document), key)
@@ -153,7 +176,8 @@ def train_language_model(
     therefore depend a little on how the input is partitioned. Without rows, every score is 0.
 
     Args:
-        broadcast_tokens: At most this many counts are broadcast. Scoring finds all others by a join.
+        broadcast_tokens: At most this many counts are broadcast. Scoring finds all others by a join,
+            and their tokens find their leaves by hash.
     """
     spark = prepare_workers(docs.sparkSession)
     broadcast = spark.sparkContext.broadcast
@@ -167,10 +191,10 @@ def train_language_model(
         # The filter bounds what is sorted: few tokens can each hold such a share of the corpus.
         top = counts.where(F.col("n") >= tokens // (32 * broadcast_tokens)).orderBy(F.desc("n"), "key")
         top = top.limit(broadcast_tokens).toArrow()
-        most_frequent = _FrequentTokens(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy())
+        most_frequent = _FrequentTokens(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy(), distinct)
         frequent = broadcast(most_frequent)
 
-        model = _unigram_model(shape, most_frequent, tokens, distinct)
+        model = _unigram_model(shape, counts, most_frequent, tokens)
         for step in range(epochs * steps):
             part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step % steps).select("text")
             start = broadcast(model)
@@ -181,8 +205,33 @@ def train_language_model(
     return LanguageModel(counts, tokens, distinct, frequent, broadcast(model))
 
 
-def _unigram_model(shape: ModelShape, frequent: _FrequentTokens, tokens: int, distinct: int) -> MaxEntModel:
-    return MaxEntModel.unigram(shape, (frequent.counts + SMOOTHING) / _smoothed_total(tokens, distinct))
+def _unigram_model(shape: ModelShape, counts: DataFrame, frequent: _FrequentTokens, tokens: int) -> MaxEntModel:
+    mass, ranked = np.zeros(frequent.distinct), len(frequent.counts)
+    mass[:ranked] = frequent.counts + SMOOTHING
+    if ranked < frequent.distinct:
+        blocks_of_leaves = _hashed_mass(counts, frequent).toArrow()
+        for first, packed in zip(blocks_of_leaves["first"].to_pylist(), blocks_of_leaves["mass"]):
+            mass[ranked + first : ranked + first + _LEAVES_PER_BLOCK] = np.frombuffer(packed.as_py(), np.float32)
+    mass /= _smoothed_total(tokens, frequent.distinct)
+    return MaxEntModel.unigram(shape, mass)
+
+
+def _hashed_mass(counts: DataFrame, frequent: _FrequentTokens) -> DataFrame:
+    """For each block of the leaves that tokens find by hash: its first leaf, and their smoothed counts."""
+    leaves = frequent.distinct - len(frequent.counts)
+    if len(frequent.counts):
+        n, key = int(frequent.counts[-1]), int(frequent.hashes.view(np.int64)[-1])
+        counts = counts.where((F.col("n") < n) | (F.col("n") == n) & (F.col("key") > key))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        first = rows["first"][0].as_py()
+        size = min(_LEAVES_PER_BLOCK, leaves - first)
+        mass = np.bincount(rows["leaf"].to_numpy() - first, rows["n"].to_numpy() + SMOOTHING, size)
+        return pa.table({"first": [first], "mass": [mass.astype(np.float32).tobytes()]})
+
+    leaf = F.pmod("key", F.lit(leaves))
+    placed = counts.select("n", leaf.alias("leaf"), (leaf - leaf % _LEAVES_PER_BLOCK).alias("first"))
+    return placed.groupBy("first").applyInArrow(add_up, "first bigint, mass binary")
 
 
 def _smoothed_total(tokens: int, distinct: int) -> float:
@@ -194,10 +243,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END_TOKEN), words.bounds + np.arange(len(words.bounds))
 
 
-def _leaves(ranks: np.ndarray, shape: ModelShape) -> np.ndarray:
-    return np.where(ranks < 0, shape.shortlist, np.minimum(ranks, shape.shortlist))
-
-
 def _mean_changes(
     texts: DataFrame, frequent: Broadcast[_FrequentTokens], start: Broadcast[MaxEntModel], rate: float
 ) -> DataFrame:
@@ -212,7 +257,7 @@ def _mean_changes(
         seen = np.zeros(len(model.weights), np.int64)
         for text in (batch["text"][rows] for batch in batches for rows in blocks(batch["text"])):
             hashes, bounds = _tokens(text)
-            model.learn(_leaves(frequent.value.ranks(hashes), model.shape), bounds, seen, rate)
+            model.learn(frequent.value.leaves(hashes), model.features(hashes, bounds), seen, rate)
         for block, first in enumerate(range(0, len(seen), _ROWS_PER_BLOCK)):
             uses = seen[first : first + _ROWS_PER_BLOCK]
             if len(used := first + np.flatnonzero(uses)):

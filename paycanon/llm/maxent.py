@@ -4,9 +4,9 @@ After Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov e
 for training large scale neural network language models" (2011).
 
 A word is predicted in small steps: its class, its subclass, and then the word itself, each by a
-softmax over ``fan_out`` choices. Classes are ranges of frequency rank. The last class holds all
-rarer words, which share its probability by their counts. Each softmax adds the weights of hashed
-context features to the unigram distribution, so a model without weights is the unigram model.
+softmax over ``fan_out`` choices. Words are the leaves of that tree, in order of frequency. The last
+class holds a tree of the rarer words, whose depth grows with their number. Each softmax adds the weights
+of hashed context features to the unigram distribution, so a model without weights is the unigram model.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ class ModelShape:
 
     Attributes:
         contexts: For each feature, how far back its words stand: a bigram, a trigram and a skip bigram.
-        depth: The number of softmaxes on the way to a word.
+        depth: The number of softmaxes on the way to a word of the shortlist.
         table_bits: Each feature has 2 to this many hashed rows of weights at each depth.
     """
 
@@ -42,13 +42,9 @@ class ModelShape:
 
     @property
     def shortlist(self) -> int:
-        """The number of words with a leaf of their own, and so the leaf of all others."""
+        """The number of words outside the last class, and so the first leaf within it."""
         return (self.fan_out - 1) * self.fan_out ** (self.depth - 1)
 
-    @property
-    def rows(self) -> int:
-        return self.depth * len(self.contexts) << self.table_bits
-
 
 @dataclass(frozen=True)
 class MaxEntModel:
@@ -58,27 +54,39 @@ class MaxEntModel:
 
     @classmethod
     def unigram(cls, shape: ModelShape, probabilities: np.ndarray) -> MaxEntModel:
-        """The untrained model, from the probabilities of the most frequent words in descending order."""
-        mass, listed = np.zeros(shape.fan_out**shape.depth), probabilities[: shape.shortlist]
-        mass[: len(listed)], mass[shape.shortlist] = listed, max(1 - listed.sum(), 1e-15)
-        priors = []
-        for level in range(shape.depth):
-            children = mass.reshape(shape.fan_out**level, shape.fan_out, -1).sum(axis=2)
-            priors.append((children / children.sum(axis=1, keepdims=True).clip(1e-300)).astype(np.float32))
-        return cls(shape, priors, np.zeros((shape.rows, shape.fan_out), np.float32))
-
-    def gains(self, leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text, by how much its log10 probability exceeds that under the unigram model."""
+        """The untrained model, from the probability of each leaf. One more leaf takes what they leave over."""
+        mass = np.zeros(max(len(probabilities), shape.shortlist) + 1, np.float32)
+        mass[: len(probabilities)], mass[len(probabilities)] = probabilities, max(1 - probabilities.sum(), 1e-15)
+        head, tail = np.zeros(shape.fan_out**shape.depth), mass[shape.shortlist :]
+        head[: shape.shortlist], head[shape.shortlist] = mass[: shape.shortlist], tail.sum(dtype=np.float64)
+        priors = _tree_priors(head, shape.fan_out) + _tree_priors(tail, shape.fan_out)
+        rows = len(priors) * len(shape.contexts) << shape.table_bits
+        return cls(shape, priors, np.zeros((rows, shape.fan_out), np.float32))
+
+    def features(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each context and token, a hash of the earlier words, which are given as 64-bit numbers."""
+        return np.stack([self._context_hashes(words, bounds, context) for context in self.shape.contexts])
+
+    def gains(self, leaves: np.ndarray, bounds: np.ndarray, features: np.ndarray | None = None) -> np.ndarray:
+        """For each text, by how much its log10 probability exceeds that under the unigram model.
+
+        ``features`` may be left out where the leaves themselves are the words' numbers.
+        """
+        features = self.features(leaves, bounds) if features is None else features
+        return arrays.row_sums(self.token_gains(leaves, features), bounds)
+
+    def token_gains(self, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Like :meth:`gains`, for each token."""
         gains = np.zeros(len(leaves))
-        for tokens, rows, prior, targets in self._decisions(leaves, bounds):
+        for tokens, rows, prior, targets in self._decisions(leaves, features):
             odds, normaliser = self._odds(rows, prior)
             gains[tokens] += np.log10(odds[np.arange(len(tokens)), targets] / normaliser)
-        return arrays.row_sums(gains, bounds)
+        return gains
 
-    def learn(self, leaves: np.ndarray, bounds: np.ndarray, seen: np.ndarray, rate: float) -> None:
+    def learn(self, leaves: np.ndarray, features: np.ndarray, seen: np.ndarray, rate: float) -> None:
         """Follow the gradient of the texts' log-likelihood, in place. ``seen`` counts the uses of each row."""
         flat, columns = self.weights.reshape(-1), np.arange(self.shape.fan_out)
-        for tokens, rows, prior, targets in self._decisions(leaves, bounds):
+        for tokens, rows, prior, targets in self._decisions(leaves, features):
             odds, normaliser = self._odds(rows, prior)
             gradient = odds * prior / -normaliser[:, None]
             gradient[np.arange(len(tokens)), targets] += 1
@@ -98,14 +106,18 @@ class MaxEntModel:
         return odds, np.einsum("ij,ij->i", odds, prior)
 
     def _decisions(
-        self, leaves: np.ndarray, bounds: np.ndarray
+        self, leaves: np.ndarray, features: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of softmaxes: their tokens, each feature's weight rows, the priors and the right choices."""
         shape = self.shape
-        features = np.stack([self._context_hashes(leaves, bounds, context) for context in shape.contexts])
+        listed, others = np.flatnonzero(leaves < shape.shortlist), np.flatnonzero(leaves >= shape.shortlist)
         for level, priors in enumerate(self.priors):
-            tokens = np.flatnonzero(leaves < shape.shortlist) if level else np.arange(len(leaves))
-            choices = leaves[tokens] // shape.fan_out ** (shape.depth - 1 - level)
+            if level < shape.depth:
+                tokens = listed if level else np.arange(len(leaves))
+                choices = np.minimum(leaves[tokens], shape.shortlist) // shape.fan_out ** (shape.depth - 1 - level)
+            else:
+                tokens = others
+                choices = (leaves[tokens] - shape.shortlist) // shape.fan_out ** (len(self.priors) - 1 - level)
             nodes = choices // shape.fan_out
             targets = choices - nodes * shape.fan_out
             hashed = (features.take(tokens, axis=1) + nodes.view(np.uint64)) * _FEATURE_MULTIPLIER
@@ -116,10 +128,21 @@ class MaxEntModel:
                 yield tokens[batch], rows[:, batch], priors.take(nodes[batch], axis=0), targets[batch]
 
     @staticmethod
-    def _context_hashes(leaves: np.ndarray, bounds: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
-        hashes = np.zeros(len(leaves), np.uint64)
+    def _context_hashes(words: np.ndarray, bounds: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
+        hashes = np.zeros(len(words), np.uint64)
         for distance in context:
-            earlier = np.roll(leaves, distance) + 2
+            earlier = np.roll(words, distance) + 2
             earlier[arrays.ranges(bounds[:-1], np.minimum(np.diff(bounds), distance))] = 1
             hashes = arrays.mix(hashes + earlier.view(np.uint64))
         return hashes
+
+
+def _tree_priors(mass: np.ndarray, fan_out: int) -> list[np.ndarray]:
+    """From the root of a tree down to these leaves, how each node divides its mass; evenly if it has none."""
+    priors = []
+    while len(mass) > 1:
+        children = np.pad(mass, (0, -len(mass) % fan_out)).reshape(-1, fan_out)
+        mass = children.sum(axis=1)
+        shares = np.full(children.shape, 1 / fan_out, np.float32)
+        priors.insert(0, np.divide(children, mass[:, None], out=shares, where=mass[:, None] > 0))
+    return priors

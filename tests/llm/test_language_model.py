@@ -53,6 +53,27 @@ def test_held_out_text_is_predicted_from_a_word_that_stands_two_back(spark):
     assert max(gains[n] for n in range(20, 40)) < 0
 
 
+@pytest.mark.parametrize("broadcast_tokens", [1000, 5])
+def test_words_beyond_the_shortlist_predict_each_other(spark, broadcast_tokens):
+    shape = ModelShape(fan_out=4, depth=1, table_bits=11)
+    training = [(n, f"a b c left{n % 40} right{n % 40}") for n in range(4000)]
+    model = train_language_model(frame(spark, training), shape, steps=2, broadcast_tokens=broadcast_tokens)
+    swapped = [(40 + n, f"a b c left{n} right{(n + 7) % 40}") for n in range(40)]
+    scores = dict(tuples(model.score(frame(spark, training[:40] + swapped)), "doc_id", "score"))
+    assert np.mean([scores[n] - scores[40 + n] for n in range(40)]) > 0.5
+
+
+def test_ranked_hashed_and_unseen_words_share_a_probability_of_one(spark):
+    # With a context two back, the end token's probability does not depend on the word before it.
+    shape, words = ModelShape(contexts=((2,),), fan_out=4, depth=2, table_bits=8), [f"w{n}" for n in range(90)]
+    training = [(n, " ".join(words[: n + 1])) for n in range(90)]
+    model = train_language_model(frame(spark, training), shape, steps=1, broadcast_tokens=30)
+    texts = ["", "unheard", "unseen", *words]
+    scores = dict(tuples(model.score(frame(spark, enumerate(texts))), "doc_id", "score"))
+    assert scores[1] == pytest.approx(scores[2])
+    assert 10 ** scores[0] + sum(10 ** (scores[n] - scores[0]) for n in range(2, 93)) == pytest.approx(1, abs=1e-5)
+
+
 def test_a_model_of_no_documents_scores_zero(spark):
     scored = train_language_model(frame(spark, []), SMALL, steps=1).score(frame(spark, [(1, "a b")]))
     assert tuples(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
