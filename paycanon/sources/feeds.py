@@ -42,7 +42,7 @@ def read_feeds(spark: SparkSession, folder: str, registry: Registry = SQUADS) ->
     Raises:
         FeedError: A squad has no export, or only empty files.
     """
-    reader = _whole_file_session(spark).read.options(**_LINES)
+    reader = whole_file_session(spark).read.options(**_LINES)
 
     def read(adapter: Adapter) -> tuple[str, DataFrame]:
         roots = (f"{folder}/{adapter.squad}", f"{folder}/{adapter.squad}.csv")
@@ -58,7 +58,7 @@ def stream_feeds(
     spark: SparkSession, folder: str, registry: Registry = SQUADS, files_per_batch: int = 1000
 ) -> list[tuple[str, DataFrame]]:
     """``(squad, stream of records)`` for the files that arrive in each registered squad's folder."""
-    reader = _whole_file_session(spark).readStream.options(**_LINES, **filesystem.arrival_options(files_per_batch))
+    reader = whole_file_session(spark).readStream.options(**_LINES, **filesystem.arrival_options(files_per_batch))
 
     def follow(adapter: Adapter) -> tuple[str, DataFrame]:
         if not filesystem.exists(spark, path := f"{folder}/{adapter.squad}"):
@@ -73,7 +73,7 @@ def write_feed(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None
     rows.write.options(**_WRITTEN_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _whole_file_session(spark: SparkSession) -> SparkSession:
+def whole_file_session(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans split no file. A scan keeps the settings of the session that made it."""
     copy = prepare_workers(spark).newSession()
     for key, value in (dict(spark.conf.getAll.items() - copy.conf.getAll.items()) | _WHOLE_FILES).items():

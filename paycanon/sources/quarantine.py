@@ -21,6 +21,8 @@ from paycanon.functions.json_text import decode_array, is_object
 from paycanon.functions.times import MICROS_PER_SECOND, in_utc, micros_into_day, utc_date
 from paycanon.session import tune
 from paycanon.sources import filesystem
+from paycanon.sources.feeds import whole_file_session
+from paycanon.sources.json_arrays import ARRAY_SCHEMA, PIECE_END, split_files
 from paycanon.sources.scratch import OwnFolders
 from paycanon.sources.tables import EMPTY_VALUE, clustered, empty_table
 
@@ -99,8 +101,8 @@ def read_quarantine(spark: SparkSession, folder: str, latest_only: bool = False)
         lines = reader.json(f"{filesystem.literal(folder)}/{pattern}", _FILED, mode="FAILFAST")
         filed = filed.union(lines.select("*", steps[2], F.regexp_replace(steps[1], "^squad=", "")))
     if filesystem.has_match(spark, folder, pattern := f"{runs}/[^_.]*.json"):
-        files = spark.read.text(f"{filesystem.literal(folder)}/{pattern}", wholetext=True)
-        files = files.where(~steps[1].startswith("squad="))
+        files = _short_arrays(spark, f"{filesystem.literal(folder)}/{pattern}", ~steps[1].startswith("squad="))
+        steps = F.reverse(F.split("file", "/"))
         filed = filed.union(files.select(F.inline(_entries()), steps[1], F.regexp_replace(steps[0], r"\.json\z", "")))
 
     # A path is a URL, and within it a squad's name is escaped once more to make a file name.
@@ -151,13 +153,24 @@ def _new_runs(spark: SparkSession, folder: str) -> Iterator[str]:
         own.release(staging)
 
 
+def _short_arrays(spark: SparkSession, pattern: str, is_wanted: Column) -> DataFrame:
+    """The objects of the wanted files as short JSON arrays, dealt over the cluster. No file is held whole."""
+    pieces = whole_file_session(spark).read.text(pattern, lineSep=PIECE_END).where(is_wanted)
+    is_whole = F.col("_metadata.file_block_start") == 0
+    file = F.when(is_whole, F.col("_metadata.file_path")).otherwise(F.raise_error("a JSON file was split among tasks"))
+    pieces = pieces.select(file, "_metadata.file_size", F.col("value").cast("binary")).toDF("file", "size", "piece")
+    pieces.createGlobalTempView(view := f"pieces_{uuid.uuid4().hex}")
+    try:
+        shared = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return shared.mapInArrow(split_files, ARRAY_SCHEMA).hint("rebalance")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _entries() -> Column:
-    """The objects in a whole file, which holds them as one array or one to a line."""
-    lines = F.filter(F.split("value", "\n"), lambda line: line.rlike(r"\S"))
-    array = F.when(F.col("value").rlike(r"^\s*\["), F.col("value"))
-    array = array.otherwise(F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]")))
-    complaint = F.concat(F.lit("unreadable quarantine file "), "_metadata.file_path")
-    return F.coalesce(decode_array(array, _FILED), F.raise_error(complaint))
+    """The objects in one of a file's short arrays."""
+    complaint = F.concat(F.lit("unreadable quarantine file "), "file")
+    return F.coalesce(decode_array(F.col("value").cast("string"), _FILED), F.raise_error(complaint))
 
 
 def _visible(name: str) -> str:

@@ -21,7 +21,7 @@ from paycanon.plans.ingest import Folders, ingest
 from paycanon.plans.maintenance import revalidate
 from paycanon.schema import EVENT, STORED_EVENT
 from paycanon.session import temporary_defaults, tune
-from paycanon.sources import scratch
+from paycanon.sources import json_arrays, quarantine, scratch
 from paycanon.sources.feeds import read_feeds, write_feed
 from paycanon.sources.filesystem import require_apart
 from paycanon.sources.keyed_table import KeyedTable
@@ -256,6 +256,31 @@ def test_an_unreadable_quarantine_file_is_an_error(spark, tmp_path, name, conten
         read_quarantine(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("layout", ["one line", "indented", "lines"])
+def test_a_large_quarantine_file_is_decoded_in_short_parts(spark, tmp_path, monkeypatch, settings, layout):
+    def decode_if_short(text, element, decode=quarantine.decode_array):
+        return F.when(F.octet_length(text) < 600_000, decode(text, element))
+
+    monkeypatch.setattr(quarantine, "decode_array", decode_if_short)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Messages full of JSON's own signs, made up for the test.
+    entries = [{"raw": {"n": [n, {}]}, "error": f'{n:05d} "}},{{ ], é\n\\'} for n in range(20_000)]
+    content = json.dumps(entries, indent=2 if layout == "indented" else None, ensure_ascii=False)
+    (run := tmp_path / "2026-04-27T12-00-00Z").mkdir()
+    (run / "cards.json").write_text("\n".join(map(json.dumps, entries)) if layout == "lines" else content)
+    read = read_quarantine(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    rows = values_of(read, "error_text", "raw_json", "task")
+    assert [{"raw": json.loads(raw), "error": error} for error, raw, _ in rows] == entries
+    assert len({task for *_, task in rows}) > 1
+
+
+@pytest.mark.parametrize("content", [b"[{},]", b"[,{}]", b"[{},,{}]", b"[{},{}", b"[{}][{},{}]", b"[{} {},{}]"])
+def test_cutting_a_damaged_array_does_not_mend_it(content):
+    # The arrays are made up and damaged for the test.
+    with pytest.raises(ValueError):
+        list(map(json.loads, json_arrays._split_array(bytes([byte]) for byte in content)))
+
+
 def keyed_table(spark, path: Path) -> KeyedTable:
     return KeyedTable(spark, str(path), StructType.fromDDL("key BIGINT, value BIGINT"), ["key"], fan_in=2)
 
