@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from dataclasses import dataclass
@@ -33,6 +34,18 @@ _BYTE_KINDS = bytes(
     for byte in range(256)
 )
 
+# Steps that treat each word alike whatever stands beyond its white space, and a split that drops that space.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -67,12 +80,18 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
+        steps = json.loads(definition)
+        normalizers = (steps.get("normalizer") or {}).get("normalizers")
+        splitters = (steps.get("pre_tokenizer") or {}).get("pretokenizers")
+        self._is_wordwise = normalizers == _WORDWISE_NORMALIZERS and splitters == _WORDWISE_SPLITTERS
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # An added token with white space might match across a cut once the text is normalised.
+        self._is_wordwise &= not any(map(str.isspace, "".join(self._added)))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(column)
-        cuts = self._cuts(texts, column) if self._can_cut else np.unique(texts.bounds)
+        cuts = self._cuts(texts, column) if self._can_cut or self._is_wordwise else np.unique(texts.bounds)
         pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         table = Texts.of(pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.binary()))
         which = pieces.indices.to_numpy().astype(np.int64)
@@ -81,6 +100,15 @@ class _Encoder:
         return ids, arrays.bounds_of(counts)[np.searchsorted(cuts, texts.bounds)]
 
     def _cuts(self, texts: Texts, column: pa.Array) -> np.ndarray:
+        is_cut = np.append(texts.data == ord(" "), False) if self._is_wordwise else self._byte_level_cuts(texts)
+        for token in self._added:
+            for row in pc.indices_nonzero(pc.match_substring(column, token)).to_pylist():
+                is_cut[texts.bounds[row] : texts.bounds[row + 1]] = False
+        is_cut[texts.bounds] = True
+        return np.flatnonzero(is_cut)
+
+    @staticmethod
+    def _byte_level_cuts(texts: Texts) -> np.ndarray:
         kinds = np.frombuffer(texts.data.tobytes().translate(_BYTE_KINDS), np.uint8)
         before, here, byte = kinds[:-1], kinds[1:], texts.data[1:]
         is_cut = np.zeros(len(kinds) + 1, bool)
@@ -91,11 +119,7 @@ class _Encoder:
         leads_part[1:-1] = (texts.data[:-1] == ord(" ")) & (here != _MAYBE_SPACE)
         leads_part[texts.bounds] = False
         is_cut[:-1] |= leads_part[1:]
-        for token in self._added:
-            for row in pc.indices_nonzero(pc.match_substring(column, token)).to_pylist():
-                is_cut[texts.bounds[row] : texts.bounds[row + 1]] = False
-        is_cut[texts.bounds] = True
-        return np.flatnonzero(is_cut)
+        return is_cut
 
     def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
         ids = list(map(self._known.get, pieces))
