@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 _PARTS = 4096
+_SIEVE_WORDS = 2**18
 
 
 def best_per_key(
@@ -46,6 +47,27 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def sieve(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key is surely not in ``listed`` and those whose key may be.
+
+    Keys need the same types in both frames. Rows with equal keys, null included, go the same way. Only a Bloom
+    filter of bounded size is broadcast: from a few million keys on it fills up, and clears fewer unlisted rows.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({key_hash}, {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 48, 56)))
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_be_listed = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(~may_be_listed).drop(*words.columns), marked.where(may_be_listed).drop(*words.columns)
+
+
+def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only the rows which :func:`sieve` cannot clear."""
+    cleared, doubtful = sieve(rows, listed, keys)
+    return cleared.unionByName(join_per_key(doubtful, listed.select(*keys), keys, "left_anti"))
+
+
 def top_rows(rows: DataFrame, first: Column, limit: int) -> DataFrame:
     """The leading rows by ``first``; ties go by all columns in order, ascending, nulls last."""
     return rows.orderBy(first, *(F.asc_nulls_last(name) for name in rows.columns)).limit(limit)

@@ -18,12 +18,12 @@ from paycanon.errors import FeedError
 from paycanon.functions.ids import row_digest
 from paycanon.operators import intake
 from paycanon.operators.duplicates import latest_per_event
-from paycanon.operators.relational import join_per_key
+from paycanon.operators.relational import sieve, without_keys
 from paycanon.schema import BAD_HEADER, STORED_EVENT
 from paycanon.sources.feeds import read_feeds
 from paycanon.sources.quarantine import write_run
 from paycanon.sources.scratch import materialize, temporary_folder
-from paycanon.sources.store import PARTITION_COLUMNS, EventStore
+from paycanon.sources.store import PARTITION_COLUMNS, EventStore, event_compression
 from paycanon.sources.tables import Partition
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,8 @@ def screened_feeds(
     rows = intake.vet_feeds(read_feeds(spark, folders.feeds, registry), run_time, registry)
     with temporary_folder(spark, "intake") as steps:
         # Unlike a cache, a written table takes no memory from the shuffle and outlives a lost executor.
-        vetted = materialize(rows, f"{steps}/vetted")
+        with event_compression(spark):
+            vetted = materialize(rows, f"{steps}/vetted")
         if unusable := vetted.where(F.col("error_kind") == BAD_HEADER).select("error_text", "raw_payload").first():
             raise FeedError(f"{json.loads(unusable.raw_payload)['_file']}: {unusable.error_text}")
         counts = report_counts(vetted, registry)
@@ -128,31 +129,41 @@ def upsert_events(store: EventStore, events: DataFrame) -> DataFrame:
     Of the store as a whole only ids and load times are read. An event that equals its one stored row
     changes nothing. Only partitions that lose a row are rewritten; those that just gain rows keep their
     files. Returns ``event_id`` and ``action``: ``updated`` if the id was stored, and otherwise ``inserted``.
+
+    Ids decide which rows need ranking or joining; all others are shuffled just once, into their partitions.
+    ``events`` is read several times and must give the same rows each time, as a written table does.
     """
     with store.rewriting() as rewrite, temporary_folder(store.spark, "merge") as steps:
-        incoming = materialize(latest_per_event(events), f"{steps}/incoming")
-        # One shuffle serves both the aggregate, which folds an event's copies, and the join. If the ids
-        # are few enough to broadcast, Spark joins first and shuffles only the matches.
-        stored = store.read(missing_ok=True).groupBy("event_id").agg(
-            F.count("*").alias("copies"),
-            F.max("ingested_at").alias("ingested_at"),
-            F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("places"),
-        )
-        matched = materialize(stored.join(incoming, "event_id", "left_semi"), f"{steps}/matched")
+        ids = materialize(_look_up_ids(store, events), f"{steps}/ids")
+        single, contested = sieve(events, ids.where("versions > 1"), ["event_id"])
+        incoming = single.unionByName(materialize(latest_per_event(contested), f"{steps}/chosen"))
+        matched = ids.where("action = 'updated'")
 
         arriving, leaving = incoming, matched
         if (same := _already_stored(store, incoming, matched, f"{steps}/same")) is not None:
-            arriving, leaving = (rows.join(same, "event_id", "left_anti") for rows in (incoming, matched))
+            arriving = without_keys(incoming, same, ["event_id"])
+            leaving = materialize(matched.join(same, "event_id", "left_anti"), f"{steps}/leaving")
         touched = rewrite.take(leaving.select(F.inline("places")))
-        rewrite.add(join_per_key(touched, leaving.select("event_id"), ["event_id"], "left_anti").unionByName(arriving))
+        rewrite.add(without_keys(touched, leaving, ["event_id"]).unionByName(arriving))
+        return materialize(ids.select("event_id", "action"))
+
 
-        updated = matched.select("event_id", F.lit("updated").alias("action"))
-        return materialize(incoming.select("event_id").join(updated, "event_id", "left").fillna("inserted", "action"))
+def _look_up_ids(store: EventStore, events: DataFrame) -> DataFrame:
+    """One row per incoming id: its ``action``, its incoming ``versions``, and its stored ``copies`` and ``places``."""
+    offered = events.groupBy("event_id").agg(F.count("*").alias("versions"), F.max("ingested_at").alias("ingested_at"))
+    _, candidates = sieve(store.read(missing_ok=True), events, ["event_id"])
+    # On each side, one shuffle serves both the aggregate, which folds an event's copies, and the join.
+    stored = candidates.groupBy("event_id").agg(
+        F.count("*").alias("copies"),
+        F.max("ingested_at").alias("stored_at"),
+        F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("places"),
+    )
+    return offered.join(stored, "event_id", "left").withColumn("action", F.expr("nvl2(copies, 'updated', 'inserted')"))
 
 
 def _already_stored(store: EventStore, incoming: DataFrame, matched: DataFrame, path: str) -> DataFrame | None:
     """The ids of the events that equal their one stored row in every column; None if no load time agrees."""
-    candidates = matched.where("copies = 1").join(incoming, ["event_id", "ingested_at"], "left_semi")
+    candidates = matched.where("copies = 1 AND stored_at = ingested_at")
     if not (partitions := store.partitions_of(candidates.select(F.inline("places")))):
         return None
     digests = ["event_id", row_digest(STORED_EVENT).alias("digest")]

@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paycanon.schema import STORED_EVENT
-from paycanon.session import run_concurrently
+from paycanon.session import run_concurrently, temporary_defaults
 from paycanon.sources import filesystem
 from paycanon.sources.scratch import OwnFolders, materialize
 from paycanon.sources.tables import Partition, PartitionedTable, empty_table, read_table
@@ -33,6 +33,11 @@ _APPLIED = "APPLIED"
 _TAKEN = StructType([*(STORED_EVENT[name] for name in PARTITION_COLUMNS), StructField("files", IntegerType())])
 
 
+def event_compression(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, write Parquet with zstd, which suits ids and JSON text, unless the session names a codec."""
+    return temporary_defaults(spark, {"spark.sql.parquet.compression.codec": "zstd"})
+
+
 class EventStore(PartitionedTable):
     """The partitioned table of events, with a journal that makes replacing or rewriting it recoverable."""
 
@@ -129,6 +134,10 @@ class EventStore(PartitionedTable):
             log.warning("finishing the interrupted rewrite %s", entry)
             self._apply(entry, resumed=True)
 
+    def _write(self, rows: DataFrame, replace: bool) -> None:
+        with event_compression(rows.sparkSession):
+            super()._write(rows, replace)
+
     def _new_entry(self) -> tuple[OwnFolders, str]:
         self.require_partitioned()
         own = OwnFolders(self.spark)
@@ -189,4 +198,5 @@ class Rewrite:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write rows of the new content to the journal, and return them as written."""
-        return materialize(rows.selectExpr(*STORED_EVENT.names), f"{self.entry}/rows-{uuid.uuid4().hex}")
+        with event_compression(rows.sparkSession):
+            return materialize(rows.selectExpr(*STORED_EVENT.names), f"{self.entry}/rows-{uuid.uuid4().hex}")

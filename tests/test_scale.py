@@ -8,15 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from paycanon.operators import fx, intake, lifecycle, marts
+from paycanon.operators import fx, intake, lifecycle, marts, relational
 from paycanon.operators.duplicates import latest_per_event
 from paycanon.operators.relational import join_per_key
 from paycanon.operators.selection import Selection, folders_since
-from paycanon.plans import maintenance, publish
+from paycanon.plans import ingest, maintenance, publish
 from paycanon.queries import inputs
 from paycanon.queries.catalog import QUERIES
+from paycanon.sources.scratch import materialize
 from paycanon.sources.store import EventStore
-from tests.builders import NOW, TODAY, event, events, record, records, rows_of
+from tests.builders import NOW, TODAY, event, events, record, records, rows_of, values_of
 from tests.comparison import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,6 +32,16 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(plan) -> int:
+    """The uncompressed size of all shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
@@ -107,6 +118,52 @@ def test_deduplicating_ranks_only_rows_with_a_repeated_id(spark, store, tmp_path
     assert re.search(r"Union.*LeftAnti.*partial_min.*LeftSemi", plans[0], re.DOTALL)
 
 
+def test_a_merge_ranks_and_joins_whole_rows_only_where_ids_meet(spark, settings, store, monkeypatch):
+    def bulky(*ids):
+        return events(spark, *(event(event_id=str(n), raw_payload=f'{{"memo": "{n:05000}"}}') for n in ids))
+
+    def measured(frame, path=None):
+        frame.collect()
+        shuffled.append(shuffled_bytes(frame._jdf.queryExecution().executedPlan()))
+        return materialize(frame, path)
+
+    shuffled = []
+    settings(NO_BROADCAST)
+    store.replace(bulky(*range(500)))
+    for module in ("paycanon.plans.ingest", "paycanon.sources.store"):
+        monkeypatch.setattr(f"{module}.materialize", measured)
+    ingest.upsert_events(store, bulky(*range(495, 1000), 499, 999))
+    assert values_of(store.read(), "event_id") == sorted(map(str, range(1000)))
+    assert 0 < sum(shuffled) < 1000 * 5000 / 10
+
+
+@pytest.mark.parametrize("words", [1, 8])
+def test_a_merge_stays_exact_when_its_id_filter_is_full(spark, store, monkeypatch, words):
+    monkeypatch.setattr(relational, "_SIEVE_WORDS", words)
+    stored = [event(event_id=f"{n:03}") for n in range(600)]
+    kept, replayed = [event(event_id=None), *stored[:200]], stored[200:400]
+    outdated = [event("2026-04-19 08:00", event_id=name) for name in (None, *map(str, range(500, 700)))]
+    latest = [event("2026-04-21 08:00", event_id=name) for name in (None, *map(str, range(400, 800)))]
+    store.replace(events(spark, *stored, *kept))
+    actions = ingest.upsert_events(store, events(spark, *replayed, *outdated, *latest))
+    assert_same_rows(rows_of(store.read()), [*stored[:200], *kept, *replayed, *latest])
+    assert values_of(actions, "event_id", "action") == [
+        *((str(n), "updated" if n < 600 else "inserted") for n in range(200, 800)),
+        (None, "inserted"),
+    ]
+
+
+def test_events_are_written_with_zstd_unless_the_session_names_a_codec(spark, settings, store, tmp_path):
+    def codecs():
+        return [pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")]
+
+    assert codecs() == ["ZSTD"]
+    assert spark.conf.get("spark.sql.parquet.compression.codec", None) is None
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    store.replace(events(spark, event()))
+    assert codecs() == ["SNAPPY"]
+
+
 def test_a_hot_join_key_is_split_among_tasks(spark, settings):
     settings(NO_BROADCAST | TINY_PARTITIONS)
     rows = spark.range(0, 150_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "id")
